@@ -22,7 +22,8 @@ def once(value: Column) -> Column:
 
 def parse_fields(text: Column | str, schema: str) -> Column:
     """Read the fields of ``schema`` from text that is already known to be one JSON object."""
-    return F.from_json(text, schema, _STRICT)
+    # With any option set, Catalyst does not split this into one parse per field.
+    return F.from_json(text, schema, {"mode": "PERMISSIVE"})
 
 
 def parse_whole(text: Column | str, value_type: str) -> Column:

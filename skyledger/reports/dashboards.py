@@ -89,10 +89,12 @@ def leader_boards(readings: DataFrame, cities: DataFrame, places: int = 10) -> D
 
 def map_cells(readings: DataFrame, cities: DataFrame, degrees: int = 5) -> DataFrame:
     """Daily figures per map cell, by configured position; each city weighs the same."""
+
+    def edge(coordinate: str) -> str:
+        return f"if({finite_sql(coordinate)}, int(floor({coordinate} / {degrees})) * {degrees}, NULL)"
+
     cells = cities.selectExpr(
-        "city",
-        f"try_cast(floor(latitude / {degrees}) * {degrees}D AS INT) AS cell_lat",
-        f"try_cast(floor(longitude / {degrees}) * {degrees}D AS INT) AS cell_lon",
+        "city", f"{edge('latitude')} AS cell_lat", f"{edge('longitude')} AS cell_lon"
     )
     return (
         gold.per_city_day(readings)
