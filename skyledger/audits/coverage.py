@@ -28,22 +28,21 @@ _SKETCHES = table(
 
 
 def stored_sketches(warehouse: Warehouse) -> SnapshotTable:
+    """The result of ``sketch_loads``, at most a quarter of a megabyte per load date."""
     return warehouse.table(SnapshotTable, "bronze", "load_sketches", _SKETCHES)
 
 
 def sketch_loads(bronze_rows: DataFrame) -> DataFrame:
     """One row of sketches per load date."""
-    file = "if(source_file IS NULL, NULL, xxhash64(source_file))"
-    city_hour = "if(city IS NULL OR time IS NULL, NULL, xxhash64(city, time))"
-    return (
-        bronze_rows.where("ingested_at IS NOT NULL")
-        .select(utc_date("ingested_at").alias("load_date"), F.expr(f"{file} AS file"), F.expr(f"{city_hour} AS city_hour"))
-        .groupBy("load_date")
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr(f"theta_sketch_agg(file, {_LOG_SIZE}) AS files"),
-            F.expr(f"theta_sketch_agg(city_hour, {_LOG_SIZE}) AS city_hours"),
-        )
+    hashed = bronze_rows.where("ingested_at IS NOT NULL").select(
+        utc_date("ingested_at").alias("load_date"),
+        F.expr("if(source_file IS NULL, NULL, xxhash64(source_file))").alias("file"),
+        F.expr("if(city IS NULL OR time IS NULL, NULL, xxhash64(city, time))").alias("city_hour"),
+    )
+    return hashed.groupBy("load_date").agg(
+        F.count("*").alias("row_count"),
+        F.theta_sketch_agg("file", _LOG_SIZE).alias("files"),
+        F.theta_sketch_agg("city_hour", _LOG_SIZE).alias("city_hours"),
     )
 
 
@@ -69,8 +68,11 @@ def range_estimate(sketches: DataFrame, first: date, last: date) -> DataFrame:
     return chosen.selectExpr("coalesce(sum(row_count), 0) AS row_count", *united)
 
 
-def approx_load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_load_coverage(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store a sketch of each day's loads and estimate from those what they brought."""
-    sketches = stored_sketches(Warehouse.fresh(spark))
-    sketches.replace(sketch_loads(Feed(spark, data_dir).history))
+    warehouse = warehouse or Warehouse.over_history(Feed(spark, data_dir))
+    sketches = stored_sketches(warehouse)
+    sketches.replace(sketch_loads(warehouse.bronze.read()))
     return daily_estimates(sketches.read())

@@ -1,9 +1,12 @@
 """What lies in the landing folder: whether it will load, what it lacks and how its shape drifts."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_text import field_types, once
+from skyledger.functions.binding import once
+from skyledger.functions.json_text import field_types
 from skyledger.functions.times import valid_time_sql
 from skyledger.layers import bronze
 from skyledger.operators.lookup import lookup
@@ -21,10 +24,10 @@ _STATUS = """CASE WHEN logical_date IS NULL THEN 'bad_path'
                   ELSE 'ok' END"""
 
 
-def audit_files(warehouse: Warehouse, files: DataFrame, cities: DataFrame, name: str) -> DataFrame:
-    """Each file's status and the rows it would load. Unreadable ones are quarantined as ``name``."""
+def audit_files(warehouse: Warehouse, files: DataFrame, cities: DataFrame) -> DataFrame:
+    """Each file's status and the rows it would load. Unreadable ones are put in quarantine."""
     listed = cities.selectExpr("city", "true AS listed")
-    placed = lookup(bronze.with_folders(files), listed, ["city"], "file_path", "left")
+    placed = lookup(bronze.with_folders(files), listed, ["city"], spread_by="file_path", how="left")
     judged = materialize(
         documents.parse(placed)
         .withColumn("status", F.expr(_STATUS))
@@ -37,8 +40,10 @@ def audit_files(warehouse: Warehouse, files: DataFrame, cities: DataFrame, name:
             "if(status = defect, content, NULL) AS content",
         )
     )
-    unreadable = judged.where("status IN ('malformed', 'mistyped')")
-    bronze.quarantine(warehouse).append(unreadable.selectExpr("file_path", "content", "status AS reason"), name)
+    unreadable = judged.where("status IN ('malformed', 'mistyped')").selectExpr(
+        "file_path", "content", "status AS reason"
+    )
+    bronze.quarantine(warehouse).append(unreadable, f"audit-{uuid4().hex}")
     return judged.drop("content")
 
 
@@ -114,10 +119,12 @@ def field_usage(files: DataFrame) -> DataFrame:
     )
 
 
-def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_file_audit(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Tell for each landed file whether it will load, and if not, why."""
     feed = Feed(spark, data_dir)
-    return audit_files(Warehouse.fresh(spark), feed.landing_files, feed.cities, "audit")
+    return audit_files(warehouse or Warehouse.fresh(spark), feed.landing_files, feed.cities)
 
 
 def landing_missing_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def run_metrics(runs: DataFrame, files: DataFrame, cities: DataFrame) -> DataFra
         "file_path", "city", "logical_date", "landed_at", "defect", "size(times) AS hours"
     )
     per_city = (
-        lookup(outlines, runs, ["logical_date"], "file_path")
+        lookup(outlines, runs, ["logical_date"], spread_by="file_path")
         .withColumn("seen", F.expr("landed_at <= started_at"))
         .groupBy("run_id", "city")
         .agg(
@@ -78,7 +78,8 @@ def reconcile(files: DataFrame, cities: DataFrame, bronze_rows: DataFrame) -> Da
         "file_path", "bigint(size(times)) AS expected_rows"
     )
     loaded = (
-        bronze_rows.groupBy(F.col("source_file").alias("file_path"), "ingested_at")
+        bronze.from_dates_of(bronze_rows, files)
+        .groupBy(F.col("source_file").alias("file_path"), "ingested_at")
         .count()
         .groupBy("file_path")
         .agg(F.sum("count").alias("loaded_rows"), F.count("ingested_at").alias("loads"))
@@ -100,16 +101,20 @@ def freshness(
     newest = (
         silver.usable(bronze_rows)
         .groupBy("city")
-        .agg(F.max("ingested_at").alias("last_ingested_at"), F.max("weather_date").alias("last_weather_date"))
+        .agg(
+            F.max("ingested_at").alias("last_ingested_at"),
+            F.max("weather_date").alias("last_weather_date"),
+        )
     )
     newest, seen = materialize_observing(newest, now="max(unix_micros(last_ingested_at))")
+    lag = f"({seen['now'] or 0} - unix_micros(last_ingested_at)) DIV 1000000"
     status = f"""CASE WHEN last_weather_date IS NULL THEN 'never'
                       WHEN lag_seconds <= {max_lag_seconds} THEN 'fresh'
                       ELSE 'stale' END"""
     return (
         cities.select("city")
         .join(newest, "city", "left")
-        .selectExpr("*", f"({seen['now'] or 0} - unix_micros(last_ingested_at)) DIV 1000000 AS lag_seconds")
+        .withColumn("lag_seconds", F.expr(lag))
         .withColumn("status", F.expr(status))
     )
 
@@ -117,7 +122,7 @@ def freshness(
 def lateness(bronze_rows: DataFrame) -> DataFrame:
     """Per weather date, the cities whose first usable row came before, on or after that day."""
     return (
-        silver.usable(bronze_rows.dropna(subset=["city", "ingested_at"]))
+        silver.usable(bronze_rows.where("city IS NOT NULL AND ingested_at IS NOT NULL"))
         .groupBy(*silver.CITY_DAY)
         .agg(F.datediff(utc_date("min(ingested_at)"), "weather_date").alias("lag_days"))
         .groupBy("weather_date")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import SECONDS_PER_HOUR, utc_date
 from skyledger.layers import gold, silver
+from skyledger.layers.city_days import CityDays
 from skyledger.operators.latest import greatest_row
 from skyledger.operators.lookup import lookup
 from skyledger.operators.versions import VersionSpec, versions, versions_in_blocks
@@ -29,11 +30,11 @@ def version_history(bronze_rows: DataFrame, hot_city_rows: int = HOT_CITY_ROWS)
     One window per reading serves ordinary cities. A city with more than ``hot_city_rows`` rows may
     have more reloads of an hour than a task should sort, so it is worked by hours of loading.
     """
-    rows = bronze_rows.dropna(subset=["city", "ingested_at"])
-    sizes = bronze_rows.groupBy("city").count()
-    hot, seen = materialize_observing(sizes.where(f"count > {hot_city_rows}"), cities="count(*)")
+    hot, seen = materialize_observing(
+        bronze_rows.groupBy("city").count().where(F.col("count") > hot_city_rows), cities="count(*)"
+    )
     spec = VersionSpec(_READING, "ingested_at", silver.MEASURES, tie_breakers=("source_file",))
-    loads = silver.usable(rows)
+    loads = silver.usable(bronze_rows.where("city IS NOT NULL AND ingested_at IS NOT NULL"))
     if not seen["cities"]:
         return versions(loads, spec)
     return versions(loads.join(hot, "city", "left_anti"), spec).unionByName(
@@ -61,55 +62,48 @@ def restated_days(bronze_rows: DataFrame) -> DataFrame:
     sides = "stack(2, 'old', old, 'new', coalesce(late, old)) AS (side, reading)"
     readings = states.selectExpr(*silver.CITY_DAY, sides).where("reading IS NOT NULL")
     days = gold.daily(readings.select(*silver.CITY_DAY, "side", "reading.*"), "side")
-    figures = [name for name in days.columns if name not in (*gold.GRAIN, "side", "last_ingested_at")]
-    return (
-        days.groupBy(*gold.GRAIN)
-        .agg(*(greatest_row(figures, where=f"side = '{side}'").alias(side) for side in ("old", "new")))
-        .where("NOT old <=> new")
-        .selectExpr(
-            *gold.GRAIN,
-            "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS outcome",
-            "old.record_count AS old_record_count",
-            "new.record_count AS new_record_count",
-            "old.avg_temp_celsius AS old_avg_temp_celsius",
-            "new.avg_temp_celsius AS new_avg_temp_celsius",
-        )
+
+    figures = days.drop(*gold.GRAIN, "side", "last_ingested_at").columns
+    compared = days.groupBy(*gold.GRAIN).agg(
+        greatest_row(figures, where="side = 'old'").alias("old"),
+        greatest_row(figures, where="side = 'new'").alias("new"),
+    )
+    old, new = compared["old"], compared["new"]
+    outcome = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    return compared.where(~old.eqNullSafe(new)).select(
+        *gold.GRAIN,
+        outcome.alias("outcome"),
+        old["record_count"].alias("old_record_count"),
+        new["record_count"].alias("new_record_count"),
+        old["avg_temp_celsius"].alias("old_avg_temp_celsius"),
+        new["avg_temp_celsius"].alias("new_avg_temp_celsius"),
     )
 
 
 def forecast_errors(bronze_rows: DataFrame) -> DataFrame:
     """Per days of lead, the error of forecasts against readings loaded on or after their day."""
-    rows = bronze_rows.dropna(subset=["city", "ingested_at"])
+    rows = bronze_rows.where("city IS NOT NULL AND ingested_at IS NOT NULL")
     forecasts = materialize(
         _with_lead(silver.usable(rows))
         .where("lead_days >= 1")
-        .selectExpr(
-            *silver.CITY_DAY,
-            "recorded_at",
-            "ingested_at",
-            "lead_days",
-            "temperature_celsius AS forecast_temp",
-            "relative_humidity_pct AS forecast_humidity",
-        )
+        .select(*silver.CITY_DAY, "recorded_at", "ingested_at", "lead_days", *silver.MEASURES)
         .distinct()
     )
-    forecast_days = forecasts.select(*silver.CITY_DAY).distinct()
-    settled = silver.hourly(rows).join(forecast_days, list(silver.CITY_DAY), "left_semi")
-    outcomes = _with_lead(settled).where("lead_days <= 0").select(*_READING, *silver.MEASURES)
+    outcomes = materialize(
+        _with_lead(silver.hourly(CityDays.of(forecasts).narrow(rows)))
+        .where("lead_days <= 0")
+        .select(*_READING, F.struct(*silver.MEASURES).alias("actual"))
+    )
+    temp_error, humidity_error = (F.col(name) - F.col("actual")[name] for name in silver.MEASURES)
     return (
-        lookup(forecasts, outcomes, _READING, "ingested_at")
-        .selectExpr(
-            "lead_days",
-            "forecast_temp - temperature_celsius AS temp_error",
-            "forecast_humidity - relative_humidity_pct AS humidity_error",
-        )
+        lookup(forecasts, outcomes, _READING, spread_by="ingested_at")
         .groupBy("lead_days")
         .agg(
-            F.expr("count(*) AS pairs"),
-            F.expr("avg(temp_error) AS temp_bias"),
-            F.expr("avg(abs(temp_error)) AS temp_mae"),
-            F.expr("sqrt(avg(temp_error * temp_error)) AS temp_rmse"),
-            F.expr("avg(abs(humidity_error)) AS humidity_mae"),
+            F.count("*").alias("pairs"),
+            F.avg(temp_error).alias("temp_bias"),
+            F.avg(F.abs(temp_error)).alias("temp_mae"),
+            F.sqrt(F.avg(temp_error * temp_error)).alias("temp_rmse"),
+            F.avg(F.abs(humidity_error)).alias("humidity_mae"),
         )
     )
 

@@ -1,8 +1,9 @@
 """Checks that people declare in a table of rules, run against any layer."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.layers import gold, silver
@@ -25,6 +26,7 @@ _REPORT = table(
 
 
 def stored_report(warehouse: Warehouse) -> SnapshotTable:
+    """The verdicts of the last run of the rules."""
     return warehouse.table(SnapshotTable, "gold", "rule_report", _REPORT)
 
 
@@ -33,31 +35,35 @@ def run_rules(rules: DataFrame, layers: Mapping[str, DataFrame], accepted: DataF
 
     The rules are hand-written configuration, and are collected to build the expressions.
     """
-    declared = rules.collect()
+    runnable: dict[str, dict[int, Check]] = defaultdict(dict)
+    for rule in rules.collect():
+        check = Check(rule.kind, rule.column_name, rule.min_value, rule.max_value)
+        if rule.layer in layers and check.applies_to(layers[rule.layer].schema):
+            runnable[rule.layer][rule.rule_id] = check
+
     failures = local_rows(rules.sparkSession, [], _FAILURES)
-    for layer, rows in layers.items():
-        runnable = [
-            rule for rule in declared if rule.layer == layer and _check(rule).applies_to(rows.schema)
-        ]
-        if runnable:
-            results = evaluate(rows, [_check(rule) for rule in runnable], accepted)
-            rule_id = F.lit([rule.rule_id for rule in runnable])[F.col("check_no")]
-            failures = failures.union(results.select(rule_id, "failures"))
-    status = """CASE WHEN failures IS NULL THEN 'invalid'
-                     WHEN failures = 0 THEN 'pass'
-                     WHEN severity = 'warn' THEN 'warn'
-                     ELSE 'fail' END"""
-    return rules.join(failures, "rule_id", "left").withColumn("status", F.expr(status)).select(*_REPORT.names)
-
-
-def _check(rule: Row) -> Check:
-    return Check(rule.kind, rule.column_name, rule.min_value, rule.max_value)
-
-
-def declared_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the feed's rules against all three layers, store the report and return it."""
-    feed, report = Feed(spark, data_dir), stored_report(Warehouse.fresh(spark))
-    readings = silver.hourly(feed.history)
-    layers = {"bronze": feed.history, "silver": readings, "gold": gold.daily(readings)}
+    for layer, checks in runnable.items():
+        results = evaluate(layers[layer], list(checks.values()), accepted)
+        rule_id = F.lit(list(checks))[F.col("check_no")]
+        failures = failures.union(results.select(rule_id, "failures"))
+
+    status = (
+        F.when(F.col("failures").isNull(), "invalid")
+        .when(F.col("failures") == 0, "pass")
+        .when(F.col("severity") == "warn", "warn")
+        .otherwise("fail")
+    )
+    verdicts = rules.join(failures, "rule_id", "left").withColumn("status", status)
+    return verdicts.select(*_REPORT.names)
+
+
+def declared_checks(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Run the table of rules against all three layers, store the report and return it."""
+    feed = Feed(spark, data_dir)
+    warehouse = warehouse or Warehouse.over_history(feed)
+    readings, report = silver.published(warehouse), stored_report(warehouse)
+    layers = {"bronze": warehouse.bronze.read(), "silver": readings, "gold": gold.daily(readings)}
     report.replace(run_rules(feed.check_rules, layers, feed.cities.select("city")))
     return report.read()

@@ -1,6 +1,9 @@
-"""Faults in a city's series that show only in sequence: gaps, spikes, stuck values, moves."""
+"""Faults in a city's series that show only in sequence: gaps, spikes, stuck values, moves.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+The windows here run over one city's silver, which the calendar bounds however often it was loaded.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import distance_km
@@ -12,6 +15,9 @@ from skyledger.sources.feed import Feed
 
 _HOUR = "INTERVAL 1 HOUR"
 
+# Far below any reading's precision, but above the binary error by which 16.1 - 8.1 exceeds 8.
+_BINARY_ERROR = 1e-10
+
 
 def missing_stretches(readings: DataFrame) -> DataFrame:
     """The runs of clock hours without a reading, between a city's first and last.
@@ -19,7 +25,11 @@ def missing_stretches(readings: DataFrame) -> DataFrame:
     ``readings`` may hold repeats. Each day shrinks to a bit mask, and only the stretches of
     present hours, mostly one per day, are put in order.
     """
-    days = readings.where("city IS NOT NULL").groupBy(*silver.CITY_DAY).agg(hours_seen("recorded_at").alias("hours"))
+    days = (
+        readings.where("city IS NOT NULL")
+        .groupBy(*silver.CITY_DAY)
+        .agg(hours_seen("recorded_at").alias("hours"))
+    )
     edges = F.arrays_zip(
         hours_in("hours & ~shiftleft(hours, 1)").alias("first_hour"),
         hours_in("hours & ~shiftright(hours, 1)").alias("last_hour"),
@@ -30,11 +40,10 @@ def missing_stretches(readings: DataFrame) -> DataFrame:
         f"{midnight} + (last_hour + 1) * {_HOUR} AS hour_after",
         f"{midnight} + (first_hour - 1) * {_HOUR} AS gap_end",
     )
+    gap_start = F.lag("hour_after").over(Window.partitionBy("city").orderBy("gap_end"))
     length = seconds_between("gap_start", "gap_end") / SECONDS_PER_HOUR + 1
     return (
-        stretches.selectExpr(
-            "city", "lag(hour_after) OVER (PARTITION BY city ORDER BY gap_end) AS gap_start", "gap_end"
-        )
+        stretches.select("city", gap_start.alias("gap_start"), "gap_end")
         .where("gap_start <= gap_end")
         .withColumn("missing_hours", length.cast("bigint"))
     )
@@ -42,44 +51,41 @@ def missing_stretches(readings: DataFrame) -> DataFrame:
 
 def spikes_and_stuck_runs(readings: DataFrame, jump: float = 8, stuck_hours: int = 6) -> DataFrame:
     """One-hour spikes of more than ``jump`` degrees, and runs in which neither measure moves."""
-    in_order = Window.partitionBy("city").orderBy("recorded_at")
-    reading = F.struct("recorded_at", *silver.MEASURES)
     series = silver.on_the_hour(readings).select(
         "city",
-        "recorded_at",
+        F.col("recorded_at").alias("first_at"),
+        F.col("recorded_at").alias("last_at"),
         *silver.MEASURES,
-        F.lag(reading).over(in_order).alias("before"),
-        F.lead(reading).over(in_order).alias("after"),
+        *(_excess_over(-1, name).alias(f"{name}_before") for name in silver.MEASURES),
+        *(_excess_over(+1, name).alias(f"{name}_after") for name in silver.MEASURES),
     )
-    adjacent = {
-        "before": f"before.recorded_at = recorded_at - {_HOUR}",
-        "after": f"after.recorded_at = recorded_at + {_HOUR}",
-    }
-
-    def stands_out(sign: int) -> str:
-        # Rounding removes the binary error by which 16.1 - 8.1 would be more than 8.
-        rises = {side: f"{sign} * (temperature_celsius - {side}.temperature_celsius)" for side in adjacent}
-        return " AND ".join(
-            f"{rise} > {jump} AND round({rise}, 9) > {jump} AND {adjacent[side]}"
-            for side, rise in rises.items()
-        )
-
-    def repeats(side: str) -> str:
-        return " AND ".join([*(f"{name} = {side}.{name}" for name in silver.MEASURES), adjacent[side]])
-
-    kind = f"""CASE WHEN {stands_out(1)} OR {stands_out(-1)} THEN 'spike'
-                    WHEN {repeats("before")} OR {repeats("after")} THEN 'flatline' END"""
-    suspects = series.selectExpr(
-        "city", f"{kind} AS kind", "recorded_at AS first_at", "recorded_at AS last_at", *silver.MEASURES
-    ).where("kind IS NOT NULL")
+    before, after = series.temperature_celsius_before, series.temperature_celsius_after
+    limit = jump + _BINARY_ERROR
+    spike = (before > limit) & (after > limit) | (before < -limit) & (after < -limit)
+    repeats = (before == 0) & (series.relative_humidity_pct_before == 0)
+    is_repeated = (after == 0) & (series.relative_humidity_pct_after == 0)
+    kind = F.when(spike, "spike").when(repeats | is_repeated, "flatline")
+
     runs = merge_spans(
-        suspects, ["city", "kind"], F.count("*").alias("readings"), same=silver.MEASURES, max_step=_HOUR
+        series.withColumn("kind", kind).where("kind IS NOT NULL"),
+        ["city", "kind"],
+        F.count("*").alias("readings"),
+        same=silver.MEASURES,
+        max_step=_HOUR,
     )
     return runs.where(f"kind = 'spike' OR readings >= {stuck_hours}").select(
         "city", "kind", "first_at", "last_at", "readings", "temperature_celsius"
     )
 
 
+def _excess_over(hours: int, measure: str) -> Column:
+    """A measure minus its value ``hours`` later in an hourly series; null across a gap."""
+    in_order = Window.partitionBy("city").orderBy("recorded_at")
+    expected_at = F.expr(f"recorded_at + INTERVAL {hours} HOURS")
+    adjacent = F.lead("recorded_at", hours).over(in_order) == expected_at
+    return F.when(adjacent, F.col(measure) - F.lead(measure, hours).over(in_order))
+
+
 def position_runs(readings: DataFrame, cities: DataFrame) -> DataFrame:
     """The spans in which a city reported one position, and its distance from the configured one.
 
@@ -87,7 +93,11 @@ def position_runs(readings: DataFrame, cities: DataFrame) -> DataFrame:
     """
     position = ("latitude", "longitude")
     runs = readings.where(f"city IS NOT NULL AND {finite_sql(*position)}").selectExpr(
-        *silver.CITY_DAY, *position, "recorded_at AS first_at", "recorded_at AS last_at", "1 AS readings"
+        *silver.CITY_DAY,
+        *position,
+        "recorded_at AS first_at",
+        "recorded_at AS last_at",
+        "1 AS readings",
     )
     for keys in (silver.CITY_DAY, ["city"]):
         runs = merge_spans(runs, keys, F.sum("readings").alias("readings"), same=position)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.functions.binding import let
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -11,15 +13,6 @@ _STRICT = {
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 
 
-def once(value: Column) -> Column:
-    """Select ``value`` so that it is computed once per row.
-
-    Catalyst copies a projected expression into every filter that mentions it, which would parse a
-    document many times over. It cannot do that to the output of a generator.
-    """
-    return F.explode(F.array(value))
-
-
 def parse_fields(text: Column | str, schema: str) -> Column:
     """Read the fields of ``schema`` from text that is already known to be one JSON object."""
     # With any option set, Catalyst does not split this into one parse per field.
@@ -39,7 +32,7 @@ def parse_whole(text: Column | str, value_type: str) -> Column:
         intact = frame["closed"] & frame["rejected"].isNull() & (F.size(frame["items"]) == 1)
         return F.when(intact, frame["items"][0])
 
-    return F.transform(F.array(F.from_json(framed, schema, _STRICT)), only_item)[0]
+    return let(F.from_json(framed, schema, _STRICT), only_item)
 
 
 def is_object(text: Column | str) -> Column:
@@ -68,7 +61,7 @@ def with_member(text: str, key: str, value_json: Column) -> Column:
         opened = F.left(trimmed, F.length(trimmed) - 1)
         return F.concat(opened, comma, F.lit(f'"{key}":'), value_json, F.lit("}"))
 
-    return F.transform(F.array(F.btrim(base, F.lit(" \t\r\n"))), spliced)[0]
+    return let(F.btrim(base, F.lit(" \t\r\n")), spliced)
 
 
 def field_types(text: str) -> Column:
@@ -116,4 +109,4 @@ def _last_members(parsed_object: Column) -> Column:
             F.filter(entries, lambda entry, at: F.array_position(keys, entry["key"]) == at + 1)
         )
 
-    return F.transform(F.array(parsed_object), last_of_each)[0]
+    return let(parsed_object, last_of_each)

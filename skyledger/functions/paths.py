@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import DATE_PATTERN, to_instant, utc_stamp
 
-_PATH_FORMAT = "weather/raw/%s/%s/weather_%s.json"
-_FOLDER_PATTERN = rf"^weather/raw/([^/]+)/({DATE_PATTERN})/"
+_ROOT = "weather/raw/"
+_PATH_FORMAT = f"{_ROOT}%s/%s/weather_%s.json"
+_FOLDER_PATTERN = rf"^{_ROOT}([^/]+)/({DATE_PATTERN})/"
 _FILE_PATTERN = rf"{_FOLDER_PATTERN}weather_((?!0000)\d{{8}}T\d{{6}})\.json\z"
 
 
@@ -22,6 +23,12 @@ def path_date(path: str) -> Column:
     return F.expr(f"try_cast(regexp_extract({path}, r'{_FOLDER_PATTERN}', 2) AS DATE)")
 
 
+def date_folder(path: str) -> Column:
+    """The text where a valid path has 'yyyy-MM-dd/'. It checks nothing and so is cheap."""
+    after_city = F.locate("/", path, len(_ROOT) + 1) + 1
+    return F.substring(path, after_city, len("yyyy-MM-dd/"))
+
+
 def path_city(path: str) -> Column:
     """The city folder; null whenever ``path_date`` is."""
     return F.when(path_date(path).isNotNull(), F.regexp_extract(path, _FOLDER_PATTERN, 1))

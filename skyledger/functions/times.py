@@ -6,7 +6,7 @@ SQL expressions.
 """
 
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +36,7 @@ def seconds_between(start: str, end: str) -> Column:
 
 
 def utc_date(instant: str) -> Column:
+    """The calendar day of an instant in UTC."""
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / {SECONDS_PER_DAY})))")
 
 
@@ -61,11 +62,11 @@ def hours_in(mask: str) -> Column:
 
 
 def date_ranges(dates: Iterable[date]) -> list[tuple[date, date]]:
-    """Cover ``dates`` exactly with as few half-open ranges as possible."""
+    """The first and last date of each run of consecutive ``dates``."""
     ranges: list[tuple[date, date]] = []
     for day in sorted(set(dates)):
-        start = ranges.pop()[0] if ranges and ranges[-1][1] == day else day
-        ranges.append((start, day + timedelta(days=1)))
+        continues = ranges and (day - ranges[-1][1]).days == 1
+        ranges.append((ranges.pop()[0] if continues else day, day))
     return ranges
 
 

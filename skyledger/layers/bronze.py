@@ -1,7 +1,7 @@
 """Bronze: the landed documents flattened to one row per hour, append-only and uncleaned."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from uuid import uuid4
@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.paths import path_city, path_date
-from skyledger.functions.times import date_ranges
+from skyledger.functions.paths import date_folder, path_city, path_date
 from skyledger.operators.lookup import lookup
 from skyledger.sources import documents
-from skyledger.sources.feed import Feed
+from skyledger.sources.feed import Feed, distinct_dates
 from skyledger.sources.scratch import cached
 from skyledger.sources.tables import AppendTable
 from skyledger.sources.warehouse import Warehouse
@@ -28,6 +27,8 @@ class UnreadableFilesError(RuntimeError):
 
 @dataclass(frozen=True)
 class LoadReport:
+    """What one load did; ``name`` is the part of bronze that holds its rows."""
+
     name: str
     files_processed: int
     files_rejected: int
@@ -41,12 +42,14 @@ def quarantine(warehouse: Warehouse) -> AppendTable:
 
 def with_folders(files: DataFrame) -> DataFrame:
     """Add ``city`` and ``logical_date`` from the path; both are null if it is not valid."""
-    return files.withColumns({"city": path_city("file_path"), "logical_date": path_date("file_path")})
+    return files.withColumns(
+        {"city": path_city("file_path"), "logical_date": path_date("file_path")}
+    )
 
 
 def configured_files(files: DataFrame, cities: DataFrame) -> DataFrame:
     """The files in a date folder of a configured city, with that city's position."""
-    return lookup(with_folders(files), cities, ["city"], "file_path")
+    return lookup(with_folders(files), cities, ["city"], spread_by="file_path")
 
 
 def files_of_runs(files: DataFrame, runs: DataFrame) -> DataFrame:
@@ -55,6 +58,15 @@ def files_of_runs(files: DataFrame, runs: DataFrame) -> DataFrame:
     return files.where(F.array_contains(dates, path_date("file_path")))
 
 
+def from_dates_of(bronze_rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The bronze rows that may name one of ``files``, judged by the date folder in the path.
+
+    Landing holds a few days and bronze all of history, so this spares most of it a shuffle.
+    """
+    folders = [f"{day}/" for day in distinct_dates(files, path_date("file_path"))]
+    return bronze_rows.where(date_folder("source_file").isin(folders))
+
+
 def loadable(files: DataFrame, cities: DataFrame) -> DataFrame:
     """The parsed documents that a load accepts."""
     return documents.well_typed(configured_files(files, cities))
@@ -75,12 +87,6 @@ def flatten(parsed: DataFrame) -> DataFrame:
     ).select(*schemas.BRONZE.names)
 
 
-def on_dates(rows: DataFrame, dates: Iterable[date]) -> DataFrame:
-    """The rows whose time lies on one of ``dates``, as text ranges that Parquet can skip by."""
-    ranges = (f"time >= '{start}' AND time < '{end}'" for start, end in date_ranges(dates))
-    return rows.where(" OR ".join(ranges) or "false")
-
-
 def load(
     warehouse: Warehouse,
     files: DataFrame,
@@ -96,13 +102,13 @@ def load(
     """
     name = name or f"load-{uuid4().hex}"
     parsed = documents.parse(configured_files(files, cities)).withColumn(
-        "content", F.expr("if(defect IS NULL, NULL, content)")
+        "content", F.when(F.col("defect").isNotNull(), F.col("content"))
     )
     with cached(parsed):
-        seen, rejected = parsed.selectExpr("count(*)", "count(defect)").first()
+        seen, rejected = parsed.agg(F.count("*"), F.count("defect")).first()
         if rejected:
-            unreadable = parsed.where("defect IS NOT NULL")
             table = quarantine(warehouse)
+            unreadable = parsed.where("defect IS NOT NULL")
             table.append(unreadable.selectExpr("file_path", "content", "defect AS reason"), name)
             if strict:
                 raise UnreadableFilesError(f"{rejected} unreadable files; see {table.name}")
@@ -125,20 +131,28 @@ def load_day(
 ) -> LoadReport:
     """``load`` for one logical date. Other dates' files are not parsed; missing ones only warn."""
     files = files.where(path_date("file_path") == logical_date)
-    present = files.select(path_city("file_path").alias("city")).distinct()
-    silent, example = cities.join(present, "city", "left_anti").selectExpr("count(*)", "min(city)").first()
-    if silent:
-        log.warning("%d cities, such as %r, have no files for %s", silent, example, logical_date)
+    _warn_of_silent_cities(files, cities, logical_date)
     report = load(warehouse, files, cities, name, strict)
     if not report.files_processed:
         log.warning("nothing to load for %s", logical_date)
     return report
 
 
+def _warn_of_silent_cities(files: DataFrame, cities: DataFrame, logical_date: date) -> None:
+    present = files.select(path_city("file_path").alias("city")).distinct()
+    silent = cities.join(present, "city", "left_anti")
+    count, example = silent.agg(F.count("*"), F.min("city")).first()
+    if count:
+        log.warning("%d cities, such as %r, have no files for %s", count, example, logical_date)
+
+
 def bronze_load_day(
-    spark: SparkSession, data_dir: str, logical_date: date = date(2024, 3, 31)
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    logical_date: date = date(2024, 3, 31),
 ) -> DataFrame:
-    """Load one logical date into a fresh warehouse and return the appended rows."""
-    feed, warehouse = Feed(spark, data_dir), Warehouse.fresh(spark)
+    """Load one logical date of the landed files and return the appended rows."""
+    feed, warehouse = Feed(spark, data_dir), warehouse or Warehouse.fresh(spark)
     report = load_day(warehouse, feed.landing_files, feed.cities, logical_date)
     return warehouse.bronze.read_part(report.name)

@@ -1,4 +1,4 @@
-"""The city-days that a batch touches: the only ones whose silver or gold it can change."""
+"""Sets of city-days, for jobs that need silver or gold of only a few days of a large history."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -6,32 +6,53 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.layers import silver
+from skyledger.functions.times import date_ranges
 from skyledger.sources.scratch import materialize_observing
 
+MAX_BROADCAST_BYTES = 64 << 20
+_BYTES_BESIDE_NAME = 48
+
 
 @dataclass(frozen=True)
 class CityDays:
     """A stored set of (city, weather date), null being one city, and the dates among them.
 
-    Being stored, its size is known: Spark broadcasts a small set and applies it before silver's
-    shuffle, and joins a large one after it, when reloads no longer skew the keys.
+    Its size is measured while it is stored. A ``small`` set is broadcast. A large one is joined
+    only to silver or gold rows, whose keys are no longer skewed by reloads.
     """
 
     keys: DataFrame
     dates: list[date]
+    small: bool
 
     @classmethod
-    def of(cls, bronze_rows: DataFrame) -> "CityDays":
-        keys = silver.usable(bronze_rows).selectExpr("city AS _city", "weather_date AS _date")
-        stored, seen = materialize_observing(keys.distinct(), dates="collect_set(_date)")
-        return cls(stored, sorted(seen["dates"]))
+    def of(cls, readings: DataFrame) -> "CityDays":
+        keys, seen = materialize_observing(
+            readings.selectExpr("city AS _city", "weather_date AS _date").distinct(),
+            dates="collect_set(_date)",
+            size=f"count(*) * {_BYTES_BESIDE_NAME} + coalesce(sum(octet_length(_city)), 0)",
+        )
+        return cls(keys, sorted(seen["dates"]), seen["size"] <= MAX_BROADCAST_BYTES)
+
+    def narrow(self, bronze_rows: DataFrame) -> DataFrame:
+        """Leave out as many other city-days as is possible without a shuffle.
+
+        Whatever stays, stays with all its rows. Dates are given as ranges of text, by which
+        Parquet can skip row groups; '~' sorts after the 'T' that follows a date.
+        """
+        ranges = (f"time BETWEEN '{first}' AND '{last}~'" for first, last in date_ranges(self.dates))
+        rows = bronze_rows.where(" OR ".join(ranges) or "false")
+        return self._join(rows, "left_semi", "try_cast(time AS DATE)") if self.small else rows
 
     def inside(self, rows: DataFrame) -> DataFrame:
+        """The silver or gold rows of these city-days."""
         return self._join(rows, "left_semi")
 
     def outside(self, rows: DataFrame) -> DataFrame:
-        return self._join(rows, "left_anti")
+        """The rows of all other city-days. If they lay together by date, they still do."""
+        others = self._join(rows, "left_anti")
+        return others if self.small else others.hint("rebalance", "weather_date")
 
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(self.keys, F.expr("city <=> _city AND weather_date = _date"), how)
+    def _join(self, rows: DataFrame, how: str, day: str = "weather_date") -> DataFrame:
+        keys = F.broadcast(self.keys) if self.small else self.keys.hint("merge")
+        return rows.join(keys, F.expr(f"city <=> _city AND {day} = _date"), how)

@@ -51,14 +51,20 @@ def build(warehouse: Warehouse) -> int:
     return warehouse.gold.replace(daily(silver.published(warehouse)))
 
 
+def stored(warehouse: Warehouse) -> DataFrame:
+    """The gold table as it stands; a warehouse that has none yet builds it first."""
+    if not warehouse.gold.is_built():
+        build(warehouse)
+    return warehouse.gold.read()
+
+
 def check(days: DataFrame) -> Verdict:
     """Run the three checks that guard gold."""
     return judge(days, CHECKS)
 
 
-def gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the gold table over the feed's history, ungated, and return it."""
-    warehouse = Warehouse.reading_history(Feed(spark, data_dir))
-    silver.publish_view(warehouse)
+def gold_daily(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Rebuild the gold table from the silver view, without any check, and return it."""
+    warehouse = warehouse or Warehouse.over_history(Feed(spark, data_dir))
     build(warehouse)
     return warehouse.gold.read()

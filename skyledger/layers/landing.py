@@ -7,12 +7,14 @@ a folder per logical date: one document per line with its path, sorted by path a
 import logging
 from dataclasses import dataclass
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.json_text import is_object, once, parse_fields, with_member
+from skyledger.functions.binding import once
+from skyledger.functions.json_text import is_object, parse_fields, with_member
 from skyledger.functions.paths import landing_path, path_city, path_date
 from skyledger.operators.latest import keep_latest
 from skyledger.operators.lookup import lookup
@@ -32,11 +34,14 @@ _STORED = schemas.table(*schemas.LANDING_FILES, schemas.column("logical_date", s
 
 @dataclass(frozen=True)
 class LandingReport:
+    """The paths of the documents that landed, and how many answers went to quarantine."""
+
     paths: DataFrame
     answers_rejected: int
 
 
 def store(warehouse: Warehouse) -> PartitionedTable:
+    """The landed files by logical date; those without a valid path are ``UNDATED``."""
     return warehouse.table(
         PartitionedTable,
         "bronze",
@@ -73,19 +78,14 @@ def put_files(warehouse: Warehouse, files: DataFrame) -> None:
     table = store(warehouse)
     folder = F.coalesce(path_date("file_path").cast("string"), F.lit(UNDATED))
     offered = files.withColumn("logical_date", folder)
-    if not table.partitions():
+    stored_dates = set(table.partitions())
+    revisited = stored_dates and stored_dates & _dates_of(offered)
+    if not revisited:
         table.replace(offered, "landed")
         return
-    with cached(offered):
-        revisited = _dates_of(offered) & set(table.partitions())
-        stored = table.read_partitions(revisited).selectExpr(
-            "file_path AS stored_path", "landed_at AS stored_at", "sha2(content, 256) AS digest"
-        )
-        no_news = """file_path = stored_path
-            AND (stored_at > landed_at OR stored_at = landed_at AND digest = sha2(content, 256))"""
-        changes = offered.join(stored, F.expr(no_news), "left_anti")
+    with cached(_new_or_changed(offered, table.read_partitions(revisited))) as changes:
         if changed := _dates_of(changes):
-            others = table.read_partitions(changed & revisited).join(changes, "file_path", "left_anti")
+            others = table.read_partitions(changed).join(changes, "file_path", "left_anti")
             table.replace(others.unionByName(changes), "landed")
 
 
@@ -93,6 +93,15 @@ def _dates_of(files: DataFrame) -> set[str]:
     return {row.logical_date for row in files.select("logical_date").distinct().collect()}
 
 
+def _new_or_changed(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    known = stored.selectExpr(
+        "file_path AS stored_path", "landed_at AS stored_at", "sha2(content, 256) AS digest"
+    )
+    no_news = """file_path = stored_path
+        AND (stored_at > landed_at OR stored_at = landed_at AND digest = sha2(content, 256))"""
+    return offered.join(known, F.expr(no_news), "left_anti")
+
+
 def answer_defect() -> Column:
     """Why an answer is no use: 'failed' without a 2xx status, 'malformed' without a JSON object."""
     succeeded = F.expr("status_code IS NOT NULL AND status_code BETWEEN 200 AND 299")
@@ -101,7 +110,8 @@ def answer_defect() -> Column:
 
 def triage(responses: DataFrame, cities: DataFrame) -> DataFrame:
     """Add the configured position and the ``reason`` why an answer cannot land, if any."""
-    placed = lookup(responses, cities.withColumn("listed", F.lit(True)), ["city"], "response_id", "left")
+    listed = cities.withColumn("listed", F.lit(True))
+    placed = lookup(responses, listed, ["city"], spread_by="response_id", how="left")
     reason = F.coalesce(answer_defect(), F.expr("if(listed, NULL, 'unknown_city')"))
     return placed.withColumn("reason", once(reason)).drop("listed")
 
@@ -153,8 +163,10 @@ def list_envelopes(files: DataFrame) -> DataFrame:
     )
 
 
-def landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land all answers in a fresh warehouse and list the documents as read back."""
-    feed, warehouse = Feed(spark, data_dir), Warehouse.fresh(spark)
-    land(warehouse, feed.responses, feed.cities, "ingest")
+def landing_ingest(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Land all of the service's answers and list the documents as read back."""
+    feed, warehouse = Feed(spark, data_dir), warehouse or Warehouse.fresh(spark)
+    land(warehouse, feed.responses, feed.cities, f"ingest-{uuid4().hex}")
     return list_envelopes(stored_files(warehouse))

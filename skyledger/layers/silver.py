@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.numbers import finite_sql
-from skyledger.functions.times import valid_time_sql
+from skyledger.functions.times import hours_seen, valid_time_sql
 from skyledger.operators.checks import Check, Verdict, evaluate, judge
 from skyledger.operators.latest import greatest_row, instant_group_sql, per_instant
 from skyledger.sources.feed import Feed
@@ -60,8 +60,14 @@ _TYPED = (
     "ingested_at",
     "source_file",
     "try_cast(time AS DATE) AS weather_date",
+    "bigint(hour(try_cast(time AS TIMESTAMP_NTZ))) AS weather_hour",
 )
-_DERIVED = {"weather_hour": "bigint(hour(recorded_at))"} | {name: f"latest.{name}" for name in PRECEDENCE}
+
+# Silver's columns from a ``per_reading`` aggregate that holds the winning row as ``latest``.
+_DERIVED = {
+    "weather_hour": "bigint(hour(recorded_at))",
+    **{name: f"latest.{name}" for name in PRECEDENCE},
+}
 FROM_LATEST = tuple(f"{_DERIVED.get(name, name)} AS {name}" for name in schemas.SILVER.names)
 
 
@@ -102,6 +108,16 @@ def hourly_sql(bronze_table: str) -> str:
         )"""
 
 
+def occupied_hours(bronze: DataFrame) -> DataFrame:
+    """Which rows silver has, without their values: per city, date and minute a mask of ``hours``.
+
+    A day's rows and all their repeats cross the shuffle as one row, so jobs that only count or
+    look for gaps cost a fraction of ``hourly``.
+    """
+    minute = F.minute("recorded_at").alias("minute")
+    return usable(bronze).groupBy(*CITY_DAY, minute).agg(hours_seen("recorded_at").alias("hours"))
+
+
 def malformed(bronze: DataFrame) -> DataFrame:
     """The complete rows that silver sets aside for their time, with that as ``reason``."""
     return bronze.where(f"{COMPLETE} AND NOT {VALID_TIME}").selectExpr(
@@ -127,9 +143,11 @@ def quarantine(warehouse: Warehouse) -> SnapshotTable:
 
 def publish_view(warehouse: Warehouse) -> DataFrame:
     """Create or replace the silver view. It stores nothing, so appends to bronze show at once."""
-    columns = (f"{field.name} COMMENT {quote(field.metadata['comment'])}" for field in schemas.SILVER)
+    columns = ", ".join(
+        f"{field.name} COMMENT {quote(field.metadata['comment'])}" for field in schemas.SILVER
+    )
     warehouse.spark.sql(
-        f"CREATE OR REPLACE VIEW {warehouse.relation('silver')} ({', '.join(columns)}) "
+        f"CREATE OR REPLACE VIEW {warehouse.relation('silver')} ({columns}) "
         f"AS {hourly_sql(warehouse.bronze.name)}"
     )
     return published(warehouse)
@@ -147,8 +165,8 @@ def build(warehouse: Warehouse, strict: bool = False) -> DataFrame:
 
 def published(warehouse: Warehouse) -> DataFrame:
     """The silver view; a catalog that does not outlive its session is given it again."""
-    name = warehouse.relation("silver")
-    return warehouse.spark.table(name) if warehouse.spark.catalog.tableExists(name) else publish_view(warehouse)
+    spark, name = warehouse.spark, warehouse.relation("silver")
+    return spark.table(name) if spark.catalog.tableExists(name) else publish_view(warehouse)
 
 
 def check(readings: DataFrame, cities: DataFrame) -> Verdict:
@@ -161,13 +179,15 @@ def of_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly(Feed(spark, data_dir).history)
 
 
-def silver_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the silver view over the feed's history and return it."""
-    return build(Warehouse.reading_history(Feed(spark, data_dir)))
+def silver_hourly(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Publish the silver view and return it."""
+    return build(warehouse or Warehouse.over_history(Feed(spark, data_dir)))
 
 
 def silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The result of each of silver's six checks; ``check`` turns them into one verdict."""
+    """Report the result of each of silver's six checks."""
     feed = Feed(spark, data_dir)
     results = evaluate(hourly(feed.history), CHECKS, feed.cities.select("city"))
     return results.select("check_name", "column_name", "failures", "failing_rows", "passed")

@@ -1,17 +1,17 @@
 """Linear models that learn a correction to a simple baseline, and their error beside it."""
 
-import json
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.learning.parameters import Parameters
 from skyledger.sources.folders import Folder
-from skyledger.sources.formats import write_files
+from skyledger.sources.formats import read_parquet, write_observing
 
 log = logging.getLogger(__name__)
 
@@ -20,7 +20,7 @@ _RIDGE = 1e-4
 
 
 @dataclass(frozen=True)
-class Accuracy:
+class Accuracy(Parameters):
     """Mean absolute errors on held-out rows; ``None`` if there are none."""
 
     test_rows: int
@@ -30,6 +30,8 @@ class Accuracy:
 
 @dataclass(frozen=True)
 class Estimates:
+    """A model's stored estimates and how good they were where the truth is known."""
+
     rows: DataFrame
     accuracy: Accuracy
 
@@ -54,18 +56,19 @@ def with_correction(rows: DataFrame, features: Sequence[str], folder: Folder) ->
 def store_estimates(
     rows: DataFrame, actual: str, predicted: str, baseline: str, folder: Folder
 ) -> Estimates:
-    """Write the estimates and their accuracy beside the model. Rows without ``actual`` are untested."""
-    seen, target = Observation(), folder / "estimates"
-    errors = (
-        F.expr(f"count({actual}) AS test_rows"),
-        F.expr(f"avg(abs({predicted} - {actual})) AS model_error"),
-        F.expr(f"avg(abs({baseline} - {actual})) AS baseline_error"),
+    """Write the estimates beside the model, and their accuracy on the rows with an ``actual``."""
+    target = folder / "estimates"
+    errors = write_observing(
+        rows,
+        target,
+        test_rows=f"count({actual})",
+        model_error=f"avg(abs({predicted} - {actual}))",
+        baseline_error=f"avg(abs({baseline} - {actual}))",
     )
-    write_files(rows.observe(seen, *errors), target)
-    accuracy = Accuracy(**seen.get)
-    folder.write_text("accuracy.json", json.dumps(asdict(accuracy)))
+    accuracy = Accuracy(**errors)
+    accuracy.save(folder)
     log.info("%s: %s", predicted, accuracy)
-    return Estimates(folder.spark.read.schema(rows.schema).parquet(target.uri), accuracy)
+    return Estimates(read_parquet(target, rows.schema), accuracy)
 
 
 def _with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:

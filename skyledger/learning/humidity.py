@@ -1,8 +1,8 @@
-"""Estimate humidity from temperature, city and hour, for the hours that silver drops without it."""
+"""Estimate humidity from temperature, city and hour, for hours that silver drops without it."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import finite_sql
@@ -12,7 +12,8 @@ from skyledger.learning import corrections
 from skyledger.operators.latest import greatest_row
 from skyledger.sources.feed import Feed
 from skyledger.sources.folders import Folder
-from skyledger.sources.scratch import materialize, output_folder
+from skyledger.sources.scratch import materialize
+from skyledger.sources.warehouse import Warehouse
 
 # Air that warms during the day holds the same water, so its relative humidity falls.
 FEATURES = ("above_day", "day_above_city", "cosine", "sine")
@@ -39,58 +40,71 @@ def hours_with_temperature(bronze_rows: DataFrame) -> DataFrame:
     )
 
 
+def with_features(hours: DataFrame, normals: DataFrame) -> DataFrame:
+    """Add the ``FEATURES`` and the normals of the hour's city; other cities' hours are left out."""
+
+    def anomaly(value: str, usual: str) -> Column:
+        difference = F.zeroifnull(F.col(value) - F.col(usual))
+        return _clamped(difference, -_MAX_ANOMALY_CELSIUS, _MAX_ANOMALY_CELSIUS)
+
+    return hours.join(normals, "city").withColumns(
+        {
+            "above_day": anomaly("temperature_celsius", "day_temp"),
+            "day_above_city": anomaly("day_temp", "city_temp"),
+            **daily_wave("hour(recorded_at) / 24"),
+        }
+    )
+
+
 def impute(bronze_rows: DataFrame, first_test_date: date, folder: Folder) -> corrections.Estimates:
     """Train before ``first_test_date``; estimate the later readings ('test') and all gaps ('gap').
 
     The baseline is the city's mean humidity in training. Estimates go to ``folder``, never into
     silver.
     """
-    labelled = silver.plausible(*silver.MEASURES)
-    role = f"""CASE WHEN relative_humidity_pct IS NULL THEN 'gap'
-                    WHEN {labelled} THEN if(weather_date < DATE'{first_test_date}', 'train', 'test')
-               END AS role"""
-    hours = materialize(hours_with_temperature(bronze_rows).selectExpr("*", role).drop("weather_date"))
+    labelled = F.expr(silver.plausible(*silver.MEASURES))
+    role = (
+        F.when(F.col("relative_humidity_pct").isNull(), "gap")
+        .when(labelled & (F.col("weather_date") < first_test_date), "train")
+        .when(labelled, "test")
+    )
+    hours = materialize(hours_with_temperature(bronze_rows).withColumn("role", role))
+    training, others = hours.where("role = 'train'"), hours.where("role <> 'train'")
     normals = materialize(
-        hours.where("role = 'train'")
-        .groupBy("city")
-        .agg(
+        training.groupBy("city").agg(
             F.avg("temperature_celsius").alias("city_temp"),
             F.avg("relative_humidity_pct").alias("city_humidity"),
         )
     )
+    label = "relative_humidity_pct - city_humidity"
+    corrections.train(with_features(training, normals), FEATURES, label, folder)
 
-    def anomaly(difference: str) -> str:
-        return _clamped(f"coalesce({difference}, 0)", -_MAX_ANOMALY_CELSIUS, _MAX_ANOMALY_CELSIUS)
-
-    examples = (
-        hours.join(normals, "city")
-        .selectExpr(
-            "*",
-            f"{anomaly('temperature_celsius - day_temp')} AS above_day",
-            f"{anomaly('day_temp - city_temp')} AS day_above_city",
-        )
-        .withColumns(daily_wave("hour(recorded_at) / 24"))
-    )
-    corrections.train(examples.where("role = 'train'"), FEATURES, "relative_humidity_pct - city_humidity", folder)
-    estimates = corrections.with_correction(examples.where("role <> 'train'"), FEATURES, folder).selectExpr(
+    corrected = corrections.with_correction(with_features(others, normals), FEATURES, folder)
+    estimates = corrected.select(
         "city",
         "recorded_at",
         "role",
         "temperature_celsius",
-        "relative_humidity_pct AS actual_humidity",
-        f"{_clamped('city_humidity + correction', 0, 100)} AS predicted_humidity",
+        F.col("relative_humidity_pct").alias("actual_humidity"),
+        _clamped(F.col("city_humidity") + F.col("correction"), 0, 100).alias("predicted_humidity"),
         "city_humidity",
     )
-    return corrections.store_estimates(estimates, "actual_humidity", "predicted_humidity", "city_humidity", folder)
+    return corrections.store_estimates(
+        estimates, "actual_humidity", "predicted_humidity", "city_humidity", folder
+    )
 
 
-def _clamped(value: str, low: float, high: float) -> str:
-    return f"greatest({low}, least({high}, {value}))"
+def _clamped(value: Column, low: float, high: float) -> Column:
+    return F.greatest(F.lit(low), F.least(F.lit(high), value))
 
 
 def humidity_imputation(
-    spark: SparkSession, data_dir: str, first_test_date: date = date(2024, 3, 18)
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    first_test_date: date = date(2024, 3, 18),
 ) -> DataFrame:
-    """Train the humidity model on the feed's history; return its test and gap estimates."""
-    estimates = impute(Feed(spark, data_dir).history, first_test_date, output_folder(spark))
-    return estimates.rows.drop("city_humidity")
+    """Train and store the humidity model and return its estimates of held-out hours and gaps."""
+    warehouse = warehouse or Warehouse.over_history(Feed(spark, data_dir))
+    folder = warehouse.artifacts("humidity").next_version("model")
+    return impute(warehouse.bronze.read(), first_test_date, folder).rows.drop("city_humidity")

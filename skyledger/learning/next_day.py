@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import HOURS_PER_DAY, hours_seen
 from skyledger.layers import silver
 from skyledger.learning import corrections
+from skyledger.sources.feed import Feed
 from skyledger.sources.folders import Folder
-from skyledger.sources.scratch import materialize, output_folder
+from skyledger.sources.scratch import materialize
+from skyledger.sources.warehouse import Warehouse
 
 # Where the day was heading, and how far it lay from the recent past that it will drift back to.
 FEATURES = ("evening_minus_night", "week_minus_day", "month_minus_day")
@@ -65,7 +67,12 @@ def backtest(readings: DataFrame, first_test_date: date, folder: Folder) -> corr
 
 
 def next_day_forecast(
-    spark: SparkSession, data_dir: str, first_test_date: date = date(2024, 3, 11)
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    first_test_date: date = date(2024, 3, 11),
 ) -> DataFrame:
-    """Train the next-day model on the feed's history and return its held-out forecasts."""
-    return backtest(silver.of_history(spark, data_dir), first_test_date, output_folder(spark)).rows
+    """Train and store the next-day model and return its forecasts of the held-out days."""
+    warehouse = warehouse or Warehouse.over_history(Feed(spark, data_dir))
+    folder = warehouse.artifacts("next_day").next_version("model")
+    return backtest(silver.published(warehouse), first_test_date, folder).rows

@@ -6,21 +6,21 @@ joint spread of these departures is learned from all cities; a day's score is it
 distance, so one that is unusual only in combination stands out too.
 """
 
-import json
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import daily_wave, days_since_epoch, hours_seen
 from skyledger.layers import silver
+from skyledger.learning.parameters import Parameters
 from skyledger.operators.numbering import number_rows
 from skyledger.operators.regression import least_squares
 from skyledger.sources.feed import Feed
-from skyledger.sources.folders import Folder
-from skyledger.sources.scratch import materialize, output_folder
+from skyledger.sources.scratch import materialize
+from skyledger.sources.warehouse import Warehouse
 
 _CURVES = dict(zip(("temperature", "humidity"), silver.MEASURES))
 _ASPECTS = {
@@ -31,10 +31,9 @@ _ASPECTS = {
 }
 DESCRIPTORS = tuple(f"{curve}_{aspect}" for curve in _CURVES for aspect in _ASPECTS)
 
-# One normal day in ten thousand is farther out: the root of that chi-square quantile for 8 descriptors.
+# One normal day in ten thousand is farther out, by the chi-square law for eight descriptors.
 ODD_SCORE = 5.64
 
-_MODEL_FILE = "normal_day.json"
 _MAD_TO_SD = 1.4826
 _SMALLEST_SCALE = 0.01
 _ORDINARY_DEVIATIONS = 4
@@ -42,33 +41,29 @@ _SHRINKAGE = 0.1
 
 
 @dataclass(frozen=True)
-class NormalDay:
+class NormalDay(Parameters):
     """The usual size of each descriptor's departure, and a matrix that decorrelates them."""
 
     scales: list[float]
     whitening: list[list[float]]
 
-    @classmethod
-    def load(cls, folder: Folder) -> "NormalDay":
-        return cls(**json.loads(folder.read_text(_MODEL_FILE)))
-
-    def save(self, folder: Folder) -> None:
-        folder.write_text(_MODEL_FILE, json.dumps(asdict(self)))
-
     def score(self, days: DataFrame) -> DataFrame:
         """Replace the departures by ``score`` and ``cause``, the descriptor that departs most."""
         scaled = _scaled(self.scales)
-        axes = (" + ".join(f"{w!r}D * {z}" for w, z in zip(row, scaled) if w) for row in self.whitening)
-        sizes = (f"struct(abs({z}) AS size, '{name}' AS name)" for z, name in zip(scaled, DESCRIPTORS))
-        return days.selectExpr(
-            "*",
-            f"round(sqrt({' + '.join(f'pow({axis}, 2)' for axis in axes)}), 3) AS score",
-            f"greatest({', '.join(sizes)}).name AS cause",
-        ).drop(*DESCRIPTORS)
+        axes = (sum(weight * z for weight, z in zip(row, scaled)) for row in self.whitening)
+        sizes = (
+            F.struct(F.abs(z).alias("size"), F.lit(name).alias("descriptor"))
+            for z, name in zip(scaled, DESCRIPTORS)
+        )
+        return (
+            days.withColumn("score", F.round(F.sqrt(sum(axis**2 for axis in axes)), 3))
+            .withColumn("cause", F.greatest(*sizes)["descriptor"])
+            .drop(*DESCRIPTORS)
+        )
 
 
-def _scaled(scales: list[float]) -> list[str]:
-    return [f"({name} / {scale!r}D)" for name, scale in zip(DESCRIPTORS, scales)]
+def _scaled(scales: list[float]) -> list[Column]:
+    return [F.col(name) / scale for name, scale in zip(DESCRIPTORS, scales)]
 
 
 def departures(readings: DataFrame, cities: DataFrame, min_hours: int = 18) -> DataFrame:
@@ -76,53 +71,55 @@ def departures(readings: DataFrame, cities: DataFrame, min_hours: int = 18) -> D
 
     Weather drifts, so a level is held against the surrounding week and the rest against all days.
     """
-    points = readings.withColumn("days", days_since_epoch("recorded_at")).withColumns(daily_wave("days"))
-    fits = least_squares(
-        points,
-        silver.CITY_DAY,
-        silver.MEASURES,
-        ["cosine", "sine"],
-        F.count("*").alias("readings"),
-        hours_seen("recorded_at").alias("hours"),
+    fits = (least_squares(name, ["cosine", "sine"]).alias(curve) for curve, name in _CURVES.items())
+    days = (
+        readings.withColumn("days", days_since_epoch("recorded_at"))
+        .withColumns(daily_wave("days"))
+        .groupBy(*silver.CITY_DAY)
+        .agg(*fits, F.count("*").alias("readings"), hours_seen("recorded_at").alias("hours"))
+        .where(F.bit_count("hours") >= min_hours)
+        .join(cities, "city", "left_semi")
     )
     in_order = Window.partitionBy("city").orderBy(F.unix_date("weather_date"))
     week = in_order.rangeBetween(-3, 3)
     always = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     columns = []
-    for curve, measure in _CURVES.items():
+    for curve in _CURVES:
         for aspect, template in _ASPECTS.items():
-            value = F.expr(template.format(measure))
+            value = F.expr(template.format(curve))
             usual = F.percentile(value, 0.5).over(week if aspect == "level" else always)
             columns.append((value - usual).alias(f"{curve}_{aspect}"))
-    days = fits.where(f"bit_count(hours) >= {min_hours}").join(cities, "city", "left_semi")
     return days.select(*silver.CITY_DAY, "readings", *columns)
 
 
 def learn_normal_day(days: DataFrame) -> NormalDay:
     """Estimate the spread of ``departures`` so that the odd days themselves do not widen it."""
-    medians = days.selectExpr(*(f"percentile_approx(abs({name}), 0.5)" for name in DESCRIPTORS)).first()
+    medians = days.agg(*(F.percentile_approx(F.abs(name), 0.5) for name in DESCRIPTORS)).first()
     scales = [max(_MAD_TO_SD * (median or 0), _SMALLEST_SCALE) for median in medians]
     scaled = _scaled(scales)
     pairs = list(combinations_with_replacement(range(len(scaled)), 2))
-    ordinary = days.where(" AND ".join(f"abs({z}) < {_ORDINARY_DEVIATIONS}" for z in scaled))
-    moments = ordinary.selectExpr(*(f"avg({scaled[i]} * {scaled[j]})" for i, j in pairs)).first()
+    ordinary = days.where(F.greatest(*map(F.abs, scaled)) < _ORDINARY_DEVIATIONS)
+    moments = ordinary.agg(*(F.avg(scaled[i] * scaled[j]) for i, j in pairs)).first()
     covariance = np.zeros((len(scaled), len(scaled)))
     for (i, j), moment in zip(pairs, moments):
         covariance[i, j] = covariance[j, i] = moment or 0
     shrunk = (1 - _SHRINKAGE) * covariance + _SHRINKAGE * np.eye(len(scaled))
-    return NormalDay(scales, np.tril(np.linalg.inv(np.linalg.cholesky(shrunk))).tolist())
+    return NormalDay(scales, np.linalg.inv(np.linalg.cholesky(shrunk)).tolist())
 
 
 def rank_odd_days(days: DataFrame, model: NormalDay, min_score: float = ODD_SCORE) -> DataFrame:
     """All ``departures`` that score at least ``min_score``, numbered from the oddest."""
-    odd = model.score(days).where(f"score >= {min_score}")
+    odd = model.score(days).where(F.col("score") >= min_score)
     return number_rows(odd, [F.desc("score"), *map(F.col, silver.CITY_DAY)], "rank")
 
 
-def odd_day_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and store the normal day of the feed's history and rank the days that stray from it."""
+def odd_day_detection(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Learn and store what a normal day looks like, and rank the days that stray from it."""
     feed = Feed(spark, data_dir)
-    days = materialize(departures(silver.hourly(feed.history), feed.cities))
+    warehouse = warehouse or Warehouse.over_history(feed)
+    days = materialize(departures(silver.published(warehouse), feed.cities))
     model = learn_normal_day(days)
-    model.save(output_folder(spark))
+    model.save(warehouse.artifacts("normal_day").next_version("model"))
     return rank_odd_days(days, model)

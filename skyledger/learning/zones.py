@@ -1,55 +1,47 @@
 """Cluster cities into zones of similar weather, for dashboard filters."""
 
-import json
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.layers import silver
+from skyledger.learning.parameters import Parameters
 from skyledger.sources.feed import Feed
-from skyledger.sources.folders import Folder
-from skyledger.sources.scratch import materialize, output_folder
+from skyledger.sources.scratch import materialize
+from skyledger.sources.warehouse import Warehouse
 
 FEATURES = ("mean_temp", "sd_temp", "mean_humidity")
 
-_MODEL_FILE = "zones.json"
 _CONSTANT_BELOW = 1e-9
 _STARTS = 5
 
 
 @dataclass(frozen=True)
-class Zones:
+class Zones(Parameters):
     """Each feature's mean and scale factor, and the zone centres in scaled features."""
 
     means: list[float]
     factors: list[float]
     centres: list[list[float]]
 
-    @classmethod
-    def load(cls, folder: Folder) -> "Zones":
-        return cls(**json.loads(folder.read_text(_MODEL_FILE)))
-
-    def save(self, folder: Folder) -> None:
-        folder.write_text(_MODEL_FILE, json.dumps(asdict(self)))
-
-    @property
-    def scaled(self) -> list[str]:
-        """SQL for each scaled feature."""
+    def scaled_features(self) -> list[Column]:
         scaling = zip(FEATURES, self.means, self.factors)
-        return [f"({name} - {mean!r}D) * {factor!r}D" for name, mean, factor in scaling]
+        return [(F.col(name) - mean) * factor for name, mean, factor in scaling]
 
     def place(self, climates: DataFrame) -> DataFrame:
         """Add ``zone``, the number of the nearest centre. This works for new cities too."""
-        distances = ", ".join(
-            " + ".join(f"pow({feature} - {at!r}D, 2)" for feature, at in zip(self.scaled, centre))
-            for centre in self.centres
+        point = self.scaled_features()
+        choices = (
+            F.struct(
+                sum((feature - at) ** 2 for feature, at in zip(point, centre)).alias("distance"),
+                F.lit(zone).alias("zone"),
+            )
+            for zone, centre in enumerate(self.centres)
         )
-        nearest = "int(array_position(_distances, array_min(_distances))) - 1 AS zone"
-        measured = climates.withColumn("_distances", F.expr(f"CAST(array({distances}) AS ARRAY<DOUBLE>)"))
-        return measured.selectExpr(*climates.columns, nearest)
+        return climates.withColumn("zone", F.array_min(F.array(*choices))["zone"])
 
 
 def city_climates(readings: DataFrame, cities: DataFrame) -> DataFrame:
@@ -71,18 +63,18 @@ def learn_zones(climates: DataFrame, count: int = 6) -> Zones:
     A start that leaves a zone empty, or more than half of the variance unexplained, is followed by
     another, and the best is kept.
     """
-    summary = climates.selectExpr(
-        "count(*) AS cities",
-        f"array({', '.join(f'coalesce(avg({name}), 0)' for name in FEATURES)}) AS means",
-        f"array({', '.join(f'coalesce(stddev_pop({name}), 0)' for name in FEATURES)}) AS spreads",
+    cities, means, spreads = climates.agg(
+        F.count("*"),
+        F.array(*(F.zeroifnull(F.avg(name)) for name in FEATURES)),
+        F.array(*(F.zeroifnull(F.stddev_pop(name)) for name in FEATURES)),
     ).first()
-    factors = [1 / spread if spread > _CONSTANT_BELOW else 0.0 for spread in summary.spreads]
-    zones = Zones(summary.means, factors, [[0.0] * len(FEATURES)])
-    variance = summary.cities * sum(factor > 0 for factor in factors)
+    factors = [1 / spread if spread > _CONSTANT_BELOW else 0.0 for spread in spreads]
+    zones = Zones(means, factors, centres=[[0.0] * len(FEATURES)])
+    variance = cities * sum(factor > 0 for factor in factors)
     if not variance:
         return zones
 
-    points = climates.select(array_to_vector(F.array(*map(F.expr, zones.scaled))).alias("features"))
+    points = climates.select(array_to_vector(F.array(*zones.scaled_features())).alias("features"))
     tried = []
     for seed in range(_STARTS):
         model = KMeans(k=count, seed=seed, maxIter=200, tol=1e-3).fit(points)
@@ -91,13 +83,17 @@ def learn_zones(climates: DataFrame, count: int = 6) -> Zones:
         tried.append((unused, cost, sorted(centre.tolist() for centre in model.clusterCenters())))
         if not unused and cost <= variance / 2:
             break
-    return replace(zones, centres=min(tried)[2])
+    _, _, centres = min(tried)
+    return replace(zones, centres=centres)
 
 
-def climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and store six zones from the feed's history and place each configured city in one."""
+def climate_zones(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Learn and store six zones of similar weather and place each configured city in one."""
     feed = Feed(spark, data_dir)
-    climates = materialize(city_climates(silver.hourly(feed.history), feed.cities))
+    warehouse = warehouse or Warehouse.over_history(feed)
+    climates = materialize(city_climates(silver.published(warehouse), feed.cities))
     zones = learn_zones(climates)
-    zones.save(output_folder(spark))
+    zones.save(warehouse.artifacts("climate_zones").next_version("model"))
     return zones.place(climates)

@@ -109,7 +109,8 @@ def evaluate(
 
     def outcome(number: int, check: Check) -> Column:
         if check.kind == "accepted_values":
-            stray = f"_slot = {listed.index(check.column)} AND _value IS NOT NULL AND _known IS NULL"
+            slot = listed.index(check.column)
+            stray = f"_slot = {slot} AND _value IS NOT NULL AND _known IS NULL"
             failures, failing_rows = total("1", stray), total("_rows", stray)
         else:
             failures = failing_rows = total(f"_violations_{number}")

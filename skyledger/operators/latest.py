@@ -20,7 +20,7 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
     """One whole row per key: the greatest by ``order_by``, then by the remaining columns."""
     rest = [name for name in rows.columns if name not in (*keys, *order_by)]
     latest = rows.groupBy(*keys).agg(greatest_row([*order_by, *rest]).alias("_latest"))
-    return latest.selectExpr(*(name if name in keys else f"_latest.{name}" for name in rows.columns))
+    return latest.select(*(name if name in keys else f"_latest.{name}" for name in rows.columns))
 
 
 def instant_group_sql(at: str) -> str:

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from skyledger.operators.latest import keep_latest
+
 
 @dataclass(frozen=True)
 class VersionSpec:
@@ -39,19 +41,22 @@ def versions(rows: DataFrame, spec: VersionSpec) -> DataFrame:
 def versions_in_blocks(rows: DataFrame, spec: VersionSpec, block_seconds: int) -> DataFrame:
     """``versions`` for keys too large for one task.
 
-    Changes are found within blocks of time. One summary row per block then tells each block
-    whether its first row merely continues the version before, how many versions precede it and
-    when the next one begins.
+    Each instant is reduced to one row before any shuffle, and changes are found within blocks of
+    time. One summary row per block then tells each block whether its first row merely continues
+    the version before, how many versions precede it and when the next one begins.
     """
     block, order = [*spec.keys, "_block"], spec.in_order("_block")
-    blocked = rows.withColumn("_block", F.floor(F.unix_seconds(spec.at) / block_seconds))
+    instant, precedence = [*spec.keys, spec.at], [*spec.tie_breakers, *spec.values]
+    instants = keep_latest(rows.select(*instant, *precedence), instant, precedence)
+    blocked = instants.withColumn("_block", F.floor(F.unix_seconds(spec.at) / block_seconds))
     changes = _changes(blocked, spec, order).withColumns(
         {"_number": F.row_number().over(order), "_until": F.lead(spec.at).over(order)}
     )
 
     forwards = Window.partitionBy(*spec.keys).orderBy("_block")
     backwards = Window.partitionBy(*spec.keys).orderBy(F.desc("_block"))
-    passed = (Window.unboundedPreceding, -1)
+    earlier = forwards.rowsBetween(Window.unboundedPreceding, -1)
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     continues = F.col("first").eqNullSafe(F.lag("last").over(forwards)).cast("int")
     summaries = (
         changes.groupBy(*block)
@@ -66,8 +71,8 @@ def versions_in_blocks(rows: DataFrame, spec: VersionSpec, block_seconds: int) -
         .select(
             *block,
             "_skip",
-            F.expr("sum(changes - _skip)").over(forwards.rowsBetween(*passed)).alias("_before"),
-            F.expr("min(if(_skip = 1, second_at, first_at))").over(backwards.rowsBetween(*passed)).alias("_next"),
+            F.expr("sum(changes - _skip)").over(earlier).alias("_before"),
+            F.expr("min(if(_skip = 1, second_at, first_at))").over(later).alias("_next"),
         )
     )
     return (

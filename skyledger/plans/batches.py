@@ -5,12 +5,13 @@ the same call therefore finishes the work.
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.layers import bronze, gold, silver
+from skyledger.layers import gold, silver
 from skyledger.layers.city_days import CityDays
 from skyledger.operators.latest import greatest_row
 from skyledger.schemas import BIGINT, DATE, TEXT, column
@@ -37,20 +38,37 @@ _STORED_GOLD = schemas.table(
 )
 
 
+class Batch(NamedTuple):
+    """Bronze rows and the name under which they are applied."""
+
+    rows: DataFrame
+    name: str
+
+    @classmethod
+    def delivered_on(cls, day: date, arrivals: DataFrame) -> "Batch":
+        return cls(arrivals.where(F.col("batch_date") == day).drop("batch_date"), f"batch-{day}")
+
+
+def daily_batches(arrivals: DataFrame) -> list[Batch]:
+    """One batch per day of delivery, oldest first."""
+    return [Batch.delivered_on(day, arrivals) for day in distinct_dates(arrivals, "batch_date")]
+
+
 def load_log(warehouse: Warehouse) -> LogTable:
+    """One record per batch that has been appended to bronze."""
     return warehouse.table(LogTable, "bronze", "load_log", _LOAD_LOG)
 
 
 def stored_silver(warehouse: Warehouse) -> PartitionedTable:
     """Silver kept on disk by date, for warehouses too large to read through the view."""
-    name = "stg_weather_hourly_by_date"
-    return warehouse.table(PartitionedTable, "silver", name, _STORED_SILVER, partition_by="weather_date")
+    name, schema = "stg_weather_hourly_by_date", _STORED_SILVER
+    return warehouse.table(PartitionedTable, "silver", name, schema, partition_by="weather_date")
 
 
 def stored_gold(warehouse: Warehouse) -> PartitionedTable:
     """Gold kept by date, so that a batch rewrites only the dates that it touches."""
-    name = "mart_weather_daily_by_date"
-    return warehouse.table(PartitionedTable, "gold", name, _STORED_GOLD, partition_by="weather_date")
+    name, schema = "mart_weather_daily_by_date", _STORED_GOLD
+    return warehouse.table(PartitionedTable, "gold", name, schema, partition_by="weather_date")
 
 
 def merge_quarantine(warehouse: Warehouse) -> AppendTable:
@@ -59,22 +77,13 @@ def merge_quarantine(warehouse: Warehouse) -> AppendTable:
     return warehouse.table(AppendTable, "silver", "quarantined_arrivals", schema)
 
 
-def daily_batches(arrivals: DataFrame) -> list[tuple[str, DataFrame]]:
-    """The name and the bronze rows of each batch, oldest first."""
-    return [_batch(arrivals, day) for day in distinct_dates(arrivals, "batch_date")]
-
-
-def _batch(arrivals: DataFrame, day: date) -> tuple[str, DataFrame]:
-    return f"batch-{day}", arrivals.where(f"batch_date = DATE'{day}'").drop("batch_date")
-
-
 def append_batches(warehouse: Warehouse, arrivals: DataFrame) -> None:
     """Append and log the batches that the load log lacks. A schema mismatch stops the job."""
-    log = load_log(warehouse)
-    logged = [entry["batch_date"] for entry in log.entries("batches")]
-    waiting = arrivals.where(~F.col("batch_date").isin(list(map(date.fromisoformat, logged))))
-    sizes = (
-        waiting.groupBy("batch_date", "city", "source_file")
+    arrivals, log = schemas.conform(arrivals, schemas.ARRIVALS), load_log(warehouse)
+    logged = [date.fromisoformat(entry["batch_date"]) for entry in log.entries("batches")]
+    waiting = (
+        arrivals.where(~F.col("batch_date").isin(logged))
+        .groupBy("batch_date", "city", "source_file")
         .count()
         .groupBy("batch_date")
         .agg(
@@ -84,51 +93,53 @@ def append_batches(warehouse: Warehouse, arrivals: DataFrame) -> None:
         )
     )
     table_rows = warehouse.bronze.read().count()
-    for size in sorted(sizes.collect()):
-        name, rows = _batch(arrivals, size.batch_date)
-        table_rows += warehouse.bronze.append(rows, name)
-        log.record("batches", size.asDict() | {"table_rows": table_rows})
+    for summary in sorted(waiting.collect()):
+        table_rows += warehouse.bronze.append(*Batch.delivered_on(summary.batch_date, arrivals))
+        log.record("batches", summary.asDict() | {"table_rows": table_rows})
 
 
-def merge_into_silver(
-    warehouse: Warehouse, rows: DataFrame, name: str, touched: CityDays | None = None
-) -> None:
+def merge_into_silver(warehouse: Warehouse, rows: DataFrame, name: str) -> None:
     """Upsert bronze rows into stored silver; a stored row yields only to a strictly greater one.
 
-    Only the city-days in the batch are compared again, and only their dates are rewritten.
+    New dates are simply added. On stored dates only the batch's city-days are compared again; the
+    other rows of those dates are carried over, and the other dates are not even read.
     """
     table = stored_silver(warehouse)
     if table.has(name):
         return
     merge_quarantine(warehouse).append(silver.malformed(rows), name)
     marks = {"inserted_by": F.lit(name), "written_by": F.lit(name)}
-    if not table.partitions():
+    stored_dates = [date.fromisoformat(day) for day in table.partitions()]
+    if not stored_dates:
         table.replace(silver.hourly(rows).withColumns(marks), name)
         return
-    touched = touched or CityDays.of(rows)
-    stored = table.read_partitions(touched.dates)
-    incumbents = touched.inside(stored).drop("weather_hour").withColumn("stored", F.lit(True))
-    challengers = silver.usable(rows).withColumns(marks | {"stored": F.lit(False)})
+
+    arrived = silver.usable(rows).withColumns(marks | {"stored": F.lit(False)})
+    contested = CityDays.of(arrived.where(F.col("weather_date") <= max(stored_dates)))
+    stored = table.read_partitions(contested.dates)
+    incumbents = contested.inside(stored).withColumn("stored", F.lit(True))
     merged = silver.per_reading(
-        incumbents.unionByName(challengers),
+        incumbents.unionByName(arrived),
         greatest_row([*silver.PRECEDENCE, "stored", "written_by"]).alias("latest"),
         F.max_by("inserted_by", "stored").alias("inserted_by"),
     ).selectExpr(*silver.FROM_LATEST, "inserted_by", "latest.written_by")
-    table.replace(touched.outside(stored).unionByName(merged), name)
+    table.replace(merged, name, carried=contested.outside(stored))
 
 
-def refresh_gold_days(warehouse: Warehouse, readings: DataFrame, touched: CityDays, name: str) -> None:
+def refresh_gold_days(
+    warehouse: Warehouse, readings: DataFrame, touched: CityDays, name: str
+) -> None:
     """Recompute the touched city-days of stored gold from silver; emptied positions vanish."""
     table = stored_gold(warehouse)
     if not table.has(name):
         recomputed = gold.daily(touched.inside(readings)).withColumn("computed_by", F.lit(name))
         untouched = touched.outside(table.read_partitions(touched.dates))
-        table.replace(untouched.unionByName(recomputed), name)
+        table.replace(recomputed, name, carried=untouched)
 
 
 def upsert_silver(warehouse: Warehouse, history: DataFrame, arrivals: DataFrame) -> None:
     """Store silver of ``history`` unless that is done, then merge each batch of ``arrivals``."""
-    for name, rows in [(STARTING_BATCH, history), *daily_batches(arrivals)]:
+    for rows, name in [Batch(history, STARTING_BATCH), *daily_batches(arrivals)]:
         merge_into_silver(warehouse, rows, name)
 
 
@@ -138,36 +149,44 @@ def refresh_gold_by_batch(warehouse: Warehouse, arrivals: DataFrame) -> None:
     if not table.has(STARTING_BATCH):
         days = gold.daily(silver.hourly(warehouse.bronze.read()))
         table.replace(days.withColumn("computed_by", F.lit(STARTING_BATCH)), STARTING_BATCH)
-    for name, rows in daily_batches(arrivals):
+    for rows, name in daily_batches(arrivals):
         if not table.has(name):
             warehouse.bronze.append(rows, name)
-            touched = CityDays.of(rows)
-            readings = silver.hourly(bronze.on_dates(warehouse.bronze.read(), touched.dates))
+            touched = CityDays.of(silver.usable(rows))
+            readings = silver.hourly(touched.narrow(warehouse.bronze.read()))
             refresh_gold_days(warehouse, readings, touched, name)
 
 
-def bronze_append_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the waiting batches to the feed's history and return the load log."""
+def bronze_append_batches(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Append the waiting batches to bronze, each once, and return the load log."""
     feed = Feed(spark, data_dir)
-    warehouse = Warehouse.continuing_history(feed)
+    warehouse = warehouse or Warehouse.over_history(feed)
     append_batches(warehouse, feed.read_as_delivered(ARRIVALS))
     return load_log(warehouse).read()
 
 
-def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the waiting batches into stored silver; ``outcome`` tells what they did to each row."""
-    feed, warehouse = Feed(spark, data_dir), Warehouse.fresh(spark)
+def silver_upsert(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Merge the waiting batches into stored silver and tell what they did to each row."""
+    feed, warehouse = Feed(spark, data_dir), warehouse or Warehouse.fresh(spark)
     upsert_silver(warehouse, feed.history, feed.arrivals)
-    outcome = f"""CASE WHEN inserted_by <> '{STARTING_BATCH}' THEN 'inserted'
-                       WHEN written_by <> '{STARTING_BATCH}' THEN 'updated'
-                       ELSE 'unchanged' END AS outcome"""
-    return stored_silver(warehouse).read().selectExpr(*schemas.SILVER.names, outcome)
+    outcome = (
+        F.when(F.col("inserted_by") != STARTING_BATCH, "inserted")
+        .when(F.col("written_by") != STARTING_BATCH, "updated")
+        .otherwise("unchanged")
+    )
+    return stored_silver(warehouse).read().select(*schemas.SILVER.names, outcome.alias("outcome"))
 
 
-def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold the waiting batches into stored gold; ``refreshed`` marks the recomputed rows."""
+def gold_incremental_refresh(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Fold the waiting batches into stored gold and mark the rows that were recomputed."""
     feed = Feed(spark, data_dir)
-    warehouse = Warehouse.continuing_history(feed)
+    warehouse = warehouse or Warehouse.over_history(feed)
     refresh_gold_by_batch(warehouse, feed.arrivals)
-    refreshed = f"computed_by <> '{STARTING_BATCH}' AS refreshed"
-    return stored_gold(warehouse).read().selectExpr(*schemas.GOLD.names, refreshed)
+    refreshed = F.col("computed_by") != STARTING_BATCH
+    return stored_gold(warehouse).read().select(*schemas.GOLD.names, refreshed.alias("refreshed"))

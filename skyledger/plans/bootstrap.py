@@ -11,10 +11,10 @@ from skyledger.sources.scratch import output_folder
 from skyledger.sources.warehouse import LAYERS, Databases, Warehouse
 
 
-def bootstrap(warehouse: Warehouse, bronze_path: str | None = None) -> None:
-    """Make sure of bronze, optionally over data at ``bronze_path``; replace silver and gold."""
-    if bronze_path:
-        warehouse.attach_bronze(bronze_path)
+def bootstrap(warehouse: Warehouse, history_path: str | None = None) -> None:
+    """Create bronze if missing, over the data at ``history_path``; replace silver and gold."""
+    if history_path:
+        warehouse.adopt_history(history_path)
     silver.publish_view(warehouse)
     gold.build(warehouse)
 
@@ -38,11 +38,10 @@ def list_layers(warehouse: Warehouse) -> DataFrame:
 
 
 def warehouse_bootstrap(
-    spark: SparkSession,
-    data_dir: str,
-    databases: Databases = Databases(bronze=None, silver=" weather_staging ", gold="weather_marts"),
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Publish the three layers over the feed's history in ``databases`` and list them."""
-    warehouse = Warehouse(spark, output_folder(spark).uri, databases)
+    """Publish the three layers over the feed's history under their usual names and list them."""
+    databases = Databases(bronze=None, silver=" weather_staging ", gold="weather_marts")
+    warehouse = warehouse or Warehouse(spark, output_folder(spark).uri, databases)
     bootstrap(warehouse, Feed(spark, data_dir).path(HISTORY))
     return list_layers(warehouse)

@@ -9,13 +9,14 @@ from skyledger import schemas
 from skyledger.layers import landing, silver
 from skyledger.operators.latest import keep_latest
 from skyledger.sources.feed import Feed
-from skyledger.sources.formats import write_files
+from skyledger.sources.formats import clustered, read_parquet, write_files
 from skyledger.sources.warehouse import Warehouse
 
 ARCHIVE = schemas.table(
     *schemas.BRONZE, schemas.column("copies", schemas.BIGINT, "How many equal rows were removed")
 )
 
+_KEPT_FOLDER = "compacted"
 # Spark passes over folders that start with an underscore, so this one is not part of bronze.
 _ARCHIVE_FOLDER = "_archive/rows"
 
@@ -64,17 +65,17 @@ def compact_bronze(warehouse: Warehouse, cutoff: datetime) -> None:
     The new table and its archive appear in one rename; until then readers have the old table.
     No load may run meanwhile. Earlier loads keep their names, so none is applied again.
     """
-    old, target = warehouse.bronze, warehouse.bronze_versions.next_version("compacted")
-    weather_date = F.expr(f"if({silver.VALID_TIME}, try_cast(time AS DATE), NULL)")
-    with target.staged() as stage:
-        kept = rows_to_keep(old.read(), cutoff).withColumn("weather_date", weather_date)
-        write_files(kept, stage / "compacted", partition_by="weather_date", sort_by=["city", "time"])
-        reader = warehouse.spark.read.schema(schemas.BRONZE).option("recursiveFileLookup", True)
-        written = reader.parquet((stage / "compacted").uri)
+    old = warehouse.bronze
+    weather_date = F.when(F.expr(silver.VALID_TIME), F.col("time").try_cast("date"))
+    kept = rows_to_keep(old.read(), cutoff).withColumn("weather_date", weather_date)
+    with warehouse.bronze_versions.next_version("compacted").staged() as stage:
+        by_date = clustered(kept, "weather_date", sort_by=["city", "time"])
+        write_files(by_date, stage / _KEPT_FOLDER, partition_by="weather_date")
+        written = read_parquet(stage / _KEPT_FOLDER, schemas.BRONZE)
         write_files(surplus(old.read(), written), stage / _ARCHIVE_FOLDER)
         for load in old.folder.names():
             (stage / load).make()
-    warehouse.move_bronze(target)
+    warehouse.open_bronze()
 
 
 def archived_rows(warehouse: Warehouse) -> DataFrame:
@@ -85,9 +86,11 @@ def archived_rows(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.read.schema(ARCHIVE).parquet(*paths)
 
 
-def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all landed files into a fresh archive and list them as read back."""
-    warehouse = Warehouse.fresh(spark)
+def landing_compaction(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Pack all landed files into the landing store and list them as read back."""
+    warehouse = warehouse or Warehouse.fresh(spark)
     pack_files(warehouse, Feed(spark, data_dir).landing_files)
     archive = landing.store(warehouse).read()
     return fingerprints(archive, "try_cast(logical_date AS DATE) AS logical_date")
@@ -96,9 +99,10 @@ def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_compaction(
     spark: SparkSession,
     data_dir: str,
+    warehouse: Warehouse | None = None,
     cutoff: datetime = datetime(2024, 3, 18, tzinfo=timezone.utc),
 ) -> DataFrame:
-    """Compact the feed's history into a fresh warehouse and return the new bronze table."""
-    warehouse = Warehouse.reading_history(Feed(spark, data_dir))
+    """Archive bronze's exact repeats and old superseded rows and return the new table."""
+    warehouse = warehouse or Warehouse.over_history(Feed(spark, data_dir))
     compact_bronze(warehouse, cutoff)
     return warehouse.bronze.read()

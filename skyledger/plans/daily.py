@@ -49,9 +49,10 @@ def run_day(
     return run
 
 
-def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run each date that has answers, oldest first, in a fresh warehouse and return gold."""
-    feed, warehouse = Feed(spark, data_dir), Warehouse.fresh(spark)
-    for logical_date in distinct_dates(feed.responses, "execution_date"):
-        run_day(warehouse, feed.responses, feed.cities, logical_date)
+def daily_run(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Run each logical date that has answers through all layers, oldest first, and return gold."""
+    feed, warehouse = Feed(spark, data_dir), warehouse or Warehouse.fresh(spark)
+    responses, cities = feed.responses, feed.cities
+    for logical_date in distinct_dates(responses, "execution_date"):
+        run_day(warehouse, responses, cities, logical_date)
     return warehouse.gold.read()

@@ -11,8 +11,8 @@ from skyledger.functions.times import time_text
 from skyledger.layers import gold, silver
 from skyledger.sources.feed import Feed
 from skyledger.sources.folders import Folder
-from skyledger.sources.formats import OPTIONS, write_files
-from skyledger.sources.scratch import materialize, output_folder
+from skyledger.sources.formats import OPTIONS, clustered, write_files
+from skyledger.sources.scratch import materialize
 from skyledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,30 +20,34 @@ log = logging.getLogger(__name__)
 _EXPORT = schemas.table(*schemas.GOLD, schemas.column("report_month", schemas.TEXT))
 
 
-def rows_that_close_the_gate(bronze_rows: DataFrame, cities: DataFrame) -> DataFrame:
-    """Malformed times and the silver rows of null or unlisted cities, in bronze's shape."""
-    strays = silver.hourly(bronze_rows).join(cities, "city", "left_anti").withColumns(
-        {
-            "time": time_text("recorded_at"),
-            "temperature_2m": F.col("temperature_celsius"),
-            "relative_humidity_2m": F.col("relative_humidity_pct"),
-            "reason": F.expr("if(city IS NULL, 'null_city', 'unlisted_city')"),
-        }
-    )
-    return silver.malformed(bronze_rows).union(strays.select(*schemas.QUARANTINED_READINGS.names))
+def publish_with_quarantine(warehouse: Warehouse, cities: DataFrame) -> None:
+    """Set the offending rows aside, check the rest, and switch gold over once it too is checked.
 
+    Silver is computed once and stored, so the quarantine, the checks and gold see the same rows.
+    """
+    listed = cities.select("city", F.lit(True).alias("listed"))
+    readings = materialize(silver.publish_view(warehouse).join(listed, "city", "left"))
 
-def publish_with_quarantine(warehouse: Warehouse, cities: DataFrame) -> None:
-    """Set the offending rows aside, check the rest, and switch gold over once it too is checked."""
     table = silver.quarantine(warehouse)
-    if set_aside := table.replace(rows_that_close_the_gate(warehouse.bronze.read(), cities)):
+    strays = _as_quarantined(readings.where("listed IS NULL"))
+    if set_aside := table.replace(silver.malformed(warehouse.bronze.read()).union(strays)):
         log.warning("%d rows set aside; see %s", set_aside, table.name)
-    listed = silver.publish_view(warehouse).join(cities, "city", "left_semi")
-    remaining = materialize(listed.drop("source_file", "weather_hour"))
+
+    remaining = readings.where("listed")
     silver.check(remaining, cities).enforce()
     warehouse.gold.replace(gold.daily(remaining), audit=lambda days: gold.check(days).enforce())
 
 
+def _as_quarantined(strays: DataFrame) -> DataFrame:
+    """Silver rows of null or unlisted cities in bronze's shape, with that reason."""
+    reason = F.when(F.col("city").isNull(), "null_city").otherwise("unlisted_city")
+    return (
+        strays.withColumnsRenamed(silver.BRONZE_NAMES)
+        .withColumns({"time": time_text("recorded_at"), "reason": reason})
+        .select(*schemas.QUARANTINED_READINGS.names)
+    )
+
+
 def export_csv(days: DataFrame, exports: Folder) -> Folder:
     """Write gold as CSV with a folder per month, and return where.
 
@@ -51,9 +55,10 @@ def export_csv(days: DataFrame, exports: Folder) -> Folder:
     earlier one without a moment in which a reporting tool finds half of either.
     """
     target = exports.next_version("export")
-    monthly = days.withColumn("report_month", F.expr("left(string(weather_date), 7)"))
+    month = F.col("weather_date").cast("string").substr(1, len("yyyy-MM"))
+    rows = schemas.conform(days.withColumn("report_month", month), _EXPORT)
     with target.staged() as stage:
-        write_files(schemas.conform(monthly, _EXPORT), stage, "csv", "report_month", gold.GRAIN)
+        write_files(clustered(rows, "report_month", gold.GRAIN), stage, "csv", "report_month")
     return target
 
 
@@ -67,16 +72,21 @@ def read_export(exports: Folder) -> DataFrame:
     return exports.spark.read.schema(_EXPORT).options(**options).csv(current.uri)
 
 
-def gold_publish_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish gold for the configured cities from the feed's dirty history and return it."""
+def gold_publish_with_quarantine(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Publish checked gold for the configured cities, however dirty bronze is, and return it."""
     feed = Feed(spark, data_dir)
-    warehouse = Warehouse.reading_history(feed)
+    warehouse = warehouse or Warehouse.over_history(feed)
     publish_with_quarantine(warehouse, feed.cities)
     return warehouse.gold.read()
 
 
-def gold_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export gold of the feed's history as monthly CSV and return it as read back."""
-    exports = output_folder(spark)
-    export_csv(gold.daily(silver.of_history(spark, data_dir)), exports)
+def gold_report_export(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Export gold as monthly CSV folders and return it as read back."""
+    warehouse = warehouse or Warehouse.over_history(Feed(spark, data_dir))
+    exports = warehouse.artifacts("report_export")
+    export_csv(gold.stored(warehouse), exports)
     return read_export(exports)

@@ -16,7 +16,9 @@ from skyledger.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def refresh_steps(warehouse: Warehouse, cities: DataFrame | None, strict: bool = False) -> list[Step]:
+def refresh_steps(
+    warehouse: Warehouse, cities: DataFrame | None, strict: bool = False
+) -> list[Step]:
     """Build and check silver, then gold. Only silver's check needs ``cities``."""
 
     def build_silver(_: str) -> None:
@@ -76,28 +78,32 @@ def stale_days(readings: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh both layers over the feed's history and tell what ran, failed or was skipped."""
+def gated_refresh(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Refresh silver and gold behind the quality gate and tell what ran, failed or was skipped."""
     feed = Feed(spark, data_dir)
-    states = states_after(refresh_run(Warehouse.reading_history(feed), feed.cities))
-    return states.select("step_no", "step", "status", "row_count", "failed_checks")
+    run = refresh_run(warehouse or Warehouse.over_history(feed), feed.cities)
+    return states_after(run).select("step_no", "step", "status", "row_count", "failed_checks")
 
 
-def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build gold alone, check the stored table and return the logged result of each check."""
-    run = refresh_run(Warehouse.reading_history(Feed(spark, data_dir)), layers=["gold"])
+def gold_checks(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Check the stored gold table, building it first if there is none, and report each result."""
+    warehouse = warehouse or Warehouse.over_history(Feed(spark, data_dir))
+    actions = ["check"] if warehouse.gold.is_built() else ACTIONS
+    run = refresh_run(warehouse, layers=["gold"], actions=actions)
     return states_after(run).select(F.inline("checks")).drop("failing_rows")
 
 
 def silver_only_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both layers, append the arrivals, run silver alone and list where gold is stale."""
     feed = Feed(spark, data_dir)
-    warehouse, arrivals = Warehouse.continuing_history(feed), feed.arrivals.drop("batch_date")
-    silver.publish_view(warehouse)
+    warehouse, arrivals = Warehouse.over_history(feed), feed.arrivals.drop("batch_date")
     gold.build(warehouse)
     warehouse.bronze.append(arrivals, "arrivals")
     refresh_run(warehouse, layers=["silver"], actions=["build"]).execute()
-    touched = CityDays.of(arrivals)
-    return stale_days(
-        touched.inside(silver.published(warehouse)), touched.inside(warehouse.gold.read())
-    )
+    touched = CityDays.of(silver.usable(arrivals))
+    readings = silver.hourly(touched.narrow(warehouse.bronze.read()))
+    return stale_days(touched.inside(readings), touched.inside(warehouse.gold.read()))

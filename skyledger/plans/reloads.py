@@ -6,8 +6,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.numbers import finite_sql
 from skyledger.functions.paths import path_date
 from skyledger.layers import bronze, silver
+from skyledger.operators.latest import greatest_row
 from skyledger.operators.lookup import lookup
 from skyledger.plans.refresh import refresh_steps
 from skyledger.plans.steps import Run, Step
@@ -62,29 +64,30 @@ def carry_out_runs(
     """
     requests = runs.selectExpr("logical_date", "started_at AS ingested_at")
     parsed = bronze.loadable(bronze.files_of_runs(files, runs), cities)
-    seen = lookup(parsed, requests, ["logical_date"], "file_path")
+    seen = lookup(parsed, requests, ["logical_date"], spread_by="file_path")
     rows = bronze.flatten(seen.where("landed_at <= ingested_at"))
     return warehouse.bronze.append(rows, name or f"runs-{uuid4().hex}")
 
 
-def with_bronze_copies(readings: DataFrame, bronze_rows: DataFrame) -> DataFrame:
-    """Add to silver how many bronze rows, complete or not, share each city and time."""
-    copies = (
-        silver.typed(bronze_rows)
-        .groupBy(F.col("city").alias("_city"), F.col("recorded_at").alias("_at"))
-        .agg(F.count("*").alias("bronze_copies"))
+def silver_with_copies(bronze_rows: DataFrame) -> DataFrame:
+    """Silver, and how many bronze rows, complete or not, share each city and time."""
+    complete = finite_sql(*silver.MEASURES)
+    counted = silver.per_reading(
+        silver.typed(bronze_rows),
+        greatest_row(silver.PRECEDENCE, where=complete).alias("latest"),
+        F.count("*").alias("bronze_copies"),
     )
-    joined = readings.join(copies, F.expr("city <=> _city AND recorded_at = _at"))
-    return joined.drop("_city", "_at")
+    return counted.where("latest IS NOT NULL").selectExpr(*silver.FROM_LATEST, "bronze_copies")
 
 
-def load_missing_rows(warehouse: Warehouse, files: DataFrame, cities: DataFrame) -> bronze.LoadReport:
+def load_missing_rows(
+    warehouse: Warehouse, files: DataFrame, cities: DataFrame
+) -> bronze.LoadReport:
     """Append the landed rows whose file and time bronze does not have yet."""
     present = (
-        warehouse.bronze.read()
+        bronze.from_dates_of(warehouse.bronze.read(), files)
         .selectExpr("source_file AS loaded_file", "time AS loaded_time")
         .distinct()
-        .join(files.select("file_path"), F.expr("loaded_file = file_path"), "left_semi")
     )
     loaded = F.expr("source_file = loaded_file AND time <=> loaded_time")
     return bronze.load(
@@ -92,23 +95,30 @@ def load_missing_rows(warehouse: Warehouse, files: DataFrame, cities: DataFrame)
     )
 
 
-def landing_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reprocess all landed files in a fresh warehouse and return gold."""
-    feed, warehouse = Feed(spark, data_dir), Warehouse.fresh(spark)
+def landing_backfill(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Reprocess all landed files into bronze, silver and gold, and return gold."""
+    feed, warehouse = Feed(spark, data_dir), warehouse or Warehouse.fresh(spark)
     backfill(warehouse, feed.landing_files, feed.cities)
     return warehouse.gold.read()
 
 
-def retriggered_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry out all load runs in a fresh warehouse; return silver with its count of repeats."""
-    feed, warehouse = Feed(spark, data_dir), Warehouse.fresh(spark)
+def retriggered_loads(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Carry out every requested load and return silver with its count of repeats in bronze."""
+    feed, warehouse = Feed(spark, data_dir), warehouse or Warehouse.fresh(spark)
     carry_out_runs(warehouse, feed.load_runs, feed.landing_files, feed.cities)
-    return with_bronze_copies(silver.publish_view(warehouse), warehouse.bronze.read())
+    silver.publish_view(warehouse)
+    return silver_with_copies(warehouse.bronze.read())
 
 
-def bronze_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete the feed's history from the landed files and return the rows appended."""
+def bronze_load_resume(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Complete bronze from the landed files and return the rows appended."""
     feed = Feed(spark, data_dir)
-    warehouse = Warehouse.continuing_history(feed)
+    warehouse = warehouse or Warehouse.over_history(feed)
     report = load_missing_rows(warehouse, feed.landing_files, feed.cities)
     return warehouse.bronze.read_part(report.name)

@@ -7,14 +7,17 @@ from skyledger.functions.paths import landing_path
 from skyledger.functions.times import time_text, to_instant
 from skyledger.layers import gold, silver
 from skyledger.sources.documents import ENVELOPE_KEY
+from skyledger.sources.feed import Feed
 from skyledger.sources.folders import Folder
-from skyledger.sources.formats import OPTIONS, write_files
-from skyledger.sources.scratch import output_folder
+from skyledger.sources.formats import OPTIONS, clustered, write_files
+from skyledger.sources.warehouse import Warehouse
 
 _DOCUMENT = f"""
     latitude DOUBLE,
     longitude DOUBLE,
-    hourly STRUCT<time ARRAY<STRING>, temperature_2m ARRAY<DOUBLE>, relative_humidity_2m ARRAY<DOUBLE>>,
+    hourly STRUCT<
+        time ARRAY<STRING>, temperature_2m ARRAY<DOUBLE>, relative_humidity_2m ARRAY<DOUBLE>
+    >,
     {ENVELOPE_KEY} STRUCT<city STRING, execution_date DATE>,
     weather_date DATE"""
 
@@ -36,8 +39,9 @@ def to_documents(readings: DataFrame) -> DataFrame:
 
 def write_documents(documents: DataFrame, target: Folder) -> None:
     """Write one JSON document per line, in a folder per date and sorted by city."""
+    by_date = clustered(documents, "weather_date", sort_by=[f"{ENVELOPE_KEY}.city"])
     with target.staged() as stage:
-        write_files(documents, stage, "json", "weather_date", [f"{ENVELOPE_KEY}.city"])
+        write_files(by_date, stage, "json", "weather_date")
 
 
 def read_documents(folder: Folder) -> DataFrame:
@@ -56,10 +60,13 @@ def as_landing_files(documents: DataFrame) -> DataFrame:
     )
 
 
-def silver_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write silver of the feed's history as documents and return them as read back."""
-    folder = output_folder(spark)
-    write_documents(to_documents(silver.of_history(spark, data_dir)), folder)
+def silver_to_documents(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Write silver as landing-shaped documents and return them as read back."""
+    warehouse = warehouse or Warehouse.over_history(Feed(spark, data_dir))
+    folder = warehouse.artifacts("documents").next_version("silver")
+    write_documents(to_documents(silver.published(warehouse)), folder)
     return read_documents(folder).selectExpr(
         f"{ENVELOPE_KEY}.city",
         "weather_date",

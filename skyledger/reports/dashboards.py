@@ -1,12 +1,13 @@
 """Tables behind the standard dashboard pages."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import exact_sum, mean_of_exact_sum
+from skyledger.functions.numbers import exact_sum, finite_sql, mean_of_exact_sum
 from skyledger.layers import gold, silver
 from skyledger.operators.numbering import number_rows
 from skyledger.sources.feed import Feed
+from skyledger.sources.warehouse import Warehouse
 
 
 def newest_first(days: DataFrame) -> DataFrame:
@@ -77,7 +78,8 @@ def leader_boards(readings: DataFrame, cities: DataFrame, places: int = 10) -> D
     """Each day's hottest and coldest configured cities. Tasks pass on only their own leaders."""
     boards = """stack(2, 'hottest', max_temp, -max_temp, 'coldest', min_temp, min_temp)
                 AS (board, temperature_celsius, standing)"""
-    place = F.row_number().over(Window.partitionBy("weather_date", "board").orderBy("standing", "city"))
+    best_first = Window.partitionBy("weather_date", "board").orderBy("standing", "city")
+    place = F.row_number().over(best_first)
     return (
         gold.per_city_day(readings)
         .join(cities, "city", "left_semi")
@@ -90,12 +92,11 @@ def leader_boards(readings: DataFrame, cities: DataFrame, places: int = 10) -> D
 def map_cells(readings: DataFrame, cities: DataFrame, degrees: int = 5) -> DataFrame:
     """Daily figures per map cell, by configured position; each city weighs the same."""
 
-    def edge(coordinate: str) -> str:
-        return f"if({finite_sql(coordinate)}, int(floor({coordinate} / {degrees})) * {degrees}, NULL)"
+    def edge(coordinate: str) -> Column:
+        rounded_down = F.floor(F.col(coordinate) / degrees) * degrees
+        return F.when(F.expr(finite_sql(coordinate)), rounded_down.try_cast("int"))
 
-    cells = cities.selectExpr(
-        "city", f"{edge('latitude')} AS cell_lat", f"{edge('longitude')} AS cell_lon"
-    )
+    cells = cities.withColumns({"cell_lat": edge("latitude"), "cell_lon": edge("longitude")})
     return (
         gold.per_city_day(readings)
         .join(cells, "city")
@@ -110,9 +111,11 @@ def map_cells(readings: DataFrame, cities: DataFrame, degrees: int = 5) -> DataF
     )
 
 
-def gold_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_newest_first(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Serve all of gold, newest day first, with stable positions."""
-    return newest_first(gold.daily(silver.of_history(spark, data_dir)))
+    return newest_first(gold.stored(warehouse or Warehouse.over_history(Feed(spark, data_dir))))
 
 
 def city_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from skyledger.layers import silver
 
+_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+
 
 def quantiles(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
     """The 5th, 50th and 95th percentile of each measure per date, and overall under a null date.
@@ -13,14 +15,19 @@ def quantiles(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
     """
     names = dict(zip(("temperature", "humidity"), silver.MEASURES))
     sketches = (
-        F.percentile_approx(column, [0.05, 0.5, 0.95], accuracy).alias(measure)
+        F.percentile_approx(column, list(_QUANTILES.values()), accuracy).alias(measure)
         for measure, column in names.items()
     )
     return (
         readings.rollup("weather_date")
         .agg(F.count("*").alias("readings"), *sketches)
         .unpivot(["weather_date", "readings"], list(names), "measure", "at")
-        .selectExpr("measure", "weather_date", "readings", "at[0] AS p05", "at[1] AS p50", "at[2] AS p95")
+        .select(
+            "measure",
+            "weather_date",
+            "readings",
+            *(F.col("at")[index].alias(name) for index, name in enumerate(_QUANTILES)),
+        )
     )
 
 
@@ -35,7 +42,11 @@ def sample_per_city(readings: DataFrame, size: int = 24, seed: int = 1) -> DataF
     return (
         readings.where("city IS NOT NULL")
         .withColumn("lot", F.xxhash64(F.lit(seed), "city", "recorded_at"))
-        .select(*shown, F.count("*").over(whole_city).alias("city_readings"), F.row_number().over(drawn).alias("draw"))
+        .select(
+            *shown,
+            F.count("*").over(whole_city).alias("city_readings"),
+            F.row_number().over(drawn).alias("draw"),
+        )
         .where(f"draw <= {size}")
         .drop("draw")
     )

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.json_text import parse_fields
@@ -20,20 +20,23 @@ def bridge_gaps(readings: DataFrame, max_missing_hours: int = 6) -> DataFrame:
     following = F.lead(F.struct("recorded_at", *silver.MEASURES)).over(
         Window.partitionBy("city").orderBy("recorded_at")
     )
-    hours_to_next = (seconds_between("recorded_at", "next.recorded_at") / SECONDS_PER_HOUR).cast("int")
+    hours_to_next = seconds_between("recorded_at", "next.recorded_at") / SECONDS_PER_HOUR
+    span, step = F.col("span"), F.col("step")
+
+    def interpolated(name: str) -> Column:
+        here, there = F.col(name), F.col("next")[name]
+        return F.when(step == 0, here).otherwise(here + (there - here) * step / span).alias(name)
+
+    bridged_hours = F.when(span <= max_missing_hours + 1, span - 1).otherwise(0)
     return (
         silver.on_the_hour(readings)
         .withColumn("next", following)
-        .withColumn("span", hours_to_next)
-        .selectExpr("*", f"explode(sequence(0, if(span <= {max_missing_hours + 1}, span - 1, 0))) AS step")
-        .selectExpr(
+        .withColumn("span", hours_to_next.cast("int"))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), bridged_hours)))
+        .select(
             "city",
-            "if(step = 0, recorded_at, recorded_at + step * INTERVAL 1 HOUR) AS recorded_at",
-            *(
-                f"if(step = 0, {name}, {name} + (next.{name} - {name}) * step / span) AS {name}"
-                for name in silver.MEASURES
-            ),
-            "step > 0 AS filled",
+            *map(interpolated, ("recorded_at", *silver.MEASURES)),
+            (step > 0).alias("filled"),
         )
     )
 
@@ -49,7 +52,7 @@ def _usable(rows: DataFrame, *kept: str) -> DataFrame:
 
 
 def landed_in_utc(files: DataFrame, cities: DataFrame) -> DataFrame:
-    """Each city's newest landed readings, placed in UTC by the offset that their document states."""
+    """Each city's newest landed readings, placed in UTC by the offset their document states."""
     offset = f"""if(schema_of_variant(stated) = 'BIGINT'
                     AND abs(try_cast(stated AS DOUBLE)) <= {_MAX_UTC_OFFSET_SECONDS},
                     try_cast(stated AS INT), NULL) AS utc_offset_seconds"""
@@ -67,7 +70,11 @@ def landed_in_utc(files: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def freshest_readings(
-    history: DataFrame, arrivals: DataFrame, files: DataFrame, responses: DataFrame, cities: DataFrame
+    history: DataFrame,
+    arrivals: DataFrame,
+    files: DataFrame,
+    responses: DataFrame,
+    cities: DataFrame,
 ) -> DataFrame:
     """Per configured city and time the reading seen last, at whichever stage it now waits."""
     landed = documents.well_typed(bronze.with_folders(files).where("city IS NOT NULL"))
@@ -78,8 +85,9 @@ def freshest_readings(
         "landing": documents.hourly_rows(landed, "city", "landed_at AS seen_at"),
         "responses": documents.hourly_rows(answered, "city", "fetched_at AS seen_at"),
     }
+    candidates = (_usable(rows, f"'{feed}' AS feed", "seen_at") for feed, rows in feeds.items())
     return (
-        reduce(DataFrame.union, (_usable(rows, f"'{feed}' AS feed", "seen_at") for feed, rows in feeds.items()))
+        reduce(DataFrame.union, candidates)
         .groupBy("city", "recorded_at")
         .agg(
             greatest_row(["seen_at", "feed", *silver.MEASURES]).alias("latest"),

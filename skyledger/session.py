@@ -8,19 +8,43 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run repeats the same few hundred generated classes for every date or batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Hourly readings shrink to about three bytes a row in Parquet and grow fifty-fold when read, so
+# Spark's default split sizes would leave cores idle on small tables and spill on large ones.
+DEFAULT_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.session.timeZone": "UTC",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings, overridden by ``settings``."""
-    merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("skyledger").config(map=merged).getOrCreate()
+    """A session with ``settings``. The defaults fill in what neither they nor the cluster set."""
+    builder = SparkSession.builder.appName("skyledger")
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def local_settings(cores: int, memory: str) -> dict[str, str]:
+    """Settings for ``build_session`` on a single machine."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": f"-Xms{memory} -XX:+UseParallelGC -XX:MetaspaceSize=512m",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.ui.explainMode": "simple",
+        "spark.ui.showConsoleProgress": "false",
+    }
 
 
 @contextmanager

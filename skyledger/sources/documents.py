@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_text import is_object, once, parse_fields, parse_whole
+from skyledger.functions.binding import once
+from skyledger.functions.json_text import is_object, parse_fields, parse_whole
 from skyledger.operators.aligned import explode_aligned
 
 ENVELOPE_KEY = "_metadata"
@@ -13,7 +14,9 @@ ENVELOPE_KEY = "_metadata"
 DOCUMENT_SCHEMA = """STRUCT<
     latitude: VARIANT,
     longitude: VARIANT,
-    hourly: STRUCT<time: VARIANT, temperature_2m: ARRAY<DOUBLE>, relative_humidity_2m: ARRAY<DOUBLE>>
+    hourly: STRUCT<
+        time: VARIANT, temperature_2m: ARRAY<DOUBLE>, relative_humidity_2m: ARRAY<DOUBLE>
+    >
 >"""
 
 _NUMBER = "^(VOID|BIGINT|DOUBLE|DECIMAL)"
@@ -33,7 +36,11 @@ _CONTENTS = (
     "coalesce(_document.hourly.relative_humidity_2m, array()) AS humidities",
 )
 
-_ELEMENTS = {"times": "time", "temperatures": "temperature_2m", "humidities": "relative_humidity_2m"}
+_ELEMENTS = {
+    "times": "time",
+    "temperatures": "temperature_2m",
+    "humidities": "relative_humidity_2m",
+}
 
 
 def parse(rows: DataFrame, text: str = "content") -> DataFrame:
@@ -43,7 +50,8 @@ def parse(rows: DataFrame, text: str = "content") -> DataFrame:
     has another type, and otherwise null. The other new columns mean something only in that last
     case; missing arrays come back empty.
     """
-    defect = F.when(~F.expr(_WELL_TYPED), F.when(is_object(text), "mistyped").otherwise("malformed"))
+    fault = F.when(is_object(text), "mistyped").otherwise("malformed")
+    defect = F.when(~F.expr(_WELL_TYPED), fault)
     return (
         rows.withColumn("_document", once(parse_whole(text, DOCUMENT_SCHEMA)))
         .withColumn("defect", once(defect))

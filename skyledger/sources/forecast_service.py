@@ -91,7 +91,8 @@ def _attempts(
 
     def attempt(request: dict) -> dict:
         status, body = transport(request["url"], policy.timeout_seconds)
-        return request | {"fetched_at": datetime.now(timezone.utc), "status_code": status, "body": body}
+        ended = datetime.now(timezone.utc)
+        return request | {"fetched_at": ended, "status_code": status, "body": body}
 
     with ThreadPoolExecutor(policy.connections_per_task) as pool:
         for retries_left in range(policy.retries, -1, -1):

@@ -4,7 +4,8 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,24 +32,35 @@ OPTIONS = {
 _PARQUET_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
-def write_files(
-    rows: DataFrame,
-    target: Folder,
-    file_format: str = "parquet",
-    partition_by: str | None = None,
-    sort_by: Sequence[str] = (),
-) -> None:
-    """Write ``rows`` to a folder that does not exist yet.
+def clustered(rows: DataFrame, partition_by: str, sort_by: Sequence[str] = ()) -> DataFrame:
+    """Arrange ``rows`` for writing with a folder per value of ``partition_by``.
 
-    With ``partition_by`` there is a sub-folder per value. Rebalancing gives a small value one file
-    and splits a large one over as many tasks as its size calls for.
+    A small value gets one file, and a large one is split over as many tasks as its size calls for.
     """
-    if partition_by:
-        rows = rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
+    return rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
+
+
+def write_files(
+    rows: DataFrame, target: Folder, file_format: str = "parquet", partition_by: str | None = None
+) -> None:
+    """Write ``rows`` to a folder that does not exist yet."""
     with session_settings(rows.sparkSession, _PARQUET_TIMESTAMPS):
         rows.write.save(target.uri, file_format, partitionBy=partition_by, **OPTIONS[file_format])
 
 
+def write_observing(rows: DataFrame, target: Folder, **metrics: str) -> dict[str, Any]:
+    """Write Parquet and return small aggregates (SQL, by name) computed in the same pass."""
+    seen = Observation()
+    aggregates = (F.expr(sql).alias(name) for name, sql in metrics.items())
+    write_files(rows.observe(seen, *aggregates), target)
+    return seen.get
+
+
+def read_parquet(folder: Folder, schema: StructType) -> DataFrame:
+    """All Parquet files in and below ``folder``."""
+    return folder.spark.read.schema(schema).parquet(folder.uri, recursiveFileLookup=True)
+
+
 def local_rows(
     spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: StructType
 ) -> DataFrame:

@@ -6,11 +6,10 @@ from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources.folders import Folder
-from skyledger.sources.formats import write_files
+from skyledger.sources.formats import read_parquet, write_files, write_observing
 
 
 def shared_root(spark: SparkSession) -> Folder:
@@ -18,7 +17,7 @@ def shared_root(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
         shared = context.getCheckpointDir()
@@ -34,18 +33,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them from there.
 
     This cuts lineage in a way that survives lost executors, and tells the planner the true size.
+    The files are removed when the application ends.
     """
-    spark = rows.sparkSession
-    target = (shared_root(spark) / "intermediate").make_temporary() / "rows"
+    target = _intermediate_folder(rows.sparkSession)
     write_files(rows, target)
-    return spark.read.schema(rows.schema).parquet(target.uri)
+    return read_parquet(target, rows.schema)
 
 
 def materialize_observing(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, also computing small aggregates (SQL, by name) in the same pass."""
-    seen = Observation()
-    observed = rows.observe(seen, *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items()))
-    return materialize(observed), seen.get
+    target = _intermediate_folder(rows.sparkSession)
+    seen = write_observing(rows, target, **metrics)
+    return read_parquet(target, rows.schema), seen
 
 
 @contextmanager
@@ -55,3 +54,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _intermediate_folder(spark: SparkSession) -> Folder:
+    return (shared_root(spark) / "intermediate").make_temporary() / "rows"

@@ -2,22 +2,36 @@
 
 Every write goes to a new folder that is renamed into place when whole, and the catalog is pointed
 at it afterwards. A stopped job so leaves the earlier state readable, and a write whose name is
-already there is known to be done. Nothing is overwritten or deleted. One job at a time may write
+already there is known to be done. No file is overwritten or deleted. One job at a time may write
 to a table.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger.schemas import conform
 from skyledger.sources.folders import Folder
-from skyledger.sources.formats import OPTIONS, local_rows, write_files
+from skyledger.sources.formats import (
+    OPTIONS,
+    clustered,
+    local_rows,
+    read_parquet,
+    write_files,
+    write_observing,
+)
+
+_MARK = "skyledger.maintained"
+_MARKED = f"TBLPROPERTIES ('{_MARK}' = 'true')"
+
+
+class ForeignTableError(RuntimeError):
+    """The catalog has a relation of the wanted name that this library did not create."""
 
 
 def quote(text: object) -> str:
@@ -25,12 +39,6 @@ def quote(text: object) -> str:
     return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _write_counting(rows: DataFrame, target: Folder) -> int:
-    written = Observation()
-    write_files(rows.observe(written, F.expr("count(*) AS rows")), target)
-    return written.get["rows"]
-
-
 @dataclass
 class Table:
     """A name in the catalog, its declared schema and the folder that holds its files."""
@@ -39,6 +47,13 @@ class Table:
     schema: StructType
     folder: Folder
 
+    def __post_init__(self) -> None:
+        if self.spark.catalog.tableExists(self.name):
+            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+            if _MARK not in properties:
+                raise ForeignTableError(f"{self.name} exists already; choose another database")
+        self._publish()
+
     @property
     def spark(self) -> SparkSession:
         return self.folder.spark
@@ -46,22 +61,32 @@ class Table:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def point_at(self, location: Folder) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {quote(location.uri)}")
+    def _publish(self) -> None:
+        """Make the catalog show what the folder holds now."""
+        self._point_table(self.name, self.folder)
+
+    def _point_table(self, name: str, location: Folder, file_format: str = "parquet") -> None:
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {quote(location.uri)}")
+        else:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({self.schema.toDDL()}) USING {file_format} "
+                f"OPTIONS (recursiveFileLookup 'true') LOCATION {quote(location.uri)} {_MARKED}"
+            )
 
-    def _create_if_missing(self, location: Folder, file_format: str) -> None:
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING {file_format} "
-            f"OPTIONS (recursiveFileLookup 'true') LOCATION {quote(location.uri)}"
-        )
+    def _replace_view(self, query: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} {_MARKED} AS {query}")
 
 
 @dataclass
 class AppendTable(Table):
-    """Grows by named parts, each added wholly and at most once."""
+    """Grows by named parts, each added wholly and at most once.
 
-    def __post_init__(self) -> None:
-        self._create_if_missing(self.folder, "parquet")
+    It may start from ``history``, Parquet data that is read where it lies and never written to.
+    A table has one location, so with both a history and parts the name is a view that unites two.
+    """
+
+    history: Folder | None = None
 
     def has(self, part: str) -> bool:
         return (self.folder / part).exists()
@@ -71,21 +96,35 @@ class AppendTable(Table):
         rows, added = conform(rows, self.schema), 0
         if not self.has(part):
             with (self.folder / part).staged() as stage:
-                added = _write_counting(rows, stage)
-        self.spark.catalog.refreshTable(self.name)
+                added = write_observing(rows, stage, added="count(*)")["added"]
+        self._publish()
         return added
 
     def read_part(self, part: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet((self.folder / part).uri)
+        return read_parquet(self.folder / part, self.schema)
+
+    def _publish(self) -> None:
+        if self.history and self.folder.names():
+            self._point_table(f"{self.name}_history", self.history)
+            self._point_table(f"{self.name}_parts", self.folder)
+            self._forget_unless("VIEW")
+            self._replace_view(f"TABLE {self.name}_history UNION ALL TABLE {self.name}_parts")
+        else:
+            self._forget_unless("TABLE")
+            self._point_table(self.name, self.history or self.folder)
+
+    def _forget_unless(self, kind: str) -> None:
+        """Take the name out of the catalog if it is of the other kind. Its files stay."""
+        if self.spark.catalog.tableExists(self.name):
+            is_view = self.spark.catalog.getTable(self.name).tableType == "VIEW"
+            if (found := "VIEW" if is_view else "TABLE") != kind:
+                self.spark.sql(f"DROP {found} {self.name}")
 
 
 @dataclass
 class SnapshotTable(Table):
     """Is replaced as a whole; it enters the catalog with its first content."""
 
-    def __post_init__(self) -> None:
-        self._publish()
-
     def has(self, change: str) -> bool:
         return self.folder.has_version(change)
 
@@ -103,20 +142,19 @@ class SnapshotTable(Table):
     ) -> int:
         """Make ``rows`` the content and count them. ``audit`` sees them first and may raise."""
         with self.folder.next_version(change).staged() as stage:
-            written = _write_counting(conform(rows, self.schema), stage)
+            seen = write_observing(conform(rows, self.schema), stage, written="count(*)")
             if audit:
-                audit(self.spark.read.schema(self.schema).parquet(stage.uri))
+                audit(read_parquet(stage, self.schema))
         self._publish()
-        return written
+        return seen["written"]
 
     def superseded(self) -> list[Folder]:
-        """Folders that no new reader will open, for the storage's retention rules to remove."""
+        """Folders that no new reader will open, for the storage's retention rules to empty."""
         return [self.folder / version for version in self.folder.names()[:-1]]
 
     def _publish(self) -> None:
         if newest := self.folder.newest_version():
-            self._create_if_missing(newest, "parquet")
-            self.point_at(newest)
+            self._point_table(self.name, newest)
 
 
 @dataclass
@@ -132,69 +170,89 @@ class PartitionedTable(Table):
     sort_by: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
+        self._values_by_version: dict[str, list[str]] = {}
+        self._registered: set[tuple[str, str]] = set()
         options = {"mode": "FAILFAST", **OPTIONS[self.file_format]}
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name}_versions "
             f"({self.schema.toDDL()}, version STRING) USING {self.file_format} "
             f"OPTIONS ({', '.join(f'{key} {quote(value)}' for key, value in options.items())}) "
-            f"PARTITIONED BY (version, {self.partition_by}) LOCATION {quote(self.folder.make().uri)}"
+            f"PARTITIONED BY (version, {self.partition_by}) LOCATION {quote(self.folder.uri)}"
         )
-        self._listed: dict[str, list[str]] = {}
-        self._publish()
+        super().__post_init__()
 
     def has(self, change: str) -> bool:
         return self.folder.has_version(change)
 
     def partitions(self) -> dict[str, str]:
         """The current version of each partition, by the partition's value as text."""
-        return {value: version for version, value in self._stored()}
+        return dict(self._stored())
 
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
-        listed = ", ".join(map(quote, values))
-        return self.read().where(f"{self.partition_by} IN ({listed})" if listed else "false")
+        return self.read().where(self._among(values))
 
-    def replace(self, rows: DataFrame, change: str, also_empty: Iterable[object] = ()) -> None:
-        """Replace the partitions that occur in ``rows``, and empty the rest of ``also_empty``."""
-        rows = conform(rows, self.schema)
+    def replace(
+        self,
+        rows: DataFrame,
+        change: str,
+        *,
+        carried: DataFrame | None = None,
+        also_empty: Iterable[object] = (),
+    ) -> None:
+        """Replace the partitions that occur in ``rows``, and empty the rest of ``also_empty``.
+
+        ``carried`` are further rows that still lie together by partition, as stored ones do. They
+        are written without a shuffle.
+        """
+        rows = clustered(conform(rows, self.schema), self.partition_by, self.sort_by)
+        if carried is not None:
+            rows = rows.unionByName(carried)
         with self.folder.next_version(change).staged() as stage:
-            write_files(rows, stage, self.file_format, self.partition_by, self.sort_by)
+            write_files(rows, stage, self.file_format, self.partition_by)
             for value in also_empty:
                 (stage / f"{self.partition_by}={value}").make()
         self._publish()
 
     def superseded(self) -> list[Folder]:
-        """Folders that no new reader will open, for the storage's retention rules to remove."""
-        current = self.partitions()
-        stale = [(version, value) for version, value in self._stored() if current[value] != version]
-        return [self._location(version, value) for version, value in stale]
+        """Folders that no new reader will open, for the storage's retention rules to empty."""
+        current = self.partitions().items()
+        return [self._location(*stored) for stored in self._stored() if stored not in current]
 
-    def _location(self, version: str, value: str) -> Folder:
+    def _among(self, values: Iterable[object]) -> str:
+        listed = ", ".join(map(quote, values))
+        return f"{self.partition_by} IN ({listed})" if listed else "false"
+
+    def _location(self, value: str, version: str) -> Folder:
         return self.folder / version / f"{self.partition_by}={value}"
 
     def _stored(self) -> list[tuple[str, str]]:
-        versions = self.folder.names()
-        for version in set(versions) - set(self._listed):
-            names = (self.folder / version).names()
-            self._listed[version] = [name.partition("=")[2] for name in names]
-        return [(version, value) for version in versions for value in self._listed[version]]
+        """Each (value, version) on disk, oldest first. A version never changes once it is there."""
+        versions, known = self.folder.names(), self._values_by_version
+        for version in set(versions) - set(known):
+            known[version] = [name.partition("=")[2] for name in (self.folder / version).names()]
+        return [(value, version) for version in versions for value in known[version]]
 
     def _publish(self) -> None:
-        additions, values_by_version = [], {}
-        for value, version in self.partitions().items():
-            values_by_version.setdefault(version, []).append(quote(value))
-            additions.append(
-                f"PARTITION (version = {quote(version)}, {self.partition_by} = {quote(value)}) "
-                f"LOCATION {quote(self._location(version, value).uri)}"
-            )
+        current = self.partitions().items()
+        additions = " ".join(
+            f"PARTITION (version = {quote(version)}, {self.partition_by} = {quote(value)}) "
+            f"LOCATION {quote(self._location(value, version).uri)}"
+            for value, version in current - self._registered
+        )
         if additions:
-            self.spark.sql(f"ALTER TABLE {self.name}_versions ADD IF NOT EXISTS {' '.join(additions)}")
-        current = " OR ".join(
-            f"version = {quote(version)} AND {self.partition_by} IN ({', '.join(values)})"
-            for version, values in values_by_version.items()
+            self.spark.sql(f"ALTER TABLE {self.name}_versions ADD IF NOT EXISTS {additions}")
+        self._registered = set(current)
+
+        chosen = defaultdict(list)
+        for value, version in current:
+            chosen[version].append(value)
+        is_current = " OR ".join(
+            f"version = {quote(version)} AND {self._among(values)}"
+            for version, values in chosen.items()
         )
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name} AS SELECT {', '.join(self.schema.names)} "
-            f"FROM {self.name}_versions WHERE {current or 'false'}"
+        self._replace_view(
+            f"SELECT {', '.join(self.schema.names)} "
+            f"FROM {self.name}_versions WHERE {is_current or 'false'}"
         )
 
 
@@ -202,9 +260,6 @@ class PartitionedTable(Table):
 class LogTable(Table):
     """Bookkeeping records, one small JSON file each, written without starting a Spark job."""
 
-    def __post_init__(self) -> None:
-        self._create_if_missing(self.folder.make(), "json")
-
     def record(self, section: str, entry: Mapping[str, Any]) -> None:
         folder = self.folder / section
         folder.write_text(f"{len(folder.names()):09d}.json", json.dumps(entry, default=str))
@@ -220,3 +275,6 @@ class LogTable(Table):
 
     def read_section(self, section: str) -> DataFrame:
         return self.spark.read.schema(self.schema).json((self.folder / section).uri)
+
+    def _publish(self) -> None:
+        self._point_table(self.name, self.folder, "json")

@@ -2,7 +2,6 @@
 
 import re
 from dataclasses import dataclass
-from functools import cached_property
 from typing import TypeVar
 from uuid import uuid4
 
@@ -24,7 +23,7 @@ RELATIONS = {
     "gold": "mart_weather_daily",
 }
 
-_ATTACHED = "skyledger.attached"
+_HISTORY_POINTER = "_history.txt"
 
 Kind = TypeVar("Kind", bound=Table)
 
@@ -57,6 +56,7 @@ class Warehouse:
         self.root = Folder.at(spark, root)
         self.databases = databases
         self._tables: dict[str, Table] = {}
+        self._bronze: AppendTable | None = None
         for layer in LAYERS:
             location = quote((self.root / layer).uri)
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {databases.of(layer)} LOCATION {location}")
@@ -69,17 +69,10 @@ class Warehouse:
         return cls(spark, output_folder(spark).uri, Databases(**names))
 
     @classmethod
-    def reading_history(cls, feed: Feed) -> "Warehouse":
-        """A fresh warehouse whose bronze is the feed's history, read where it lies."""
+    def over_history(cls, feed: Feed) -> "Warehouse":
+        """A fresh warehouse whose bronze starts as the feed's history."""
         warehouse = cls.fresh(feed.spark)
-        warehouse.attach_bronze(feed.path(HISTORY))
-        return warehouse
-
-    @classmethod
-    def continuing_history(cls, feed: Feed) -> "Warehouse":
-        """A fresh warehouse with its own copy of the feed's history, to append to."""
-        warehouse = cls.fresh(feed.spark)
-        warehouse.bronze.append(feed.history, "history")
+        warehouse.adopt_history(feed.path(HISTORY))
         return warehouse
 
     def relation(self, layer: str) -> str:
@@ -91,47 +84,44 @@ class Warehouse:
     ) -> Kind:
         """The table ``name`` in a layer's database, opened on first use."""
         if name not in self._tables:
-            folder = (self.root / layer / name).make()
-            self._tables[name] = kind(f"{self.databases.of(layer)}.{name}", schema, folder, **layout)
+            qualified, folder = f"{self.databases.of(layer)}.{name}", self.root / layer / name
+            self._tables[name] = kind(qualified, schema, folder.make(), **layout)
         return self._tables[name]
 
-    @cached_property
-    def bronze(self) -> AppendTable:
-        """The bronze table. If the catalog knows it already, it stays where it is."""
-        name = self.relation("bronze")
-        if self.spark.catalog.tableExists(name):
-            details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-            location = next(row.data_type for row in details if row.col_name == "Location")
-            folder = Folder.at(self.spark, location)
-        else:
-            versions = self.bronze_versions
-            folder = versions.newest_version() or versions.next_version("loads").make()
-        return AppendTable(name, schemas.BRONZE, folder)
+    def adopt_history(self, path: str) -> None:
+        """Start bronze from the Parquet data at ``path`` without copying it.
+
+        A warehouse that has a bronze table already keeps it as it is.
+        """
+        history = Folder.at(self.spark, path)
+        if not history.exists():
+            raise FileNotFoundError(path)
+        if not self.bronze_versions.newest_version():
+            with self.bronze_versions.next_version("adopted").staged() as stage:
+                stage.write_text(_HISTORY_POINTER, history.uri)
 
     @property
     def bronze_versions(self) -> Folder:
         """Holds the first bronze folder and each one that compaction has written since."""
         return self.root / "bronze" / RELATIONS["bronze"]
 
-    def move_bronze(self, folder: Folder) -> None:
-        """Switch the bronze table, and all later appends, to another folder."""
-        self.bronze.point_at(folder)
-        self.bronze.folder = folder
+    @property
+    def bronze(self) -> AppendTable:
+        return self._bronze or self.open_bronze()
 
-    def attach_bronze(self, path: str) -> None:
-        """Register Parquet data at ``path`` as bronze without copying it.
-
-        An earlier attachment gives way to this one. Any other bronze table is kept as it is.
-        """
-        name, folder = self.relation("bronze"), Folder.at(self.spark, path)
-        if not folder.exists():
-            raise FileNotFoundError(path)
-        if not self.spark.catalog.tableExists(name):
-            self.bronze = AppendTable(name, schemas.BRONZE, folder)
-            self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_ATTACHED}' = 'true')")
-        elif _ATTACHED in dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()):
-            self.move_bronze(folder)
+    def open_bronze(self) -> AppendTable:
+        """Point the bronze table, and all later appends, at its newest folder."""
+        versions, history = self.bronze_versions, None
+        folder = versions.newest_version() or versions.next_version("loads").make()
+        if (folder / _HISTORY_POINTER).exists():
+            history = Folder(self.spark, folder.read_text(_HISTORY_POINTER))
+        self._bronze = AppendTable(self.relation("bronze"), schemas.BRONZE, folder, history)
+        return self._bronze
 
     @property
     def gold(self) -> SnapshotTable:
         return self.table(SnapshotTable, "gold", RELATIONS["gold"], schemas.GOLD)
+
+    def artifacts(self, name: str) -> Folder:
+        """The folder of numbered versions of something that is no table, such as a model."""
+        return self.root / "artifacts" / name

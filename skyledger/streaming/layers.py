@@ -5,13 +5,15 @@ ever-growing state store, the stored tables are the memory: a micro-batch reads
 touches.
 """
 
+from datetime import datetime, time, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import schemas
 from skyledger.functions.times import date_ranges, utc_date
-from skyledger.layers import bronze
+from skyledger.layers import bronze, silver
 from skyledger.layers.city_days import CityDays
 from skyledger.plans import batches
 from skyledger.sources.feed import ARRIVALS, HISTORY, LANDING_FILES, Feed, distinct_dates
@@ -50,8 +52,8 @@ def refresh_gold_continuously(
     """
 
     def refresh(batch: DataFrame, name: str) -> None:
-        touched = CityDays.of(batch)
-        batches.merge_into_silver(warehouse, batch, name, touched)
+        batches.merge_into_silver(warehouse, batch, name)
+        touched = CityDays.of(silver.usable(batch))
         readings = batches.stored_silver(warehouse).read_partitions(touched.dates)
         batches.refresh_gold_days(warehouse, readings, touched, name)
 
@@ -63,48 +65,60 @@ def first_deliveries(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
     Copies share their load clock, so only the stored rows of the same load dates are read.
     """
-    load_dates = date_ranges(distinct_dates(rows, utc_date("ingested_at")))
-    in_reach = ["ingested_at IS NULL"] + [
-        f"ingested_at >= TIMESTAMP'{start} 00:00:00Z' AND ingested_at < TIMESTAMP'{end} 00:00:00Z'"
-        for start, end in load_dates
-    ]
-    known = stored.where(" OR ".join(in_reach)).alias("known")
+    in_reach = F.col("ingested_at").isNull()
+    for first, last in date_ranges(distinct_dates(rows, utc_date("ingested_at"))):
+        in_reach |= F.col("ingested_at").between(
+            datetime.combine(first, time.min, timezone.utc),
+            datetime.combine(last, time.max, timezone.utc),
+        )
+    offered, known = rows.distinct().alias("offered"), stored.where(in_reach).alias("known")
     same = " AND ".join(f"offered.{name} <=> known.{name}" for name in rows.columns)
-    return rows.distinct().alias("offered").join(known, F.expr(same), "left_anti")
+    return offered.join(known, F.expr(same), "left_anti")
 
 
-def filter_replays(warehouse: Warehouse, rows: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append rows to bronze unless they were delivered before. A real reload differs, and passes."""
+def filter_replays(
+    warehouse: Warehouse, rows: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Append rows to bronze unless they were delivered before. A real reload differs and passes."""
 
     def append(batch: DataFrame, name: str) -> None:
-        warehouse.bronze.append(first_deliveries(batch, warehouse.bronze.read()), name)
+        deliveries = batch.select(*schemas.BRONZE.names)
+        warehouse.bronze.append(first_deliveries(deliveries, warehouse.bronze.read()), name)
 
-    return micro_batches.start(rows.select(*schemas.BRONZE.names), warehouse, "deliveries", append, every)
+    return micro_batches.start(rows, warehouse, "deliveries", append, every)
 
 
-def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed files into a fresh warehouse and return bronze."""
-    feed, warehouse = Feed(spark, data_dir), Warehouse.fresh(spark)
+def stream_landing_to_bronze(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Stream the landed files into bronze, each exactly once, and return bronze."""
+    feed, warehouse = Feed(spark, data_dir), warehouse or Warehouse.fresh(spark)
     load_continuously(warehouse, feed.stream(LANDING_FILES), feed.cities).awaitTermination()
     return warehouse.bronze.read()
 
 
-def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the history into a fresh warehouse and return stored silver."""
-    warehouse = Warehouse.fresh(spark)
-    upsert_silver_continuously(warehouse, Feed(spark, data_dir).stream(HISTORY)).awaitTermination()
+def stream_silver_upsert(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Stream the history into stored silver and return that."""
+    feed, warehouse = Feed(spark, data_dir), warehouse or Warehouse.fresh(spark)
+    upsert_silver_continuously(warehouse, feed.stream(HISTORY)).awaitTermination()
     return batches.stored_silver(warehouse).read().select(*schemas.SILVER.names)
 
 
-def stream_gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the arrivals into a fresh warehouse and return stored gold."""
-    warehouse = Warehouse.fresh(spark)
-    refresh_gold_continuously(warehouse, Feed(spark, data_dir).stream(ARRIVALS)).awaitTermination()
+def stream_gold_daily(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Stream the arrivals into stored gold and return that."""
+    feed, warehouse = Feed(spark, data_dir), warehouse or Warehouse.fresh(spark)
+    refresh_gold_continuously(warehouse, feed.stream(ARRIVALS)).awaitTermination()
     return batches.stored_gold(warehouse).read().select(*schemas.GOLD.names)
 
 
-def stream_replay_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the arrivals into a fresh warehouse without their replays and return bronze."""
-    warehouse = Warehouse.fresh(spark)
-    filter_replays(warehouse, Feed(spark, data_dir).stream(ARRIVALS)).awaitTermination()
+def stream_replay_filter(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Stream the arrivals into bronze without their replays and return bronze."""
+    feed, warehouse = Feed(spark, data_dir), warehouse or Warehouse.fresh(spark)
+    filter_replays(warehouse, feed.stream(ARRIVALS)).awaitTermination()
     return warehouse.bronze.read()

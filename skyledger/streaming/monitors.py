@@ -40,15 +40,19 @@ _STATE_ON_DISK = {
 
 
 def hourly_counts(warehouse: Warehouse) -> SnapshotTable:
+    """Rows and bad rows per UTC hour of loading, over all of the stream so far."""
     return warehouse.table(SnapshotTable, "bronze", "hourly_load_counts", _HOURLY_COUNTS)
 
 
 def load_sessions(warehouse: Warehouse) -> PartitionedTable:
     """All sessions, single loads too, since a late load may yet extend or join any of them."""
-    return warehouse.table(PartitionedTable, "bronze", "load_sessions", _SESSIONS, partition_by="last_date")
+    return warehouse.table(
+        PartitionedTable, "bronze", "load_sessions", _SESSIONS, partition_by="last_date"
+    )
 
 
 def announcements(warehouse: Warehouse) -> AppendTable:
+    """The city-days that have all their hours, for consumers that wait for whole days."""
     return warehouse.table(AppendTable, "silver", "completed_days", _ANNOUNCEMENTS)
 
 
@@ -95,7 +99,8 @@ def track_load_sessions(
     sessions that end late enough to be reached.
     """
     sessions = load_sessions(warehouse)
-    slot = F.expr(f"floor(unix_seconds(ingested_at) / {gap_seconds}) AS slot")
+    gap = f"INTERVAL {gap_seconds} SECONDS"
+    slot = F.floor(F.unix_seconds("ingested_at") / gap_seconds).alias("slot")
 
     def extend(batch: DataFrame, name: str) -> None:
         if sessions.has(name):
@@ -106,7 +111,7 @@ def track_load_sessions(
             F.count("*").alias("row_count"),
         )
         with cached(spans):
-            (reach,) = spans.agg(F.min(utc_date(f"first_at - INTERVAL {gap_seconds} SECONDS"))).first()
+            (reach,) = spans.agg(F.min(utc_date(f"first_at - {gap}"))).first()
             if reach is None:
                 return
             dates = [day for day in sessions.partitions() if day >= reach.isoformat()]
@@ -114,9 +119,9 @@ def track_load_sessions(
                 spans.drop("slot").unionByName(sessions.read_partitions(dates).drop("last_date")),
                 ["city"],
                 F.sum("row_count").alias("row_count"),
-                max_step=f"INTERVAL {gap_seconds} SECONDS",
-            )
-            sessions.replace(merged.withColumn("last_date", utc_date("last_at")), name, dates)
+                max_step=gap,
+            ).withColumn("last_date", utc_date("last_at"))
+            sessions.replace(merged, name, also_empty=dates)
 
     loads = rows.select("city", "ingested_at").dropna()
     return micro_batches.start(loads, warehouse, "sessions", extend, every)
@@ -155,22 +160,28 @@ def announce_whole_days(
         return micro_batches.start(whole_days, warehouse, "completion", announce, every, "update")
 
 
-def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_monitor(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Stream the history and return its counts of rows and bad rows per hour of loading."""
-    feed, warehouse = Feed(spark, data_dir), Warehouse.fresh(spark)
+    feed, warehouse = Feed(spark, data_dir), warehouse or Warehouse.fresh(spark)
     monitor_loads(warehouse, feed.stream(HISTORY), feed.cities).awaitTermination()
     return hourly_counts(warehouse).read()
 
 
-def stream_load_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_bursts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Stream the arrivals and return the bursts of closely spaced loads."""
-    warehouse = Warehouse.fresh(spark)
-    track_load_sessions(warehouse, Feed(spark, data_dir).stream(ARRIVALS)).awaitTermination()
+    feed, warehouse = Feed(spark, data_dir), warehouse or Warehouse.fresh(spark)
+    track_load_sessions(warehouse, feed.stream(ARRIVALS)).awaitTermination()
     return bursts(warehouse)
 
 
-def stream_day_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_day_completion(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Stream the arrivals and return the city-days that were announced as whole."""
-    warehouse = Warehouse.fresh(spark)
-    announce_whole_days(warehouse, Feed(spark, data_dir).stream(ARRIVALS)).awaitTermination()
+    feed, warehouse = Feed(spark, data_dir), warehouse or Warehouse.fresh(spark)
+    announce_whole_days(warehouse, feed.stream(ARRIVALS)).awaitTermination()
     return announcements(warehouse).read()

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from skyledger.session import build_session
+from skyledger.session import build_session, local_settings
 from skyledger.sources.folders import Folder
 from skyledger.sources.warehouse import Warehouse
 
@@ -13,13 +13,10 @@ def spark(tmp_path_factory):
     """Runs in a zone with daylight saving, so that any reliance on the session zone shows."""
     session = build_session(
         {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
+            **local_settings(cores=8, memory="6g"),
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.ui.showConsoleProgress": "false",
         }
     )
     session.sparkContext.setLogLevel("OFF")
