@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import SECONDS_PER_DAY, utc_date
-from skyledger.layers import bronze, landing, silver
+from skyledger.layers import bronze, silver
 from skyledger.operators.lookup import lookup
 from skyledger.sources import documents
 from skyledger.sources.feed import Feed
-from skyledger.sources.forecast_service import FetchPolicy
+from skyledger.sources.forecast_service import ForecastService, answer_defect
 from skyledger.sources.scratch import materialize_observing
 
 
-def retry_outcomes(responses: DataFrame, retries: int = FetchPolicy.retries) -> DataFrame:
+def retry_outcomes(responses: DataFrame, retries: int = ForecastService.retries) -> DataFrame:
     """Per city and logical date, whether a good answer came at once, on a retry, later or never.
 
     Only the first few attempts decide that, and each task passes on no more than those, however
@@ -21,7 +21,7 @@ def retry_outcomes(responses: DataFrame, retries: int = FetchPolicy.retries) ->
     keys = ["city", "execution_date"]
     # Both summaries read this one exchange, so bodies are scanned and parsed once.
     answers = responses.select(
-        *keys, "fetched_at", "response_id", landing.answer_defect().isNull().alias("good")
+        *keys, "fetched_at", "response_id", answer_defect().isNull().alias("good")
     ).repartition("response_id")
     totals = answers.groupBy(*keys).agg(
         F.expr("count(*) AS attempts"),

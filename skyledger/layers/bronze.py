@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.paths import date_folder, path_city, path_date
+from skyledger.operators.checks import BadDataError
 from skyledger.operators.lookup import lookup
 from skyledger.sources import documents
 from skyledger.sources.feed import Feed, distinct_dates
@@ -21,7 +22,7 @@ from skyledger.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-class UnreadableFilesError(RuntimeError):
+class UnreadableFilesError(BadDataError):
     """A strict load met files that are not well-typed documents."""
 
 

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.binding import once
-from skyledger.functions.json_text import is_object, parse_fields, with_member
+from skyledger.functions.json_text import parse_fields, with_member
 from skyledger.functions.paths import landing_path, path_city, path_date
 from skyledger.operators.latest import keep_latest
 from skyledger.operators.lookup import lookup
 from skyledger.sources import documents
 from skyledger.sources.feed import Feed
-from skyledger.sources.forecast_service import SERVICE_URL
+from skyledger.sources.forecast_service import SERVICE_URL, answer_defect
 from skyledger.sources.formats import OPTIONS
 from skyledger.sources.scratch import cached
 from skyledger.sources.tables import AppendTable, PartitionedTable
@@ -102,12 +102,6 @@ def _new_or_changed(offered: DataFrame, stored: DataFrame) -> DataFrame:
     return offered.join(known, F.expr(no_news), "left_anti")
 
 
-def answer_defect() -> Column:
-    """Why an answer is no use: 'failed' without a 2xx status, 'malformed' without a JSON object."""
-    succeeded = F.expr("status_code IS NOT NULL AND status_code BETWEEN 200 AND 299")
-    return F.when(~succeeded, "failed").when(~is_object("body"), "malformed")
-
-
 def triage(responses: DataFrame, cities: DataFrame) -> DataFrame:
     """Add the configured position and the ``reason`` why an answer cannot land, if any."""
     listed = cities.withColumn("listed", F.lit(True))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.numbers import finite_sql
 from skyledger.functions.times import hours_seen, valid_time_sql
-from skyledger.operators.checks import Check, Verdict, evaluate, judge
+from skyledger.operators.checks import BadDataError, Check, Verdict, evaluate, judge
 from skyledger.operators.latest import greatest_row, instant_group_sql, per_instant
 from skyledger.sources.feed import Feed
 from skyledger.sources.tables import SnapshotTable, quote
@@ -71,7 +71,7 @@ _DERIVED = {
 FROM_LATEST = tuple(f"{_DERIVED.get(name, name)} AS {name}" for name in schemas.SILVER.names)
 
 
-class MalformedTimesError(RuntimeError):
+class MalformedTimesError(BadDataError):
     """A strict build met complete rows whose time cannot be read."""
 
 

@@ -63,7 +63,11 @@ class Verdict:
         return self
 
 
-class DataQualityError(RuntimeError):
+class BadDataError(RuntimeError):
+    """A job stopped because of its data, so that trying again unchanged will not help."""
+
+
+class DataQualityError(BadDataError):
     """A table failed checks that it must pass."""
 
     def __init__(self, verdict: Verdict):

@@ -1,6 +1,5 @@
 """The daily job: land the service's answers, load them, then refresh silver and gold."""
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,32 +7,32 @@ from pyspark.sql import functions as F
 
 from skyledger.layers import bronze, landing
 from skyledger.plans.refresh import refresh_steps
-from skyledger.plans.steps import ACTIONS, Run, Step
+from skyledger.plans.steps import Run, Step
 from skyledger.sources.feed import Feed, distinct_dates
-from skyledger.sources.forecast_service import SERVICE_URL
+from skyledger.sources.forecast_service import ForecastService
 from skyledger.sources.warehouse import Warehouse
 
 
-def run_day(
+def day_run(
     warehouse: Warehouse,
-    responses: DataFrame,
+    source: ForecastService | DataFrame,
     cities: DataFrame,
     logical_date: date,
-    layers: Collection[str] | None = None,
-    actions: Collection[str] = ACTIONS,
     strict: bool = False,
-    resume: bool = True,
-    source_url: str = SERVICE_URL,
 ) -> Run:
-    """Run one logical date through the chosen layers: landing, bronze, silver and gold.
+    """The run of one logical date through landing, bronze, silver and gold.
 
-    A call after a failure goes on at the step that stopped. A call after a success loads the date
-    again, which adds repeats to bronze and changes nothing but load times in silver and gold.
+    ``source`` is the service to ask, or a table of answers that were fetched elsewhere. Executed
+    again after a success, the run loads the date anew, which adds repeats to bronze and changes
+    nothing but load times in silver and gold.
     """
 
     def land(name: str) -> None:
-        answers = responses.where(F.col("execution_date") == logical_date)
-        landing.land(warehouse, answers, cities, name, source_url)
+        if isinstance(source, ForecastService):
+            landing.land(warehouse, source.fetch(cities, logical_date), cities, name, source.url)
+        else:
+            answers = source.where(F.col("execution_date") == logical_date)
+            landing.land(warehouse, answers, cities, name)
 
     def load(name: str) -> int:
         files = landing.stored_files(warehouse, logical_date)
@@ -44,9 +43,7 @@ def run_day(
         Step("build", "bronze", load),
         *refresh_steps(warehouse, cities, strict),
     ]
-    run = Run(warehouse, f"daily-{logical_date}", steps, layers, actions)
-    run.execute(resume)
-    return run
+    return Run(warehouse, f"daily-{logical_date}", steps)
 
 
 def daily_run(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -54,5 +51,5 @@ def daily_run(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
     feed, warehouse = Feed(spark, data_dir), warehouse or Warehouse.fresh(spark)
     responses, cities = feed.responses, feed.cities
     for logical_date in distinct_dates(responses, "execution_date"):
-        run_day(warehouse, responses, cities, logical_date)
+        day_run(warehouse, responses, cities, logical_date).execute()
     return warehouse.gold.read()

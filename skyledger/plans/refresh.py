@@ -1,51 +1,37 @@
 """Refresh silver and gold from the bronze that is there, behind the quality gate."""
 
 import logging
-from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.layers import gold, silver
 from skyledger.layers.city_days import CityDays
-from skyledger.operators.checks import DataQualityError, Verdict
-from skyledger.plans.steps import ACTIONS, Run, Step
+from skyledger.operators.checks import DataQualityError
+from skyledger.plans.steps import Run, Step
 from skyledger.sources.feed import Feed
 from skyledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def refresh_steps(
-    warehouse: Warehouse, cities: DataFrame | None, strict: bool = False
-) -> list[Step]:
-    """Build and check silver, then gold. Only silver's check needs ``cities``."""
+def refresh_steps(warehouse: Warehouse, cities: DataFrame, strict: bool = False) -> list[Step]:
+    """Build and check silver, then gold. A failed check of silver so keeps gold as it was."""
 
     def build_silver(_: str) -> None:
         silver.build(warehouse, strict)
 
-    def check_silver(_: str) -> Verdict:
-        if cities is None:
-            raise ValueError("checking silver needs the configured cities")
-        return silver.check(silver.published(warehouse), cities)
-
     return [
         Step("build", "silver", build_silver),
-        Step("check", "silver", check_silver),
+        Step("check", "silver", lambda _: silver.check(silver.published(warehouse), cities)),
         Step("build", "gold", lambda _: gold.build(warehouse)),
-        Step("check", "gold", lambda _: gold.check(warehouse.gold.read())),
+        Step("check", "gold", lambda _: gold.check(gold.stored(warehouse))),
     ]
 
 
-def refresh_run(
-    warehouse: Warehouse,
-    cities: DataFrame | None = None,
-    layers: Collection[str] | None = None,
-    actions: Collection[str] = ACTIONS,
-    strict: bool = False,
-) -> Run:
-    """The refresh, or the part of it that builds or checks the chosen layers, ready to execute."""
-    return Run(warehouse, "refresh", refresh_steps(warehouse, cities, strict), layers, actions)
+def refresh_run(warehouse: Warehouse, cities: DataFrame, strict: bool = False) -> Run:
+    """The refresh as a run of its own."""
+    return Run(warehouse, "refresh", refresh_steps(warehouse, cities, strict))
 
 
 def states_after(run: Run) -> DataFrame:
@@ -91,10 +77,10 @@ def gold_checks(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Check the stored gold table, building it first if there is none, and report each result."""
-    warehouse = warehouse or Warehouse.over_history(Feed(spark, data_dir))
-    actions = ["check"] if warehouse.gold.is_built() else ACTIONS
-    run = refresh_run(warehouse, layers=["gold"], actions=actions)
-    return states_after(run).select(F.inline("checks")).drop("failing_rows")
+    feed = Feed(spark, data_dir)
+    run = refresh_run(warehouse or Warehouse.over_history(feed), feed.cities)
+    states = states_after(run.only(layers=["gold"], actions=["check"]))
+    return states.select(F.inline("checks")).drop("failing_rows")
 
 
 def silver_only_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +89,7 @@ def silver_only_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, arrivals = Warehouse.over_history(feed), feed.arrivals.drop("batch_date")
     gold.build(warehouse)
     warehouse.bronze.append(arrivals, "arrivals")
-    refresh_run(warehouse, layers=["silver"], actions=["build"]).execute()
+    refresh_run(warehouse, feed.cities).only(layers=["silver"], actions=["build"]).execute()
     touched = CityDays.of(silver.usable(arrivals))
     readings = silver.hourly(touched.narrow(warehouse.bronze.read()))
     return stale_days(touched.inside(readings), touched.inside(warehouse.gold.read()))

@@ -17,17 +17,16 @@ from skyledger.sources.feed import Feed, distinct_dates
 from skyledger.sources.warehouse import Warehouse
 
 
-def backfill(
+def backfill_run(
     warehouse: Warehouse,
     files: DataFrame,
     cities: DataFrame,
     first: date = date.min,
     last: date = date.max,
-    dates_per_load: int = 31,
     strict: bool = False,
-    resume: bool = True,
+    dates_per_load: int = 31,
 ) -> Run:
-    """Load the logical dates from ``first`` to ``last``, then refresh silver and gold.
+    """The run that loads the logical dates from ``first`` to ``last`` and then refreshes.
 
     Dates are loaded oldest first, ``dates_per_load`` at a time, so a later file always has the
     later or the same load clock. A resumed backfill skips the loads that were completed.
@@ -46,9 +45,7 @@ def backfill(
         return inserted
 
     steps = [Step("build", "bronze", load), *refresh_steps(warehouse, cities, strict)]
-    run = Run(warehouse, f"backfill-{first}-{last}", steps)
-    run.execute(resume)
-    return run
+    return Run(warehouse, f"backfill-{first}-{last}", steps)
 
 
 def carry_out_runs(
@@ -100,7 +97,7 @@ def landing_backfill(
 ) -> DataFrame:
     """Reprocess all landed files into bronze, silver and gold, and return gold."""
     feed, warehouse = Feed(spark, data_dir), warehouse or Warehouse.fresh(spark)
-    backfill(warehouse, feed.landing_files, feed.cities)
+    backfill_run(warehouse, feed.landing_files, feed.cities).execute()
     return warehouse.gold.read()
 
 

@@ -61,25 +61,30 @@ def run_log(warehouse: Warehouse) -> LogTable:
     return warehouse.table(LogTable, "bronze", "run_log", _STEP_RECORD)
 
 
+@dataclass(frozen=True)
 class Run:
-    """The chosen steps of a job. Each choice of layers and actions is resumed on its own."""
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        job: str,
-        steps: Sequence[Step],
-        layers: Collection[str] | None = None,
-        actions: Collection[str] = ACTIONS,
-    ):
-        known = {step.layer for step in steps}
-        layers = known if layers is None else set(layers)
-        if unknown := (layers - known) | (set(actions) - set(ACTIONS)):
-            raise ValueError(f"{job} has no layer or action {sorted(unknown)}")
-        self.steps = [step for step in steps if step.layer in layers and step.action in actions]
-        whole = len(self.steps) == len(steps)
-        self.name = job if whole else "-".join([job, *(step.name for step in self.steps)])
-        self.log = run_log(warehouse)
+    """The steps of a job, logged in the warehouse under ``name``."""
+
+    warehouse: Warehouse
+    name: str
+    steps: Sequence[Step]
+
+    @property
+    def log(self) -> LogTable:
+        return run_log(self.warehouse)
+
+    def only(
+        self, layers: Collection[str] | None = None, actions: Collection[str] | None = None
+    ) -> "Run":
+        """The steps that build or check the chosen layers. Each choice is resumed on its own."""
+        known = {step.layer for step in self.steps}
+        layers, actions = set(layers or known), set(actions or ACTIONS)
+        chosen = [step for step in self.steps if step.layer in layers and step.action in actions]
+        if not chosen or layers - known or actions - set(ACTIONS):
+            raise ValueError(f"{self.name} has no steps to {sorted(actions)} {sorted(layers)}")
+        if len(chosen) == len(self.steps):
+            return self
+        return Run(self.warehouse, "-".join([self.name, *(step.name for step in chosen)]), chosen)
 
     def execute(self, resume: bool = True) -> None:
         """Run the steps in order; the first failure skips the rest and is raised.

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from skyledger import schemas
+from skyledger.sources.formats import local_rows
 
 CITIES = "cities"
 RESPONSES = "forecast_responses"
@@ -25,6 +26,13 @@ SCHEMAS = {
     CHECK_RULES: schemas.CHECK_RULES,
 }
 
+# The cities that are tracked when no table of cities is given.
+_DEFAULT_CITIES = [
+    {"city": "hyderabad", "latitude": 17.38, "longitude": 78.48},
+    {"city": "bangalore", "latitude": 12.97, "longitude": 77.59},
+    {"city": "mumbai", "latitude": 19.08, "longitude": 72.88},
+]
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -79,6 +87,11 @@ class Feed:
         return self.read(CHECK_RULES)
 
 
+def default_cities(spark: SparkSession) -> DataFrame:
+    """A small table of cities to start with."""
+    return local_rows(spark, _DEFAULT_CITIES, schemas.CITIES)
+
+
 def distinct_dates(rows: DataFrame, column: Column | str) -> list[date]:
     """The dates in a column, ascending; the calendar keeps this list short."""
     return sorted(day for (day,) in rows.select(column).distinct().collect() if day)

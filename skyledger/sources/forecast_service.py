@@ -1,23 +1,25 @@
 """Ask the forecast service for every city, from the executors."""
 
-import json
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
+from functools import reduce
 from http.client import HTTPException
+from typing import Any
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger import schemas
+from skyledger.functions.json_text import is_object
 from skyledger.session import ship_library
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize_observing
 
 SERVICE_URL = "https://forecast.example/hourly"
 
@@ -26,16 +28,19 @@ _QUERY = (
     "%s?latitude=%s&longitude=%s"
     "&hourly=temperature_2m,relative_humidity_2m&forecast_days=1&timezone=auto"
 )
-_ATTEMPT = schemas.table(*(field for field in schemas.RESPONSES if field.name != "response_id"))
+_ANSWER = schemas.table(
+    schemas.RESPONSES["status_code"], schemas.RESPONSES["body"], schemas.RESPONSES["fetched_at"]
+)
 
+Request = Mapping[str, Any]
 Answer = tuple[int | None, str | None]
 
 
-def http_get(url: str, timeout_seconds: float) -> Answer:
-    """The status and body, or two nulls if no whole answer came."""
+def http_get(request: Request, timeout_seconds: float) -> Answer:
+    """The status and body for the request's ``url``, or two nulls if no whole answer came."""
     try:
         try:
-            answer = urlopen(url, timeout=timeout_seconds)
+            answer = urlopen(request["url"], timeout=timeout_seconds)
         except HTTPError as refusal:
             answer = refusal
         with answer:
@@ -44,70 +49,72 @@ def http_get(url: str, timeout_seconds: float) -> Answer:
         return None, None
 
 
+def answer_defect() -> Column:
+    """Why an answer is no use: 'failed' without a 2xx status, 'malformed' without a JSON object."""
+    succeeded = F.expr("status_code IS NOT NULL AND status_code BETWEEN 200 AND 299")
+    return F.when(~succeeded, "failed").when(~is_object("body"), "malformed")
+
+
 @dataclass(frozen=True)
-class FetchPolicy:
-    """How to ask. At most ``tasks`` times ``connections_per_task`` requests are open at once."""
+class ForecastService:
+    """Where and how to ask.
+
+    At most ``tasks`` times ``connections_per_task`` requests are open at once. Without ``tasks``,
+    every core of the cluster runs one.
+    """
 
+    url: str = SERVICE_URL
     timeout_seconds: float = 30
     retries: int = 2
     retry_delay_seconds: float = 300
-    tasks: int = 8
+    tasks: int | None = None
     connections_per_task: int = 8
-
-
-def forecast_requests(cities: DataFrame, logical_date: date, url: str = SERVICE_URL) -> DataFrame:
-    """One row per city with its ``execution_date`` and the ``url`` to ask."""
-    position = (F.col(name).try_cast("decimal(12, 6)") for name in ("latitude", "longitude"))
-    return cities.select(
-        "city",
-        F.lit(logical_date).alias("execution_date"),
-        F.format_string(_QUERY, F.lit(url), *position).alias("url"),
-    )
-
-
-def send(
-    requests: DataFrame,
-    policy: FetchPolicy = FetchPolicy(),
-    transport: Callable[[str, float], Answer] = http_get,
-) -> DataFrame:
-    """Send the requests and return one response row per attempt, failed ones included.
-
-    The answers are stored before they are returned, so reading them twice does not ask twice.
-    """
-    ship_library(requests.sparkSession)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _attempts(batch.to_pylist(), policy, transport)
-
-    attempts = requests.repartition(policy.tasks, "city").mapInArrow(ask, _ATTEMPT)
-    return materialize(attempts.select(F.monotonically_increasing_id().alias("response_id"), "*"))
-
-
-def _attempts(
-    pending: list[dict], policy: FetchPolicy, transport: Callable[[str, float], Answer]
-) -> Iterator[pa.RecordBatch]:
-    """Ask for a batch of requests; those that fail wait out the delay together."""
-
-    def attempt(request: dict) -> dict:
-        status, body = transport(request["url"], policy.timeout_seconds)
-        ended = datetime.now(timezone.utc)
-        return request | {"fetched_at": ended, "status_code": status, "body": body}
-
-    with ThreadPoolExecutor(policy.connections_per_task) as pool:
-        for retries_left in range(policy.retries, -1, -1):
-            answers = list(pool.map(attempt, pending))
-            yield pa.RecordBatch.from_pylist(answers, to_arrow_schema(_ATTEMPT))
-            pending = [answer for answer in answers if not _is_good(answer)]
-            if not pending or not retries_left:
-                return
-            time.sleep(policy.retry_delay_seconds)
-
-
-def _is_good(answer: dict) -> bool:
-    if answer["status_code"] not in range(200, 300):
-        return False
-    try:
-        return isinstance(json.loads(answer["body"] or ""), dict)
-    except ValueError:
-        return False
+    transport: Callable[[Request, float], Answer] = http_get
+
+    def fetch(self, cities: DataFrame, logical_date: date) -> DataFrame:
+        """Ask for each city and return one response row per attempt, failed ones included.
+
+        The answers to each attempt are stored before the next, so neither a second read nor a lost
+        executor asks for them again. The cities that failed wait out the delay together.
+        """
+        ship_library(cities.sparkSession)
+        position = (F.col(name).try_cast("decimal(12, 6)") for name in ("latitude", "longitude"))
+        pending = cities.withColumn("url", F.format_string(_QUERY, F.lit(self.url), *position))
+        most_attempts, responses = 1 + self.retries, []
+        for attempt in range(most_attempts):
+            if attempt:
+                time.sleep(self.retry_delay_seconds)
+            answers, seen = materialize_observing(
+                self._send(pending.withColumn("attempt", F.lit(attempt))).withColumns(
+                    {
+                        "response_id": F.monotonically_increasing_id() * most_attempts + attempt,
+                        "execution_date": F.lit(logical_date),
+                        "defect": answer_defect(),
+                    }
+                ),
+                failures="count(defect)",
+            )
+            responses.append(answers.select(*schemas.RESPONSES.names))
+            if not seen["failures"]:
+                break
+            pending = answers.where("defect IS NOT NULL").select(*pending.columns)
+        return reduce(DataFrame.union, responses)
+
+    def _send(self, requests: DataFrame) -> DataFrame:
+        """Each request beside its answer."""
+
+        def ask(request: Request) -> dict[str, Any]:
+            status, body = self.transport(request, self.timeout_seconds)
+            return {"status_code": status, "body": body, "fetched_at": datetime.now(timezone.utc)}
+
+        def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with ThreadPoolExecutor(self.connections_per_task) as pool:
+                for batch in batches:
+                    answers = list(pool.map(ask, batch.to_pylist()))
+                    yield batch.append_column("answer", pa.array(answers, answer_type))
+
+        answer_type = pa.struct(to_arrow_schema(_ANSWER))
+        tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
+        schema = schemas.table(*requests.schema, schemas.column("answer", _ANSWER))
+        answered = requests.repartition(tasks, "city").mapInArrow(ask_all, schema)
+        return answered.select(*requests.columns, "answer.*")

@@ -28,6 +28,8 @@ _SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
 
 @dataclass(frozen=True)
 class TreeScan:
+    """An outline of each well-typed document, and the path and ``reason`` of every other file."""
+
     documents: DataFrame
     unreadable: DataFrame
 
@@ -100,7 +102,7 @@ class LandingTree:
         readable = outlines.where("defect IS NULL").drop("defect")
         unreadable = (
             self.paths()
-            .join(outlines.selectExpr("file_path", "defect", "true AS scanned"), "file_path", "left")
+            .join(outlines.withColumn("scanned", F.lit(True)), "file_path", "left")
             .selectExpr("file_path", "if(scanned, defect, 'malformed') AS reason")
             .where("reason IS NOT NULL")
         )
