@@ -59,7 +59,7 @@ def daily_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def range_estimate(sketches: DataFrame, first: date, last: date) -> DataFrame:
-    """One row of estimates for all load dates from ``first`` to ``last``, without reading bronze."""
+    """One row of estimates for the load dates from ``first`` to ``last``; bronze is not read."""
     united = (
         f"theta_sketch_estimate(theta_union_agg({name}, {_LOG_SIZE})) AS {name}"
         for name in ("files", "city_hours")

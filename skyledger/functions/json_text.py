@@ -1,5 +1,7 @@
 """Strict JSON parsing and editing with built-in functions."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected",
 }
+_FRAME_KEYS = [uuid4().hex, uuid4().hex]
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 
 
@@ -22,17 +25,18 @@ def parse_fields(text: Column | str, schema: str) -> Column:
 def parse_whole(text: Column | str, value_type: str) -> Column:
     """Parse ``text`` as ``value_type``; null unless all of it is exactly one value of that type.
 
-    ``from_json`` stops after the first value and ignores the rest. Parsing the text as the only
-    element of an array makes it read on, so that trailing junk or a second value is noticed.
+    ``from_json`` stops after the first value and ignores the rest. Put between two keys that no
+    text can know, the text has to be read to its end, so that junk or a second value is noticed.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    schema = f"items ARRAY<{value_type}>, closed BOOLEAN, rejected STRING"
+    before, after = _FRAME_KEYS
+    framed = F.concat(F.lit(f'{{"frame":{{"{before}":'), text, F.lit(f',"{after}":null}}}}'))
+    schema = f"frame MAP<STRING, {value_type}>, rejected STRING"
 
-    def only_item(frame: Column) -> Column:
-        intact = frame["closed"] & frame["rejected"].isNull() & (F.size(frame["items"]) == 1)
-        return F.when(intact, frame["items"][0])
+    def framed_value(parsed: Column) -> Column:
+        intact = parsed["rejected"].isNull() & (F.map_keys(parsed["frame"]) == F.lit(_FRAME_KEYS))
+        return F.when(intact, parsed["frame"][before])
 
-    return let(F.from_json(framed, schema, _STRICT), only_item)
+    return let(F.from_json(framed, schema, _STRICT), framed_value)
 
 
 def is_object(text: Column | str) -> Column:

@@ -20,9 +20,14 @@ _TIME_PATTERN = rf"^{DATE_PATTERN}T\d\d:\d\d\z"
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
+def parsed_time_sql(text: str) -> str:
+    """SQL for ``text`` as a wall-clock time; null unless it is exactly a real yyyy-MM-ddTHH:mm."""
+    return f"if({text} RLIKE r'{_TIME_PATTERN}', try_cast({text} AS TIMESTAMP_NTZ), NULL)"
+
+
 def valid_time_sql(text: str) -> str:
-    """SQL that is true if ``text`` is exactly yyyy-MM-dd'T'HH:mm and real; never null."""
-    return f"({text} RLIKE r'{_TIME_PATTERN}' AND try_cast({text} AS TIMESTAMP_NTZ) IS NOT NULL)"
+    """SQL that is true if ``parsed_time_sql`` accepts ``text``; never null."""
+    return f"({parsed_time_sql(text)} IS NOT NULL)"
 
 
 def time_text(wall_clock: str) -> Column:

@@ -40,8 +40,9 @@ class CityDays:
         Whatever stays, stays with all its rows. Dates are given as ranges of text, by which
         Parquet can skip row groups; '~' sorts after the 'T' that follows a date.
         """
-        ranges = (f"time BETWEEN '{first}' AND '{last}~'" for first, last in date_ranges(self.dates))
-        rows = bronze_rows.where(" OR ".join(ranges) or "false")
+        ranges = date_ranges(self.dates)
+        on_dates = " OR ".join(f"time BETWEEN '{first}' AND '{last}~'" for first, last in ranges)
+        rows = bronze_rows.where(on_dates or "false")
         return self._join(rows, "left_semi", "try_cast(time AS DATE)") if self.small else rows
 
     def inside(self, rows: DataFrame) -> DataFrame:

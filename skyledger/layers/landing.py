@@ -112,7 +112,8 @@ def triage(responses: DataFrame, cities: DataFrame) -> DataFrame:
 
 def enveloped(answers: DataFrame, source_url: str = SERVICE_URL) -> DataFrame:
     """Turn good answers into files. Of two answers in the same second, the later stays."""
-    addressed = answers.withColumn("file_path", landing_path("city", "execution_date", "fetched_at"))
+    path = landing_path("city", "execution_date", "fetched_at")
+    addressed = answers.withColumn("file_path", path)
     envelope = F.struct(
         "city",
         "latitude",

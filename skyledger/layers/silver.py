@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.numbers import finite_sql
-from skyledger.functions.times import hours_seen, valid_time_sql
+from skyledger.functions.times import hours_seen, parsed_time_sql, valid_time_sql
 from skyledger.operators.checks import BadDataError, Check, Verdict, evaluate, judge
 from skyledger.operators.latest import greatest_row, instant_group_sql, per_instant
 from skyledger.sources.feed import Feed
@@ -51,16 +51,18 @@ PLAUSIBLE = {
 COMPLETE = f"(time IS NOT NULL AND {finite_sql('temperature_2m', 'relative_humidity_2m')})"
 VALID_TIME = valid_time_sql("time")
 
+# Out of a generator the time is parsed once per row, not again in each filter that mentions it.
+_RECORDED_AT = f"explode(array({parsed_time_sql('time')})) AS recorded_at"
 _TYPED = (
     "city",
     "latitude",
     "longitude",
-    "try_cast(time AS TIMESTAMP_NTZ) AS recorded_at",
+    "recorded_at",
     *(f"{raw} AS {name}" for name, raw in BRONZE_NAMES.items()),
     "ingested_at",
     "source_file",
     "try_cast(time AS DATE) AS weather_date",
-    "bigint(hour(try_cast(time AS TIMESTAMP_NTZ))) AS weather_hour",
+    "bigint(hour(recorded_at)) AS weather_hour",
 )
 
 # Silver's columns from a ``per_reading`` aggregate that holds the winning row as ``latest``.
@@ -77,7 +79,7 @@ class MalformedTimesError(BadDataError):
 
 def typed(bronze: DataFrame) -> DataFrame:
     """Bronze rows with a valid time under silver's names, incomplete and superseded ones too."""
-    return bronze.where(VALID_TIME).selectExpr(*_TYPED)
+    return bronze.selectExpr("*", _RECORDED_AT).where("recorded_at IS NOT NULL").selectExpr(*_TYPED)
 
 
 def usable(bronze: DataFrame) -> DataFrame:
@@ -99,13 +101,15 @@ def hourly(bronze: DataFrame) -> DataFrame:
 def hourly_sql(bronze_table: str) -> str:
     """``hourly`` as the text of a view."""
     return f"""
-        SELECT {", ".join(FROM_LATEST)}
-        FROM (
+        WITH complete AS (SELECT *, {_RECORDED_AT} FROM {bronze_table} WHERE {COMPLETE}),
+        usable AS (SELECT {", ".join(_TYPED)} FROM complete WHERE recorded_at IS NOT NULL),
+        per_reading AS (
             SELECT city, weather_date, session_window.start AS recorded_at,
                    max(struct({", ".join(PRECEDENCE)})) AS latest
-            FROM (SELECT {", ".join(_TYPED)} FROM {bronze_table} WHERE {COMPLETE} AND {VALID_TIME})
+            FROM usable
             GROUP BY city, weather_date, {instant_group_sql("recorded_at")}
-        )"""
+        )
+        SELECT {", ".join(FROM_LATEST)} FROM per_reading"""
 
 
 def occupied_hours(bronze: DataFrame) -> DataFrame:

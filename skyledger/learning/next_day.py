@@ -63,7 +63,9 @@ def backtest(readings: DataFrame, first_test_date: date, folder: Folder) -> corr
     held_out = F.col("next_date") >= first_test_date
     corrections.train(days.where(~held_out), FEATURES, "next_mean - day_mean", folder)
     forecasts = predict(days.where(held_out), folder)
-    return corrections.store_estimates(forecasts, "actual_mean", "predicted_mean", "previous_mean", folder)
+    return corrections.store_estimates(
+        forecasts, "actual_mean", "predicted_mean", "previous_mean", folder
+    )
 
 
 def next_day_forecast(

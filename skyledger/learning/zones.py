@@ -77,7 +77,8 @@ def learn_zones(climates: DataFrame, count: int = 6) -> Zones:
     points = climates.select(array_to_vector(F.array(*zones.scaled_features())).alias("features"))
     tried = []
     for seed in range(_STARTS):
-        model = KMeans(k=count, seed=seed, maxIter=200, tol=1e-3).fit(points)
+        # A step of seeding may find just one new point where a few cities lie far from all others.
+        model = KMeans(k=count, initSteps=count, seed=seed, maxIter=200, tol=1e-3).fit(points)
         unused = count - sum(size > 0 for size in model.summary.clusterSizes)
         cost = model.summary.trainingCost
         tried.append((unused, cost, sorted(centre.tolist() for centre in model.clusterCenters())))

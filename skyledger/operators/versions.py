@@ -90,7 +90,7 @@ def versions_in_blocks(rows: DataFrame, spec: VersionSpec, block_seconds: int) -
 
 def _changes(rows: DataFrame, spec: VersionSpec, order: WindowSpec) -> DataFrame:
     """The last row of each instant, where its values differ from those of the instant before."""
-    unchanged = F.lit(True)
+    unchanged = F.lag(spec.at).over(order).isNotNull()
     for name in spec.values:
         unchanged &= F.col(name).eqNullSafe(F.lag(name).over(order))
     return (

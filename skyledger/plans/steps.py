@@ -89,15 +89,14 @@ class Run:
     def execute(self, resume: bool = True) -> None:
         """Run the steps in order; the first failure skips the rest and is raised.
 
-        If the last attempt did not finish, its succeeded steps are not repeated, unless
-        ``resume`` is false. Failed checks raise ``DataQualityError``.
+        If the last attempt did not finish, it goes on where it stopped, unless ``resume`` is
+        false. Failed checks raise ``DataQualityError``.
         """
         attempt = self._last_attempt()
-        entries = self.log.entries(self._section(attempt))
-        done = len({entry["step"] for entry in entries if entry["status"] == "succeeded"})
-        if not (resume and attempt and done < len(self.steps)):
-            attempt, done = attempt + 1, 0
-        for index in range(done, len(self.steps)):
+        start = self._resume_point(attempt) if resume and attempt else None
+        if start is None:
+            attempt, start = attempt + 1, 0
+        for index in range(start, len(self.steps)):
             outcome = None
             try:
                 outcome = self.steps[index].work(f"{self.name}-{attempt}")
@@ -121,6 +120,19 @@ class Run:
             "row_count", F.expr(f"if(status = 'skipped', NULL, {layer_rows})")
         )
 
+    def _resume_point(self, attempt: int) -> int | None:
+        """The index of the attempt's first unfinished step, if it has one.
+
+        A check that guards that step is repeated, since rows may have come in after it passed.
+        """
+        records = self.log.entries(self._section(attempt))
+        status = {record["step"]: record["status"] for record in records}
+        for index, step in enumerate(self.steps):
+            if status.get(step.name) != "succeeded":
+                guarded = index > 0 and self.steps[index - 1].action == "check"
+                return index - 1 if guarded else index
+        return None
+
     def _last_attempt(self) -> int:
         return max(map(int, (self.log.folder / self.name).names()), default=0)
 

@@ -117,4 +117,6 @@ def readings_in_utc(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the freshest known readings from history, batches, landed files and answers."""
     feed = Feed(spark, data_dir)
-    return freshest_readings(feed.history, feed.arrivals, feed.landing_files, feed.responses, feed.cities)
+    return freshest_readings(
+        feed.history, feed.arrivals, feed.landing_files, feed.responses, feed.cities
+    )

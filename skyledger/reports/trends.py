@@ -12,7 +12,7 @@ _MAGNUS_C = 243.12
 
 
 def weekly_trend(readings: DataFrame) -> DataFrame:
-    """Each daily mean beside that of the last seven calendar days and the change since yesterday."""
+    """Each daily mean, that of the last seven calendar days, and the change since yesterday."""
     by_date = Window.partitionBy("city").orderBy(F.unix_date("weather_date"))
     week, yesterday = by_date.rangeBetween(-6, 0), by_date.rangeBetween(-1, -1)
     return gold.per_city_day(readings).select(
@@ -26,7 +26,8 @@ def weekly_trend(readings: DataFrame) -> DataFrame:
 
 def typical_day(readings: DataFrame) -> DataFrame:
     """Mean and spread per city and clock hour, and how far that hour lies from the city's mean."""
-    city_mean = "sum(mean_temp * readings) OVER (PARTITION BY city) / sum(readings) OVER (PARTITION BY city)"
+    city, mean = Window.partitionBy("city"), F.col("mean_temp")
+    city_mean = F.sum(mean * F.col("readings")).over(city) / F.sum("readings").over(city)
     return (
         readings.where("city IS NOT NULL")
         .groupBy("city", "weather_hour")
@@ -36,7 +37,7 @@ def typical_day(readings: DataFrame) -> DataFrame:
             F.stddev_samp("temperature_celsius").alias("sd_temp"),
             F.avg("relative_humidity_pct").alias("mean_humidity"),
         )
-        .selectExpr("*", f"mean_temp - {city_mean} AS temp_offset")
+        .withColumn("temp_offset", mean - city_mean)
     )
 
 
@@ -67,7 +68,8 @@ def dew_points(readings: DataFrame, muggy_celsius: float = 20) -> DataFrame:
         f"+ {_MAGNUS_B} * temperature_celsius / ({_MAGNUS_C} + temperature_celsius)"
     )
     return (
-        readings.where(f"city IS NOT NULL AND relative_humidity_pct > 0 AND {silver.plausible(*silver.MEASURES)}")
+        readings.where("city IS NOT NULL AND relative_humidity_pct > 0")
+        .where(silver.plausible(*silver.MEASURES))
         .selectExpr(*silver.CITY_DAY, f"{gamma} AS gamma")
         .selectExpr(*silver.CITY_DAY, f"{_MAGNUS_C} * gamma / ({_MAGNUS_B} - gamma) AS dew_point")
         .groupBy(*silver.CITY_DAY)

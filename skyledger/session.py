@@ -1,10 +1,7 @@
 """Spark session settings. Results never depend on them, only speed does."""
 
-import shutil
-import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -17,9 +14,13 @@ STARTUP_SETTINGS = {
 
 # Hourly readings shrink to about three bytes a row in Parquet and grow fifty-fold when read, so
 # Spark's default split sizes would leave cores idle on small tables and spill on large ones.
-DEFAULT_SETTINGS = {
-    "spark.sql.files.maxPartitionBytes": "32m",
+SPLIT_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.files.openCostInBytes": "256k",
+}
+
+DEFAULT_SETTINGS = {
+    **SPLIT_SIZES,
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
 }
@@ -29,9 +30,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with ``settings``. The defaults fill in what neither they nor the cluster set."""
     builder = SparkSession.builder.appName("skyledger")
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for key, value in DEFAULT_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    set_where_unset(spark, DEFAULT_SETTINGS)
     return spark
 
 
@@ -41,12 +40,21 @@ def local_settings(cores: int, memory: str) -> dict[str, str]:
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": f"-Xms{memory} -XX:+UseParallelGC -XX:MetaspaceSize=512m",
+        # Spares every local file its checksum file.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
 
 
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those ``settings`` that neither the cluster nor the caller has chosen a value for."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block and give the caller's values back afterwards."""
@@ -61,12 +69,3 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let Python tasks import this package even where it is not installed on the executors."""
-    context, package = spark.sparkContext, Path(__file__).parent
-    shipped = any(Path(name).name == f"{package.name}.zip" for name in context.listFiles)
-    if package.is_dir() and not shipped:
-        archive = Path(tempfile.mkdtemp(prefix="skyledger-"), package.name)
-        context.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))

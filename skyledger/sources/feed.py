@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from skyledger import schemas
+from skyledger.session import SPLIT_SIZES, set_where_unset
 from skyledger.sources.formats import local_rows
 
 CITIES = "cities"
@@ -36,11 +37,17 @@ _DEFAULT_CITIES = [
 
 @dataclass(frozen=True)
 class Feed:
-    """Reads the input tables with their declared schemas. A table may be a file or a folder."""
+    """Reads the input tables with their declared schemas. A table may be a file or a folder.
+
+    Spark has no split size per read, so a session that sets none is given ``SPLIT_SIZES``.
+    """
 
     spark: SparkSession
     data_dir: str
 
+    def __post_init__(self) -> None:
+        set_where_unset(self.spark, SPLIT_SIZES)
+
     def path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
 

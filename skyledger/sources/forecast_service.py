@@ -18,7 +18,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger import schemas
 from skyledger.functions.json_text import is_object
-from skyledger.session import ship_library
 from skyledger.sources.scratch import materialize_observing
 
 SERVICE_URL = "https://forecast.example/hourly"
@@ -77,7 +76,6 @@ class ForecastService:
         The answers to each attempt are stored before the next, so neither a second read nor a lost
         executor asks for them again. The cities that failed wait out the delay together.
         """
-        ship_library(cities.sparkSession)
         position = (F.col(name).try_cast("decimal(12, 6)") for name in ("latitude", "longitude"))
         pending = cities.withColumn("url", F.format_string(_QUERY, F.lit(self.url), *position))
         most_attempts, responses = 1 + self.retries, []
@@ -102,18 +100,19 @@ class ForecastService:
 
     def _send(self, requests: DataFrame) -> DataFrame:
         """Each request beside its answer."""
+        transport, timeout_seconds = self.transport, self.timeout_seconds
+        connections, answer_type = self.connections_per_task, pa.struct(to_arrow_schema(_ANSWER))
 
         def ask(request: Request) -> dict[str, Any]:
-            status, body = self.transport(request, self.timeout_seconds)
+            status, body = transport(request, timeout_seconds)
             return {"status_code": status, "body": body, "fetched_at": datetime.now(timezone.utc)}
 
         def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with ThreadPoolExecutor(self.connections_per_task) as pool:
+            with ThreadPoolExecutor(connections) as pool:
                 for batch in batches:
                     answers = list(pool.map(ask, batch.to_pylist()))
                     yield batch.append_column("answer", pa.array(answers, answer_type))
 
-        answer_type = pa.struct(to_arrow_schema(_ANSWER))
         tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
         schema = schemas.table(*requests.schema, schemas.column("answer", _ANSWER))
         answered = requests.repartition(tasks, "city").mapInArrow(ask_all, schema)

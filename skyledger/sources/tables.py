@@ -61,6 +61,10 @@ class Table:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def superseded(self) -> list[Folder]:
+        """Folders that no new reader will open, for the storage's retention rules to empty."""
+        return []
+
     def _publish(self) -> None:
         """Make the catalog show what the folder holds now."""
         self._point_table(self.name, self.folder)
@@ -149,7 +153,6 @@ class SnapshotTable(Table):
         return seen["written"]
 
     def superseded(self) -> list[Folder]:
-        """Folders that no new reader will open, for the storage's retention rules to empty."""
         return [self.folder / version for version in self.folder.names()[:-1]]
 
     def _publish(self) -> None:
@@ -214,7 +217,6 @@ class PartitionedTable(Table):
         self._publish()
 
     def superseded(self) -> list[Folder]:
-        """Folders that no new reader will open, for the storage's retention rules to empty."""
         current = self.partitions().items()
         return [self._location(*stored) for stored in self._stored() if stored not in current]
 
