@@ -33,12 +33,15 @@ BAD_TIMES = [
     "2024-03-10T01:00\n", "2024-03-10T01:60", "2024-03-10",
 ]
 
+ODD_OFFSETS = [None, "3600", -18000, 3600.0, 64800, 64801, -64800, True, 10**30, 0]
+
 # Deliberately broken or unusual documents, made up for the tests.
 ODD_CONTENTS = [
     "", "null", "12", '"text"', "[]", "[{}]", "{}", " {\n} ", "<html>busy</html>", "{'hourly': {}}",
     document()[:40], document() + " junk", document() + document(), f"{document()},{document()}",
     '{"hourly": null}', '{"hourly": []}', '{"hourly": {"time": null}}', '{"hourly": {"time": "x"}}',
-    '{"Hourly": {"time": ["2024-03-31T00:00"]}}', '{"a": {"b": 1, "b": "2"}, "a.b": "3", "c": 1, "c": []}',
+    '{"Hourly": {"time": ["2024-03-31T00:00"]}}',
+    '{"a": {"b": 1, "b": "2"}, "a.b": "3", "c": 1, "c": []}',
     '{"note": "say \\"hi\\" \\\\", "nested": {"deep": {"deeper": true}, "off": false}, "n": "12"}',
     document([1]), document(temps=["n/a"]), document(temps=["20.5"]), document(temps=["NaN"]),
     document(humidities=[[50]]), document(humidities=[True]), document(humidities=7),
@@ -51,9 +54,10 @@ ODD_CONTENTS = [
         None, [], "{}", {}, {"city": 7}, {"city": None, "execution_date": "2024-03-31"},
         {"city": "alder", "execution_date": "2024-03-31"},
     ]),
-    *(document([f"2024-03-10T{hour:02d}:30"], utc_offset_seconds=offset) for hour, offset in enumerate([
-        None, "3600", -18000, 3600.0, 64800, 64801, -64800, True, 10**30, 0,
-    ])),
+    *(
+        document([f"2024-03-10T{hour:02d}:30"], utc_offset_seconds=offset)
+        for hour, offset in enumerate(ODD_OFFSETS)
+    ),
 ]
 
 ODD_PATHS = [
@@ -70,6 +74,14 @@ ODD_PATHS = [
     "old/weather/raw/alder/2024-03-31/weather_20240331T000000.json",
 ]
 
+RUNS = [
+    (date(2024, 3, 31), "2024-03-31 00:10"),
+    (date(2024, 3, 31), "2024-03-31 00:10"),
+    (date(2024, 3, 31), "2024-03-31 09:00"),
+    (date(2024, 3, 30), "2024-03-31 00:00"),
+    (date(2024, 4, 9), "2024-03-31 00:00"),
+]
+
 RULES = [
     ("bronze", "time", "not_null", None, None, "warn"),
     ("bronze", "temperature_2m", "in_range", None, 60.0, None),
@@ -93,17 +105,18 @@ def tables() -> dict[str, list[dict]]:
     history = _patterned_rows() + _random_rows(chance, 2500, date(2024, 3, 9))
     arrived = _random_rows(chance, 900, date(2024, 3, 10)) + chance.sample(history, 100) * 2
     arrived += [reading(time, loaded=f"2024-03-31 0{n % 3}:00") for n, time in enumerate(hours())]
-    runs = [("2024-03-31", "00:10"), ("2024-03-31", "00:10"), ("2024-03-31", "09:00"), ("2024-03-30", "00:00"), ("2024-04-09", "00:00")]
     rule_columns = ("layer", "column_name", "kind", "min_value", "max_value", "severity")
     return {
         "cities": CITIES,
         "raw_weather_hourly": history + history[::50],
-        "raw_weather_arrivals": [row | {"batch_date": date(2024, 3, chance.choice([25, 26]))} for row in arrived],
+        "raw_weather_arrivals": [
+            row | {"batch_date": date(2024, 3, chance.choice([25, 26]))} for row in arrived
+        ],
         "landing_files": _files(),
         "forecast_responses": _responses(chance),
         "load_runs": [
-            {"run_id": n, "logical_date": date.fromisoformat(day), "started_at": utc(f"2024-03-31 {at}"), "run_type": "manual"}
-            for n, (day, at) in enumerate(runs)
+            {"run_id": n, "logical_date": day, "started_at": utc(at), "run_type": "manual"}
+            for n, (day, at) in enumerate(RUNS)
         ],
         "check_rules": [dict(zip(rule_columns, rule), rule_id=n) for n, rule in enumerate(RULES)],
     }
@@ -111,18 +124,22 @@ def tables() -> dict[str, list[dict]]:
 
 def _random_rows(chance, count, first_day):
     """Few distinct values, so that keys repeat and tie; the days span a daylight-saving change."""
+    temps = [-27.25, -27.0, 8.1, 16.1, 20.0, 32.0]
 
     def mostly(usual, *odd):
         return chance.choice(odd) if chance.random() < 0.12 else usual
 
     def row():
-        at = datetime.fromordinal(first_day.toordinal()) + timedelta(hours=chance.randrange(72), minutes=mostly(0, 30, 59))
+        since_start = timedelta(hours=chance.randrange(72), minutes=mostly(0, 30, 59))
+        at = datetime.fromordinal(first_day.toordinal()) + since_start
         loaded = utc("2024-03-08 23:40") + timedelta(
-            days=chance.choice([0, 1, 2, 9]), minutes=10 * chance.randrange(4), microseconds=mostly(0, 1)
+            days=chance.choice([0, 1, 2, 9]),
+            minutes=10 * chance.randrange(4),
+            microseconds=mostly(0, 1),
         )
         return reading(
             mostly(f"{at:%Y-%m-%dT%H:%M}", *BAD_TIMES),
-            mostly(chance.choice([-27.25, -27.0, 8.1, 16.1, 20.0, 32.0]), None, NAN, INF, -INF, -99.9, 0.0, 1.23456),
+            mostly(chance.choice(temps), None, NAN, INF, -INF, -99.9, 0.0, 1.23456),
             mostly(chance.choice([50.0, 100.0]), None, NAN, INF, -1.0, 0.0, 110.0),
             mostly(chance.choice(DELIVERING), *STRAYS),
             mostly(loaded, None),
@@ -136,24 +153,30 @@ def _random_rows(chance, count, first_day):
 
 def _patterned_rows():
     """Stuck runs over midnight, spikes on and off the limit, heat spells, outliers, a part load."""
-    temps = [8.1, 16.1, 8.1, 16.2, 8.1, 0.0, 9.0] + [5.0] * 5 + [6.0] * 6 + [1.0, 2.0, 3.0] + [7.0] * 27
+    temps = [8.1, 16.1, 8.1, 16.2, 8.1, 0.0, 9.0] + [5.0] * 5 + [6.0] * 6
+    temps += [1.0, 2.0, 3.0] + [7.0] * 27
     times = hours("2024-02-29") + hours("2024-03-01")
     rows = [reading(time, temp) for time, temp in zip(times, temps) if time != "2024-03-01T04:00"]
     heat = [32.0, 35.0, 35.0, 31.9, 33.0, 33.0, None, 33.0] + [20.0, 20.1] * 10 + [59.0, 900.0]
     rows += [reading(f"2024-01-{day + 1:02d}T14:00", temp) for day, temp in enumerate(heat)]
     loaded_file = landed("", "alder east")["file_path"]
-    return rows + [reading(time, city="alder east", source_file=loaded_file) for time in [None, *hours(count=5)]]
+    part = [None, *hours(count=5)]
+    return rows + [reading(time, city="alder east", source_file=loaded_file) for time in part]
 
 
 def _files():
-    files = [landed(content, stamp=f"20240331T01{n:02d}00") for n, content in enumerate(ODD_CONTENTS)]
+    files = [landed(text, stamp=f"20240331T01{n:02d}00") for n, text in enumerate(ODD_CONTENTS)]
     files += [landed(document([None, *hours()]), name) for name in DELIVERING[1:5]]
-    files += [landed(document(hours("2024-03-30")), "dateline west", "2024-03-30", at="2024-03-31 05:00")]
+    eve = "2024-03-30"
+    files += [landed(document(hours(eve)), "dateline west", eve, at="2024-03-31 05:00")]
     return files + [landed(document()) | {"file_path": path} for path in ODD_PATHS]
 
 
 def _responses(chance):
-    rows = [answer(n, body, at=f"2024-03-10 02:{n:02d}:00.000123") for n, body in enumerate(ODD_CONTENTS)]
+    rows = [
+        answer(number, body, at=f"2024-03-10 02:{number:02d}:00.000123")
+        for number, body in enumerate(ODD_CONTENTS)
+    ]
     for number in range(100, 190):
         body = document(hours(count=3), temps=[chance.randrange(300) / 10] * 3)
         rows.append(

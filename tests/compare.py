@@ -22,16 +22,18 @@ def run_sql(sql: str, data_dir: Path) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance=0.0):
     """Compare the expected columns; floats exactly, unless a tolerance is given."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
-    found, wanted = _sorted_rows(actual.select(expected.column_names)), _sorted_rows(expected)
+    found, wanted = sorted_rows(actual.select(expected.column_names)), sorted_rows(expected)
     for row, other in zip(found, wanted):
         assert all(_close(a, b, tolerance) for a, b in zip(row, other)), f"{row} is not {other}"
     assert len(found) == len(wanted)
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def sorted_rows(table: pa.Table, floats_last=True) -> list[tuple]:
+    """With ``floats_last``, rounding noise cannot change the order of rows that have a key."""
     rows = zip(*(map(_plain, column.to_pylist()) for column in table.columns))
-    floats_last = sorted(range(table.num_columns), key=lambda at: pa.types.is_floating(table.field(at).type))
-    return sorted(rows, key=lambda row: [_order(row[at]) for at in floats_last])
+    deferred = [floats_last and pa.types.is_floating(field.type) for field in table.schema]
+    positions = sorted(range(table.num_columns), key=deferred.__getitem__)
+    return sorted(rows, key=lambda row: [_order(row[at]) for at in positions])
 
 
 def _plain(value):
@@ -46,5 +48,6 @@ def _order(value):
 
 def _close(a, b, tolerance):
     if isinstance(a, float) and isinstance(b, float):
-        return math.isnan(a) and math.isnan(b) or math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
+        both_nan = math.isnan(a) and math.isnan(b)
+        return both_nan or math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
     return a == b

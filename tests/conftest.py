@@ -3,9 +3,12 @@ from pathlib import Path
 
 import pytest
 
-from skyledger.session import build_session, local_settings
+from skyledger.layers import city_days
+from skyledger.session import build_session, local_settings, session_settings
 from skyledger.sources.folders import Folder
 from skyledger.sources.warehouse import Warehouse
+from tests import awkward_feed
+from tests.rows import write_feed
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +31,15 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def data_dir(request, data_root, tmp_path_factory):
+    """The sample tables, a feed that is dense with awkward rows, and tables without any rows."""
+    if request.param == "sample":
+        return data_root / "sf0.001"
+    tables = awkward_feed.tables() if request.param == "awkward" else {}
+    return write_feed(tmp_path_factory.mktemp(request.param), **tables)
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.fresh(spark)
@@ -36,3 +48,11 @@ def warehouse(spark):
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder.at(spark, tmp_path / "a folder")
+
+
+@pytest.fixture
+def without_broadcast(spark, monkeypatch):
+    """Treats every table as too large to broadcast, as most are on a cluster."""
+    monkeypatch.setattr(city_days, "MAX_BROADCAST_BYTES", -1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -1,7 +1,7 @@
 """Builders for small inputs. All cities, readings and broken texts in the tests are made up."""
 
 import json
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,15 +11,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from skyledger import schemas
 from skyledger.sources.feed import SCHEMAS
 from skyledger.sources.formats import local_rows
+from tests.compare import sorted_rows
 
 DAY = date(2024, 3, 31)
+MIDNIGHT = f"{DAY}T00:00"
 
 
 def utc(text):
-    return datetime.fromisoformat(text).replace(tzinfo=timezone.utc) if isinstance(text, str) else text
+    return datetime.fromisoformat(f"{text}+00:00") if isinstance(text, str) else text
 
 
-def reading(time="2024-03-31T00:00", temp=20.0, humidity=50.0, city="alder", loaded="2024-03-31 00:30", **other):
+def reading(time=MIDNIGHT, temp=20.0, humidity=50.0, city="alder", loaded=f"{DAY} 00:30", **other):
     """A bronze row."""
     return {
         "city": city,
@@ -37,7 +39,7 @@ def hours(day=DAY, count=24):
     return [f"{day}T{hour:02d}:00" for hour in range(count)]
 
 
-def document(times=("2024-03-31T00:00",), temps=None, humidities=None, **other):
+def document(times=(MIDNIGHT,), temps=None, humidities=None, **other):
     hourly = {
         "time": list(times),
         "temperature_2m": [20.5] * len(times) if temps is None else temps,
@@ -66,6 +68,11 @@ def city(name, latitude=10.0, longitude=20.0):
     return {"city": name, "latitude": latitude, "longitude": longitude}
 
 
+def table_of(spark, names, *rows):
+    """Rows under the space-separated column ``names``, typed by their values."""
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names.split()))
+
+
 def bronze_of(spark, rows):
     return local_rows(spark, rows, schemas.BRONZE)
 
@@ -88,8 +95,8 @@ def cities_of(spark, *cities):
 
 def values(rows, *columns):
     """The sorted values of one column, or tuples of several; nulls first."""
-    found = rows.selectExpr(*columns)
-    return [row[0] if len(columns) == 1 else tuple(row) for row in found.orderBy(*range(1, len(columns) + 1)).collect()]
+    found = sorted_rows(rows.selectExpr(*columns).toArrow(), floats_last=False)
+    return [row[0] for row in found] if len(columns) == 1 else found
 
 
 def write_table(path: Path, table: str, rows) -> None:
