@@ -91,6 +91,23 @@ def reconcile(files: DataFrame, cities: DataFrame, bronze_rows: DataFrame) -> Da
     return expected.join(loaded, "file_path", "left").fillna(0).withColumn("status", F.expr(status))
 
 
+def rows_per_file(bronze_rows: DataFrame) -> DataFrame:
+    """Per source file, its rows in bronze, and the rows and dates that silver takes from it."""
+    loaded = bronze_rows.groupBy("source_file").agg(
+        F.count("*").alias("bronze_rows"), F.max("ingested_at").alias("last_ingested_at")
+    )
+    used = (
+        silver.hourly(bronze_rows)
+        .groupBy("source_file")
+        .agg(
+            F.count("*").alias("silver_rows"),
+            F.min("weather_date").alias("first_date"),
+            F.max("weather_date").alias("last_date"),
+        )
+    )
+    return loaded.where("source_file IS NOT NULL").join(used, "source_file", "left").fillna(0)
+
+
 def freshness(
     bronze_rows: DataFrame, cities: DataFrame, max_lag_seconds: int = SECONDS_PER_DAY
 ) -> DataFrame:
@@ -152,6 +169,11 @@ def landing_bronze_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(feed.landing_files, feed.cities, feed.history)
 
 
+def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what silver owes to each file: what a bad one has spoilt, and which may expire."""
+    return rows_per_file(Feed(spark, data_dir).history)
+
+
 def city_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which configured cities are fresh, stale or have never delivered."""
     feed = Feed(spark, data_dir)

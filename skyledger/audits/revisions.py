@@ -5,16 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import SECONDS_PER_HOUR, utc_date
+from skyledger.functions.times import utc_date
 from skyledger.layers import gold, silver
 from skyledger.layers.city_days import CityDays
 from skyledger.operators.latest import greatest_row
 from skyledger.operators.lookup import lookup
 from skyledger.operators.versions import VersionSpec, versions, versions_in_blocks
 from skyledger.sources.feed import Feed
-from skyledger.sources.scratch import materialize, materialize_observing
+from skyledger.sources.scratch import materialize
 
-HOT_CITY_ROWS = 5_000_000
+HOT_DAY_ROWS = 500_000
 
 _READING = ("city", "recorded_at")
 
@@ -24,21 +24,23 @@ def _with_lead(readings: DataFrame) -> DataFrame:
     return readings.withColumn("lead_days", F.datediff("weather_date", utc_date("ingested_at")))
 
 
-def version_history(bronze_rows: DataFrame, hot_city_rows: int = HOT_CITY_ROWS) -> DataFrame:
+def version_history(bronze_rows: DataFrame, hot_day_rows: int = HOT_DAY_ROWS) -> DataFrame:
     """Each reading's successive values with the span of time in which they were the latest.
 
-    One window per reading serves ordinary cities. A city with more than ``hot_city_rows`` rows may
-    have more reloads of an hour than a task should sort, so it is worked by hours of loading.
+    One window per reading serves ordinary days. A city-day with more than ``hot_day_rows`` rows may
+    have more reloads of an hour than a task should sort, so it is worked by minutes of loading.
     """
-    hot, seen = materialize_observing(
-        bronze_rows.groupBy("city").count().where(F.col("count") > hot_city_rows), cities="count(*)"
+    hot = CityDays.of(
+        bronze_rows.groupBy("city", F.expr("try_cast(time AS DATE) AS weather_date"))
+        .count()
+        .where(f"count > {hot_day_rows} AND weather_date IS NOT NULL")
     )
     spec = VersionSpec(_READING, "ingested_at", silver.MEASURES, tie_breakers=("source_file",))
     loads = silver.usable(bronze_rows.where("city IS NOT NULL AND ingested_at IS NOT NULL"))
-    if not seen["cities"]:
+    if not hot.dates:
         return versions(loads, spec)
-    return versions(loads.join(hot, "city", "left_anti"), spec).unionByName(
-        versions_in_blocks(loads.join(hot, "city", "left_semi"), spec, SECONDS_PER_HOUR)
+    return versions(hot.outside(loads), spec).unionByName(
+        versions_in_blocks(hot.inside(loads), spec, block_seconds=60)
     )
 
 

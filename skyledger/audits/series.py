@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import distance_km
 from skyledger.functions.numbers import finite_sql
-from skyledger.functions.times import SECONDS_PER_HOUR, hours_in, hours_seen, seconds_between
+from skyledger.functions.times import (
+    HOURS_PER_DAY,
+    SECONDS_PER_HOUR,
+    hours_in,
+    hours_seen,
+    seconds_between,
+    utc_date,
+)
 from skyledger.layers import silver
 from skyledger.operators.spans import merge_spans
 from skyledger.sources.feed import Feed
@@ -49,6 +56,44 @@ def missing_stretches(readings: DataFrame) -> DataFrame:
     )
 
 
+def short_periods(bronze_rows: DataFrame, cities: DataFrame) -> DataFrame:
+    """Per configured city, the runs of dates that lack a clock hour, or all of them.
+
+    Every date is expected from the feed's first load to its last, so cities that joined late, fell
+    silent or never delivered show too. Only what lies between whole days is worked out; absent
+    dates never become rows.
+    """
+    start, end = bronze_rows.agg(utc_date("min(ingested_at)"), utc_date("max(ingested_at)")).first()
+    days = (
+        silver.usable(bronze_rows)
+        .where(F.col("weather_date").between(start, end))
+        .groupBy(*silver.CITY_DAY)
+        .agg(F.bit_count(hours_seen("recorded_at")).alias("hours"))
+        .join(cities, "city", "left_semi")
+    )
+    # A whole day just after the end closes each city's last run.
+    closing = cities.select("city", F.date_add(F.lit(end), 1), F.lit(HOURS_PER_DAY))
+
+    by_date = Window.partitionBy("city").orderBy("weather_date")
+    after_whole_day = F.date_add(F.lag("weather_date").over(by_date), 1)
+    hours_present = F.col("odd_hours") - F.lag("odd_hours", default=0).over(by_date)
+    length = F.datediff("weather_date", "first_date").cast("bigint")
+    return (
+        days.union(closing)
+        .withColumn("odd_hours", F.sum(F.col("hours") % HOURS_PER_DAY).over(by_date))
+        .where(F.col("hours") == HOURS_PER_DAY)
+        .withColumn("first_date", F.coalesce(after_whole_day, F.lit(start)))
+        .select(
+            "city",
+            "first_date",
+            F.date_sub("weather_date", 1).alias("last_date"),
+            length.alias("day_count"),
+            (length * HOURS_PER_DAY - hours_present).alias("missing_hours"),
+        )
+        .where("day_count > 0")
+    )
+
+
 def spikes_and_stuck_runs(readings: DataFrame, jump: float = 8, stuck_hours: int = 6) -> DataFrame:
     """One-hour spikes of more than ``jump`` degrees, and runs in which neither measure moves."""
     series = silver.on_the_hour(readings).select(
@@ -113,6 +158,12 @@ def hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_stretches(silver.usable(Feed(spark, data_dir).history))
 
 
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ranges of dates to ask the service for again, so that every day becomes whole."""
+    feed = Feed(spark, data_dir)
+    return short_periods(feed.history, feed.cities)
+
+
 def spikes_and_flatlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the spikes and stuck readings that pass the checks but distort daily figures."""
     return spikes_and_stuck_runs(silver.of_history(spark, data_dir))

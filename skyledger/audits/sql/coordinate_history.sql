@@ -1,6 +1,7 @@
 WITH numbered AS (
     SELECT *, row_number() OVER (PARTITION BY city ORDER BY recorded_at)
-              - row_number() OVER (PARTITION BY city, latitude, longitude ORDER BY recorded_at) AS run
+              - row_number() OVER (PARTITION BY city, latitude, longitude
+                                   ORDER BY recorded_at) AS run
     FROM {{silver_hourly}}
     WHERE city IS NOT NULL AND isfinite(latitude) AND isfinite(longitude)),
 runs AS (

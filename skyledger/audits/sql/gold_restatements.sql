@@ -6,7 +6,8 @@ WITH punctual AS (
     SELECT * EXCLUDE (last_ingested_at) FROM {{gold_daily}}),
 latest AS (SELECT * EXCLUDE (last_ingested_at) FROM {{gold_daily}})
 SELECT coalesce(n.city, o.city) AS city, coalesce(n.weather_date, o.weather_date) AS weather_date,
-       coalesce(n.latitude, o.latitude) AS latitude, coalesce(n.longitude, o.longitude) AS longitude,
+       coalesce(n.latitude, o.latitude) AS latitude,
+       coalesce(n.longitude, o.longitude) AS longitude,
        CASE WHEN o.record_count IS NULL THEN 'added' WHEN n.record_count IS NULL THEN 'removed'
             ELSE 'changed' END AS outcome,
        o.record_count AS old_record_count, n.record_count AS new_record_count,

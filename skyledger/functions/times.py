@@ -6,7 +6,7 @@ SQL expressions.
 """
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +45,11 @@ def utc_date(instant: str) -> Column:
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / {SECONDS_PER_DAY})))")
 
 
+def utc_midnight(day: date) -> datetime:
+    """The instant at which ``day`` begins in UTC."""
+    return datetime.combine(day, time.min, timezone.utc)
+
+
 def utc_stamp(instant: str) -> Column:
     """An instant in UTC as yyyyMMdd'T'HHmmss."""
     wall_clock = f"timestampadd(MICROSECOND, unix_micros({instant}), {_EPOCH})"

@@ -60,6 +60,7 @@ GROUPS: dict[str, list[Job]] = {
         landed_files.landing_schema_drift,
         loads.load_metrics,
         loads.landing_bronze_reconcile,
+        loads.file_lineage,
         loads.city_freshness,
         loads.load_lateness,
         coverage.approx_load_coverage,
@@ -75,11 +76,13 @@ GROUPS: dict[str, list[Job]] = {
         revisions.gold_restatements,
         revisions.forecast_drift_by_lead,
         series.hourly_gaps,
+        series.refetch_plan,
         series.spikes_and_flatlines,
         series.coordinate_history,
     ],
     "Reports": [
         dashboards.gold_newest_first,
+        gold.gold_as_of,
         dashboards.city_scorecard,
         dashboards.monthly_rollup,
         dashboards.daily_city_ranking,
@@ -88,6 +91,7 @@ GROUPS: dict[str, list[Job]] = {
         trends.diurnal_profile,
         trends.heat_spells,
         trends.dew_point_daily,
+        trends.monthly_degree_days,
         hourly.gap_filled_hours,
         hourly.readings_in_utc,
         hourly.union_feeds,

@@ -1,9 +1,12 @@
 """Gold: the daily table for dashboards, one row per city, date and reported position."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import exact_mean
+from skyledger.functions.times import utc_midnight
 from skyledger.layers import silver
 from skyledger.operators.checks import Check, Verdict, judge
 from skyledger.sources.feed import Feed
@@ -46,6 +49,12 @@ def per_city_day(readings: DataFrame) -> DataFrame:
     )
 
 
+def known_before(bronze_rows: DataFrame, day: date) -> DataFrame:
+    """Gold from the loads before ``day`` began in UTC; a row without a load time counts as old."""
+    loaded = F.col("ingested_at")
+    return daily(silver.hourly(bronze_rows.where(loaded.isNull() | (loaded < utc_midnight(day)))))
+
+
 def build(warehouse: Warehouse) -> int:
     """Replace the gold table from the silver view and return its row count."""
     return warehouse.gold.replace(daily(silver.published(warehouse)))
@@ -68,3 +77,8 @@ def gold_daily(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
     warehouse = warehouse or Warehouse.over_history(Feed(spark, data_dir))
     build(warehouse)
     return warehouse.gold.read()
+
+
+def gold_as_of(spark: SparkSession, data_dir: str, day: date = date(2024, 3, 18)) -> DataFrame:
+    """Reproduce gold as dashboards showed it when a past day began."""
+    return known_before(Feed(spark, data_dir).history, day)

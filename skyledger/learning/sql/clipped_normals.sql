@@ -4,7 +4,8 @@ WITH RECURSIVE clipping(city, weather_hour, passes, remaining) AS (
     UNION ALL
     SELECT city, weather_hour, passes + 1, survivors
     FROM (SELECT *, [t FOR t IN remaining IF abs(t - mean) <= 3 * sd + 1e-6] AS survivors
-          FROM (SELECT *, list_avg(remaining) AS mean, list_stddev_pop(remaining) AS sd FROM clipping))
+          FROM (SELECT *, list_avg(remaining) AS mean, list_stddev_pop(remaining) AS sd
+                FROM clipping))
     WHERE len(survivors) < len(remaining))
 SELECT city, weather_hour, min(len(remaining)) AS kept,
        max(len(remaining)) - min(len(remaining)) AS discarded, max(passes) AS rounds,

@@ -1,11 +1,12 @@
 """Housekeeping: pack the small landed files, and shrink bronze without changing silver."""
 
-from datetime import datetime, timezone
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.functions.times import utc_midnight
 from skyledger.layers import landing, silver
 from skyledger.operators.latest import keep_latest
 from skyledger.sources.feed import Feed
@@ -100,9 +101,9 @@ def bronze_compaction(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    cutoff: datetime = datetime(2024, 3, 18, tzinfo=timezone.utc),
+    keep_loads_from: date = date(2024, 3, 18),
 ) -> DataFrame:
     """Archive bronze's exact repeats and old superseded rows and return the new table."""
     warehouse = warehouse or Warehouse.over_history(Feed(spark, data_dir))
-    compact_bronze(warehouse, cutoff)
+    compact_bronze(warehouse, utc_midnight(keep_loads_from))
     return warehouse.bronze.read()

@@ -1,7 +1,8 @@
 WITH totals AS (
     SELECT city, date_trunc('month', weather_date)::DATE AS month_start, count(*) AS n,
            count(DISTINCT (city, weather_date)) AS city_days,
-           min(temperature_celsius) AS min_temp_celsius, max(temperature_celsius) AS max_temp_celsius,
+           min(temperature_celsius) AS min_temp_celsius,
+           max(temperature_celsius) AS max_temp_celsius,
            sum(round(temperature_celsius * 10000)::HUGEINT) AS t,
            sum(round(relative_humidity_pct * 10000)::HUGEINT) AS h
     FROM {{silver_hourly}}

@@ -5,6 +5,7 @@ valued(city, weather_date, fill_round, donors, mean_temp) USING KEY (city, weath
     SELECT neighbour, donor.weather_date, max(donor.fill_round) + 1, count(*), avg(donor.mean_temp)
     FROM recurring.valued AS donor
     JOIN linked USING (city)
-    ANTI JOIN recurring.valued AS own ON own.city = neighbour AND own.weather_date = donor.weather_date
+    ANTI JOIN recurring.valued AS own
+        ON own.city = neighbour AND own.weather_date = donor.weather_date
     GROUP BY neighbour, donor.weather_date)
 FROM valued WHERE fill_round > 0

@@ -19,4 +19,5 @@ FROM {{parsed_bronze}} SEMI JOIN cities USING (city)
 WHERE complete AND recorded_at IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY city, recorded_at
-    ORDER BY ingested_at DESC NULLS LAST, feed DESC, temperature_2m DESC, relative_humidity_2m DESC) = 1
+    ORDER BY ingested_at DESC NULLS LAST, feed DESC,
+             temperature_2m DESC, relative_humidity_2m DESC) = 1

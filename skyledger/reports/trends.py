@@ -1,4 +1,4 @@
-"""Each city's weather over time: weekly trend, typical day, heat spells and mugginess."""
+"""Each city's weather over time: weekly trend, typical day, heat spells, mugginess, degree days."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -83,6 +83,20 @@ def dew_points(readings: DataFrame, muggy_celsius: float = 20) -> DataFrame:
     )
 
 
+def degree_days(readings: DataFrame, base_celsius: float = 18) -> DataFrame:
+    """Per city and month, how far its days lay below and above ``base_celsius`` in sum.
+
+    A day's temperature is the midpoint of its extremes, so implausible readings are left out.
+    """
+    days = gold.per_city_day(readings.where(silver.plausible("temperature_celsius")))
+    excess = (days.min_temp + days.max_temp) / 2 - base_celsius
+    return days.groupBy("city", F.trunc("weather_date", "month").alias("month_start")).agg(
+        F.count("*").alias("day_count"),
+        F.sum(F.greatest(-excess, F.lit(0))).alias("heating_degree_days"),
+        F.sum(F.greatest(excess, F.lit(0))).alias("cooling_degree_days"),
+    )
+
+
 def rolling_week_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each city's daily mean with its seven-day average."""
     return weekly_trend(silver.of_history(spark, data_dir))
@@ -101,3 +115,8 @@ def heat_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def dew_point_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each city's daily dew point and its count of muggy readings."""
     return dew_points(silver.of_history(spark, data_dir))
+
+
+def monthly_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each city's monthly heating and cooling degree days, to explain demand for energy."""
+    return degree_days(silver.of_history(spark, data_dir))

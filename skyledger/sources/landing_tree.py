@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.paths import path_city, path_date, path_stamp
+from skyledger.session import session_settings
 from skyledger.sources import documents
 from skyledger.sources.folders import Folder
 from skyledger.sources.scratch import materialize
@@ -25,6 +26,10 @@ log = logging.getLogger(__name__)
 
 _SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
 
+# Left to itself, Spark starts a task for each city folder that it lists and each few dozen files.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "16k"}
+
 
 @dataclass(frozen=True)
 class TreeScan:
@@ -64,7 +69,9 @@ class LandingTree:
         self.root, self.escaped = root, escaped
         wanted = root / f"weather/raw/*/{logical_date}" if logical_date else root
         reader = root.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        self._listed = reader.load([wanted.uri] if wanted.matches_anything() else [])
+        tasks = 4 * root.spark.sparkContext.defaultParallelism
+        with session_settings(root.spark, {_LISTING_TASKS: str(tasks)}):
+            self._listed = reader.load([wanted.uri] if wanted.matches_anything() else [])
 
     def files(self) -> DataFrame:
         """The non-empty files in the shape that loads take."""
@@ -98,7 +105,8 @@ class LandingTree:
             documents.envelope("content", "city STRING")["city"].alias("envelope_city"),
             "defect",
         )
-        outlines = materialize(outlines.hint("rebalance"))
+        with session_settings(self.root.spark, _MANY_FILES_PER_TASK):
+            outlines = materialize(outlines.hint("rebalance"))
         readable = outlines.where("defect IS NULL").drop("defect")
         unreadable = (
             self.paths()

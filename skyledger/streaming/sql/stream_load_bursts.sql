@@ -7,7 +7,8 @@ WITH loads AS (
     GROUP BY city, ingested_at)
 SELECT city, min(ingested_at) AS first_at, max(ingested_at) AS last_at,
        sum(copies)::BIGINT AS row_count
-FROM (SELECT *, count(*) FILTER (pause > 600000000) OVER (PARTITION BY city ORDER BY ingested_at) AS run
+FROM (SELECT *, count(*) FILTER (pause > 600000000)
+                OVER (PARTITION BY city ORDER BY ingested_at) AS run
       FROM loads)
 GROUP BY city, run
 HAVING count(*) >= 2

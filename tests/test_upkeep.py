@@ -96,11 +96,11 @@ def test_restored_documents_load_as_the_readings_they_came_from(spark, warehouse
     assert_same_rows(silver.published(warehouse), readings.drop("ingested_at", "source_file"))
 
 
-@pytest.mark.parametrize("hot_city_rows", [revisions.HOT_CITY_ROWS, 100])
-def test_versions_give_silver_as_it_stood_at_a_past_moment(history, hot_city_rows):
+@pytest.mark.parametrize("hot_day_rows", [revisions.HOT_DAY_ROWS, 50])
+def test_versions_give_silver_as_it_stood_at_a_past_moment(history, hot_day_rows):
     moment = utc("2024-03-10 00:00")
     known_then = history.where((history.ingested_at <= moment) & history.city.isNotNull())
     assert_same_rows(
-        revisions.as_of(revisions.version_history(history, hot_city_rows), moment),
+        revisions.as_of(revisions.version_history(history, hot_day_rows), moment),
         silver.hourly(known_then).select("city", "recorded_at", *silver.MEASURES),
     )
