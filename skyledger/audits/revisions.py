@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import utc_date
 from skyledger.layers import gold, silver
-from skyledger.layers.city_days import CityDays
+from skyledger.layers.city_days import CityDays, days_of
 from skyledger.operators.latest import greatest_row
 from skyledger.operators.lookup import lookup
 from skyledger.operators.versions import VersionSpec, versions, versions_in_blocks
@@ -53,10 +53,12 @@ def as_of(history: DataFrame, moment: datetime) -> DataFrame:
 def restated_days(bronze_rows: DataFrame) -> DataFrame:
     """The gold rows that differ from what was known when their day ended, in UTC.
 
-    Both states of each reading come out of one aggregate, so two golds cost one shuffle.
+    Only days with a late load can differ. Both states of each of their readings come out of one
+    aggregate, so two golds cost one shuffle.
     """
+    late = _with_lead(silver.usable(bronze_rows)).where("lead_days < 0")
     states = silver.per_reading(
-        _with_lead(silver.usable(bronze_rows)),
+        _with_lead(silver.usable(days_of(late, bronze_rows))),
         greatest_row(silver.PRECEDENCE, where="coalesce(lead_days, 0) >= 0").alias("old"),
         greatest_row(silver.PRECEDENCE, where="lead_days < 0").alias("late"),
     )
@@ -92,7 +94,7 @@ def forecast_errors(bronze_rows: DataFrame) -> DataFrame:
         .distinct()
     )
     outcomes = materialize(
-        _with_lead(silver.hourly(CityDays.of(forecasts).narrow(rows)))
+        _with_lead(silver.hourly(days_of(forecasts, rows)))
         .where("lead_days <= 0")
         .select(*_READING, F.struct(*silver.MEASURES).alias("actual"))
     )

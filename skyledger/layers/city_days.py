@@ -57,3 +57,11 @@ class CityDays:
     def _join(self, rows: DataFrame, how: str, day: str = "weather_date") -> DataFrame:
         keys = F.broadcast(self.keys) if self.small else self.keys.hint("merge")
         return rows.join(keys, F.expr(f"city <=> _city AND {day} = _date"), how)
+
+
+def days_of(suspects: DataFrame, bronze_rows: DataFrame) -> DataFrame:
+    """All bronze rows of the city-days that ``suspects`` name, and perhaps of others.
+
+    Looking for a rare symptom first costs a scan, and saves sorting and shuffling the sound days.
+    """
+    return CityDays.of(suspects).narrow(bronze_rows)

@@ -4,7 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.layers import gold, silver
+from skyledger.layers.city_days import days_of
 from skyledger.operators.spans import merge_spans
+from skyledger.sources.feed import Feed
+
+HOT_CELSIUS = 32
 
 # Coefficients of the Magnus formula over water, for degrees Celsius.
 _MAGNUS_B = 17.62
@@ -41,7 +45,9 @@ def typical_day(readings: DataFrame) -> DataFrame:
     )
 
 
-def hot_spells(readings: DataFrame, hot_celsius: float = 32, min_days: int = 3) -> DataFrame:
+def hot_spells(
+    readings: DataFrame, hot_celsius: float = HOT_CELSIUS, min_days: int = 3
+) -> DataFrame:
     """The runs of at least ``min_days`` consecutive days that reach ``hot_celsius``."""
     hot_days = (
         gold.per_city_day(readings)
@@ -109,7 +115,9 @@ def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heat_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of three or more days that reach 32 degrees."""
-    return hot_spells(silver.of_history(spark, data_dir))
+    history = Feed(spark, data_dir).history
+    hot_readings = silver.usable(history).where(F.col("temperature_celsius") >= HOT_CELSIUS)
+    return hot_spells(silver.hourly(days_of(hot_readings, history)))
 
 
 def dew_point_daily(spark: SparkSession, data_dir: str) -> DataFrame:
