@@ -10,6 +10,7 @@ from skyledger.sources import documents
 from skyledger.sources.feed import Feed
 from skyledger.sources.forecast_service import ForecastService, answer_defect
 from skyledger.sources.scratch import materialize_observing
+from skyledger.sources.warehouse import Warehouse
 
 
 def retry_outcomes(responses: DataFrame, retries: int = ForecastService.retries) -> DataFrame:
@@ -163,23 +164,31 @@ def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_metrics(feed.load_runs, feed.landing_files, feed.cities)
 
 
-def landing_bronze_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_bronze_reconcile(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Find the landed files that were loaded never, in part or more than once."""
     feed = Feed(spark, data_dir)
-    return reconcile(feed.landing_files, feed.cities, feed.history)
+    return reconcile(feed.landing_files, feed.cities, bronze.read(feed, warehouse))
 
 
-def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_lineage(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Show what silver owes to each file: what a bad one has spoilt, and which may expire."""
-    return rows_per_file(Feed(spark, data_dir).history)
+    return rows_per_file(bronze.read(Feed(spark, data_dir), warehouse))
 
 
-def city_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_freshness(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Show which configured cities are fresh, stale or have never delivered."""
     feed = Feed(spark, data_dir)
-    return freshness(feed.history, feed.cities)
+    return freshness(bronze.read(feed, warehouse), feed.cities)
 
 
-def load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_lateness(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Show how punctually each weather date's data came."""
-    return lateness(Feed(spark, data_dir).history)
+    return lateness(bronze.read(Feed(spark, data_dir), warehouse))

@@ -16,9 +16,10 @@ from skyledger.functions.times import (
     seconds_between,
     utc_date,
 )
-from skyledger.layers import silver
+from skyledger.layers import bronze, silver
 from skyledger.operators.spans import merge_spans
 from skyledger.sources.feed import Feed
+from skyledger.sources.warehouse import Warehouse
 
 _HOUR = "INTERVAL 1 HOUR"
 
@@ -153,23 +154,31 @@ def position_runs(readings: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_gaps(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """List the hours that silver lacks, to plan backfills."""
-    return missing_stretches(silver.usable(Feed(spark, data_dir).history))
+    return missing_stretches(silver.usable(bronze.read(Feed(spark, data_dir), warehouse)))
 
 
-def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def refetch_plan(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """List the ranges of dates to ask the service for again, so that every day becomes whole."""
     feed = Feed(spark, data_dir)
-    return short_periods(feed.history, feed.cities)
+    return short_periods(bronze.read(feed, warehouse), feed.cities)
 
 
-def spikes_and_flatlines(spark: SparkSession, data_dir: str) -> DataFrame:
+def spikes_and_flatlines(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Flag the spikes and stuck readings that pass the checks but distort daily figures."""
-    return spikes_and_stuck_runs(silver.of_history(spark, data_dir))
+    return spikes_and_stuck_runs(silver.read(Feed(spark, data_dir), warehouse))
 
 
-def coordinate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def coordinate_history(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Trace each city's reported position, whose changes split gold rows."""
     feed = Feed(spark, data_dir)
-    return position_runs(silver.hourly(feed.history), feed.cities)
+    return position_runs(silver.read(feed, warehouse), feed.cities)

@@ -147,6 +147,11 @@ def _warn_of_silent_cities(files: DataFrame, cities: DataFrame, logical_date: da
         log.warning("%d cities, such as %r, have no files for %s", count, example, logical_date)
 
 
+def read(feed: Feed, warehouse: Warehouse | None) -> DataFrame:
+    """The warehouse's bronze; without a warehouse, the feed's history."""
+    return warehouse.bronze.read() if warehouse else feed.history
+
+
 def bronze_load_day(
     spark: SparkSession,
     data_dir: str,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import exact_mean
 from skyledger.functions.times import utc_midnight
-from skyledger.layers import silver
+from skyledger.layers import bronze, silver
 from skyledger.operators.checks import Check, Verdict, judge
 from skyledger.sources.feed import Feed
 from skyledger.sources.warehouse import Warehouse
@@ -79,6 +79,11 @@ def gold_daily(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
     return warehouse.gold.read()
 
 
-def gold_as_of(spark: SparkSession, data_dir: str, day: date = date(2024, 3, 18)) -> DataFrame:
+def gold_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    day: date = date(2024, 3, 18),
+) -> DataFrame:
     """Reproduce gold as dashboards showed it when a past day began."""
-    return known_before(Feed(spark, data_dir).history, day)
+    return known_before(bronze.read(Feed(spark, data_dir), warehouse), day)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.numbers import finite_sql
 from skyledger.functions.times import hours_seen, parsed_time_sql, valid_time_sql
+from skyledger.layers import bronze
 from skyledger.operators.checks import BadDataError, Check, Verdict, evaluate, judge
 from skyledger.operators.latest import greatest_row, instant_group_sql, per_instant
 from skyledger.sources.feed import Feed
@@ -77,14 +78,15 @@ class MalformedTimesError(BadDataError):
     """A strict build met complete rows whose time cannot be read."""
 
 
-def typed(bronze: DataFrame) -> DataFrame:
+def typed(bronze_rows: DataFrame) -> DataFrame:
     """Bronze rows with a valid time under silver's names, incomplete and superseded ones too."""
-    return bronze.selectExpr("*", _RECORDED_AT).where("recorded_at IS NOT NULL").selectExpr(*_TYPED)
+    parsed = bronze_rows.selectExpr("*", _RECORDED_AT)
+    return parsed.where("recorded_at IS NOT NULL").selectExpr(*_TYPED)
 
 
-def usable(bronze: DataFrame) -> DataFrame:
+def usable(bronze_rows: DataFrame) -> DataFrame:
     """The ``typed`` rows that compete for a place in silver."""
-    return typed(bronze.where(COMPLETE))
+    return typed(bronze_rows.where(COMPLETE))
 
 
 def per_reading(readings: DataFrame, *aggregates: Column) -> DataFrame:
@@ -92,9 +94,9 @@ def per_reading(readings: DataFrame, *aggregates: Column) -> DataFrame:
     return per_instant(readings, CITY_DAY, "recorded_at", *aggregates)
 
 
-def hourly(bronze: DataFrame) -> DataFrame:
+def hourly(bronze_rows: DataFrame) -> DataFrame:
     """Silver. Filtering comes first, so an incomplete reload never displaces a good reading."""
-    latest = per_reading(usable(bronze), greatest_row(PRECEDENCE).alias("latest"))
+    latest = per_reading(usable(bronze_rows), greatest_row(PRECEDENCE).alias("latest"))
     return latest.selectExpr(*FROM_LATEST)
 
 
@@ -112,19 +114,19 @@ def hourly_sql(bronze_table: str) -> str:
         SELECT {", ".join(FROM_LATEST)} FROM per_reading"""
 
 
-def occupied_hours(bronze: DataFrame) -> DataFrame:
+def occupied_hours(bronze_rows: DataFrame) -> DataFrame:
     """Which rows silver has, without their values: per city, date and minute a mask of ``hours``.
 
     A day's rows and all their repeats cross the shuffle as one row, so jobs that only count or
     look for gaps cost a fraction of ``hourly``.
     """
-    minute = F.minute("recorded_at").alias("minute")
-    return usable(bronze).groupBy(*CITY_DAY, minute).agg(hours_seen("recorded_at").alias("hours"))
+    per_minute = usable(bronze_rows).groupBy(*CITY_DAY, F.minute("recorded_at").alias("minute"))
+    return per_minute.agg(hours_seen("recorded_at").alias("hours"))
 
 
-def malformed(bronze: DataFrame) -> DataFrame:
+def malformed(bronze_rows: DataFrame) -> DataFrame:
     """The complete rows that silver sets aside for their time, with that as ``reason``."""
-    return bronze.where(f"{COMPLETE} AND NOT {VALID_TIME}").selectExpr(
+    return bronze_rows.where(f"{COMPLETE} AND NOT {VALID_TIME}").selectExpr(
         *schemas.BRONZE.names, "'malformed_time' AS reason"
     )
 
@@ -178,9 +180,9 @@ def check(readings: DataFrame, cities: DataFrame) -> Verdict:
     return judge(readings, CHECKS, cities.select("city"))
 
 
-def of_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver straight from the feed's history, for jobs that need no warehouse."""
-    return hourly(Feed(spark, data_dir).history)
+def read(feed: Feed, warehouse: Warehouse | None) -> DataFrame:
+    """Silver of the warehouse's bronze; without a warehouse, of the feed's history."""
+    return hourly(bronze.read(feed, warehouse))
 
 
 def silver_hourly(
@@ -190,8 +192,10 @@ def silver_hourly(
     return build(warehouse or Warehouse.over_history(Feed(spark, data_dir)))
 
 
-def silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_checks(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Report the result of each of silver's six checks."""
     feed = Feed(spark, data_dir)
-    results = evaluate(hourly(feed.history), CHECKS, feed.cities.select("city"))
+    results = evaluate(read(feed, warehouse), CHECKS, feed.cities.select("city"))
     return results.select("check_name", "column_name", "failures", "failing_rows", "passed")

@@ -4,12 +4,14 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger import schemas
 from skyledger.functions.times import utc_midnight
 from skyledger.layers import landing, silver
 from skyledger.operators.latest import keep_latest
 from skyledger.sources.feed import Feed
+from skyledger.sources.folders import Folder
 from skyledger.sources.formats import clustered, read_parquet, write_files
 from skyledger.sources.warehouse import Warehouse
 
@@ -79,12 +81,21 @@ def compact_bronze(warehouse: Warehouse, cutoff: datetime) -> None:
     warehouse.open_bronze()
 
 
+def compacted_day(warehouse: Warehouse, weather_date: date) -> DataFrame:
+    """The rows that the last compaction kept of one weather date, read from that folder alone."""
+    folder = warehouse.bronze.folder / _KEPT_FOLDER / f"weather_date={weather_date}"
+    return _read_existing(warehouse.spark, [folder], schemas.BRONZE)
+
+
 def archived_rows(warehouse: Warehouse) -> DataFrame:
     """Everything that compactions have removed from bronze."""
     versions = warehouse.bronze_versions
-    archives = (versions / version / _ARCHIVE_FOLDER for version in versions.names())
-    paths = [archive.uri for archive in archives if archive.exists()]
-    return warehouse.spark.read.schema(ARCHIVE).parquet(*paths)
+    archives = [versions / version / _ARCHIVE_FOLDER for version in versions.names()]
+    return _read_existing(warehouse.spark, archives, ARCHIVE)
+
+
+def _read_existing(spark: SparkSession, folders: list[Folder], schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*(folder.uri for folder in folders if folder.exists()))
 
 
 def landing_compaction(

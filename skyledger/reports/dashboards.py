@@ -118,23 +118,31 @@ def gold_newest_first(
     return newest_first(gold.stored(warehouse or Warehouse.over_history(Feed(spark, data_dir))))
 
 
-def city_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_scorecard(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Give one dashboard card per city."""
-    return scorecards(silver.of_history(spark, data_dir))
+    return scorecards(silver.read(Feed(spark, data_dir), warehouse))
 
 
-def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_rollup(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Summarise by city and month, with subtotals and a grand total."""
-    return monthly_totals(silver.of_history(spark, data_dir))
+    return monthly_totals(silver.read(Feed(spark, data_dir), warehouse))
 
 
-def daily_city_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_city_ranking(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Rank each day's ten hottest and ten coldest cities."""
     feed = Feed(spark, data_dir)
-    return leader_boards(silver.hourly(feed.history), feed.cities)
+    return leader_boards(silver.read(feed, warehouse), feed.cities)
 
 
-def map_grid_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_grid_daily(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Reduce each day to five-degree cells that a map can draw."""
     feed = Feed(spark, data_dir)
-    return map_cells(silver.hourly(feed.history), feed.cities)
+    return map_cells(silver.read(feed, warehouse), feed.cities)

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.layers import silver
+from skyledger.sources.feed import Feed
+from skyledger.sources.warehouse import Warehouse
 
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
@@ -52,11 +54,15 @@ def sample_per_city(readings: DataFrame, size: int = 24, seed: int = 1) -> DataF
     )
 
 
-def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_reading_quantiles(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Estimate how the measures are spread, for colour scales and alert limits."""
-    return quantiles(silver.of_history(spark, data_dir))
+    return quantiles(silver.read(Feed(spark, data_dir), warehouse))
 
 
-def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_sample(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Draw 24 readings per city, to be checked by hand against their source files."""
-    return sample_per_city(silver.of_history(spark, data_dir))
+    return sample_per_city(silver.read(Feed(spark, data_dir), warehouse))

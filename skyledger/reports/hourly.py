@@ -11,6 +11,7 @@ from skyledger.layers import bronze, silver
 from skyledger.operators.latest import greatest_row, keep_latest
 from skyledger.sources import documents
 from skyledger.sources.feed import Feed
+from skyledger.sources.warehouse import Warehouse
 
 _MAX_UTC_OFFSET_SECONDS = 18 * SECONDS_PER_HOUR
 
@@ -103,9 +104,11 @@ def freshest_readings(
     )
 
 
-def gap_filled_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_filled_hours(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Give charts a regular hourly series, with gaps of up to six hours bridged."""
-    return bridge_gaps(silver.of_history(spark, data_dir))
+    return bridge_gaps(silver.read(Feed(spark, data_dir), warehouse))
 
 
 def readings_in_utc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +117,11 @@ def readings_in_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_in_utc(feed.landing_files, feed.cities)
 
 
-def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_feeds(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Give the freshest known readings from history, batches, landed files and answers."""
     feed = Feed(spark, data_dir)
     return freshest_readings(
-        feed.history, feed.arrivals, feed.landing_files, feed.responses, feed.cities
+        bronze.read(feed, warehouse), feed.arrivals, feed.landing_files, feed.responses, feed.cities
     )

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.layers import gold, silver
+from skyledger.layers import bronze, gold, silver
 from skyledger.layers.city_days import days_of
 from skyledger.operators.spans import merge_spans
 from skyledger.sources.feed import Feed
+from skyledger.sources.warehouse import Warehouse
 
 HOT_CELSIUS = 32
 
@@ -103,28 +104,38 @@ def degree_days(readings: DataFrame, base_celsius: float = 18) -> DataFrame:
     )
 
 
-def rolling_week_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_week_trend(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Give each city's daily mean with its seven-day average."""
-    return weekly_trend(silver.of_history(spark, data_dir))
+    return weekly_trend(silver.read(Feed(spark, data_dir), warehouse))
 
 
-def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def diurnal_profile(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Show each city's typical day, hour by hour."""
-    return typical_day(silver.of_history(spark, data_dir))
+    return typical_day(silver.read(Feed(spark, data_dir), warehouse))
 
 
-def heat_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def heat_spells(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Find the runs of three or more days that reach 32 degrees."""
-    history = Feed(spark, data_dir).history
+    history = bronze.read(Feed(spark, data_dir), warehouse)
     hot_readings = silver.usable(history).where(F.col("temperature_celsius") >= HOT_CELSIUS)
     return hot_spells(silver.hourly(days_of(hot_readings, history)))
 
 
-def dew_point_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def dew_point_daily(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Give each city's daily dew point and its count of muggy readings."""
-    return dew_points(silver.of_history(spark, data_dir))
+    return dew_points(silver.read(Feed(spark, data_dir), warehouse))
 
 
-def monthly_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_degree_days(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Give each city's monthly heating and cooling degree days, to explain demand for energy."""
-    return degree_days(silver.of_history(spark, data_dir))
+    return degree_days(silver.read(Feed(spark, data_dir), warehouse))

@@ -5,8 +5,6 @@ ever-growing state store, the stored tables are the memory: a micro-batch reads
 touches.
 """
 
-from datetime import datetime, time, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -63,17 +61,16 @@ def refresh_gold_continuously(
 def first_deliveries(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """One copy of each row that ``stored`` lacks, nulls being equal.
 
-    Copies share their load clock, so only the stored rows of the same load dates are read.
+    Copies share their load clock, so only the stored rows of the same load dates are read. Unlike
+    an anti-join, the aggregate thins out the copies on both sides before its one shuffle.
     """
-    in_reach = F.col("ingested_at").isNull()
-    for first, last in date_ranges(distinct_dates(rows, utc_date("ingested_at"))):
-        in_reach |= F.col("ingested_at").between(
-            datetime.combine(first, time.min, timezone.utc),
-            datetime.combine(last, time.max, timezone.utc),
-        )
-    offered, known = rows.distinct().alias("offered"), stored.where(in_reach).alias("known")
-    same = " AND ".join(f"offered.{name} <=> known.{name}" for name in rows.columns)
-    return offered.join(known, F.expr(same), "left_anti")
+    same_dates = (
+        f"ingested_at BETWEEN TIMESTAMP'{first} 00:00:00Z' AND TIMESTAMP'{last} 23:59:59.999999Z'"
+        for first, last in date_ranges(distinct_dates(rows, utc_date("ingested_at")))
+    )
+    known = stored.where(" OR ".join(["ingested_at IS NULL", *same_dates]))
+    both = rows.withColumn("new", F.lit(True)).unionByName(known.withColumn("new", F.lit(False)))
+    return both.groupBy(*rows.columns).agg(F.every("new").alias("new")).where("new").drop("new")
 
 
 def filter_replays(

@@ -32,6 +32,12 @@ def test_a_daily_run_can_be_queried_afterwards(spark, run, tmp_path):
     assert values(spark.read.parquet(f"{tmp_path}/out"), "city", "record_count") == [("alder", 24)]
 
 
+def test_an_audit_reads_the_warehouse_that_it_is_given(spark, run, tmp_path):
+    assert run("daily", f"--date={DAY}", "--layers", "landing", "bronze") == 0
+    assert run("job", "bronze_row_accounting", f"--output={tmp_path}/out", "--format=json") == 0
+    assert values(spark.read.json(f"{tmp_path}/out"), "bronze_rows", "silver_rows") == [(25, 24)]
+
+
 def test_bad_data_has_its_own_exit_status(run, capsys):
     assert run("daily", f"--date={DAY}", "--strict") == cli.BAD_DATA
     assert capsys.readouterr().out.count("skipped") == 3

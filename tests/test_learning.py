@@ -15,7 +15,7 @@ from skyledger.learning.corrections import Accuracy
 from skyledger.sources.feed import Feed
 from skyledger.sources.scratch import materialize
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import bronze_of, city, hours, reading, table_of, values, write_feed
+from tests.rows import city, hours, reading, table_of, values, write_feed
 
 FIRST_DATE, FIRST_TEST_DATE = date(2024, 2, 1), date(2024, 3, 1)
 TOWNS = [f"town {number}" for number in range(18)]

@@ -29,6 +29,8 @@ def test_compaction_keeps_silver_and_archives_all_the_rest(warehouse, history):
     kept = warehouse.bronze.read().toArrow()
     assert kept.num_rows < history.count()
     assert_same_rows(silver.published(warehouse), silver.hourly(history))
+    one_day = warehouse.bronze.read().where("time LIKE '2024-03-11T%'")
+    assert_same_rows(compaction.compacted_day(warehouse, CUTOFF.date()), one_day)
 
     compaction.compact_bronze(warehouse, CUTOFF)
     assert_same_rows(warehouse.bronze.read(), kept)
