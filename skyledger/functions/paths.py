@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import DATE_PATTERN, to_instant, utc_stamp
 
-_ROOT = "weather/raw/"
+CITIES_FOLDER = "weather/raw"
+
+_ROOT = f"{CITIES_FOLDER}/"
 _PATH_FORMAT = f"{_ROOT}%s/%s/weather_%s.json"
 _FOLDER_PATTERN = rf"^{_ROOT}([^/]+)/({DATE_PATTERN})/"
 _FILE_PATTERN = rf"{_FOLDER_PATTERN}weather_((?!0000)\d{{8}}T\d{{6}})\.json\z"

@@ -136,12 +136,12 @@ def land(
     source_url: str = SERVICE_URL,
 ) -> LandingReport:
     """Store the good answers as documents, and the others in quarantine under ``name``."""
-    answers = triage(responses, cities)
-    refused = answers.where("reason IS NOT NULL").drop("latitude", "longitude")
-    if rejected := quarantine(warehouse).append(refused, name):
-        log.warning("%d answers landed nothing; see %s", rejected, quarantine(warehouse).name)
-    files = enveloped(answers.where("reason IS NULL").drop("reason", "status_code"), source_url)
-    put_files(warehouse, files)
+    with cached(triage(responses, cities)) as answers:
+        refused = answers.where("reason IS NOT NULL").drop("latitude", "longitude")
+        if rejected := quarantine(warehouse).append(refused, name):
+            log.warning("%d answers landed nothing; see %s", rejected, quarantine(warehouse).name)
+        files = enveloped(answers.where("reason IS NULL").drop("reason", "status_code"), source_url)
+        put_files(warehouse, files)
     return LandingReport(files.select("file_path"), rejected)
 
 

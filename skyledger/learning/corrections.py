@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,15 +42,17 @@ def train(examples: DataFrame, features: Sequence[str], label: str, folder: Fold
         log.warning("no training rows; estimates will be the baseline's")
         return
     labelled = _with_features(examples, features).withColumn("label", F.expr(label))
-    LinearRegression(solver="normal", regParam=_RIDGE).fit(labelled).save((folder / "model").uri)
+    # The same fit as LinearRegression, which reads all examples once more for its summary.
+    GeneralizedLinearRegression(regParam=_RIDGE).fit(labelled).save((folder / "model").uri)
 
 
 def with_correction(rows: DataFrame, features: Sequence[str], folder: Folder) -> DataFrame:
     """Add ``correction``: the prediction of the model saved in ``folder``, or zero without one."""
     if not (folder / "model").exists():
         return rows.withColumn("correction", F.lit(0.0))
-    model = LinearRegressionModel.load((folder / "model").uri).setPredictionCol("correction")
-    return model.transform(_with_features(rows, features)).drop("features")
+    model = GeneralizedLinearRegressionModel.load((folder / "model").uri)
+    corrected = model.setPredictionCol("correction").transform(_with_features(rows, features))
+    return corrected.drop("features")
 
 
 def store_estimates(

@@ -12,20 +12,24 @@ from datetime import date
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.paths import path_city, path_date, path_stamp
+from skyledger.functions.paths import CITIES_FOLDER, path_city, path_date, path_stamp
 from skyledger.session import session_settings
 from skyledger.sources import documents
 from skyledger.sources.folders import Folder
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize_observing
 
 log = logging.getLogger(__name__)
 
 _SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
 
+# An escaped name that is too long for one folder goes on in the next: "first part+/+the rest".
+_LONG_NAME = re.compile("[^/]{250}(?=[^/])")
+_BREAK = "+/+"
+
 # Left to itself, Spark starts a task for each city folder that it lists and each few dozen files.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "16k"}
@@ -39,58 +43,45 @@ class TreeScan:
     unreadable: DataFrame
 
 
-def write_tree(files: DataFrame, root: Folder) -> None:
-    """Write each row as a file of its own, from the executors. A repeated task writes the same."""
-    root_uri = root.encoded_uri
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = FileSystem.from_uri(root_uri.replace("s3a://", "s3://", 1))
-        for batch in batches:
-            for file in batch.to_pylist():
-                if {"", ".", ".."} & set(file["file_path"].split("/")):
-                    raise ValueError(f"{file['file_path']!r} is not a path below the root")
-                path = f"{base}/{quote(file['file_path'])}"
-                file_system.create_dir(path.rpartition("/")[0])
-                with file_system.open_output_stream(path, compression=None) as stream:
-                    stream.write(file["content"].encode())
-            yield batch.select(["file_path"])
-
-    spread = files.select("file_path", "content").hint("rebalance")
-    spread.mapInArrow(write, "file_path STRING").write.format("noop").mode("append").save()
-
-
+@dataclass(frozen=True)
 class LandingTree:
-    """The files under ``root``, or only one logical date's; a missing folder has none.
+    """The landed files under ``root``, or only one logical date's; a missing folder has none.
 
     Set ``escaped`` to false for a tree whose names were written as they are.
     """
 
-    def __init__(self, root: Folder, logical_date: date | None = None, escaped: bool = True):
-        self.root, self.escaped = root, escaped
-        wanted = root / f"weather/raw/*/{logical_date}" if logical_date else root
-        reader = root.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        tasks = 4 * root.spark.sparkContext.defaultParallelism
-        with session_settings(root.spark, {_LISTING_TASKS: str(tasks)}):
-            self._listed = reader.load([wanted.uri] if wanted.matches_anything() else [])
+    root: Folder
+    logical_date: date | None = None
+    escaped: bool = True
 
     def files(self) -> DataFrame:
         """The non-empty files in the shape that loads take."""
-        return self._listed.select(
-            self._below_root("_metadata.file_path").alias("file_path"),
+        spark, cities = self.root.spark, self.root / CITIES_FOLDER
+        wanted = [cities / f"*/{self.logical_date}" if self.logical_date else cities]
+        if self.logical_date and self.escaped:
+            wanted.append(cities / "*+")
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        with session_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+            listed = reader.load([folder.uri for folder in wanted if folder.matches_anything()])
+        path = _decoded(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, ""))
+        below_root = F.substr(path, F.lit(len(re.sub(_SCHEME_AND_HOST, "", self.root.uri)) + 2))
+        found = listed.select(
+            below_root.alias("file_path"),
             F.expr("make_valid_utf8(string(content)) AS content"),
             F.col("modificationTime").alias("landed_at"),
         )
+        return self._chosen(found)
 
-    def paths(self) -> DataFrame:
-        """The paths in Spark's listing. Unlike a scan, it includes files of zero bytes."""
+    def empty_files(self) -> DataFrame:
+        """The paths of the files of zero bytes, which Spark's readers pass over in silence."""
         spark = self.root.spark
-        # DataFrame.inputFiles() would carry the paths to Python one call at a time.
-        listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(
-            self._listed._jdf.inputFiles()
-        )
-        strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-        uris = DataFrame(spark._jsparkSession.createDataset(listing, strings).toDF(), spark)
-        return uris.select(self._below_root("value").alias("file_path"))
+        top = spark.range(1, numPartitions=1).select(F.lit(CITIES_FOLDER).alias("path"))
+        cities = _entries(self.root, top, recursive=False).where("size IS NULL")
+        date_folder = F.when(~cities.path.endswith("+"), F.lit(self.logical_date))
+        folders = cities.select(F.concat_ws("/", "path", date_folder).alias("path"))
+        spread = folders.repartition(spark.sparkContext.defaultParallelism, "path")
+        empty = _entries(self.root, spread, recursive=True).where("size = 0")
+        return self._chosen(empty.select(empty.path.alias("file_path")))
 
     def scan(self) -> TreeScan:
         """Read every file once: an outline of each document, and why the other files are none."""
@@ -105,23 +96,65 @@ class LandingTree:
             documents.envelope("content", "city STRING")["city"].alias("envelope_city"),
             "defect",
         )
+        empty = self.empty_files().withColumn("defect", F.lit("malformed"))
+        every_file = outlines.unionByName(empty, allowMissingColumns=True).hint("rebalance")
         with session_settings(self.root.spark, _MANY_FILES_PER_TASK):
-            outlines = materialize(outlines.hint("rebalance"))
-        readable = outlines.where("defect IS NULL").drop("defect")
-        unreadable = (
-            self.paths()
-            .join(outlines.withColumn("scanned", F.lit(True)), "file_path", "left")
-            .selectExpr("file_path", "if(scanned, defect, 'malformed') AS reason")
-            .where("reason IS NOT NULL")
+            judged, seen = materialize_observing(every_file, unreadable="count(defect)")
+        if seen["unreadable"]:
+            log.warning("%d unreadable files under %s", seen["unreadable"], self.root.uri)
+        return TreeScan(
+            judged.where("defect IS NULL").drop("defect"),
+            judged.where("defect IS NOT NULL").selectExpr("file_path", "defect AS reason"),
         )
-        if count := unreadable.count():
-            log.warning("%d unreadable files under %s", count, self.root.uri)
-        return TreeScan(readable, unreadable)
 
-    def _below_root(self, uri: str) -> Column:
-        def decoded(text: Column) -> Column:
-            return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    def _chosen(self, found: DataFrame) -> DataFrame:
+        """The files of the wanted date, each ``file_path`` as it was before it was escaped."""
+        if self.escaped:
+            found = found.withColumn("file_path", _decoded(F.replace("file_path", F.lit(_BREAK))))
+        day = self.logical_date
+        return found.where(path_date("file_path") == day) if day else found
+
+
+def write_tree(files: DataFrame, root: Folder) -> None:
+    """Write each row as a file of its own, from the executors. A repeated task writes the same."""
+    root_uri = _arrow_uri(root)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = FileSystem.from_uri(root_uri)
+        for batch in batches:
+            for file in batch.to_pylist():
+                if {"", ".", ".."} & set(file["file_path"].split("/")):
+                    raise ValueError(f"{file['file_path']!r} is not a path below the root")
+                path = f"{base}/" + _LONG_NAME.sub(rf"\g<0>{_BREAK}", quote(file["file_path"]))
+                file_system.create_dir(path.rpartition("/")[0])
+                with file_system.open_output_stream(path, compression=None) as stream:
+                    stream.write(file["content"].encode())
+            yield batch.select(["file_path"])
+
+    spread = files.select("file_path", "content").hint("rebalance")
+    spread.mapInArrow(write, "file_path STRING").write.format("noop").mode("append").save()
+
+
+def _entries(root: Folder, folders: DataFrame, recursive: bool) -> DataFrame:
+    """What the executors find in each ``path`` below ``root``; a folder's ``size`` is null."""
+    root_uri = _arrow_uri(root)
+
+    def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = FileSystem.from_uri(root_uri)
+        for batch in batches:
+            for folder in batch["path"].to_pylist():
+                inside = FileSelector(f"{base}/{folder}", allow_not_found=True, recursive=recursive)
+                found = file_system.get_file_info(inside)
+                paths = pa.array([entry.path[len(base) + 1 :] for entry in found], pa.string())
+                sizes = pa.array([entry.size for entry in found], pa.int64())
+                yield pa.record_batch({"path": paths, "size": sizes})
+
+    return folders.mapInArrow(list_each, "path STRING, size BIGINT")
+
+
+def _arrow_uri(folder: Folder) -> str:
+    return folder.encoded_uri.replace("s3a://", "s3://", 1)
+
 
-        path = decoded(F.regexp_replace(uri, _SCHEME_AND_HOST, ""))
-        below = F.substr(path, F.lit(len(re.sub(_SCHEME_AND_HOST, "", self.root.uri)) + 2))
-        return decoded(below) if self.escaped else below
+def _decoded(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -13,10 +13,14 @@ from tests.rows import write_feed
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """Runs in a zone with daylight saving, so that any reliance on the session zone shows."""
+    """Retries a failed task, as a cluster does.
+
+    It runs in a zone with daylight saving, so that any reliance on the session zone shows.
+    """
     session = build_session(
         {
             **local_settings(cores=8, memory="6g"),
+            "spark.master": "local[8,2]",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -165,6 +165,13 @@ def test_one_date_of_a_plainly_named_tree_loads_into_bronze(spark, warehouse, tm
     assert values(warehouse.bronze.read(), "source_file") == [landed("", "são tomé")["file_path"]]
 
 
+def test_a_long_accented_name_fits_into_a_tree(spark, folder):
+    name = "é" * 80
+    write_tree(files_of(spark, [landed("{}", name), landed("", name, NEXT_DAY)]), folder)
+    assert values(LandingTree(folder).scan().documents, "city") == [name]
+    assert [LandingTree(folder, day).empty_files().count() for day in (DAY, NEXT_DAY)] == [0, 1]
+
+
 def test_a_missing_or_empty_tree_has_no_files(folder):
     assert LandingTree(folder).scan().documents.isEmpty()
     assert LandingTree(folder.make(), DAY).files().isEmpty()

@@ -4,7 +4,7 @@ from datetime import date
 from unittest import mock
 
 import pytest
-from pyspark import SparkContext
+from pyspark import SparkContext, TaskContext
 
 from skyledger import catalog, schemas
 from skyledger.layers import gold
@@ -60,6 +60,18 @@ def test_a_failed_write_leaves_no_trace(warehouse, rows, failing_rows, kind, wri
     assert table.has("good") and not table.has("bad")
 
 
+def test_tasks_that_are_lost_midway_neither_lose_nor_double_rows(spark, warehouse):
+    def lost_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    rows = spark.range(50_000, numPartitions=2).selectExpr("id AS x", f"DATE'{FIRST}' AS day")
+    table = warehouse.table(AppendTable, "bronze", "t", SCHEMA)
+    assert table.append(rows.mapInArrow(lost_on_first_attempt, rows.schema), "a") == 50_000
+    assert values(table.read(), "x") == list(range(50_000))
+
+
 @pytest.mark.parametrize("columns", [["x"], ["x", "day", "1 AS more"], ["int(x) AS x", "day"]])
 def test_rows_of_another_schema_are_refused(warehouse, rows, columns):
     with pytest.raises(schemas.SchemaMismatchError):
