@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import date_ranges
@@ -12,6 +12,8 @@ from skyledger.sources.scratch import materialize_observing
 MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_BESIDE_NAME = 48
 
+_BRONZE_DATE = "try_cast(time AS DATE)"
+
 
 @dataclass(frozen=True)
 class CityDays:
@@ -43,7 +45,7 @@ class CityDays:
         ranges = date_ranges(self.dates)
         on_dates = " OR ".join(f"time BETWEEN '{first}' AND '{last}~'" for first, last in ranges)
         rows = bronze_rows.where(on_dates or "false")
-        return self._join(rows, "left_semi", "try_cast(time AS DATE)") if self.small else rows
+        return self._join(rows, "left_semi", _BRONZE_DATE) if self.small else self._sift(rows)
 
     def inside(self, rows: DataFrame) -> DataFrame:
         """The silver or gold rows of these city-days."""
@@ -54,6 +56,31 @@ class CityDays:
         others = self._join(rows, "left_anti")
         return others if self.small else others.hint("rebalance", "weather_date")
 
+    def _sift(self, bronze_rows: DataFrame) -> DataFrame:
+        """Leave out most other cities by a Bloom filter per date, sized to fit into a broadcast.
+
+        A date that has nearly all cities fills only its own filter and spoils none of the others.
+        """
+        words = MAX_BROADCAST_BYTES // _BYTES_BESIDE_NAME // max(len(self.dates), 1)
+        if words < 1:
+            return bronze_rows
+
+        def word(city: str) -> Column:
+            return F.pmod(F.xxhash64(city), F.lit(words))
+
+        def bit(city: str) -> Column:
+            return F.expr(f"shiftleft(1L, pmod(hash({city}), 64))")
+
+        filters = self.keys.groupBy("_date", word("_city").alias("_word")).agg(
+            F.bit_or(bit("_city")).alias("_bits")
+        )
+        may_belong = [
+            F.expr(_BRONZE_DATE) == F.col("_date"),
+            word("city") == F.col("_word"),
+            bit("city").bitwiseAND(F.col("_bits")) != 0,
+        ]
+        return bronze_rows.join(F.broadcast(filters), may_belong, "left_semi")
+
     def _join(self, rows: DataFrame, how: str, day: str = "weather_date") -> DataFrame:
         keys = F.broadcast(self.keys) if self.small else self.keys.hint("merge")
         return rows.join(keys, F.expr(f"city <=> _city AND {day} = _date"), how)

@@ -5,13 +5,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.layers import gold, silver
+from skyledger.layers import city_days, gold, silver
 from skyledger.plans import batches
 from skyledger.schemas import SchemaMismatchError
 from skyledger.sources.tables import LogTable, PartitionedTable
 from tests import awkward_feed
 from tests.compare import assert_same_rows
-from tests.rows import DAY, arrivals_of, bronze_of, reading, values
+from tests.rows import DAY, MIDNIGHT, arrivals_of, bronze_of, reading, values
 from tests.stops import stopped_at
 
 MONDAY, TUESDAY = date(2024, 4, 1), date(2024, 4, 2)
@@ -90,6 +90,18 @@ def test_merging_backwards_and_after_a_stop_still_gives_silver(warehouse, histor
     assert_same_rows(batches.merge_quarantine(warehouse).read(), silver.malformed(everything))
 
 
+def test_too_many_city_days_to_broadcast_still_narrow_bronze(spark, monkeypatch):
+    monkeypatch.setattr(city_days, "MAX_BROADCAST_BYTES", 3000)
+    names = [None, *map(str, range(1000))]
+    rows = bronze_of(spark, [reading(time, city=n) for n in names for time in (EVE, MIDNIGHT)])
+    wanted = f"(time = '{MIDNIGHT}' OR city IS NULL OR city LIKE '%7')"
+    touched = city_days.CityDays.of(silver.usable(rows.where(wanted)))
+
+    assert not touched.small
+    assert_same_rows(touched.narrow(rows).where(wanted), rows.where(wanted))
+    assert touched.narrow(rows).where(f"NOT {wanted}").count() < 90
+
+
 def test_a_position_that_loses_its_readings_leaves_gold(spark, warehouse):
     warehouse.bronze.append(bronze_of(spark, [reading(city=None), reading(EVE)]), "start")
     moved = reading(city=None, latitude=11.0, loaded=LATER, batch_date=MONDAY)
