@@ -3,8 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import decontamination, language_id, mixing, secret_scan, simhash
+from skyledger.llm import (
+    decontamination,
+    language_id,
+    mixing,
+    neighbours,
+    secret_scan,
+    simhash,
+    toxicity,
+)
 from skyledger.llm.columns import fold
+from skyledger.sources.scratch import materialize
 
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
 
@@ -35,6 +44,15 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its toxicity by a model that never saw a held-out fifth of the labels."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = fold("doc_id", 5) == 0
+    score = toxicity.score("text", toxicity.train(docs, labels.where(~held_out)))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", F.expr("int(score >= 0.5)"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its language by a model that never saw a held-out quarter of them."""
     docs = read_table(spark, folder, "documents")
@@ -69,6 +87,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other embeddings of each one whose id is a multiple of 100."""
+    vectors = read_table(spark, folder, "embeddings")
+    index = materialize(neighbours.build_index(vectors))
+    return neighbours.nearest(index, vectors.where("vec_id % 100 = 0"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many of its words a mix takes in which the sources weigh 1, 2, 3, 1, ..."""
     docs = read_table(spark, folder, "documents")
