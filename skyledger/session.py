@@ -13,14 +13,18 @@ STARTUP_SETTINGS = {
 }
 
 # Hourly readings shrink to about three bytes a row in Parquet and grow fifty-fold when read, so
-# Spark's default split sizes would leave cores idle on small tables and spill on large ones.
-SPLIT_SIZES = {
+# Spark's default split sizes would leave most cores of one machine idle.
+_LOCAL_SPLIT_SIZES = {
     "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.files.openCostInBytes": "256k",
 }
 
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC -XX:MetaspaceSize=512m "
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
+
 DEFAULT_SETTINGS = {
-    **SPLIT_SIZES,
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
 }
@@ -37,9 +41,10 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def local_settings(cores: int, memory: str) -> dict[str, str]:
     """Settings for ``build_session`` on a single machine."""
     return {
+        **_LOCAL_SPLIT_SIZES,
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": f"-Xms{memory} -XX:+UseParallelGC -XX:MetaspaceSize=512m",
+        "spark.driver.extraJavaOptions": f"-Xms{memory} {_LOCAL_JVM_OPTIONS}",
         # Spares every local file its checksum file.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.shuffle.partitions": str(cores),

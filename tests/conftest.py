@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
     """
     session = build_session(
         {
-            **local_settings(cores=8, memory="6g"),
+            **local_settings(cores=8, memory="4g"),
             "spark.master": "local[8,2]",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
