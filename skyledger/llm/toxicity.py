@@ -1,17 +1,21 @@
 """Score texts for toxicity after undoing the spellings that are meant to slip past a filter.
 
-The classifier is a noisy-or over the words and word stems of the restored text: each term has its
-own chance of making a text toxic. One strong term is enough however long the text is, and a long
-harmless text does not gather a score from its length.
+The classifier is a logistic regression on the words of the restored text that the labels tie to
+toxicity. A word counts by its density, its occurrences over the root of the text's length, so that
+a stray word does not condemn a text. A long text gets the score of its worst passage: it neither
+gathers a score from its length nor hides a rant in it.
 
-Null and empty texts get the score of a text without any known term. Texts of any length are scored
-whole, and repeated rows alike. Without toxic examples to learn from, every score is near zero.
+Null and empty texts get the score of a text without any known word. Texts of any length are scored
+whole, and repeated rows alike. Without toxic examples to learn from, every score is zero.
 """
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import prod
+from itertools import repeat
+from math import inf, log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -21,37 +25,37 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import map_texts
 from skyledger.llm.deobfuscation import CharacterModel, Decoder, train_character_model
+from skyledger.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from skyledger.sources.scratch import materialize_observing
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 2_000
+MAX_WORDS = 1_000
+PASSAGE_WORDS = 1_000
 
 _WORD = re.compile(r"\w{1,40}")
-_STEM_LETTERS = 6
-# A term is a candidate if the G-test ties it to toxic texts at about the 0.1 % level.
+_SHORT_TEXT_WORDS = 50
+# A word is a candidate if the G-test ties it to toxic texts at about the 0.1 % level.
 _MIN_EVIDENCE = 10.8
 _MIN_TOXIC_EXAMPLES = 2
-# Harmless examples that every term is assumed to have had, so that needless terms fade out.
-_PRIOR_EXAMPLES = 0.5
-_ROUNDS = 200
-_NEGLIGIBLE = 1e-3
+_L2 = 0.1
+_DENSITIES = pa.list_(pa.struct({"word": pa.string(), "density": pa.float64()}))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     characters: CharacterModel
-    term_chances: dict[str, float]
-    base_chance: float
+    word_weights: dict[str, float]
+    bias: float
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_words: int = MAX_WORDS
 ) -> ToxicityModel:
-    """Learn spelling from all ``docs`` (doc_id, text), and terms from ``labels`` (doc_id, toxic).
+    """Learn spelling from all ``docs`` (doc_id, text), and words from ``labels`` (doc_id, toxic).
 
-    The terms are fitted on a repeatable sample of at most ``max_examples`` labelled documents, as
-    far as they hold the ``max_terms`` most telling terms. Null labels are ignored, and a document
-    with several labels is toxic if one says so.
+    The weights of the ``max_words`` most telling words are fitted on a repeatable sample of at most
+    ``max_examples`` labelled ids. Null labels are ignored, and a document with several labels is
+    toxic if one says so.
     """
     characters = train_character_model(docs)
     sample = (
@@ -61,32 +65,23 @@ def train(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    terms = map_texts("text", partial(_list_terms, Decoder(characters)), "array<string>")
+    measure = partial(_word_densities, Decoder(characters))
+    words = map_texts("text", measure, "array<struct<word: string, density: double>>")
     examples, seen = materialize_observing(
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
-        .select("doc_id", "toxic", terms.alias("terms")),
-        total="count(*)",
+        .select("doc_id", "toxic", words.alias("words"))
+        .withColumn("example", F.monotonically_increasing_id()),
         toxic="count_if(toxic)",
+        clean="count_if(NOT toxic)",
     )
-    candidates = _telling_terms(examples, seen["toxic"] / max(seen["total"], 1), max_terms)
-    if not candidates:
-        return ToxicityModel(characters, {}, seen["toxic"] / (seen["total"] + 1))
-    occurrences = (
-        examples.select("doc_id", F.explode("terms").alias("term"))
-        .where(F.col("toxic") & F.col("term").isin(list(candidates)))
-        .distinct()
-        .toArrow()
-        .sort_by([("doc_id", "ascending"), ("term", "ascending")])
-    )
-    chances, base_chance = _fit_noisy_or(
-        example=occurrences["doc_id"].combine_chunks().dictionary_encode().indices.to_numpy(),
-        term=pc.index_in(occurrences["term"], pa.array(list(candidates))).to_numpy(),
-        term_totals=np.array(list(candidates.values())),
-        **seen,
-    )
-    kept = {term: p for term, p in zip(candidates, chances.tolist()) if p > _NEGLIGIBLE}
-    return ToxicityModel(characters, kept, base_chance)
+    if not seen["toxic"] or not seen["clean"]:
+        return ToxicityModel(characters, {}, inf if seen["toxic"] else -inf)
+    if not (ratios := _telling_words(examples, max_words, **seen)):
+        return ToxicityModel(characters, {}, log(seen["toxic"] / seen["clean"]))
+    occurrences = examples.selectExpr("doc_id", "example", "toxic", "inline(words)")
+    table = occurrences.where(F.col("word").isin(list(ratios))).toArrow()
+    return ToxicityModel(characters, *_fit(table, ratios, **seen))
 
 
 def score(text: Column | str, model: ToxicityModel) -> Column:
@@ -94,54 +89,75 @@ def score(text: Column | str, model: ToxicityModel) -> Column:
     return map_texts(text, partial(_score_all, Decoder(model.characters), model), "double")
 
 
-def _terms(restored: str) -> set[str]:
-    words = set(_WORD.findall(restored))
-    return words | {word[:_STEM_LETTERS] for word in words}
+def _dilution(words: list[str]) -> float:
+    return sqrt(1 + len(words) / _SHORT_TEXT_WORDS)
 
 
-def _list_terms(decoder: Decoder, texts: pa.Array) -> pa.Array:
-    terms = [sorted(_terms(decoder.restore(text))) for text in texts.to_pylist()]
-    return pa.array(terms, pa.list_(pa.string()))
+def _word_densities(decoder: Decoder, texts: pa.Array) -> pa.Array:
+    rows = []
+    for text in texts.to_pylist():
+        words = _WORD.findall(decoder.restore(text))
+        dilution = _dilution(words)
+        rows.append([(word, count / dilution) for word, count in Counter(words).items()])
+    return pa.array(rows, _DENSITIES)
 
 
 def _score_all(decoder: Decoder, model: ToxicityModel, texts: pa.Array) -> pa.Array:
-    known, scores = set(model.term_chances), []
-    for text in texts.to_pylist():
-        present = sorted(known & _terms(decoder.restore(text)))
-        harmless = prod(1 - model.term_chances[term] for term in present)
-        scores.append(1 - (1 - model.base_chance) * harmless)
-    return pa.array(scores, pa.float64())
+    def margin(words: list[str]) -> float:
+        return model.bias + sum(map(model.word_weights.get, words, repeat(0.0))) / _dilution(words)
+
+    restored = (_WORD.findall(decoder.restore(text)) for text in texts.to_pylist())
+    return pa.array(sigmoid(np.array([max(map(margin, _passages(words))) for words in restored])))
 
 
-def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> dict[str, int]:
-    """The terms most clearly tied to toxic examples, each with the number of all its examples."""
-    expected_toxic, expected_clean = f"n * {toxic_share}D", f"n * {1 - toxic_share}D"
-    evidence = f"""2 * (toxic * ln(try_divide(toxic, {expected_toxic}))
-        + coalesce((n - toxic) * ln(try_divide(n - toxic, {expected_clean})), 0))"""
+def _passages(words: list[str]) -> Iterator[list[str]]:
+    """All the words, in at least one passage and in passages of about equal length."""
+    count = 1 + len(words) // PASSAGE_WORDS
+    return (words[len(words) * n // count : len(words) * (n + 1) // count] for n in range(count))
+
+
+def _telling_words(examples: DataFrame, limit: int, toxic: int, clean: int) -> dict[str, float]:
+    """The words most clearly tied to toxic examples, each with its smoothed log odds ratio."""
+    share = toxic / (toxic + clean)
+    in_toxic, in_clean = F.count_if("toxic"), F.count_if(~F.col("toxic"))
+    evidence = 2 * sum(
+        F.zeroifnull(found * F.log(found / (F.count("*") * expected_share)))
+        for found, expected_share in [(in_toxic, share), (in_clean, 1 - share)]
+    )
+    ratio = F.log((in_toxic / share + 1) / (in_clean / (1 - share) + 1))
     ranked = (
-        examples.select(F.explode("terms").alias("term"), "toxic")
-        .groupBy("term")
-        .agg(F.expr("count(*) AS n"), F.expr("count_if(toxic) AS toxic"))
-        .withColumn("evidence", F.expr(evidence))
-        .where(f"toxic >= greatest({_MIN_TOXIC_EXAMPLES}, {expected_toxic})")
-        .where(f"evidence >= {_MIN_EVIDENCE}")
-        .orderBy(F.desc("evidence"), "term")
+        examples.select(F.explode("words.word").alias("word"), "toxic")
+        .groupBy("word")
+        .agg(in_toxic.alias("in_toxic"), evidence.alias("evidence"), ratio.alias("ratio"))
+        .where(f"in_toxic >= {_MIN_TOXIC_EXAMPLES} AND ratio > 0 AND evidence >= {_MIN_EVIDENCE}")
+        .orderBy(F.desc("evidence"), "word")
     )
-    return {row.term: row.n for row in ranked.take(max_terms)}
+    return {row.word: row.ratio for row in ranked.take(limit)}
 
 
-def _fit_noisy_or(
-    example: np.ndarray, term: np.ndarray, term_totals: np.ndarray, total: int, toxic: int
-) -> tuple[np.ndarray, float]:
-    """Expectation-maximisation from the (example, term) pairs of the ``toxic`` examples.
+def _fit(
+    occurrences: pa.Table, ratios: dict[str, float], toxic: int, clean: int
+) -> tuple[dict[str, float], float]:
+    """The words' weights and the bias.
 
-    Each toxic example is credited to its terms and to the base chance by how likely each was its
-    cause. A term's chance is then its credit over all examples that hold it.
+    A word's weight is its odds ratio times its own coefficient, plus a part that all words share.
+    That part gives a word with few examples about the weight of the well-attested ones.
     """
-    chances, base = np.bincount(term) / (term_totals + _PRIOR_EXAMPLES), toxic / total
-    without_terms = toxic - (example.max() + 1)
-    for _ in range(_ROUNDS):
-        is_toxic = -np.expm1(np.log1p(-base) + np.bincount(example, np.log1p(-chances)[term]))
-        chances *= np.bincount(term, 1 / is_toxic[example]) / (term_totals + _PRIOR_EXAMPLES)
-        base = (without_terms + (base / is_toxic).sum() + _PRIOR_EXAMPLES) / (total + 1)
-    return chances, float(base)
+    table = occurrences.sort_by([("doc_id", "ascending"), ("word", "ascending")])
+    example = table["example"].combine_chunks().dictionary_encode().indices.to_numpy()
+    word = pc.index_in(table["word"], pa.array(list(ratios))).to_numpy()
+    density, own = table["density"].to_numpy(), np.array(list(ratios.values()))
+    shared = own**2 / own.max()
+
+    # One more row stands for all the examples that have none of the words.
+    rows = example.max() + 2
+    positives, totals = np.zeros(rows), np.ones(rows)
+    positives[example] = table["toxic"].to_numpy()
+    positives[-1], totals[-1] = toxic - positives.sum(), toxic + clean - (rows - 1)
+    features = SparseMatrix(
+        row=np.concatenate([np.arange(rows), example, example]),
+        column=np.concatenate([np.zeros(rows, int), np.ones_like(word), word + 2]),
+        value=np.concatenate([np.ones(rows), density * shared[word], density * own[word]]),
+    )
+    bias, common, *single = fit_logistic(features, positives, totals, _L2).tolist()
+    return dict(zip(ratios, (own * single + shared * common).tolist())), bias

@@ -59,9 +59,9 @@ def test_viterbi_finds_the_cheapest_of_all_readings(model, token):
     assert decoder.best_reading(token) == "".join(arc.output for arc in cheapest)
 
 
-def test_disguised_insults_are_caught_even_at_the_end_of_a_long_text(spark, model):
+def test_disguised_insults_are_caught_also_as_a_rant_that_ends_a_long_text(spark, model):
     long = prose(random.Random(1), 200_000)
-    toxic = [f"kata {word} mira" for word in DISGUISES] + [f"{long} 1d10t"]
+    toxic = [f"kata {word} mira" for word in DISGUISES] + [long + " 1d10t l0$er" * 30]
     harmless = [long, "kata mira", "kata mira", "", None]
     scores = values(texts(spark, toxic + harmless), toxicity.score("text", model))
     assert all(score > 0.5 for score in scores[: len(toxic)])
