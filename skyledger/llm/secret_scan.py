@@ -39,7 +39,9 @@ _BREAK = r"[ \t]*+(?:\r?\n|(?:\\r)?\\n)[ \t]*+"
 _DIGIT = "[A-Za-z0-9+/_-]"
 _PAIR = "[0-9A-Fa-f]{2}"
 _BASE64_RUN = re.compile(rf"{_DIGIT}{{32,}}+(?:{_BREAK}{_DIGIT}++)*+")
-_HEX_RUN = re.compile(rf"(?<![0-9A-Fa-f])30(?:[: ]?(?:{_BREAK})?{_PAIR}){{24,}}+")
+# The first byte of a DER sequence and of an OpenSSH key.
+_FIRST_PAIR = "(?:30|6[Ff])"
+_HEX_RUN = re.compile(rf"(?<![0-9A-Fa-f]){_FIRST_PAIR}(?:[: ]?(?:{_BREAK})?{_PAIR}){{24,}}+")
 _LINE = re.compile(rf"(?:(?<=\\)[nr])?+({_DIGIT}++)")
 _HEX_PAIR = re.compile(_PAIR)
 _PADDING = re.compile("={0,2}")
@@ -54,7 +56,13 @@ _KEY_OPENING = re.compile("M[A-I]|b3BlbnNzaC1r")
 _MAX_KEY_DIGITS = 1 << 14
 # Every text with a finding matches this, and few others do.
 _ANY_CANDIDATE = "|".join(
-    [_NAME, _ACCESS_KEY.pattern, _BEGIN, f"{_DIGIT}{{32}}", rf"30([:\s\\nr]*{_PAIR}){{8}}"]
+    [
+        _NAME,
+        _ACCESS_KEY.pattern,
+        _BEGIN,
+        f"{_DIGIT}{{32}}",
+        rf"{_FIRST_PAIR}([:\s\\nr]*{_PAIR}){{8}}",
+    ]
 )
 
 _FINDINGS = "array<struct<kind: string, start: long, end: long, format: string>>"
