@@ -57,7 +57,7 @@ _RECORD = pa.schema(
 
 
 def list_archives(folder: Folder) -> DataFrame:
-    """The URI of each ``archive`` in the folder's manifest, or, if it has none, below the folder."""
+    """The URI of each ``archive`` in the folder's manifest or, without one, below the folder."""
     reader = folder.spark.read
     if (folder / MANIFEST).exists():
         return reader.schema("archive string").parquet((folder / MANIFEST).uri)

@@ -86,7 +86,7 @@ def parse(formatted: Column | str) -> Column:
 def masked_texts(formatted: Column, loss_mask: Column) -> Column:
     """The unescaped text under each span of the mask."""
 
-    def cut(data: Column, span: Column) -> Column:
-        return unescape(F.substr(data, span["start"] + 1, span["end"] - span["start"]).cast("string"))
+    def cut(data: Column) -> Column:
+        return F.transform(loss_mask, lambda s: data.substr(s["start"] + 1, s["end"] - s["start"]))
 
-    return let(formatted.cast("binary"), lambda data: F.transform(loss_mask, lambda s: cut(data, s)))
+    return F.transform(let(formatted.cast("binary"), cut), lambda b: unescape(b.cast("string")))

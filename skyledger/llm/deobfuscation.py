@@ -62,7 +62,9 @@ _SYMBOL_MASK = (1 << _SYMBOL_BITS) - 1
 _CONTEXT_MASK = (1 << _SYMBOL_BITS * (_ORDER - 1)) - 1
 _WORD_EDGE = 0
 # An n-gram's key is its symbols under a tag of its order. These are (mask, tag), longest first.
-_KEY_PARTS = [((1 << _SYMBOL_BITS * n) - 1, n << _SYMBOL_BITS * _ORDER) for n in range(_ORDER, 0, -1)]
+_KEY_PARTS = [
+    ((1 << _SYMBOL_BITS * n) - 1, n << _SYMBOL_BITS * _ORDER) for n in range(_ORDER, 0, -1)
+]
 _REMEMBERED_TOKENS = 250_000
 
 _SPACED_OUT = re.compile(r"\s(\S(?: \S){2,})(?![^\s.,;:?!])")
@@ -224,7 +226,9 @@ def _symbol(char: str) -> int:
 
 
 def _advance(context: int, symbol: int) -> int:
-    return _WORD_EDGE if symbol == _WORD_EDGE else (context << _SYMBOL_BITS | symbol) & _CONTEXT_MASK
+    if symbol == _WORD_EDGE:
+        return _WORD_EDGE
+    return (context << _SYMBOL_BITS | symbol) & _CONTEXT_MASK
 
 
 def _count_ngrams(

@@ -13,7 +13,12 @@ _DSA = bytes.fromhex("2a8648ce380401")
 _ELLIPTIC_CURVE = bytes.fromhex("2a8648ce3d0201")
 _PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 # Key bytes of X25519, X448, Ed25519 and Ed448.
-_RAW_KEY_BYTES = {b"\x2b\x65\x6e": 32, b"\x2b\x65\x6f": 56, b"\x2b\x65\x70": 32, b"\x2b\x65\x71": 57}
+_RAW_KEY_BYTES = {
+    bytes.fromhex("2b656e"): 32,
+    bytes.fromhex("2b656f"): 56,
+    bytes.fromhex("2b6570"): 32,
+    bytes.fromhex("2b6571"): 57,
+}
 _CURVE_KEY_BYTES = range(20, 73)
 
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
@@ -90,7 +95,8 @@ def _der_element(data: bytes, at: int, depth: int) -> tuple[Element, int]:
         raise ValueError("longer than what holds it")
     content = data[at : at + length]
     is_constructed = tag & 0x20
-    return (tag, list(_der_elements(content, depth + 1)) if is_constructed else content), at + length
+    value = list(_der_elements(content, depth + 1)) if is_constructed else content
+    return (tag, value), at + length
 
 
 def _der_elements(data: bytes, depth: int = 0) -> Iterator[Element]:

@@ -75,8 +75,8 @@ def threads_as_trees(conversations: DataFrame) -> DataFrame:
     Every row is a message, repeated ones too. They are ordered by turn, role and text, nulls last.
     """
     order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    numbered = conversations.select("conv_id", "role", "text", F.row_number().over(order).alias("n"))
-    return numbered.selectExpr(
+    place = F.row_number().over(order).alias("n")
+    return conversations.select("conv_id", "role", "text", place).selectExpr(
         "conv_id AS tree_id",
         "n AS message_id",
         "nullif(n - 1, 0) AS parent_id",

@@ -148,5 +148,6 @@ def _judge(parsed: DataFrame, model: UrlModel, rules: Sequence[Rule]) -> DataFra
     return (
         _describe(parsed, model.suffixes)
         .withColumns({"score": model.trees.probability(), "ruled": ruled})
-        .withColumns({"rule": F.col("ruled")[0], "verdict": F.coalesce(F.col("ruled")[1], by_trees)})
+        .withColumn("rule", F.col("ruled")[0])
+        .withColumn("verdict", F.coalesce(F.col("ruled")[1], by_trees))
     )

@@ -31,7 +31,8 @@ def foreign_archive(payloads, *, index="indexes/a.cdx.gz", method=zipfile.ZIP_ST
     for number, payload in enumerate(payloads):
         head = b"WARC/1.0\r\nwarc-type:\r\n resource\r\nContent-Length: %d" % len(payload)
         record = b"%b\r\n\r\n%b\r\n\r\n" % (head, payload)
-        entry = {"url": f"u{number}", "filename": "a.warc", "offset": str(len(warc)), "length": len(record)}
+        entry = {"url": f"u{number}", "filename": "a.warc"}
+        entry |= {"offset": str(len(warc)), "length": len(record)}
         lines.append(b"key 2024 " + json.dumps(entry).encode())
         warc += record
     with zipfile.ZipFile(file := io.BytesIO(), "w") as package:
@@ -59,7 +60,8 @@ def test_sizes_in_zip64_fields_are_read(monkeypatch):
     data = foreign_archive([b"payload"], method=zipfile.ZIP_DEFLATED)
     listed = zipfile.ZipFile(io.BytesIO(data)).infolist()
     members = zip_directory.read_directory(pa.BufferReader(data))
-    assert [m[-3:] for m in members] == [(i.file_size, i.compress_size, i.header_offset) for i in listed]
+    expected = [(info.file_size, info.compress_size, info.header_offset) for info in listed]
+    assert [member[-3:] for member in members] == expected
 
 
 @settings(deadline=None, max_examples=500)
@@ -82,12 +84,14 @@ def test_pages_come_back_with_revisits_resolved(spark, folder, tmp_path, without
 
     records = read_records(locate_records(archives), range_bytes=1000)
     found = {int(row.page_id): row for row in records.collect()}
-    assert [found[n].payload.decode() for n in range(8)] == ["", "", small, small, "", "", huge, large]
-    assert [found[n].url for n in (0, 1)] == ["http://a.test/%20b%0D%0AWARC-Type:%20forged", "urn:page:1"]
+    assert [found[n].payload.decode() for n in range(8)] == ["", "", *html[2:4], "", *html[5:]]
+    assert found[0].url == "http://a.test/%20b%0D%0AWARC-Type:%20forged"
+    assert found[1].url == "urn:page:1"
 
-    columns = "page_id", "record_type", "payload_bytes", "payload_sha1", "original_page_id"
+    columns = "page_id", "payload_bytes", "payload_sha1", "record_type", "original_page_id"
     expected = [
-        (str(n), "revisit" if n < 2 else "response", len(data), hashlib.sha1(data).hexdigest(), "7" if n < 2 else None)
+        (str(n), len(data), hashlib.sha1(data).hexdigest())
+        + (("revisit", "7") if n < 2 else ("response", None))
         for n, data in enumerate((text or "").encode() for text in html)
     ]
     assert sorted(describe_payloads(records).select(*columns).collect()) == [*expected, expected[7]]

@@ -38,9 +38,9 @@ def test_suffixes_are_sorted_to_the_depth(symbols, depth):
 def test_search_equals_comparing_everything(shard, pattern, least):
     shard, pattern = [*shard, END], [*pattern, NO_SYMBOL]
     index = SuffixArray(np.array(shard), len(pattern))
-    lengths = np.array(
-        [[common_length(pattern[p:], shard[s:]) for s in range(len(shard))] for p in range(len(pattern))]
-    )
+    lengths = np.zeros((len(pattern), len(shard)), int)
+    for p, s in np.ndindex(lengths.shape):
+        lengths[p, s] = common_length(pattern[p:], shard[s:])
     maximal = [
         (p, s, lengths[p, s])
         for p, s in np.argwhere(lengths >= least)
@@ -97,10 +97,8 @@ def test_matches_are_located_and_judged(spark, block_bytes):
 def test_a_passage_at_the_end_of_a_very_long_repetitive_text_is_found(spark):
     passage = prose(random.Random(1), 20)
     benchmark = table(spark, ITEMS, [(1, passage), (2, "la " * 30)])
-    [row] = find_contamination(texts(spark, ["la " * 1_500_000 + passage]), benchmark).select(
-        "n_words", "n_hit", "item_ids"
-    ).collect()
-    assert row == (1_500_020, 1_500_020, ["1", "2"])
+    found = find_contamination(texts(spark, ["la " * 1_500_000 + passage]), benchmark)
+    assert found.drop("matches").collect() == [(0, 1_500_020, 1_500_020, True, ["1", "2"])]
 
 
 def test_longest_matches_are_merged_across_shards(spark):

@@ -60,7 +60,8 @@ def test_odd_texts(spark, model):
 def test_empty_tables(spark, model):
     assert not language_id.keep_languages(texts(spark, []), model).collect()
     untaught = language_id.train(table(spark, LABELLED, []))
-    assert values(texts(spark, ["kata"]), language_id.identify("text", untaught)) == [("und", 0, [])]
+    found = values(texts(spark, ["kata"]), language_id.identify("text", untaught))
+    assert found == [("und", 0, [])]
     assert not language_id.keep_languages(texts(spark, ["kata"]), untaught).collect()
 
 

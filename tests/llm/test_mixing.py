@@ -54,7 +54,8 @@ def test_quotas_are_dealt_exactly_to_equal_shards(spark, shards):
         draws[source] += range(first, first + blocks)
         totals[shard] += blocks
     assert all(sorted(draws[source]) == list(range(quota)) for source, quota in quotas.items())
-    assert sorted(totals) == list(range(shards)) and max(totals.values()) - min(totals.values()) <= 1
+    assert sorted(totals) == list(range(shards))
+    assert max(totals.values()) - min(totals.values()) <= 1
 
 
 def test_the_mix_meets_capped_targets_in_even_shuffled_shards(spark, without_broadcast):
@@ -107,7 +108,8 @@ def test_an_empty_table_gives_an_empty_mix(spark):
 
 
 def test_the_report_has_the_targets_and_runs_no_python(spark, data_root):
-    docs = {key: rest for key, *rest in duck(data_root / "sf0.01", "SELECT doc_id, source, text FROM documents")}
+    rows = duck(data_root / "sf0.01", "SELECT doc_id, source, text FROM documents")
+    docs = {doc_id: (source, text) for doc_id, source, text in rows}
     sizes, longest, taken = Counter(), Counter(), Counter()
     for source, text in docs.values():
         sizes[source] += len(text.encode().split())
@@ -117,7 +119,8 @@ def test_the_report_has_the_targets_and_runs_no_python(spark, data_root):
     report = queries.source_mix(spark, str(data_root / "sf0.01"))
     for row in report.collect():
         source, text = docs.pop(row.doc_id)
-        assert row[1:4] == (len(text.encode().split()), sizes[source], pytest.approx(targets[source]))
+        assert row[1:3] == (len(text.encode().split()), sizes[source])
+        assert row.target == pytest.approx(targets[source])
         taken[source] += row.taken
     assert not docs and all(abs(taken[s] - targets[s]) <= longest[s] / 2 for s in sizes)
     plan = report._jdf.queryExecution().executedPlan().toString()

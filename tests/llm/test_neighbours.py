@@ -18,7 +18,8 @@ def exact(points, query, k):
 @pytest.mark.parametrize("spread", [0.01, 10])
 def test_a_graph_is_well_formed_and_navigable(spread):
     rng = np.random.default_rng(0)
-    points = rng.normal(size=(12, 24))[rng.integers(0, 12, 3000)] + spread * rng.normal(size=(3000, 24))
+    centres = rng.normal(size=(12, 24))
+    points = centres[rng.integers(0, 12, 3000)] + spread * rng.normal(size=(3000, 24))
     graph = Graph.build(points, draw_levels(3000, 12, rng), degree=12, beam=48)
     assert graph.neighbours.ndim == 1 and len(graph.layer_sizes) > 2
     for level, size in enumerate(graph.layer_sizes):
@@ -61,7 +62,7 @@ def test_empty_tables(spark):
 
 def test_the_report_finds_nearly_all_true_neighbours(spark, data_root):
     folder = data_root / "sf0.1"
-    points = np.array([row[0] for row in duck(folder, "SELECT embedding FROM embeddings ORDER BY vec_id")])
+    points = np.array(duck(folder, "SELECT embedding FROM embeddings ORDER BY vec_id"))[:, 0]
     rows, hits = queries.nearest_embeddings(spark, str(folder)).collect(), 0
     for query, _, found, score in rows:
         best, distances = exact(points, query, 10)

@@ -7,7 +7,7 @@ from tests.llm.corpus import DOCUMENTS, prose, table, values, with_clashes
 
 def test_each_stage_acts_on_what_was_planted_for_it(spark, tmp_path):
     rng = random.Random(0)
-    clean = [(n, prose(rng, 60, language), language) for n, language in enumerate(["ka", "zö"] * 10)]
+    clean = [(n, prose(rng, 60, lang), lang) for n, lang in enumerate(["ka", "zö"] * 10)]
     long, item = prose(rng, 50_000), prose(rng, 20)
     planted = [
         (20, None, "ka"),
@@ -22,7 +22,8 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, tmp_path):
         clean[1],
     ]
     rows = [(*row, [None, "a", "b"][row[0] % 3], None) for row in clean + planted]
-    table(spark, "item_id long, text string", [(1, item)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = table(spark, "item_id long, text string", [(1, item)])
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = given = with_clashes(table(spark, DOCUMENTS, rows))
 
     stages = [stage for _, stage in corpus_pipeline.STAGES]

@@ -65,7 +65,7 @@ def test_deep_threads_and_forged_markers_come_back_unchanged(spark):
     turns = [(("user", "assistant", "a <|b\n+")[n % 3], forged[n % 7 % 6]) for n in range(70)]
     turns += [("assistant", "long " * 400_000)]
     rows = [(1, 10 * n, *turn) for n, turn in enumerate(turns)]
-    rows += [(2, None, "user", "last"), (2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "user", "a")]
+    rows += [(2, None, "user", "last"), *((2, 0, "user", text) for text in "baa")]
     found = read_back(format_reply_trees(threads_as_trees(with_clashes(table(spark, TURNS, rows)))))
     assert found[1][:2] == [turns, [text for role, text in turns if role == "assistant"]]
     assert found[1][2].count("<|") == 2 * len(turns)

@@ -43,7 +43,8 @@ def b64(data):
 
 
 def armour(label, data):
-    return "\n".join([f"-----BEGIN {label}-----", *textwrap.wrap(b64(data), 64), f"-----END {label}-----"])
+    lines = textwrap.wrap(b64(data), 64)
+    return "\n".join([f"-----BEGIN {label}-----", *lines, f"-----END {label}-----"])
 
 
 def token(header, signature):
@@ -99,7 +100,7 @@ def test_keys_and_tokens_are_confirmed_in_every_spelling(spark):
     cases += [("signed_token", "RS256", token({"alg": "RS256"}, NOISE * 4))]
     docs = texts(spark, [f"😀 is {secret}\nand so on" for _, _, secret in cases] + LOOK_ALIKES)
     expected = [[(kind, 5, 5 + len(secret), name)] for kind, name, secret in cases]
-    found = [[one for one in row if one.kind != "hex"] for row in values(docs, find_secrets("text"))]
+    found = [[f for f in row if f.kind != "hex"] for row in values(docs, find_secrets("text"))]
     assert found == expected + [[]] * len(LOOK_ALIKES)
 
 
@@ -146,7 +147,11 @@ def test_redaction_changes_only_the_secrets(spark):
 
 def test_the_report_equals_plain_pattern_matching(spark, data_root):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
-    patterns = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    patterns = [
+        ("assign", assign, 2, 8),
+        ("access", "AKIA[A-Z0-9]+", 0, 16),
+        ("hex", "[0-9a-f]+", 0, 32),
+    ]
     expected = []
     for doc_id, text in duck(data_root / "sf0.01", "SELECT doc_id, text FROM documents ORDER BY 1"):
         found = [

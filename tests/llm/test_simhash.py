@@ -33,7 +33,8 @@ def distance(a, b):
 
 def test_fingerprints_of_odd_and_long_texts(spark):
     long = prose(random.Random(0), 90_000)
-    odd = [None, "", " \t\n", "One", "one TWO", "a b c d", "É\xa0é\x0bx\x1cy z", "x" * 300_000, long]
+    odd = [None, "", " \t\n", "One", "one TWO", "a b c d", "É\xa0é\x0bx\x1cy z"]
+    odd += ["x" * 300_000, long]
     found = values(texts(spark, odd), fingerprint("text"))
     assert [value % 2**64 for value in found] == [plain_fingerprint(text) for text in odd]
 

@@ -38,7 +38,8 @@ def model(spark):
 
 def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     plain = ["too good, well-known kata", "2024 $15 100%", ""]
-    restored = values(texts(spark, [*DISGUISES, *plain, None]), deobfuscate("text", model.characters))
+    docs = texts(spark, [*DISGUISES, *plain, None])
+    restored = values(docs, deobfuscate("text", model.characters))
     assert restored == [*DISGUISES.values(), *plain, ""]
 
 

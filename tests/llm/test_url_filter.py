@@ -41,7 +41,7 @@ def test_held_out_urls_are_judged_right_without_python(spark, model, without_bro
 
 
 def test_the_longest_fitting_rule_decides(spark, model):
-    rules = [Rule("allow", "test", "/"), Rule("block", "a.test", "/x"), Rule("allow", "a.test", "/x")]
+    rules = [Rule("allow", "test", "/"), *(Rule(way, "a.test", "/x") for way in ("block", "allow"))]
     cases = {
         "http://WWW.A.Test/x1?y#z": ("www.a.test", "/x1", "a.test/x", "block"),
         "http://a.test/X": ("a.test", "/X", "test/", "allow"),
@@ -64,12 +64,14 @@ def test_the_longest_fitting_rule_decides(spark, model):
 
 
 def test_features(spark, model):
-    pages = table(spark, PAGES, [(0, "aabbccdd"), (1, "http://a-1.b2.invalid/x//y%20.z?k=1&l;m#n&o")])
+    urls = ["aabbccdd", "http://a-1.b2.invalid/x//y%20.z?k=1&l;m#n&o"]
+    pages = table(spark, PAGES, list(enumerate(urls)))
     even, full = sorted(url_filter.url_features(pages, model).collect())
     assert even.entropy == 8 * 2
     assert (full.host_labels, full.host_hyphens, full.host_digit_ratio) == (3, 1, 20 * 2 // 14)
     assert (full.path_depth, full.parameters, full.escapes) == (2, 3, 1)
-    assert full.domain_blocked > 150 and (full.extension_blocked, full.extension_frequency) == (100, 0)
+    assert full.domain_blocked > 150
+    assert (full.extension_blocked, full.extension_frequency) == (100, 0)
 
 
 def test_one_stump_takes_the_newton_step(spark):
@@ -86,4 +88,5 @@ def test_one_stump_takes_the_newton_step(spark):
 def test_empty_tables(spark, model):
     assert not url_filter.judge_urls(table(spark, PAGES, []), model).collect()
     untaught = url_filter.train(table(spark, LABELLED, []))
-    assert url_filter.keep_allowed(table(spark, PAGES, [(1, "http://a.test")]), untaught).count() == 1
+    pages = table(spark, PAGES, [(1, "http://a.test")])
+    assert url_filter.keep_allowed(pages, untaught).count() == 1
