@@ -14,6 +14,8 @@ _STRICT = {
 }
 _FRAME_KEYS = [uuid4().hex, uuid4().hex]
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+_TOKEN = _STRING_LITERAL + r'|[\[\]{},]|[^\[\]{},"]++'
+_WHITE_SPACE = " \t\r\n"
 
 
 def parse_fields(text: Column | str, schema: str) -> Column:
@@ -47,25 +49,52 @@ def is_object(text: Column | str) -> Column:
 def with_member(text: str, key: str, value_json: Column) -> Column:
     """The JSON object ``text`` with ``key`` set to ``value_json``.
 
-    The member is spliced in before the closing brace, so everything else keeps its spelling. Only
-    an object that has the key already is parsed and written anew without it.
+    The member is spliced in before the closing brace, after any of that key has been cut out.
+    Everything else keeps its spelling.
     """
-    members = F.map_entries(parse_fields(text, "MAP<STRING, VARIANT>"))
-    others = F.transform(
-        F.filter(members, lambda member: member["key"] != key),
-        lambda member: F.regexp_extract(
-            F.to_json(F.map_from_entries(F.array(member))), r"(?s)^\{(.*)\}\z", 1
-        ),
-    )
-    rewritten = F.concat(F.lit("{"), F.array_join(others, ","), F.lit("}"))
-    base = F.coalesce(F.when(F.array_contains(F.json_object_keys(text), key), rewritten), text)
+
+    def braced(members: Column) -> Column:
+        return F.concat(F.lit("{"), members, F.lit("}"))
+
+    def has_key(json_object: Column) -> Column:
+        return F.array_contains(F.json_object_keys(json_object), key)
+
+    others = F.filter(_member_texts(text), lambda member: ~has_key(braced(member)))
+    base = F.coalesce(F.when(has_key(F.col(text)), braced(F.array_join(others, ","))), text)
 
     def spliced(trimmed: Column) -> Column:
         comma = F.when(trimmed.rlike(r"^\{\s*\}"), "").otherwise(",")
         opened = F.left(trimmed, F.length(trimmed) - 1)
         return F.concat(opened, comma, F.lit(f'"{key}":'), value_json, F.lit("}"))
 
-    return let(F.btrim(base, F.lit(" \t\r\n")), spliced)
+    return let(F.btrim(base, F.lit(_WHITE_SPACE)), spliced)
+
+
+def _member_texts(text: str) -> Column:
+    """The members of a JSON object as they are spelled, found by counting its brackets."""
+
+    def read(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        is_border = (F.least(state["depth"], depth) == 0) | (token == ",") & (depth == 1)
+        borders = F.when(is_border, F.array_append(state["borders"], state["place"]))
+        return F.struct(
+            depth.alias("depth"),
+            (state["place"] + 1).alias("place"),
+            borders.otherwise(state["borders"]).alias("borders"),
+        )
+
+    def members(tokens: Column) -> Column:
+        def between(borders: Column) -> Column:
+            def member(end: Column, n: Column) -> Column:
+                return F.concat_ws("", F.slice(tokens, borders[n] + 1, end - borders[n] - 1))
+
+            return F.transform(F.slice(borders, 2, F.size(borders)), member)
+
+        start = F.expr("struct(0 AS depth, 1 AS place, CAST(array() AS ARRAY<INT>) AS borders)")
+        return let(F.aggregate(tokens, start, read)["borders"], between)
+
+    trimmed = F.btrim(text, F.lit(_WHITE_SPACE))
+    return let(F.regexp_extract_all(trimmed, F.lit(_TOKEN), 0), members)
 
 
 def field_types(text: str) -> Column:

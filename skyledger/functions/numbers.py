@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SCALE = 2.0**-80
+_ALWAYS_WHOLE = 2.0**52
+
 
 def finite_sql(*values: str) -> str:
     """SQL that is true if no value is null, NaN or infinite; never null."""
@@ -11,18 +14,25 @@ def finite_sql(*values: str) -> str:
 
 
 def exact_sum(value: str) -> Column:
-    """Aggregate: the sum of ``value`` taken to four decimals, counted in ten-thousandths.
+    """Aggregate: the sum of ``value`` taken to four decimals, for ``mean_of_exact_sum``.
 
-    Whole numbers below 2**53 add up exactly as doubles, so the sum is the same in any row order.
-    It is several times faster than a decimal sum, and an absurd reading cannot overflow it.
+    It counts ten-thousandths. Whole numbers below 2**53 add up exactly as doubles, so the sum is
+    the same in any row order, and it is several times faster than a decimal sum. Scaling by a
+    power of two keeps it exact and lets no absurd reading overflow it.
     """
     units = f"rint({value} * 1e4)"
-    return F.expr(f"sum(if({units} / 1e4 = {value}, {units}, rint(round({value}, 4) * 1e4)))")
+    return F.expr(
+        f"""sum(CASE WHEN {units} / 1e4 = {value} THEN {units} * {_SCALE}D
+                     WHEN abs({value}) >= {_ALWAYS_WHOLE}D THEN {value} * {1e4 * _SCALE}D
+                     ELSE rint(round({value}, 4) * 1e4) * {_SCALE}D END)"""
+    )
 
 
 def mean_of_exact_sum(total: Column, count: Column) -> Column:
     """The mean behind an ``exact_sum``, to two places with halves going away from zero."""
-    return F.round(total / (count * 100)) / 100
+    mean = total / (count * (1e4 * _SCALE))
+    rounded = F.round(total / (count * (100 * _SCALE))) / 100
+    return F.when(F.abs(mean) < _ALWAYS_WHOLE, rounded).otherwise(mean)
 
 
 def exact_mean(value: str) -> Column:

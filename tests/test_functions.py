@@ -100,6 +100,16 @@ def test_with_member_keeps_all_other_members(evaluate):
         assert [key for key, _ in json.loads(after, object_pairs_hook=list)].count("k") == 1
 
 
+def test_with_member_cuts_out_the_old_one_and_respells_nothing(evaluate):
+    cases = {
+        ' { "k" : [1, {"a": ","}] } ': '{"k":1}',
+        '{"a": {"b": 1, "b": 2},"k":0,"c": 1e400}': '{"a": {"b": 1, "b": 2},"c": 1e400,"k":1}',
+        r'{"k":0,"s":"\",}\\","\u006b":2}': r'{"s":"\",}\\","k":1}',
+    }
+    edited = evaluate(json_text.with_member("x", "k", F.lit("1")), list(cases))
+    assert edited == list(cases.values())
+
+
 def test_field_types_tell_text_from_what_it_spells(evaluate):
     text = '{"a": "12", "b": 12, "c": "{}", "d": {"e": null, "f": {"g": 1}}, "b": true}'
     (found,) = evaluate(F.map_from_entries(json_text.field_types("x")), [text])

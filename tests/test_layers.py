@@ -160,6 +160,11 @@ class TestGold:
             ("alder", DAY, 10.0, 20.0, -27.25, -27.0, -27.13, 40.0, 61.0, 50.5, 2, utc(LATER))
         ]
 
+    def test_absurd_readings_still_have_a_finite_mean(self, silver_of):
+        readings = silver_of(*(reading(time, 1.7e308, 1e305) for time in hours(count=3)))
+        means = values(gold.daily(readings), "avg_temp_celsius", "avg_humidity_pct")
+        assert means == [pytest.approx((1.7e308, 1e305))]
+
     def test_a_changed_position_splits_the_day(self, silver_of):
         latitudes = [10.0, None, None, 10.5]
         readings = silver_of(*(reading(time, latitude=at) for time, at in zip(hours(), latitudes)))
