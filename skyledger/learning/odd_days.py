@@ -4,6 +4,9 @@ Each day's temperature and humidity are described by a level, a daily wave and t
 over. A descriptor is compared with the city's own median, which takes out climate and season. The
 joint spread of these departures is learned from all cities; a day's score is its Mahalanobis
 distance, so one that is unusual only in combination stands out too.
+
+Every day is judged. One with too few hours to show its own wave is held against the city's usual
+wave, which still gives its level and any excess of roughness.
 """
 
 from dataclasses import dataclass
@@ -23,16 +26,13 @@ from skyledger.sources.scratch import materialize
 from skyledger.sources.warehouse import Warehouse
 
 _CURVES = dict(zip(("temperature", "humidity"), silver.MEASURES))
-_ASPECTS = {
-    "level": "{}.intercept",
-    "swing": "{}.cosine",
-    "timing": "{}.sine",
-    "roughness": "ln({}.rmse + 0.1)",
-}
+_ASPECTS = ("level", "swing", "timing", "roughness")
 DESCRIPTORS = tuple(f"{curve}_{aspect}" for curve in _CURVES for aspect in _ASPECTS)
 
 # One normal day in ten thousand is farther out, by the chi-square law for eight descriptors.
 ODD_SCORE = 5.64
+# The cause of a day whose city has no day with enough hours to compare it with.
+NO_USUAL_DAY = "no_usual_day"
 
 _MAD_TO_SD = 1.4826
 _SMALLEST_SCALE = 0.01
@@ -55,10 +55,11 @@ class NormalDay(Parameters):
             F.struct(F.abs(z).alias("size"), F.lit(name).alias("descriptor"))
             for z, name in zip(scaled, DESCRIPTORS)
         )
+        largest = F.greatest(*sizes)["descriptor"]
         return (
             days.withColumn("score", F.round(F.sqrt(sum(axis**2 for axis in axes)), 3))
-            .withColumn("cause", F.greatest(*sizes)["descriptor"])
-            .drop(*DESCRIPTORS)
+            .withColumn("cause", F.when(~days.comparable, NO_USUAL_DAY).otherwise(largest))
+            .drop(*DESCRIPTORS, "comparable", "shows_wave")
         )
 
 
@@ -66,34 +67,70 @@ def _scaled(scales: list[float]) -> list[Column]:
     return [F.col(name) / scale for name, scale in zip(DESCRIPTORS, scales)]
 
 
-def departures(readings: DataFrame, cities: DataFrame, min_hours: int = 18) -> DataFrame:
-    """Per configured city's day with ``min_hours`` clock hours, how each descriptor departs.
+def departures(readings: DataFrame, cities: DataFrame, wave_hours: int = 18) -> DataFrame:
+    """Per day of each configured city, how each descriptor departs; 0 where that cannot be told.
 
-    Weather drifts, so a level is held against the surrounding week and the rest against all days.
+    A day ``shows_wave`` if it has ``wave_hours`` clock hours, and is ``comparable`` if a day of its
+    city does. Weather drifts, so a level is held against the surrounding week and the rest against
+    all days.
     """
-    fits = (least_squares(name, ["cosine", "sine"]).alias(curve) for curve, name in _CURVES.items())
     days = (
         readings.withColumn("days", days_since_epoch("recorded_at"))
         .withColumns(daily_wave("days"))
         .groupBy(*silver.CITY_DAY)
-        .agg(*fits, F.count("*").alias("readings"), hours_seen("recorded_at").alias("hours"))
-        .where(F.bit_count("hours") >= min_hours)
+        .agg(
+            F.count("*").alias("readings"),
+            (F.bit_count(hours_seen("recorded_at")) >= wave_hours).alias("shows_wave"),
+            *(_fit_and_moments(name).alias(curve) for curve, name in _CURVES.items()),
+        )
         .join(cities, "city", "left_semi")
     )
     in_order = Window.partitionBy("city").orderBy(F.unix_date("weather_date"))
     week = in_order.rangeBetween(-3, 3)
     always = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shows_wave = F.col("shows_wave")
+
+    def usual_fit(curve: str) -> Column:
+        fitted = {n: F.when(shows_wave, F.col(curve)[n]) for n in ("cosine", "sine", "rmse")}
+        return F.struct(*(F.percentile(v, 0.5).over(always).alias(n) for n, v in fitted.items()))
+
+    usual = {f"usual_{curve}": usual_fit(curve) for curve in _CURVES}
+    days = days.withColumns(usual | {"comparable": F.max(shows_wave).over(always)})
     columns = []
     for curve in _CURVES:
-        for aspect, template in _ASPECTS.items():
-            value = F.expr(template.format(curve))
-            usual = F.percentile(value, 0.5).over(week if aspect == "level" else always)
-            columns.append((value - usual).alias(f"{curve}_{aspect}"))
-    return days.select(*silver.CITY_DAY, "readings", *columns)
+        own, norm = F.col(curve), F.col(f"usual_{curve}")
+        offset, scatter = _against_wave(own, F.zeroifnull(norm.cosine), F.zeroifnull(norm.sine))
+        level = F.when(shows_wave, own.intercept).otherwise(offset)
+        rmse = F.when(shows_wave, own.rmse).otherwise(F.greatest(scatter, norm.rmse))
+        found = (
+            level - F.percentile(level, 0.5).over(week),
+            F.when(shows_wave, own.cosine - norm.cosine),
+            F.when(shows_wave, own.sine - norm.sine),
+            F.log((rmse + 0.1) / (norm.rmse + 0.1)),
+        )
+        for aspect, departure in zip(_ASPECTS, found):
+            columns.append(F.zeroifnull(departure).alias(f"{curve}_{aspect}"))
+    return days.select(*silver.CITY_DAY, "readings", "shows_wave", "comparable", *columns)
+
+
+def _fit_and_moments(measure: str) -> Column:
+    """Aggregate: the day's own wave, with the means and covariances of measure, cosine and sine."""
+    terms = (measure, "cosine", "sine")
+    covariances = F.array(*(F.array(*(F.covar_pop(*sorted((a, b))) for b in terms)) for a in terms))
+    fit = least_squares(measure, terms[1:])
+    return fit.withField("means", F.array(*map(F.avg, terms))).withField("covariances", covariances)
+
+
+def _against_wave(day: Column, cosine: Column, sine: Column) -> tuple[Column, Column]:
+    """The mean and the standard deviation of what a given wave leaves of the day's readings."""
+    weights = list(enumerate([F.lit(1.0), -cosine, -sine]))
+    variance = sum(a * b * day.covariances[i][j] for i, a in weights for j, b in weights)
+    return sum(weight * day.means[i] for i, weight in weights), F.sqrt(F.abs(variance))
 
 
 def learn_normal_day(days: DataFrame) -> NormalDay:
     """Estimate the spread of ``departures`` so that the odd days themselves do not widen it."""
+    days = days.where("shows_wave")
     medians = days.agg(*(F.percentile_approx(F.abs(name), 0.5) for name in DESCRIPTORS)).first()
     scales = [max(_MAD_TO_SD * (median or 0), _SMALLEST_SCALE) for median in medians]
     scaled = _scaled(scales)
@@ -108,18 +145,24 @@ def learn_normal_day(days: DataFrame) -> NormalDay:
 
 
 def rank_odd_days(days: DataFrame, model: NormalDay, min_score: float = ODD_SCORE) -> DataFrame:
-    """All ``departures`` that score at least ``min_score``, numbered from the oddest."""
-    odd = model.score(days).where(F.col("score") >= min_score)
+    """The days that score at least ``min_score`` or have no usual day, numbered from the oddest."""
+    odd = model.score(days).where((F.col("score") >= min_score) | (F.col("cause") == NO_USUAL_DAY))
     return number_rows(odd, [F.desc("score"), *map(F.col, silver.CITY_DAY)], "rank")
 
 
 def odd_day_detection(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    min_score: float = ODD_SCORE,
 ) -> DataFrame:
-    """Learn and store what a normal day looks like, and rank the days that stray from it."""
+    """Learn and store what a normal day looks like, and rank the days that stray from it.
+
+    A ``min_score`` of 0 ranks every day of every configured city.
+    """
     feed = Feed(spark, data_dir)
     warehouse = warehouse or Warehouse.over_history(feed)
     days = materialize(departures(silver.published(warehouse), feed.cities))
     model = learn_normal_day(days)
     model.save(warehouse.artifacts("normal_day").next_version("model"))
-    return rank_odd_days(days, model)
+    return rank_odd_days(days, model, min_score)

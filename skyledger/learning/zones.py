@@ -1,5 +1,6 @@
 """Cluster cities into zones of similar weather, for dashboard filters."""
 
+import logging
 from dataclasses import dataclass, replace
 
 from pyspark.ml.clustering import KMeans
@@ -13,19 +14,24 @@ from skyledger.sources.feed import Feed
 from skyledger.sources.scratch import materialize
 from skyledger.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 FEATURES = ("mean_temp", "sd_temp", "mean_humidity")
 
 _CONSTANT_BELOW = 1e-9
-_STARTS = 5
 
 
 @dataclass(frozen=True)
 class Zones(Parameters):
-    """Each feature's mean and scale factor, and the zone centres in scaled features."""
+    """Each feature's mean and scale factor, and the zone centres in scaled features.
+
+    ``shortcomings`` says in what the best start that was tried still fell short.
+    """
 
     means: list[float]
     factors: list[float]
     centres: list[list[float]]
+    shortcomings: list[str]
 
     def scaled_features(self) -> list[Column]:
         scaling = zip(FEATURES, self.means, self.factors)
@@ -57,11 +63,13 @@ def city_climates(readings: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def learn_zones(climates: DataFrame, count: int = 6) -> Zones:
+def learn_zones(
+    climates: DataFrame, count: int = 6, starts: int = 5, max_iterations: int = 200
+) -> Zones:
     """k-means on standardised features; ``climates`` is read several times.
 
-    A start that leaves a zone empty, or more than half of the variance unexplained, is followed by
-    another, and the best is kept.
+    A start that leaves a zone empty, explains less than half of the variance or does not settle is
+    followed by another. If all fall short, the best is kept, with a warning and its shortcomings.
     """
     cities, means, spreads = climates.agg(
         F.count("*"),
@@ -69,23 +77,33 @@ def learn_zones(climates: DataFrame, count: int = 6) -> Zones:
         F.array(*(F.zeroifnull(F.stddev_pop(name)) for name in FEATURES)),
     ).first()
     factors = [1 / spread if spread > _CONSTANT_BELOW else 0.0 for spread in spreads]
-    zones = Zones(means, factors, centres=[[0.0] * len(FEATURES)])
+    zones = Zones(means, factors, centres=[[0.0] * len(FEATURES)], shortcomings=[])
     variance = cities * sum(factor > 0 for factor in factors)
     if not variance:
         return zones
 
     points = climates.select(array_to_vector(F.array(*zones.scaled_features())).alias("features"))
     tried = []
-    for seed in range(_STARTS):
+    for seed in range(starts):
         # A step of seeding may find just one new point where a few cities lie far from all others.
-        model = KMeans(k=count, initSteps=count, seed=seed, maxIter=200, tol=1e-3).fit(points)
+        kmeans = KMeans(k=count, initSteps=count, seed=seed, maxIter=max_iterations, tol=1e-3)
+        model = kmeans.fit(points)
         unused = count - sum(size > 0 for size in model.summary.clusterSizes)
         cost = model.summary.trainingCost
-        tried.append((unused, cost, sorted(centre.tolist() for centre in model.clusterCenters())))
-        if not unused and cost <= variance / 2:
+        faults = {
+            f"{unused} of {count} zones are empty": unused,
+            f"{cost / variance:.0%} of the variance is unexplained": cost > variance / 2,
+            f"all {max_iterations} iterations were used": model.summary.numIter >= max_iterations,
+        }
+        centres = sorted(centre.tolist() for centre in model.clusterCenters())
+        shortcomings = [fault for fault, applies in faults.items() if applies]
+        tried.append((unused, len(shortcomings), cost, centres, shortcomings))
+        if not shortcomings:
             break
-    _, _, centres = min(tried)
-    return replace(zones, centres=centres)
+    *_, centres, shortcomings = min(tried)
+    if shortcomings:
+        log.warning("in the best of %d starts, %s", starts, " and ".join(shortcomings))
+    return replace(zones, centres=centres, shortcomings=shortcomings)
 
 
 def climate_zones(

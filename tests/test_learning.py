@@ -139,7 +139,49 @@ def test_each_case_gets_one_estimate_within_bounds(spark, data_dir, job, cases,
 
 
 def test_odd_days_are_numbered_from_the_oddest(spark, data_dir):
-    ranked = values(odd_days.odd_day_detection(spark, str(data_dir)), "rank", "score")
+    found = values(odd_days.odd_day_detection(spark, str(data_dir)), "rank", "score", "cause")
+    ranked = [(rank, score) for rank, score, _ in found]
     scores = sorted((score for _, score in ranked), reverse=True)
     assert ranked == list(enumerate(scores, start=1))
-    assert all(odd_days.ODD_SCORE <= score < math.inf for score in scores)
+    judged = [score for _, score, cause in found if cause != odd_days.NO_USUAL_DAY]
+    assert all(odd_days.ODD_SCORE <= score < math.inf for score in judged)
+
+
+def test_short_days_are_judged_too(feed):
+    short = "time LIKE '2024-02-20%' OR city = 'town 5'"
+    rows = feed.history.where(f"NOT ({short}) OR substr(time, 12) < '10'")
+    rows = altered(rows, "city = 'town 3' AND time = '2024-02-20T04:00'", temperature_2m="-99.9")
+    days = materialize(odd_days.departures(silver.hourly(rows), feed.cities))
+    ranked = odd_days.rank_odd_days(days, odd_days.learn_normal_day(days))
+
+    assert days.count() == 45 * len(TOWNS)
+    comparable = ranked.where("readings = 10 AND city <> 'town 5'")
+    assert values(comparable, "rank", "city") == [(1, "town 3")]
+    assert values(ranked.where("city = 'town 5'"), "cause") == [odd_days.NO_USUAL_DAY] * 45
+
+
+def test_zones_that_miss_a_bound_say_so(spark, caplog):
+    climates = table_of(spark, " ".join(zones.FEATURES), (0.0, 1.0, 50.0), (9.0, 1.0, 50.0))
+    assert zones.learn_zones(climates, starts=1).shortcomings == ["4 of 6 zones are empty"]
+    assert "zones are empty" in caplog.text
+
+
+def test_the_models_beat_their_baselines_on_the_sample(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    days = next_day.next_day_forecast(spark, folder).toPandas()
+    errors = days[["predicted_mean", "previous_mean"]].sub(days.actual_mean, axis=0).abs().mean()
+    assert len(days) >= 1000 and errors.predicted_mean <= 0.95 * errors.previous_mean
+
+    taught = f"weather_date < '2024-03-18' AND {silver.plausible(*silver.MEASURES)}"
+    usual = silver.hourly(Feed(spark, folder).history).where(taught).groupBy("city")
+    tested = humidity.humidity_imputation(spark, folder).where("role = 'test'")
+    ratio = "avg(abs(predicted_humidity - actual_humidity)) / avg(abs(usual - actual_humidity))"
+    baseline = usual.agg(F.avg("relative_humidity_pct").alias("usual"))
+    assert values(tested.join(baseline, "city"), ratio)[0] <= 0.85
+
+    placed = zones.climate_zones(spark, folder).toPandas()
+    points = placed[list(zones.FEATURES)].apply(lambda f: (f - f.mean()) / f.std(ddof=0))
+    centres = points.groupby(placed.zone).mean().to_numpy()
+    squares = ((points.to_numpy()[:, None] - centres) ** 2).sum(axis=2)
+    assert len(centres) == 6 and (squares.argmin(axis=1) == placed.zone).mean() >= 0.98
+    assert squares[placed.index, placed.zone].sum() <= points.size / 2
