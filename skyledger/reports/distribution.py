@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.layers import silver
+from skyledger.layers import bronze, silver
 from skyledger.sources.feed import Feed
 from skyledger.sources.warehouse import Warehouse
 
@@ -33,24 +33,22 @@ def quantiles(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
-def sample_per_city(readings: DataFrame, size: int = 24, seed: int = 1) -> DataFrame:
-    """Up to ``size`` rows of each city, all equally likely, and how many the city has.
+def sample_per_city(bronze_rows: DataFrame, size: int = 24, seed: int = 1) -> DataFrame:
+    """Up to ``size`` silver rows of each city, all equally likely, and how many the city has.
 
     Rows are drawn by a hash of their key, so neither order nor partitioning changes the sample.
+    Each task passes on only its own ``size`` per city, and the count needs none of silver's values.
     """
-    drawn = Window.partitionBy("city").orderBy("lot", "recorded_at")
-    whole_city = drawn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shown = ("city", "recorded_at", *silver.MEASURES, "source_file")
+    named = bronze_rows.where("city IS NOT NULL")
+    lot = F.xxhash64(F.lit(seed), "city", "recorded_at")
+    draw = F.row_number().over(Window.partitionBy("city").orderBy(lot, "recorded_at"))
+    readings = F.sum(F.bit_count("hours")).alias("city_readings")
     return (
-        readings.where("city IS NOT NULL")
-        .withColumn("lot", F.xxhash64(F.lit(seed), "city", "recorded_at"))
-        .select(
-            *shown,
-            F.count("*").over(whole_city).alias("city_readings"),
-            F.row_number().over(drawn).alias("draw"),
-        )
+        silver.hourly(named)
+        .withColumn("draw", draw)
         .where(f"draw <= {size}")
-        .drop("draw")
+        .join(silver.occupied_hours(named).groupBy("city").agg(readings), "city")
+        .select("city", "recorded_at", *silver.MEASURES, "source_file", "city_readings")
     )
 
 
@@ -65,4 +63,4 @@ def audit_sample(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Draw 24 readings per city, to be checked by hand against their source files."""
-    return sample_per_city(silver.read(Feed(spark, data_dir), warehouse))
+    return sample_per_city(bronze.read(Feed(spark, data_dir), warehouse))

@@ -81,5 +81,5 @@ def test_the_sample_is_whole_fair_and_repeatable(spark, data_dir, exact_silver):
     assert abs(sum(position[row] - 0.5 for row in drawn)) <= 1.5 * math.sqrt(len(drawn))
 
     history = Feed(spark, str(data_dir)).history
-    reshuffled = silver.hourly(history.union(history).repartition(7))
+    reshuffled = history.union(history).repartition(7)
     assert_same_rows(distribution.sample_per_city(reshuffled), sample)
