@@ -3,6 +3,8 @@
 The windows here run over one city's silver, which the calendar bounds however often it was loaded.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,11 +16,11 @@ from skyledger.functions.times import (
     hours_in,
     hours_seen,
     seconds_between,
-    utc_date,
 )
 from skyledger.layers import bronze, silver
 from skyledger.operators.spans import merge_spans
 from skyledger.sources.feed import Feed
+from skyledger.sources.scratch import materialize_observing
 from skyledger.sources.warehouse import Warehouse
 
 _HOUR = "INTERVAL 1 HOUR"
@@ -57,21 +59,25 @@ def missing_stretches(readings: DataFrame) -> DataFrame:
     )
 
 
-def short_periods(bronze_rows: DataFrame, cities: DataFrame) -> DataFrame:
+def short_periods(
+    bronze_rows: DataFrame, cities: DataFrame, first: date | None = None, last: date | None = None
+) -> DataFrame:
     """Per configured city, the runs of dates that lack a clock hour, or all of them.
 
-    Every date is expected from the feed's first load to its last, so cities that joined late, fell
-    silent or never delivered show too. Only what lies between whole days is worked out; absent
-    dates never become rows.
+    Every date from ``first`` to ``last`` is expected, by default from the earliest weather date of
+    a configured city to the latest, whenever they were loaded. Cities that joined late, fell silent
+    or never delivered so show too. Only what lies between whole days is worked out; absent dates
+    never become rows.
     """
-    start, end = bronze_rows.agg(utc_date("min(ingested_at)"), utc_date("max(ingested_at)")).first()
-    days = (
+    known, seen = materialize_observing(
         silver.usable(bronze_rows)
-        .where(F.col("weather_date").between(start, end))
         .groupBy(*silver.CITY_DAY)
         .agg(F.bit_count(hours_seen("recorded_at")).alias("hours"))
-        .join(cities, "city", "left_semi")
+        .join(cities, "city", "left_semi"),
+        dates="collect_set(weather_date)",
     )
+    start, end = first or min(seen["dates"], default=None), last or max(seen["dates"], default=None)
+    days = known.where(F.col("weather_date").between(start, end))
     # A whole day just after the end closes each city's last run.
     closing = cities.select("city", F.date_add(F.lit(end), 1), F.lit(HOURS_PER_DAY))
 
@@ -162,11 +168,15 @@ def hourly_gaps(
 
 
 def refetch_plan(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    first: date | None = None,
+    last: date | None = None,
 ) -> DataFrame:
     """List the ranges of dates to ask the service for again, so that every day becomes whole."""
     feed = Feed(spark, data_dir)
-    return short_periods(bronze.read(feed, warehouse), feed.cities)
+    return short_periods(bronze.read(feed, warehouse), feed.cities, first, last)
 
 
 def spikes_and_flatlines(

@@ -1,6 +1,6 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(loaded), max(loaded), INTERVAL 1 DAY))::DATE AS weather_date
-    FROM (SELECT (ingested_at AT TIME ZONE 'UTC')::DATE AS loaded FROM raw_weather_hourly)),
+    SELECT unnest(generate_series(min(known), max(known), INTERVAL 1 DAY))::DATE AS weather_date
+    FROM (SELECT weather_date AS known FROM {{usable_readings}} SEMI JOIN cities USING (city))),
 short_days AS (
     SELECT city, weather_date, 24 - count(DISTINCT weather_hour) AS missing
     FROM (SELECT city, weather_date FROM cities, calendar)
