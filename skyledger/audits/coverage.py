@@ -74,5 +74,5 @@ def approx_load_coverage(
     """Store a sketch of each day's loads and estimate from those what they brought."""
     warehouse = warehouse or Warehouse.over_history(Feed(spark, data_dir))
     sketches = stored_sketches(warehouse)
-    sketches.replace(sketch_loads(warehouse.bronze.read()))
+    sketches.replace(sketch_loads(warehouse.bronze.read_with_archive()))
     return daily_estimates(sketches.read())

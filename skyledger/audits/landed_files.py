@@ -9,27 +9,23 @@ from skyledger.functions.binding import once
 from skyledger.functions.json_text import field_types
 from skyledger.functions.times import valid_time_sql
 from skyledger.layers import bronze
-from skyledger.operators.lookup import lookup
 from skyledger.sources import documents
 from skyledger.sources.feed import Feed
 from skyledger.sources.scratch import materialize
 from skyledger.sources.warehouse import Warehouse
 
-_STATUS = """CASE WHEN logical_date IS NULL THEN 'bad_path'
-                  WHEN listed IS NULL THEN 'unknown_city'
-                  WHEN defect IS NOT NULL THEN defect
+_STATUS = """CASE WHEN defect IS NOT NULL THEN defect
                   WHEN size(times) = 0 THEN 'empty'
                   WHEN size(temperatures) <> size(times) OR size(humidities) <> size(times)
                        THEN 'ragged'
                   ELSE 'ok' END"""
+_UNREADABLE = "status IN ('malformed', 'mistyped')"
 
 
 def audit_files(warehouse: Warehouse, files: DataFrame, cities: DataFrame) -> DataFrame:
     """Each file's status and the rows it would load. Unreadable ones are put in quarantine."""
-    listed = cities.selectExpr("city", "true AS listed")
-    placed = lookup(bronze.with_folders(files), listed, ["city"], spread_by="file_path", how="left")
     judged = materialize(
-        documents.parse(placed)
+        bronze.judged_files(files, cities)
         .withColumn("status", F.expr(_STATUS))
         .selectExpr(
             "file_path",
@@ -37,13 +33,11 @@ def audit_files(warehouse: Warehouse, files: DataFrame, cities: DataFrame) -> Da
             "logical_date",
             "status",
             "bigint(if(status IN ('ragged', 'ok'), size(times), 0)) AS row_count",
-            "if(status = defect, content, NULL) AS content",
+            f"if({_UNREADABLE}, content, NULL) AS content",
         )
     )
-    unreadable = judged.where("status IN ('malformed', 'mistyped')").selectExpr(
-        "file_path", "content", "status AS reason"
-    )
-    bronze.quarantine(warehouse).append(unreadable, f"audit-{uuid4().hex}")
+    unreadable = judged.where(_UNREADABLE).selectExpr("file_path", "content", "status AS reason")
+    bronze.quarantine(warehouse).append_unseen(unreadable, f"audit-{uuid4().hex}")
     return judged.drop("content")
 
 

@@ -169,14 +169,14 @@ def landing_bronze_reconcile(
 ) -> DataFrame:
     """Find the landed files that were loaded never, in part or more than once."""
     feed = Feed(spark, data_dir)
-    return reconcile(feed.landing_files, feed.cities, bronze.read(feed, warehouse))
+    return reconcile(feed.landing_files, feed.cities, bronze.read_all_loads(feed, warehouse))
 
 
 def file_lineage(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Show what silver owes to each file: what a bad one has spoilt, and which may expire."""
-    return rows_per_file(bronze.read(Feed(spark, data_dir), warehouse))
+    return rows_per_file(bronze.read_all_loads(Feed(spark, data_dir), warehouse))
 
 
 def city_freshness(
@@ -184,11 +184,11 @@ def city_freshness(
 ) -> DataFrame:
     """Show which configured cities are fresh, stale or have never delivered."""
     feed = Feed(spark, data_dir)
-    return freshness(bronze.read(feed, warehouse), feed.cities)
+    return freshness(bronze.read_all_loads(feed, warehouse), feed.cities)
 
 
 def load_lateness(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Show how punctually each weather date's data came."""
-    return lateness(bronze.read(Feed(spark, data_dir), warehouse))
+    return lateness(bronze.read_all_loads(Feed(spark, data_dir), warehouse))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import utc_date
 from skyledger.layers import bronze, gold, silver
-from skyledger.layers.city_days import CityDays, days_of
+from skyledger.layers.city_days import HOT_DAY_ROWS, CityDays, days_of
 from skyledger.operators.latest import greatest_row
 from skyledger.operators.lookup import lookup
 from skyledger.operators.versions import VersionSpec, versions, versions_in_blocks
@@ -15,8 +15,6 @@ from skyledger.sources.feed import Feed
 from skyledger.sources.scratch import materialize
 from skyledger.sources.warehouse import Warehouse
 
-HOT_DAY_ROWS = 500_000
-
 _READING = ("city", "recorded_at")
 
 
@@ -117,18 +115,18 @@ def reading_versions(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Give every reading's history, from which silver can be read as of any past moment."""
-    return version_history(bronze.read(Feed(spark, data_dir), warehouse))
+    return version_history(bronze.read_all_loads(Feed(spark, data_dir), warehouse))
 
 
 def gold_restatements(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """List the daily figures that changed after their day had ended."""
-    return restated_days(bronze.read(Feed(spark, data_dir), warehouse))
+    return restated_days(bronze.read_all_loads(Feed(spark, data_dir), warehouse))
 
 
 def forecast_drift_by_lead(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Measure how much worse forecasts get with each day of lead."""
-    return forecast_errors(bronze.read(Feed(spark, data_dir), warehouse))
+    return forecast_errors(bronze.read_all_loads(Feed(spark, data_dir), warehouse))

@@ -1,8 +1,8 @@
 """All tables of a warehouse at once: to query them by name, and to clean up behind them."""
 
-from skyledger.audits import coverage, rules
+from skyledger.audits import coverage, deployment, rules
 from skyledger.layers import bronze, landing, silver
-from skyledger.plans import batches, steps
+from skyledger.plans import batches, publishing, rollback, steps, tree_runs
 from skyledger.sources.folders import Folder
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
@@ -16,8 +16,11 @@ _SIDE_TABLES = (
     steps.run_log,
     batches.load_log,
     batches.stored_silver,
-    batches.stored_gold,
     batches.merge_quarantine,
+    rollback.withdrawn_rows,
+    tree_runs.load_tallies,
+    tree_runs.city_outcomes,
+    deployment.stored_dictionary,
     coverage.stored_sketches,
     rules.stored_report,
     monitors.hourly_counts,
@@ -38,7 +41,6 @@ def superseded_folders(warehouse: Warehouse) -> list[Folder]:
     Their files may be removed once running queries have ended. The folders themselves must stay,
     because their names record which batches have been applied.
     """
-    versions = warehouse.bronze_versions
-    compacted = [versions / version for version in versions.names()[:-1]]
-    loads = [version / load for version in compacted for load in version.names()]
-    return loads + [folder for table in register_all(warehouse) for folder in table.superseded()]
+    exports = publishing.export_versions(publishing.report_folder(warehouse))
+    replaced = [exports / version for version in exports.names()]
+    return replaced + [folder for table in register_all(warehouse) for folder in table.superseded()]

@@ -13,17 +13,20 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import catalog
-from skyledger.jobs import GROUPS, JOBS
+from skyledger.audits import deployment
+from skyledger.functions.times import dates_between
+from skyledger.jobs import FAILED_WHEN, GROUPS, JOBS
 from skyledger.layers import landing
 from skyledger.operators.checks import BadDataError
-from skyledger.plans import daily, refresh, reloads
-from skyledger.plans.steps import ACTIONS, Run
+from skyledger.plans import daily, refresh, reloads, tree_runs
+from skyledger.plans.steps import ACTIONS, Run, unfinished
 from skyledger.session import build_session, local_settings
 from skyledger.sources.feed import Feed, default_cities
 from skyledger.sources.folders import Folder
 from skyledger.sources.forecast_service import ForecastService
 from skyledger.sources.formats import OPTIONS, write_files
 from skyledger.sources.landing_tree import LandingTree
+from skyledger.sources.scratch import cached
 from skyledger.sources.warehouse import LAYERS, Databases, Warehouse
 
 log = logging.getLogger(__name__)
@@ -65,12 +68,25 @@ class Commands:
     def cities(self) -> DataFrame:
         return self.feed.cities if self.options.data else default_cities(self.spark)
 
+    @property
+    def tree(self) -> LandingTree:
+        return LandingTree(Folder.at(self.spark, self.options.tree), self.options.escaped_names)
+
     def daily(self) -> None:
-        """Run one logical date from the service's answers to checked gold."""
+        """Run a logical date, or a range of them, from answers or a --tree to checked gold."""
         options = self.options
-        source = ForecastService(options.fetch) if options.fetch else self.feed.responses
-        run = daily.day_run(self.warehouse, source, self.cities, options.date, options.strict)
-        self._execute(run.only(options.layers, options.actions))
+        if options.tree:
+            day_run, source = tree_runs.tree_day_run, self.tree
+        else:
+            source = ForecastService(options.fetch) if options.fetch else self.feed.responses
+            day_run = daily.day_run
+        whole_runs = (
+            day_run(self.warehouse, source, self.cities, day, options.strict)
+            for day in dates_between(options.date, options.last or options.date)
+        )
+        runs = [run.only(options.layers, options.actions) for run in whole_runs]
+        for run in unfinished(runs) if options.last and not options.from_start else runs:
+            self._execute(run)
 
     def refresh(self) -> None:
         """Build and check silver and gold from the bronze that is there."""
@@ -81,21 +97,27 @@ class Commands:
         """Load a range of logical dates from --tree, else --data, else the landing store."""
         options = self.options
         if options.tree:
-            files = LandingTree(Folder.at(self.spark, options.tree), escaped=False).files()
+            files = self.tree
         elif options.data:
             files = self.feed.landing_files
         else:
-            files = landing.stored_files(self.warehouse)
+            files = landing.store(self.warehouse).read()
         run = reloads.backfill_run(
             self.warehouse, files, self.cities, options.first, options.last, options.strict
         )
         self._execute(run.only(options.layers, options.actions))
 
+    def check(self) -> None:
+        """Run all nine checks on silver and gold as they stand; nothing is rebuilt."""
+        self._deliver_verdict(deployment.check_all(self.warehouse, self.cities), "NOT passed")
+
     def job(self) -> None:
         """Run a job by name and show or write its result."""
         job, arguments = JOBS[self.options.name], {}
         parameters = inspect.signature(job).parameters
-        if self.options.warehouse:
+        if "root" in parameters:
+            arguments["root"] = self.options.warehouse
+        elif self.options.warehouse:
             if "warehouse" not in parameters:
                 raise UsageError(f"{job.__name__} reads only --data and takes no --warehouse")
             arguments["warehouse"] = self.warehouse
@@ -104,7 +126,16 @@ class Commands:
             if not dates:
                 raise UsageError(f"{job.__name__} takes no --date")
             arguments[dates[0]] = self.options.date
-        self._deliver(job(self.spark, self.feed.data_dir, **arguments))
+        for name in ("first", "last"):
+            if day := getattr(self.options, name):
+                if name not in parameters:
+                    raise UsageError(f"{job.__name__} takes no --{name}")
+                arguments[name] = day
+        rows = job(self.spark, self.feed.data_dir, **arguments)
+        if job in FAILED_WHEN:
+            self._deliver_verdict(rows, FAILED_WHEN[job])
+        else:
+            self._deliver(rows)
 
     def jobs(self) -> None:
         """List the jobs that can be run by name."""
@@ -129,6 +160,12 @@ class Commands:
         finally:
             run.states().select(*_STEP_COLUMNS).orderBy("step_no").show()
 
+    def _deliver_verdict(self, rows: DataFrame, failed_when: str) -> None:
+        with cached(rows):
+            self._deliver(rows)
+            if failures := rows.where(failed_when).count():
+                raise BadDataError(f"{failures} of the reported checks or steps failed")
+
     def _deliver(self, rows: DataFrame) -> None:
         if self.options.output:
             write_files(rows, Folder.at(self.spark, self.options.output), self.options.format)
@@ -160,20 +197,28 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--output", help="new folder for the whole result; else a few rows show")
     result.add_argument("--format", choices=OPTIONS, default="parquet")
 
-    day = command("daily", steps)
+    tree = argparse.ArgumentParser(add_help=False)
+    tree.add_argument("--tree", help="root of a folder tree with one JSON document per file")
+    tree.add_argument("--escaped-names", action="store_true", help="they are percent-encoded")
+
+    day = command("daily", steps, tree)
     day.add_argument("--date", type=date.fromisoformat, default=datetime.now(timezone.utc).date())
+    day.add_argument("--last", type=date.fromisoformat, help="go on to here; skips finished dates")
     day.add_argument("--fetch", metavar="URL", help="ask this service instead of reading --data")
 
     command("refresh", steps)
 
-    backfill = command("backfill", steps)
+    backfill = command("backfill", steps, tree)
     backfill.add_argument("--first", type=date.fromisoformat, default=date.min)
     backfill.add_argument("--last", type=date.fromisoformat, default=date.max)
-    backfill.add_argument("--tree", help="root of a folder tree with one JSON document per file")
+
+    command("check", result)
 
     job = command("job", result)
     job.add_argument("name", choices=JOBS, metavar="NAME")
     job.add_argument("--date", type=date.fromisoformat, help="for a job that takes a date")
+    for name in ("--first", "--last"):
+        job.add_argument(name, type=date.fromisoformat, help="for a job that takes a period")
 
     command("jobs")
     command("sql", result).add_argument("query")

@@ -6,7 +6,7 @@ SQL expressions.
 """
 
 from collections.abc import Iterable
-from datetime import date, datetime, time, timezone
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -71,6 +71,11 @@ def hours_in(mask: str) -> Column:
     return F.expr(f"filter(sequence(0, {HOURS_PER_DAY - 1}), h -> getbit({mask}, h) = 1)")
 
 
+def dates_between(first: date, last: date) -> list[date]:
+    """Every date from ``first`` to ``last``."""
+    return [first + timedelta(days) for days in range((last - first).days + 1)]
+
+
 def date_ranges(dates: Iterable[date]) -> list[tuple[date, date]]:
     """The first and last date of each run of consecutive ``dates``."""
     ranges: list[tuple[date, date]] = []

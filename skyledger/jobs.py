@@ -9,7 +9,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from skyledger.audits import cleaning, coverage, landed_files, loads, revisions, rules, series
+from skyledger.audits import (
+    cleaning,
+    coverage,
+    deployment,
+    landed_files,
+    loads,
+    revisions,
+    rules,
+    series,
+)
 from skyledger.layers import bronze, gold, landing, silver
 from skyledger.learning import humidity, next_day, normals, odd_days, zones
 from skyledger.plans import (
@@ -17,10 +26,14 @@ from skyledger.plans import (
     bootstrap,
     compaction,
     daily,
+    object_store,
     publishing,
     refresh,
     reloads,
+    replay,
     restore,
+    rollback,
+    rollout,
 )
 from skyledger.reports import dashboards, distribution, hourly, regions, trends
 from skyledger.streaming import layers, monitors
@@ -52,8 +65,16 @@ GROUPS: dict[str, list[Job]] = {
         compaction.bronze_compaction,
         compaction.landing_compaction,
         restore.silver_to_documents,
+        object_store.object_store_publish,
+    ],
+    "Repairs and changes": [
+        replay.quarantine_replay,
+        rollback.bad_file_rollback,
+        rollout.new_measure_rollout,
     ],
     "Audits": [
+        deployment.full_check_suite,
+        deployment.data_dictionary,
         loads.fetch_retry_outcomes,
         landed_files.landing_file_audit,
         landed_files.landing_missing_partitions,
@@ -122,3 +143,12 @@ GROUPS: dict[str, list[Job]] = {
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for group in GROUPS.values() for job in group}
+
+# These jobs return their rows even if checks fail. A row that meets the condition says they did.
+FAILED_WHEN: dict[Job, str] = {
+    silver.silver_checks: "NOT passed",
+    refresh.gold_checks: "NOT passed",
+    refresh.gated_refresh: "status = 'failed'",
+    deployment.full_check_suite: "NOT passed",
+    rules.declared_checks: "status = 'fail'",
+}

@@ -1,12 +1,14 @@
 """Bronze: the landed documents flattened to one row per hour, append-only and uncleaned."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
+from functools import reduce
+from operator import or_
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
@@ -34,10 +36,11 @@ class LoadReport:
     files_processed: int
     files_rejected: int
     rows_inserted: int
+    cities_without_files: int
 
 
 def quarantine(warehouse: Warehouse) -> AppendTable:
-    """The files that could not be read, with their content."""
+    """The files that could not be loaded, with their content."""
     return warehouse.table(AppendTable, "bronze", "quarantined_files", schemas.QUARANTINED_FILES)
 
 
@@ -53,6 +56,27 @@ def configured_files(files: DataFrame, cities: DataFrame) -> DataFrame:
     return lookup(with_folders(files), cities, ["city"], spread_by="file_path")
 
 
+def judged_files(files: DataFrame, cities: DataFrame, added: Sequence[str] = ()) -> DataFrame:
+    """All files, parsed. Their ``defect`` may also be 'bad_path' or 'unknown_city'."""
+    listed = cities.withColumn("listed", F.lit(True))
+    placed = lookup(with_folders(files), listed, ["city"], spread_by="file_path", how="left")
+    defect = """CASE WHEN logical_date IS NULL THEN 'bad_path'
+                     WHEN listed IS NULL THEN 'unknown_city' ELSE defect END"""
+    return documents.parse(placed, added=added).withColumn("defect", F.expr(defect)).drop("listed")
+
+
+def files_of_dates(files: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The files of some logical dates, chosen so that the scan can skip the others.
+
+    The landing store is cut by its date folders. Any other table is given a test of the path that
+    Parquet can apply, ahead of the exact one.
+    """
+    if "logical_date" in files.columns:
+        return files.where(F.col("logical_date").isin([str(day) for day in dates]))
+    mentions = (F.col("file_path").contains(f"/{day}/") for day in dates)
+    return files.where(reduce(or_, mentions) & path_date("file_path").isin(list(dates)))
+
+
 def files_of_runs(files: DataFrame, runs: DataFrame) -> DataFrame:
     """The files of the logical dates that some load run asks for."""
     dates = runs.agg(F.collect_set("logical_date")).scalar()
@@ -73,7 +97,7 @@ def loadable(files: DataFrame, cities: DataFrame) -> DataFrame:
     return documents.well_typed(configured_files(files, cities))
 
 
-def flatten(parsed: DataFrame) -> DataFrame:
+def flatten(parsed: DataFrame, *kept: str, added: Sequence[str] = ()) -> DataFrame:
     """Bronze rows from ``loadable`` documents that have been given an ``ingested_at``.
 
     A coordinate that the document leaves out is the configured one; an explicit null stays null.
@@ -85,7 +109,14 @@ def flatten(parsed: DataFrame) -> DataFrame:
         "if(states_longitude, stated_longitude, longitude) AS longitude",
         "ingested_at",
         "file_path AS source_file",
-    ).select(*schemas.BRONZE.names)
+        *kept,
+        added=added,
+    ).select(*schemas.BRONZE.names, *added, *kept)
+
+
+def load_clock() -> Column:
+    """This moment, fixed, so that every task and retry of a load writes the same."""
+    return F.lit(datetime.now(timezone.utc))
 
 
 def load(
@@ -94,34 +125,64 @@ def load(
     cities: DataFrame,
     name: str | None = None,
     strict: bool = False,
+    *,
+    hold_strays: bool = False,
+    clock: Column | None = None,
     keep: Callable[[DataFrame], DataFrame] | None = None,
+    on_tally: Callable[[DataFrame], object] | None = None,
 ) -> LoadReport:
     """Append the configured cities' files to bronze, wholly or not at all.
 
-    Unreadable files go to quarantine; if ``strict``, they also stop the load. A load with a
-    ``name`` happens once however often it is asked for. ``keep`` may thin out the flattened rows.
+    Unreadable files go to quarantine, and with ``hold_strays`` so do those with a bad path or an
+    unknown city; if ``strict``, they also stop the load. A load with a ``name`` happens once
+    however often it is asked for. ``clock`` replaces the load time, ``keep`` may thin out the
+    flattened rows, and ``on_tally`` is shown what each configured city delivered.
     """
-    name = name or f"load-{uuid4().hex}"
-    parsed = documents.parse(configured_files(files, cities)).withColumn(
-        "content", F.when(F.col("defect").isNotNull(), F.col("content"))
-    )
+    name, added = name or f"load-{uuid4().hex}", warehouse.measure_names
+    if hold_strays:
+        parsed = judged_files(files, cities, added)
+    else:
+        parsed = documents.parse(configured_files(files, cities), added=added)
+    parsed = parsed.withColumn("content", F.expr("if(defect IS NULL, NULL, content)"))
     with cached(parsed):
-        seen, rejected = parsed.agg(F.count("*"), F.count("defect")).first()
+        tally = _tally(parsed, cities)
+        loaded, rejected, silent = tally.selectExpr(
+            "coalesce(sum(files_loaded), 0)",
+            "coalesce(sum(files_rejected), 0)",
+            "count_if(files_loaded + files_rejected = 0)",
+        ).first()
         if rejected:
             table = quarantine(warehouse)
-            unreadable = parsed.where("defect IS NOT NULL")
-            table.append(unreadable.selectExpr("file_path", "content", "defect AS reason"), name)
+            refused = parsed.where("defect IS NOT NULL")
+            table.append_unseen(refused.selectExpr("file_path", "content", "defect reason"), name)
             if strict:
-                raise UnreadableFilesError(f"{rejected} unreadable files; see {table.name}")
-            log.warning("%d unreadable files; see %s", rejected, table.name)
-        clock = F.lit(datetime.now(timezone.utc))
-        rows = flatten(parsed.where("defect IS NULL").withColumn("ingested_at", clock))
+                raise UnreadableFilesError(f"{rejected} files cannot be loaded; see {table.name}")
+            log.warning("%d files cannot be loaded; see %s", rejected, table.name)
+        if on_tally:
+            on_tally(tally.join(cities, "city", "left_semi"))
+        stamped = parsed.withColumn("ingested_at", load_clock() if clock is None else clock)
+        rows = flatten(stamped.where("defect IS NULL"), added=added)
         inserted = warehouse.bronze.append(keep(rows) if keep else rows, name)
-    report = LoadReport(name, seen - rejected, rejected, inserted)
+    report = LoadReport(name, loaded, rejected, inserted, silent)
     log.info("%s", report)
     return report
 
 
+def _tally(parsed: DataFrame, cities: DataFrame) -> DataFrame:
+    """Files and rows per city, also for the configured cities that have none."""
+    files = parsed.selectExpr("city", "file_path", "isnull(defect) AS sound", "size(times) hours")
+    return (
+        files.unionByName(cities.select("city"), allowMissingColumns=True)
+        .groupBy("city")
+        .agg(
+            F.expr("count_if(sound) AS files_loaded"),
+            F.expr("count_if(NOT sound) AS files_rejected"),
+            F.expr("sum(if(sound, hours, 0)) AS rows_inserted"),
+            F.expr("max(file_path) FILTER (WHERE sound AND hours > 0) AS last_file"),
+        )
+    )
+
+
 def load_day(
     warehouse: Warehouse,
     files: DataFrame,
@@ -129,27 +190,27 @@ def load_day(
     logical_date: date,
     name: str | None = None,
     strict: bool = False,
+    on_tally: Callable[[DataFrame], object] | None = None,
 ) -> LoadReport:
     """``load`` for one logical date. Other dates' files are not parsed; missing ones only warn."""
-    files = files.where(path_date("file_path") == logical_date)
-    _warn_of_silent_cities(files, cities, logical_date)
-    report = load(warehouse, files, cities, name, strict)
+    files = files_of_dates(files, [logical_date])
+    report = load(warehouse, files, cities, name, strict, on_tally=on_tally)
+    if report.cities_without_files:
+        log.warning("%d cities have no files for %s", report.cities_without_files, logical_date)
     if not report.files_processed:
         log.warning("nothing to load for %s", logical_date)
     return report
 
 
-def _warn_of_silent_cities(files: DataFrame, cities: DataFrame, logical_date: date) -> None:
-    present = files.select(path_city("file_path").alias("city")).distinct()
-    silent = cities.join(present, "city", "left_anti")
-    count, example = silent.agg(F.count("*"), F.min("city")).first()
-    if count:
-        log.warning("%d cities, such as %r, have no files for %s", count, example, logical_date)
+def read(feed: Feed, warehouse: Warehouse | None) -> DataFrame:
+    """The warehouse's bronze, less any added measures; without a warehouse, the feed's history."""
+    return warehouse.bronze.read().select(*schemas.BRONZE.names) if warehouse else feed.history
 
 
-def read(feed: Feed, warehouse: Warehouse | None) -> DataFrame:
-    """The warehouse's bronze; without a warehouse, the feed's history."""
-    return warehouse.bronze.read() if warehouse else feed.history
+def read_all_loads(feed: Feed, warehouse: Warehouse | None) -> DataFrame:
+    """``read``, with what compaction has archived. Jobs that look at superseded rows need this."""
+    rows = warehouse.bronze.read_with_archive() if warehouse else feed.history
+    return rows.select(*schemas.BRONZE.names)
 
 
 def bronze_load_day(

@@ -7,13 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import date_ranges
+from skyledger.sources.bronze_table import WEATHER_DATE
 from skyledger.sources.scratch import materialize_observing
 
+# A city-day with more bronze rows than this is too heavy for one task to sort.
+HOT_DAY_ROWS = 500_000
+
 MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_BESIDE_NAME = 48
 
-_BRONZE_DATE = "try_cast(time AS DATE)"
-
 
 @dataclass(frozen=True)
 class CityDays:
@@ -45,7 +47,7 @@ class CityDays:
         ranges = date_ranges(self.dates)
         on_dates = " OR ".join(f"time BETWEEN '{first}' AND '{last}~'" for first, last in ranges)
         rows = bronze_rows.where(on_dates or "false")
-        return self._join(rows, "left_semi", _BRONZE_DATE) if self.small else self._sift(rows)
+        return self._join(rows, "left_semi", WEATHER_DATE) if self.small else self._sift(rows)
 
     def inside(self, rows: DataFrame) -> DataFrame:
         """The silver or gold rows of these city-days."""
@@ -56,6 +58,11 @@ class CityDays:
         others = self._join(rows, "left_anti")
         return others if self.small else others.hint("rebalance", "weather_date")
 
+    def marked(self, rows: DataFrame, name: str) -> DataFrame:
+        """All rows, with a column ``name`` that tells whether they are ``inside``."""
+        joined = self._join(rows, "left")
+        return joined.select(*rows.columns, F.col("_date").isNotNull().alias(name))
+
     def _sift(self, bronze_rows: DataFrame) -> DataFrame:
         """Leave out most other cities by a Bloom filter per date, sized to fit into a broadcast.
 
@@ -75,7 +82,7 @@ class CityDays:
             F.bit_or(bit("_city")).alias("_bits")
         )
         may_belong = [
-            F.expr(_BRONZE_DATE) == F.col("_date"),
+            F.expr(WEATHER_DATE) == F.col("_date"),
             word("city") == F.col("_word"),
             bit("city").bitwiseAND(F.col("_bits")) != 0,
         ]

@@ -2,14 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import exact_mean
 from skyledger.functions.times import utc_midnight
 from skyledger.layers import bronze, silver
-from skyledger.operators.checks import Check, Verdict, judge
+from skyledger.layers.city_days import CityDays
+from skyledger.operators.checks import Check, Verdict, judge, tallies
 from skyledger.sources.feed import Feed
+from skyledger.sources.tables import Draft
 from skyledger.sources.warehouse import Warehouse
 
 GRAIN = ("city", "weather_date", "latitude", "longitude")
@@ -21,7 +23,7 @@ CHECKS = (
 )
 
 
-def daily(readings: DataFrame, *more_keys: str) -> DataFrame:
+def daily(readings: DataFrame, *more_keys: str, **more_figures: Column) -> DataFrame:
     """Gold from silver. A position that changes during a day splits that day."""
     return readings.groupBy(*GRAIN, *more_keys).agg(
         F.min("temperature_celsius").alias("min_temp_celsius"),
@@ -32,9 +34,19 @@ def daily(readings: DataFrame, *more_keys: str) -> DataFrame:
         exact_mean("relative_humidity_pct").alias("avg_humidity_pct"),
         F.count("*").alias("record_count"),
         F.max("ingested_at").alias("last_ingested_at"),
+        *(figure.alias(name) for name, figure in more_figures.items()),
     )
 
 
+def added_figures(warehouse: Warehouse) -> dict[str, Column]:
+    """The aggregates behind gold's columns for the warehouse's added measures."""
+    return {
+        column.name: aggregate(measure.name)
+        for measure in warehouse.measures
+        for column, aggregate in zip(measure.daily_columns, (F.min, F.max, exact_mean, F.count))
+    }
+
+
 def per_city_day(readings: DataFrame) -> DataFrame:
     """Unrounded daily figures of the named cities, whatever their position, to compute on."""
     return (
@@ -55,9 +67,41 @@ def known_before(bronze_rows: DataFrame, day: date) -> DataFrame:
     return daily(silver.hourly(bronze_rows.where(loaded.isNull() | (loaded < utc_midnight(day)))))
 
 
-def build(warehouse: Warehouse) -> int:
+def defined(warehouse: Warehouse, **more_figures: Column) -> DataFrame:
+    """What a rebuild from the silver view would give."""
+    return daily(silver.published(warehouse), **added_figures(warehouse), **more_figures)
+
+
+def build(warehouse: Warehouse, change: str = "rebuild") -> int:
     """Replace the gold table from the silver view and return its row count."""
-    return warehouse.gold.replace(daily(silver.published(warehouse)))
+    return warehouse.gold.replace(defined(warehouse), change)
+
+
+def draft_checking_silver(warehouse: Warehouse, cities: DataFrame) -> tuple[Draft, Verdict]:
+    """Store the next gold out of sight, and judge the very silver rows that it was made from.
+
+    The counts behind silver's checks ride along in gold's aggregate, so silver is computed once.
+    """
+    draft = warehouse.gold.draft(defined(warehouse, **tallies(silver.CHECKS)))
+    return draft, judge(draft.rows, silver.CHECKS, cities.select("city"), tallied=True)
+
+
+def catch_up(warehouse: Warehouse) -> None:
+    """Bring the gold table up to bronze by recomputing the city-days of the loads that it lacks.
+
+    Positions that lost their readings vanish, and untouched dates keep their files. The first
+    call, and the first after gold or bronze was replaced as a whole, stores all of gold by date.
+    """
+    table, rows = warehouse.gold, warehouse.bronze
+    loads, folded = {rows.parts.name, *rows.parts.names()}, table.sources()
+    if folded is None or not folded <= loads:
+        table.replace_in_slices(defined(warehouse), "weather_date", loads)
+    elif folded < loads:
+        touched = CityDays.of(silver.usable(rows.read_part(*loads - folded)))
+        readings = silver.hourly(touched.narrow(rows.read()), warehouse.measure_names)
+        recomputed = daily(touched.inside(readings), **added_figures(warehouse))
+        untouched = touched.outside(table.read_slices(touched.dates))
+        table.patch(recomputed.unionByName(untouched), "weather_date", loads)
 
 
 def stored(warehouse: Warehouse) -> DataFrame:
@@ -86,4 +130,4 @@ def gold_as_of(
     day: date = date(2024, 3, 18),
 ) -> DataFrame:
     """Reproduce gold as dashboards showed it when a past day began."""
-    return known_before(bronze.read(Feed(spark, data_dir), warehouse), day)
+    return known_before(bronze.read_all_loads(Feed(spark, data_dir), warehouse), day)

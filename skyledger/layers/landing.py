@@ -34,7 +34,7 @@ _STORED = schemas.table(*schemas.LANDING_FILES, schemas.column("logical_date", s
 
 @dataclass(frozen=True)
 class LandingReport:
-    """The paths of the documents that landed, and how many answers went to quarantine."""
+    """The paths of the documents that landed, and how many answers were new to the quarantine."""
 
     paths: DataFrame
     answers_rejected: int
@@ -138,7 +138,7 @@ def land(
     """Store the good answers as documents, and the others in quarantine under ``name``."""
     with cached(triage(responses, cities)) as answers:
         refused = answers.where("reason IS NOT NULL").drop("latitude", "longitude")
-        if rejected := quarantine(warehouse).append(refused, name):
+        if rejected := quarantine(warehouse).append_unseen(refused, name):
             log.warning("%d answers landed nothing; see %s", rejected, quarantine(warehouse).name)
         files = enveloped(answers.where("reason IS NULL").drop("reason", "status_code"), source_url)
         put_files(warehouse, files)

@@ -6,6 +6,7 @@ per minute, normally one per hour: windows over one city's silver are bounded by
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from skyledger.functions.times import hours_seen, parsed_time_sql, valid_time_sq
 from skyledger.layers import bronze
 from skyledger.operators.checks import BadDataError, Check, Verdict, evaluate, judge
 from skyledger.operators.latest import greatest_row, instant_group_sql, per_instant
+from skyledger.sources.bronze_table import WEATHER_DATE
 from skyledger.sources.feed import Feed
-from skyledger.sources.tables import SnapshotTable, quote
+from skyledger.sources.tables import SnapshotTable
 from skyledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -62,7 +64,7 @@ _TYPED = (
     *(f"{raw} AS {name}" for name, raw in BRONZE_NAMES.items()),
     "ingested_at",
     "source_file",
-    "try_cast(time AS DATE) AS weather_date",
+    "weather_date",
     "bigint(hour(recorded_at)) AS weather_hour",
 )
 
@@ -78,15 +80,15 @@ class MalformedTimesError(BadDataError):
     """A strict build met complete rows whose time cannot be read."""
 
 
-def typed(bronze_rows: DataFrame) -> DataFrame:
+def typed(bronze_rows: DataFrame, added: Sequence[str] = ()) -> DataFrame:
     """Bronze rows with a valid time under silver's names, incomplete and superseded ones too."""
-    parsed = bronze_rows.selectExpr("*", _RECORDED_AT)
-    return parsed.where("recorded_at IS NOT NULL").selectExpr(*_TYPED)
+    parsed = bronze_rows.selectExpr("*", _RECORDED_AT).where("recorded_at IS NOT NULL")
+    return parsed.withColumn("weather_date", F.expr(WEATHER_DATE)).selectExpr(*_TYPED, *added)
 
 
-def usable(bronze_rows: DataFrame) -> DataFrame:
+def usable(bronze_rows: DataFrame, added: Sequence[str] = ()) -> DataFrame:
     """The ``typed`` rows that compete for a place in silver."""
-    return typed(bronze_rows.where(COMPLETE))
+    return typed(bronze_rows.where(COMPLETE), added)
 
 
 def per_reading(readings: DataFrame, *aggregates: Column) -> DataFrame:
@@ -94,24 +96,33 @@ def per_reading(readings: DataFrame, *aggregates: Column) -> DataFrame:
     return per_instant(readings, CITY_DAY, "recorded_at", *aggregates)
 
 
-def hourly(bronze_rows: DataFrame) -> DataFrame:
-    """Silver. Filtering comes first, so an incomplete reload never displaces a good reading."""
-    latest = per_reading(usable(bronze_rows), greatest_row(PRECEDENCE).alias("latest"))
-    return latest.selectExpr(*FROM_LATEST)
+def hourly(bronze_rows: DataFrame, added: Sequence[str] = ()) -> DataFrame:
+    """Silver. Filtering comes first, so an incomplete reload never displaces a good reading.
+
+    The ``added`` measures are the winner's, even if null, and break only the last ties.
+    """
+    latest = greatest_row([*PRECEDENCE, *added]).alias("latest")
+    return per_reading(usable(bronze_rows, added), latest).selectExpr(*_from_latest(added))
 
 
-def hourly_sql(bronze_table: str) -> str:
-    """``hourly`` as the text of a view."""
+def hourly_sql(dated_bronze: str, added: Sequence[str] = ()) -> str:
+    """``hourly`` as the text of a view, over bronze that has its ``weather_date`` already."""
     return f"""
-        WITH complete AS (SELECT *, {_RECORDED_AT} FROM {bronze_table} WHERE {COMPLETE}),
-        usable AS (SELECT {", ".join(_TYPED)} FROM complete WHERE recorded_at IS NOT NULL),
+        WITH complete AS (SELECT *, {_RECORDED_AT} FROM {dated_bronze} WHERE {COMPLETE}),
+        usable AS (
+            SELECT {", ".join([*_TYPED, *added])} FROM complete WHERE recorded_at IS NOT NULL
+        ),
         per_reading AS (
             SELECT city, weather_date, session_window.start AS recorded_at,
-                   max(struct({", ".join(PRECEDENCE)})) AS latest
+                   max(struct({", ".join([*PRECEDENCE, *added])})) AS latest
             FROM usable
             GROUP BY city, weather_date, {instant_group_sql("recorded_at")}
         )
-        SELECT {", ".join(FROM_LATEST)} FROM per_reading"""
+        SELECT {", ".join(_from_latest(added))} FROM per_reading"""
+
+
+def _from_latest(added: Sequence[str]) -> list[str]:
+    return [*FROM_LATEST, *(f"latest.{name} AS {name}" for name in added)]
 
 
 def occupied_hours(bronze_rows: DataFrame) -> DataFrame:
@@ -149,14 +160,8 @@ def quarantine(warehouse: Warehouse) -> SnapshotTable:
 
 def publish_view(warehouse: Warehouse) -> DataFrame:
     """Create or replace the silver view. It stores nothing, so appends to bronze show at once."""
-    columns = ", ".join(
-        f"{field.name} COMMENT {quote(field.metadata['comment'])}" for field in schemas.SILVER
-    )
-    warehouse.spark.sql(
-        f"CREATE OR REPLACE VIEW {warehouse.relation('silver')} ({columns}) "
-        f"AS {hourly_sql(warehouse.bronze.name)}"
-    )
-    return published(warehouse)
+    warehouse.silver.define(hourly_sql(warehouse.bronze.dated_name, warehouse.measure_names))
+    return warehouse.silver.read()
 
 
 def build(warehouse: Warehouse, strict: bool = False) -> DataFrame:
@@ -171,8 +176,7 @@ def build(warehouse: Warehouse, strict: bool = False) -> DataFrame:
 
 def published(warehouse: Warehouse) -> DataFrame:
     """The silver view; a catalog that does not outlive its session is given it again."""
-    spark, name = warehouse.spark, warehouse.relation("silver")
-    return spark.table(name) if spark.catalog.tableExists(name) else publish_view(warehouse)
+    return warehouse.silver.read() if warehouse.silver.exists() else publish_view(warehouse)
 
 
 def check(readings: DataFrame, cities: DataFrame) -> Verdict:

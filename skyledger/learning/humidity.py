@@ -107,4 +107,5 @@ def humidity_imputation(
     """Train and store the humidity model and return its estimates of held-out hours and gaps."""
     warehouse = warehouse or Warehouse.over_history(Feed(spark, data_dir))
     folder = warehouse.artifacts("humidity").next_version("model")
-    return impute(warehouse.bronze.read(), first_test_date, folder).rows.drop("city_humidity")
+    loads = warehouse.bronze.read_with_archive()
+    return impute(loads, first_test_date, folder).rows.drop("city_humidity")

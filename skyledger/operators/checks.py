@@ -76,26 +76,45 @@ class DataQualityError(BadDataError):
         self.verdict = verdict
 
 
-def judge(rows: DataFrame, checks: Sequence[Check], accepted: DataFrame | None = None) -> Verdict:
+def judge(
+    rows: DataFrame,
+    checks: Sequence[Check],
+    accepted: DataFrame | None = None,
+    tallied: bool = False,
+) -> Verdict:
     """Run the checks now and return one verdict."""
-    return Verdict(evaluate(rows, checks, accepted).collect())
+    return Verdict(evaluate(rows, checks, accepted, tallied).collect())
+
+
+def tallies(checks: Sequence[Check]) -> dict[str, Column]:
+    """The aggregates, by name, from which the checks can be evaluated without their rows.
+
+    They can ride along in any aggregate that groups by the ``accepted_values`` columns.
+    """
+    return {"_rows": F.count("*")} | {
+        f"_violations_{number}": F.count_if(check.violated())
+        for number, check in enumerate(checks)
+        if check.kind != "accepted_values"
+    }
 
 
 def evaluate(
-    rows: DataFrame, checks: Sequence[Check], accepted: DataFrame | None = None
+    rows: DataFrame,
+    checks: Sequence[Check],
+    accepted: DataFrame | None = None,
+    tallied: bool = False,
 ) -> DataFrame:
     """One row per check; ``check_no`` is its position in ``checks``.
 
     ``accepted`` is the one-column table behind ``accepted_values``. Rows are counted per value
-    before they meet it, so it may be of any size and a frequent value causes no skew.
+    before they meet it, so it may be of any size and a frequent value causes no skew. If
+    ``tallied``, the rows are groups that carry the checks' ``tallies``.
     """
     listed = sorted({check.column for check in checks if check.kind == "accepted_values"})
     if listed and accepted is None:
         raise ValueError("an accepted_values check needs the table of accepted values")
-    counts = [F.count("*").alias("_rows")] + [
-        F.count_if(check.violated()).alias(f"_violations_{number}")
-        for number, check in enumerate(checks)
-        if check.kind != "accepted_values"
+    counts = [
+        (F.sum(name) if tallied else tally).alias(name) for name, tally in tallies(checks).items()
     ]
     if listed:
         known = accepted.toDF("_value").distinct().withColumn("_known", F.lit(True))

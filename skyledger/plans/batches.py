@@ -5,9 +5,10 @@ the same call therefore finishes the work.
 """
 
 from datetime import date
+from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
@@ -15,11 +16,15 @@ from skyledger.layers import gold, silver
 from skyledger.layers.city_days import CityDays
 from skyledger.operators.latest import greatest_row
 from skyledger.schemas import BIGINT, DATE, TEXT, column
+from skyledger.sources.bronze_table import WEATHER_DATE
 from skyledger.sources.feed import ARRIVALS, Feed, distinct_dates
+from skyledger.sources.scratch import materialize_observing
 from skyledger.sources.tables import AppendTable, LogTable, PartitionedTable
 from skyledger.sources.warehouse import Warehouse
 
 STARTING_BATCH = "history"
+SLICE_ROWS = 2_000_000
+MAX_SLICES_PER_DATE = 256
 
 _LOAD_LOG = schemas.table(
     column("batch_date", DATE),
@@ -32,9 +37,7 @@ _STORED_SILVER = schemas.table(
     *schemas.SILVER,
     column("inserted_by", TEXT, "Batch that first brought this city and time"),
     column("written_by", TEXT, "Batch that brought the current values"),
-)
-_STORED_GOLD = schemas.table(
-    *schemas.GOLD, column("computed_by", TEXT, "Last batch that touched this city and date")
+    column("slice", TEXT, "Date and share of the cities that are stored together: date_n_of_m"),
 )
 
 
@@ -60,15 +63,15 @@ def load_log(warehouse: Warehouse) -> LogTable:
 
 
 def stored_silver(warehouse: Warehouse) -> PartitionedTable:
-    """Silver kept on disk by date, for warehouses too large to read through the view."""
-    name, schema = "stg_weather_hourly_by_date", _STORED_SILVER
-    return warehouse.table(PartitionedTable, "silver", name, schema, partition_by="weather_date")
-
-
-def stored_gold(warehouse: Warehouse) -> PartitionedTable:
-    """Gold kept by date, so that a batch rewrites only the dates that it touches."""
-    name, schema = "mart_weather_daily_by_date", _STORED_GOLD
-    return warehouse.table(PartitionedTable, "gold", name, schema, partition_by="weather_date")
+    """Silver kept on disk by date and city, for warehouses too large to read through the view."""
+    return warehouse.table(
+        PartitionedTable,
+        "silver",
+        "stg_weather_hourly_by_date",
+        _STORED_SILVER,
+        partition_by="slice",
+        implied={"weather_date": "to_date(substring_index(slice, '_', 1))"},
+    )
 
 
 def merge_quarantine(warehouse: Warehouse) -> AppendTable:
@@ -98,43 +101,59 @@ def append_batches(warehouse: Warehouse, arrivals: DataFrame) -> None:
         log.record("batches", summary.asDict() | {"table_rows": table_rows})
 
 
-def merge_into_silver(warehouse: Warehouse, rows: DataFrame, name: str) -> None:
+def merge_into_silver(
+    warehouse: Warehouse, rows: DataFrame, name: str, slice_rows: int = SLICE_ROWS
+) -> None:
     """Upsert bronze rows into stored silver; a stored row yields only to a strictly greater one.
 
-    New dates are simply added. On stored dates only the batch's city-days are compared again; the
-    other rows of those dates are carried over, and the other dates are not even read.
+    A date is stored in slices of its cities, of about ``slice_rows`` rows each. Only the batch's
+    city-days are compared again, and only slices in which one of its rows wins are written anew.
     """
     table = stored_silver(warehouse)
     if table.has(name):
         return
     merge_quarantine(warehouse).append(silver.malformed(rows), name)
-    marks = {"inserted_by": F.lit(name), "written_by": F.lit(name)}
-    stored_dates = [date.fromisoformat(day) for day in table.partitions()]
-    if not stored_dates:
+    stored_slices = {value[:10]: int(value.rpartition("_")[2]) for value in table.partitions()}
+    place = _slice(_slices_per_date(rows, stored_slices, slice_rows))
+    marks = {"inserted_by": F.lit(name), "written_by": F.lit(name), "slice": place}
+    if not stored_slices:
         table.replace(silver.hourly(rows).withColumns(marks), name)
         return
 
     arrived = silver.usable(rows).withColumns(marks | {"stored": F.lit(False)})
-    contested = CityDays.of(arrived.where(F.col("weather_date") <= max(stored_dates)))
-    stored = table.read_partitions(contested.dates)
-    incumbents = contested.inside(stored).withColumn("stored", F.lit(True))
+    contested = CityDays.of(arrived.where(F.col("weather_date") <= max(stored_slices)))
+    stored = table.read().where(F.col("weather_date").isin(contested.dates))
     merged = silver.per_reading(
-        incumbents.unionByName(arrived),
+        contested.inside(stored).withColumn("stored", F.lit(True)).unionByName(arrived),
         greatest_row([*silver.PRECEDENCE, "stored", "written_by"]).alias("latest"),
         F.max_by("inserted_by", "stored").alias("inserted_by"),
-    ).selectExpr(*silver.FROM_LATEST, "inserted_by", "latest.written_by")
-    table.replace(merged, name, carried=contested.outside(stored))
+    ).selectExpr(*silver.FROM_LATEST, "inserted_by", "latest.written_by", "latest.stored")
+    merged, seen = materialize_observing(
+        merged.withColumn("slice", place), changed="collect_set(if(stored, NULL, slice))"
+    )
+    rewritten = merged.where(F.col("slice").isin(seen["changed"])).drop("stored")
+    carried = contested.outside(table.read_partitions(seen["changed"]))
+    table.replace(rewritten, name, carried=carried)
 
 
-def refresh_gold_days(
-    warehouse: Warehouse, readings: DataFrame, touched: CityDays, name: str
-) -> None:
-    """Recompute the touched city-days of stored gold from silver; emptied positions vanish."""
-    table = stored_gold(warehouse)
-    if not table.has(name):
-        recomputed = gold.daily(touched.inside(readings)).withColumn("computed_by", F.lit(name))
-        untouched = touched.outside(table.read_partitions(touched.dates))
-        table.replace(recomputed, name, carried=untouched)
+def _slices_per_date(rows: DataFrame, stored: dict[str, int], slice_rows: int) -> dict[str, int]:
+    """For each date of the rows. A stored date keeps its number.
+
+    A new one gets as many as the fullest date needs, since its first rows may be a few forecasts.
+    """
+    sizes = dict(rows.groupBy(F.expr(f"string({WEATHER_DATE})")).count().dropna().collect())
+    needed = min(ceil(max(sizes.values(), default=1) / slice_rows), MAX_SLICES_PER_DATE)
+    usual = max([needed, *stored.values()])
+    return {day: stored.get(day, usual) for day in sizes}
+
+
+def _slice(slices_per_date: dict[str, int]) -> Column:
+    """The slice that a silver row belongs to."""
+    count = F.lit(1)
+    for number in set(slices_per_date.values()) - {1}:
+        dates = [day for day, slices in slices_per_date.items() if slices == number]
+        count = F.when(F.col("weather_date").cast("string").isin(dates), number).otherwise(count)
+    return F.concat_ws("_", "weather_date", F.pmod(F.xxhash64("city"), count), F.lit("of"), count)
 
 
 def upsert_silver(warehouse: Warehouse, history: DataFrame, arrivals: DataFrame) -> None:
@@ -144,17 +163,11 @@ def upsert_silver(warehouse: Warehouse, history: DataFrame, arrivals: DataFrame)
 
 
 def refresh_gold_by_batch(warehouse: Warehouse, arrivals: DataFrame) -> None:
-    """Store gold unless that is done, then append each batch to bronze and bring gold up to it."""
-    table = stored_gold(warehouse)
-    if not table.has(STARTING_BATCH):
-        days = gold.daily(silver.hourly(warehouse.bronze.read()))
-        table.replace(days.withColumn("computed_by", F.lit(STARTING_BATCH)), STARTING_BATCH)
+    """Bring the published gold up to bronze, then append each batch and bring gold up to it."""
+    gold.catch_up(warehouse)
     for rows, name in daily_batches(arrivals):
-        if not table.has(name):
-            warehouse.bronze.append(rows, name)
-            touched = CityDays.of(silver.usable(rows))
-            readings = silver.hourly(touched.narrow(warehouse.bronze.read()))
-            refresh_gold_days(warehouse, readings, touched, name)
+        warehouse.bronze.append(rows, name)
+        gold.catch_up(warehouse)
 
 
 def bronze_append_batches(
@@ -184,9 +197,9 @@ def silver_upsert(
 def gold_incremental_refresh(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Fold the waiting batches into stored gold and mark the rows that were recomputed."""
+    """Fold the waiting batches into the gold table and mark the rows that were recomputed."""
     feed = Feed(spark, data_dir)
     warehouse = warehouse or Warehouse.over_history(feed)
     refresh_gold_by_batch(warehouse, feed.arrivals)
-    refreshed = F.col("computed_by") != STARTING_BATCH
-    return stored_gold(warehouse).read().select(*schemas.GOLD.names, refreshed.alias("refreshed"))
+    touched, days = CityDays.of(silver.usable(feed.arrivals)), warehouse.gold.read()
+    return touched.marked(days, "refreshed")

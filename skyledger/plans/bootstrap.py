@@ -5,20 +5,33 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger import schemas
 from skyledger.layers import gold, silver
+from skyledger.sources.bronze_table import WEATHER_DATE
 from skyledger.sources.feed import HISTORY, Feed
-from skyledger.sources.scratch import output_folder
+from skyledger.sources.formats import clustered
 from skyledger.sources.warehouse import LAYERS, Databases, Warehouse
 
 
 def bootstrap(warehouse: Warehouse, history_path: str | None = None) -> None:
-    """Create bronze if missing, over the data at ``history_path``; replace silver and gold."""
-    if history_path:
-        warehouse.adopt_history(history_path)
+    """Create bronze if missing, and replace silver and gold.
+
+    A bronze that has never had a load gets a copy of the Parquet data at ``history_path``, sorted
+    by date so that a read of one date can skip the rest.
+    """
+    table = warehouse.bronze
+    if history_path and not table.history and not table.parts.names():
+        history = warehouse.spark.read.schema(schemas.BRONZE).parquet(history_path)
+        table.append(_by_date(history), "history")
     silver.publish_view(warehouse)
     gold.build(warehouse)
 
 
+def _by_date(rows: DataFrame) -> DataFrame:
+    dated = rows.withColumn("day", F.expr(WEATHER_DATE))
+    return clustered(dated, "day", sort_by=["city", "time"]).drop("day")
+
+
 def list_layers(warehouse: Warehouse) -> DataFrame:
     """Each layer's relation as the catalog describes it, with its row count."""
 
@@ -40,8 +53,11 @@ def list_layers(warehouse: Warehouse) -> DataFrame:
 def warehouse_bootstrap(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Publish the three layers over the feed's history under their usual names and list them."""
+    """Publish the three layers over the feed's history under their usual names and list them.
+
+    If the catalog has these names already, their warehouse is opened and bronze keeps its rows.
+    """
     databases = Databases(bronze=None, silver=" weather_staging ", gold="weather_marts")
-    warehouse = warehouse or Warehouse(spark, output_folder(spark).uri, databases)
+    warehouse = warehouse or Warehouse.named(spark, databases)
     bootstrap(warehouse, Feed(spark, data_dir).path(HISTORY))
     return list_layers(warehouse)

@@ -2,26 +2,22 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from skyledger import schemas
 from skyledger.functions.times import utc_midnight
 from skyledger.layers import landing, silver
+from skyledger.layers.city_days import HOT_DAY_ROWS, CityDays
 from skyledger.operators.latest import keep_latest
+from skyledger.sources.bronze_table import ARCHIVE, COMPACTED, WEATHER_DATE
 from skyledger.sources.feed import Feed
-from skyledger.sources.folders import Folder
-from skyledger.sources.formats import clustered, read_parquet, write_files
+from skyledger.sources.formats import write_files
 from skyledger.sources.warehouse import Warehouse
 
-ARCHIVE = schemas.table(
-    *schemas.BRONZE, schemas.column("copies", schemas.BIGINT, "How many equal rows were removed")
-)
-
-_KEPT_FOLDER = "compacted"
-# Spark passes over folders that start with an underscore, so this one is not part of bronze.
-_ARCHIVE_FOLDER = "_archive/rows"
+_READING = ("weather_date", "city", "time")
+_USABLE = f"{silver.COMPLETE} AND {silver.VALID_TIME}"
+# Rows whose time names no date are filed under this one.
+_UNDATED = "DATE'9999-12-31'"
 
 
 class ArchiveMismatchError(RuntimeError):
@@ -47,55 +43,78 @@ def pack_files(warehouse: Warehouse, files: DataFrame) -> None:
         raise ArchiveMismatchError(f"{lost} files are missing from the archive or differ there")
 
 
-def rows_to_keep(rows: DataFrame, cutoff: datetime) -> DataFrame:
-    """One copy of each bronze row that is in silver or was loaded at or after ``cutoff``."""
-    recent = F.coalesce(F.col("ingested_at") >= cutoff, F.lit(False))
+def distinct_rows(rows: DataFrame, hot_day_rows: int = HOT_DAY_ROWS) -> DataFrame:
+    """Each distinct bronze row with its date, its number of ``copies`` and whether it ``wins``.
+
+    One shuffle and one sort settle both for ordinary days, and leave them in the order of their
+    dates. City-days above ``hot_day_rows`` rows go through aggregates, which no task sees whole.
+    """
     precedence = [silver.BRONZE_NAMES.get(name, name) for name in silver.PRECEDENCE]
-    usable = rows.where(f"{silver.COMPLETE} AND {silver.VALID_TIME}")
-    winners = keep_latest(usable, ["city", "time"], precedence)
-    return winners.where(~recent).union(rows.where(recent).distinct())
+    precedence += [name for name in rows.columns if name not in (*_READING, *precedence)]
+    dated = rows.withColumn("weather_date", F.expr(f"coalesce({WEATHER_DATE}, {_UNDATED})"))
+    hot = CityDays.of(dated.groupBy(*silver.CITY_DAY).count().where(f"count > {hot_day_rows}"))
+    if not hot.dates:
+        return _distinct_by_sorting(dated, precedence)
+    return _distinct_by_sorting(hot.outside(dated), precedence).unionByName(
+        _distinct_by_aggregates(hot.inside(dated), precedence)
+    )
 
 
-def surplus(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """What ``rows`` has beyond ``kept``: equal rows as one, with their number in ``copies``."""
-    signed = rows.withColumn("copies", F.lit(1)).union(kept.withColumn("copies", F.lit(-1)))
-    return signed.groupBy(*rows.columns).agg(F.sum("copies").alias("copies")).where("copies > 0")
+def _distinct_by_sorting(rows: DataFrame, precedence: list[str]) -> DataFrame:
+    best_first = Window.partitionBy(*_READING).orderBy(*map(F.desc, ["usable", *precedence]))
+    equal_rows = best_first.rangeBetween(Window.currentRow, Window.currentRow)
+    return (
+        rows.repartitionByRange(*_READING)
+        .withColumn("usable", F.expr(_USABLE))
+        .select(
+            "*",
+            F.row_number().over(best_first).alias("place"),
+            F.rank().over(best_first).alias("first_place"),
+            F.count("*").over(equal_rows).alias("copies"),
+        )
+        .where("place = first_place")
+        .selectExpr(*rows.columns, "copies", "usable AND place = 1 AS wins")
+    )
+
 
+def _distinct_by_aggregates(rows: DataFrame, precedence: list[str]) -> DataFrame:
+    winners = keep_latest(rows.where(_USABLE), _READING, precedence).withColumn("wins", F.lit(True))
+    return (
+        winners.union(rows.withColumn("wins", F.lit(False)))
+        .groupBy(*rows.columns)
+        .agg(F.expr("count_if(NOT wins) AS copies"), F.expr("any(wins) AS wins"))
+        .hint("rebalance", "weather_date")
+    )
 
-def compact_bronze(warehouse: Warehouse, cutoff: datetime) -> None:
+
+def compact_bronze(
+    warehouse: Warehouse, cutoff: datetime, hot_day_rows: int = HOT_DAY_ROWS
+) -> None:
     """Rewrite bronze with a folder per weather date and archive the rows it no longer needs.
 
-    The new table and its archive appear in one rename; until then readers have the old table.
-    No load may run meanwhile. Earlier loads keep their names, so none is applied again.
+    It keeps one copy of each row that is in silver or was loaded at or after ``cutoff``. One pass
+    writes the new table and its archive, and they appear in one rename; until then readers have
+    the old table. No load may run meanwhile.
     """
-    old = warehouse.bronze
-    weather_date = F.when(F.expr(silver.VALID_TIME), F.col("time").try_cast("date"))
-    kept = rows_to_keep(old.read(), cutoff).withColumn("weather_date", weather_date)
-    with warehouse.bronze_versions.next_version("compacted").staged() as stage:
-        by_date = clustered(kept, "weather_date", sort_by=["city", "time"])
-        write_files(by_date, stage / _KEPT_FOLDER, partition_by="weather_date")
-        written = read_parquet(stage / _KEPT_FOLDER, schemas.BRONZE)
-        write_files(surplus(old.read(), written), stage / _ARCHIVE_FOLDER)
-        for load in old.folder.names():
-            (stage / load).make()
-    warehouse.open_bronze()
+    table = warehouse.bronze
+    stays = F.col("wins") | F.coalesce(F.col("ingested_at") >= cutoff, F.lit(False))
+    fates = "stack(2, string(weather_date), kept, 'archive', copies - kept) AS (day, copies)"
+    filed = (
+        distinct_rows(table.read(), hot_day_rows)
+        .withColumn("kept", stays.cast("bigint"))
+        .selectExpr(*table.schema.names, f"{WEATHER_DATE} AS weather_date", fates)
+        .where("copies > 0")
+        .sortWithinPartitions("day", "city", "time")
+    )
+    with table.rewritten(COMPACTED) as stage:
+        write_files(filed, stage / COMPACTED, partition_by="day")
+        (stage / ARCHIVE).parent.make()
+        (stage / COMPACTED / "day=archive").make().move_to(stage / ARCHIVE)
 
 
 def compacted_day(warehouse: Warehouse, weather_date: date) -> DataFrame:
     """The rows that the last compaction kept of one weather date, read from that folder alone."""
-    folder = warehouse.bronze.folder / _KEPT_FOLDER / f"weather_date={weather_date}"
-    return _read_existing(warehouse.spark, [folder], schemas.BRONZE)
-
-
-def archived_rows(warehouse: Warehouse) -> DataFrame:
-    """Everything that compactions have removed from bronze."""
-    versions = warehouse.bronze_versions
-    archives = [versions / version / _ARCHIVE_FOLDER for version in versions.names()]
-    return _read_existing(warehouse.spark, archives, ARCHIVE)
-
-
-def _read_existing(spark: SparkSession, folders: list[Folder], schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(*(folder.uri for folder in folders if folder.exists()))
+    return warehouse.bronze.read_part(f"{COMPACTED}/day={weather_date}")
 
 
 def landing_compaction(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.layers import bronze, landing
 from skyledger.plans.refresh import refresh_steps
-from skyledger.plans.steps import Run, Step
+from skyledger.plans.steps import Run, Step, unfinished
 from skyledger.sources.feed import Feed, distinct_dates
 from skyledger.sources.forecast_service import ForecastService
 from skyledger.sources.warehouse import Warehouse
@@ -35,7 +35,7 @@ def day_run(
             landing.land(warehouse, answers, cities, name)
 
     def load(name: str) -> int:
-        files = landing.stored_files(warehouse, logical_date)
+        files = landing.store(warehouse).read()
         return bronze.load_day(warehouse, files, cities, logical_date, name, strict).rows_inserted
 
     steps = [
@@ -47,9 +47,13 @@ def day_run(
 
 
 def daily_run(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Run each logical date that has answers through all layers, oldest first, and return gold."""
+    """Run each logical date that has answers through all layers, oldest first, and return gold.
+
+    Dates that an earlier call finished are skipped.
+    """
     feed, warehouse = Feed(spark, data_dir), warehouse or Warehouse.fresh(spark)
     responses, cities = feed.responses, feed.cities
-    for logical_date in distinct_dates(responses, "execution_date"):
-        day_run(warehouse, responses, cities, logical_date).execute()
+    dates = distinct_dates(responses, "execution_date")
+    for run in unfinished(day_run(warehouse, responses, cities, day) for day in dates):
+        run.execute()
     return warehouse.gold.read()

@@ -5,6 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger import schemas
 from skyledger.functions.times import time_text
@@ -17,8 +18,6 @@ from skyledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_EXPORT = schemas.table(*schemas.GOLD, schemas.column("report_month", schemas.TEXT))
-
 
 def publish_with_quarantine(warehouse: Warehouse, cities: DataFrame) -> None:
     """Set the offending rows aside, check the rest, and switch gold over once it too is checked.
@@ -35,7 +34,8 @@ def publish_with_quarantine(warehouse: Warehouse, cities: DataFrame) -> None:
 
     remaining = readings.where("listed")
     silver.check(remaining, cities).enforce()
-    warehouse.gold.replace(gold.daily(remaining), audit=lambda days: gold.check(days).enforce())
+    days = gold.daily(remaining, **gold.added_figures(warehouse))
+    warehouse.gold.replace(days, audit=lambda staged: gold.check(staged).enforce())
 
 
 def _as_quarantined(strays: DataFrame) -> DataFrame:
@@ -48,28 +48,36 @@ def _as_quarantined(strays: DataFrame) -> DataFrame:
     )
 
 
-def export_csv(days: DataFrame, exports: Folder) -> Folder:
-    """Write gold as CSV with a folder per month, and return where.
+def export_csv(days: DataFrame, target: Folder) -> None:
+    """Make ``target`` one export of gold as CSV, with a folder per month.
 
-    The export becomes the newest version in ``exports`` once it is whole, and so replaces the
-    earlier one without a moment in which a reporting tool finds half of either.
+    The export is written whole beside ``target`` and then takes its place, so a reporting tool
+    finds one export at one path. The one before goes to ``export_versions``.
     """
-    target = exports.next_version("export")
     month = F.col("weather_date").cast("string").substr(1, len("yyyy-MM"))
-    rows = schemas.conform(days.withColumn("report_month", month), _EXPORT)
-    with target.staged() as stage:
-        write_files(clustered(rows, "report_month", gold.GRAIN), stage, "csv", "report_month")
-    return target
+    rows = clustered(days.withColumn("report_month", month), "report_month", gold.GRAIN)
+    version = export_versions(target).next_version("export")
+    with version.staged() as stage:
+        write_files(rows, stage / "new" / target.name, "csv", "report_month")
+    version.swap_into(target.parent)
+
+
+def export_versions(target: Folder) -> Folder:
+    """The hidden folder beside an export that holds the exports it has replaced."""
+    return target.parent / f"_{target.name}_versions"
 
 
-def read_export(exports: Folder) -> DataFrame:
-    """The current export, value for value as it was written."""
-    current = exports.newest_version()
-    if current is None:
-        raise FileNotFoundError(f"no export in {exports.uri}")
+def read_export(folder: Folder, schema: StructType = schemas.GOLD) -> DataFrame:
+    """An export, value for value as it was written."""
+    exported = schemas.table(*schema, schemas.column("report_month", schemas.TEXT))
     # An unquoted empty field is null in any case. With the default marker "" would be as well.
     options = OPTIONS["csv"] | {"nullValue": uuid4().hex, "multiLine": "true", "mode": "FAILFAST"}
-    return exports.spark.read.schema(_EXPORT).options(**options).csv(current.uri)
+    return folder.spark.read.schema(exported).options(**options).csv(folder.uri)
+
+
+def report_folder(warehouse: Warehouse) -> Folder:
+    """Where reporting tools find the warehouse's export."""
+    return warehouse.root / "exports" / "gold"
 
 
 def gold_publish_with_quarantine(
@@ -87,6 +95,5 @@ def gold_report_export(
 ) -> DataFrame:
     """Export gold as monthly CSV folders and return it as read back."""
     warehouse = warehouse or Warehouse.over_history(Feed(spark, data_dir))
-    exports = warehouse.artifacts("report_export")
-    export_csv(gold.stored(warehouse), exports)
-    return read_export(exports)
+    export_csv(gold.stored(warehouse), report_folder(warehouse))
+    return read_export(report_folder(warehouse), warehouse.gold.schema)

@@ -7,24 +7,38 @@ from pyspark.sql import functions as F
 
 from skyledger.layers import gold, silver
 from skyledger.layers.city_days import CityDays
-from skyledger.operators.checks import DataQualityError
+from skyledger.operators.checks import DataQualityError, Verdict
 from skyledger.plans.steps import Run, Step
 from skyledger.sources.feed import Feed
+from skyledger.sources.tables import Draft
 from skyledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def refresh_steps(warehouse: Warehouse, cities: DataFrame, strict: bool = False) -> list[Step]:
-    """Build and check silver, then gold. A failed check of silver so keeps gold as it was."""
+    """Build and check silver, then gold. A failed check of silver so keeps gold as it was.
+
+    Checking silver drafts the next gold, which the following step publishes. Rows that are loaded
+    in between therefore wait for the next refresh instead of slipping past the checks.
+    """
+    drafts: dict[str, Draft] = {}
 
     def build_silver(_: str) -> None:
         silver.build(warehouse, strict)
 
+    def check_silver(attempt: str) -> Verdict:
+        drafts[attempt], verdict = gold.draft_checking_silver(warehouse, cities)
+        return verdict
+
+    def build_gold(attempt: str) -> int:
+        draft = drafts.pop(attempt, None)
+        return warehouse.gold.adopt(draft) if draft else gold.build(warehouse)
+
     return [
         Step("build", "silver", build_silver),
-        Step("check", "silver", lambda _: silver.check(silver.published(warehouse), cities)),
-        Step("build", "gold", lambda _: gold.build(warehouse)),
+        Step("check", "silver", check_silver),
+        Step("build", "gold", build_gold),
         Step("check", "gold", lambda _: gold.check(gold.stored(warehouse))),
     ]
 

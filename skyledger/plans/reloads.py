@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import finite_sql
 from skyledger.functions.paths import path_date
+from skyledger.functions.times import dates_between
 from skyledger.layers import bronze, silver
 from skyledger.operators.latest import greatest_row
 from skyledger.operators.lookup import lookup
 from skyledger.plans.refresh import refresh_steps
+from skyledger.plans.rollback import withdrawn_rows
 from skyledger.plans.steps import Run, Step
 from skyledger.sources.feed import Feed, distinct_dates
+from skyledger.sources.landing_tree import LandingTree
 from skyledger.sources.warehouse import Warehouse
 
 
 def backfill_run(
     warehouse: Warehouse,
-    files: DataFrame,
+    landed: DataFrame | LandingTree,
     cities: DataFrame,
     first: date = date.min,
     last: date = date.max,
@@ -28,20 +31,35 @@ def backfill_run(
 ) -> Run:
     """The run that loads the logical dates from ``first`` to ``last`` and then refreshes.
 
-    Dates are loaded oldest first, ``dates_per_load`` at a time, so a later file always has the
-    later or the same load clock. A resumed backfill skips the loads that were completed.
+    ``landed`` is a table of files, the landing store or a tree; only the wanted dates' contents
+    are read. Dates are loaded oldest first, ``dates_per_load`` at a time, so a later file always
+    has the later or the same load clock. A resumed backfill skips the loads that were completed.
     """
-    logical_date = path_date("file_path")
+
+    def landed_dates() -> list[date]:
+        if (last - first).days < dates_per_load:
+            return dates_between(first, last)
+        if isinstance(landed, LandingTree):
+            return landed.dates_of(cities)
+        if "logical_date" in landed.columns:
+            in_range = landed.where(F.col("logical_date").between(str(first), str(last)))
+            return distinct_dates(in_range, F.col("logical_date").try_cast("date"))
+        return distinct_dates(landed, path_date("file_path"))
+
+    def files_of(dates: list[date]) -> DataFrame:
+        if isinstance(landed, LandingTree):
+            return landed.files_of(cities, dates)
+        return bronze.files_of_dates(landed, dates)
 
     def load(name: str) -> int:
-        dates = [day for day in distinct_dates(files, logical_date) if first <= day <= last]
+        dates = [day for day in landed_dates() if first <= day <= last]
         inserted = 0
         for start in range(0, len(dates), dates_per_load):
             chunk = dates[start : start + dates_per_load]
             part = f"{name}-{chunk[0]}-{chunk[-1]}-{len(chunk)}"
             if not warehouse.bronze.has(part):
-                chosen = files.where(logical_date.between(chunk[0], chunk[-1]))
-                inserted += bronze.load(warehouse, chosen, cities, part, strict).rows_inserted
+                report = bronze.load(warehouse, files_of(chunk), cities, part, strict)
+                inserted += report.rows_inserted
         return inserted
 
     steps = [Step("build", "bronze", load), *refresh_steps(warehouse, cities, strict)]
@@ -80,9 +98,13 @@ def silver_with_copies(bronze_rows: DataFrame) -> DataFrame:
 def load_missing_rows(
     warehouse: Warehouse, files: DataFrame, cities: DataFrame
 ) -> bronze.LoadReport:
-    """Append the landed rows whose file and time bronze does not have yet."""
+    """Append the landed rows whose file and time were never loaded.
+
+    Rows that have since been archived or withdrawn count as loaded.
+    """
+    ever_loaded = warehouse.bronze.read_with_archive().union(withdrawn_rows(warehouse).read())
     present = (
-        bronze.from_dates_of(warehouse.bronze.read(), files)
+        bronze.from_dates_of(ever_loaded, files)
         .selectExpr("source_file AS loaded_file", "time AS loaded_time")
         .distinct()
     )

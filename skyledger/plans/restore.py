@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.numbers import finite_sql
 from skyledger.functions.paths import landing_path
 from skyledger.functions.times import time_text, to_instant
 from skyledger.layers import gold, silver
+from skyledger.operators.proximity import POSITION
 from skyledger.sources.documents import ENVELOPE_KEY
 from skyledger.sources.feed import Feed
 from skyledger.sources.folders import Folder
@@ -23,9 +25,13 @@ _DOCUMENT = f"""
 
 
 def to_documents(readings: DataFrame) -> DataFrame:
-    """One document per city, date and position; it has at most one entry per minute of the day."""
+    """One document per city, date and position; it has at most one entry per minute of the day.
+
+    JSON has no NaN or infinity, so such a coordinate becomes null.
+    """
+    position = {name: F.expr(f"if({finite_sql(name)}, {name}, NULL)") for name in POSITION}
     entry = F.struct(time_text("recorded_at").alias("time"), *silver.MEASURES)
-    days = readings.where("city IS NOT NULL").groupBy(*gold.GRAIN)
+    days = readings.where("city IS NOT NULL").withColumns(position).groupBy(*gold.GRAIN)
     return days.agg(F.sort_array(F.collect_list(entry)).alias("hours")).selectExpr(
         "latitude",
         "longitude",

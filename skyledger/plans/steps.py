@@ -1,8 +1,9 @@
 """A job as a chain of logged steps, so that a stopped job goes on where it stopped."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -109,6 +110,11 @@ class Run:
                 raise
             self._record(attempt, index, "succeeded", **_figures(outcome))
 
+    def is_finished(self) -> bool:
+        """Whether the last attempt got through all steps."""
+        attempt = self._last_attempt()
+        return attempt > 0 and self._resume_point(attempt) is None
+
     def states(self) -> DataFrame:
         """The newest record of each step of the last attempt.
 
@@ -153,6 +159,14 @@ class Run:
         self.log.record(self._section(attempt), entry | details)
 
 
+def unfinished(runs: Iterable[Run]) -> list[Run]:
+    """What a restart of runs that go in order has to execute: all from the first unfinished one.
+
+    Repeating an earlier run would load its older files with a newer clock, and they would win.
+    """
+    return list(dropwhile(Run.is_finished, runs))
+
+
 def _figures(outcome: int | Verdict | None) -> dict[str, object]:
     if isinstance(outcome, Verdict):
         return {

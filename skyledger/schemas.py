@@ -1,5 +1,8 @@
 """Declared schemas of the input tables and the layers. Descriptions end up in the catalog."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -52,6 +55,13 @@ LANDING_FILES = table(
     column("landed_at", INSTANT),
 )
 
+LANDING_REPAIRS = table(
+    column("repair_id", BIGINT),
+    column("file_path", TEXT, "The landed file to replace"),
+    column("content", TEXT, "Its whole new text"),
+    column("repaired_at", INSTANT),
+)
+
 LOAD_RUNS = table(
     column("run_id", BIGINT),
     column("logical_date", DATE),
@@ -94,8 +104,8 @@ SILVER = table(
     _LATITUDE,
     _LONGITUDE,
     column("recorded_at", WALL_CLOCK, "Local wall-clock time, never shifted"),
-    column("temperature_celsius", DOUBLE, "Always finite"),
-    column("relative_humidity_pct", DOUBLE, "Always finite, normally 0 to 100"),
+    column("temperature_celsius", DOUBLE, "Air temperature; always finite"),
+    column("relative_humidity_pct", DOUBLE, "Relative humidity; always finite, normally 0 to 100"),
     _INGESTED_AT,
     _SOURCE_FILE,
     _WEATHER_DATE,
@@ -109,10 +119,10 @@ GOLD = table(
     _LONGITUDE,
     column("min_temp_celsius", DOUBLE, "Coldest reading"),
     column("max_temp_celsius", DOUBLE, "Warmest reading"),
-    column("avg_temp_celsius", DOUBLE, "Exact mean, to two places"),
+    column("avg_temp_celsius", DOUBLE, "Exact mean temperature, to two places"),
     column("min_humidity_pct", DOUBLE, "Driest reading"),
     column("max_humidity_pct", DOUBLE, "Dampest reading"),
-    column("avg_humidity_pct", DOUBLE, "Exact mean, to two places"),
+    column("avg_humidity_pct", DOUBLE, "Exact mean humidity, to two places"),
     column("record_count", BIGINT, "Silver rows behind the figures; 24 on a whole day"),
     column("last_ingested_at", INSTANT, "Newest load among those rows"),
 )
@@ -121,3 +131,45 @@ _REASON = column("reason", TEXT, "Why it was set aside")
 QUARANTINED_RESPONSES = table(*RESPONSES, _REASON)
 QUARANTINED_FILES = table(column("file_path", TEXT), column("content", TEXT), _REASON)
 QUARANTINED_READINGS = table(*BRONZE, _REASON)
+
+COPIES = column("copies", BIGINT, "How many equal rows were removed")
+
+DESCRIPTIONS = {
+    "bronze": "One row per load of a landed document and hour in it; append-only and uncleaned",
+    "silver": "One row per city and local time: the latest complete reading, typed",
+    "gold": "One row per city, local date and reported position: that day's figures",
+}
+
+
+class Measure(NamedTuple):
+    """An hourly measure beyond temperature and humidity, which a reading may lack.
+
+    ``name`` is its array in the documents and its column in bronze and silver. Gold's columns are
+    named after ``label`` and ``unit``.
+    """
+
+    name: str
+    label: str
+    unit: str
+
+    @property
+    def hourly_column(self) -> T.StructField:
+        return column(self.name, DOUBLE, f"Hourly {self.name}; null unless delivered as a number")
+
+    @property
+    def daily_columns(self) -> list[T.StructField]:
+        stem = f"{self.label}_{self.unit}"
+        return [
+            column(f"min_{stem}", DOUBLE, f"Lowest {self.name}"),
+            column(f"max_{stem}", DOUBLE, f"Highest {self.name}"),
+            column(f"avg_{stem}", DOUBLE, f"Exact mean {self.name}, to two places"),
+            column(f"{self.label}_count", BIGINT, f"Silver rows that have a {self.name}"),
+        ]
+
+
+def of_layer(layer: str, added: Sequence[Measure] = ()) -> T.StructType:
+    """A layer's schema, with the columns of the ``added`` measures after the usual ones."""
+    if layer == "gold":
+        return table(*GOLD, *(field for measure in added for field in measure.daily_columns))
+    usual = {"bronze": BRONZE, "silver": SILVER}[layer]
+    return table(*usual, *(measure.hourly_column for measure in added))

@@ -1,5 +1,7 @@
 """Forecast documents: JSON objects with a position and parallel arrays of hourly values."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,12 +45,12 @@ _ELEMENTS = {
 }
 
 
-def parse(rows: DataFrame, text: str = "content") -> DataFrame:
+def parse(rows: DataFrame, text: str = "content", added: Sequence[str] = ()) -> DataFrame:
     """Add the contents of the document in column ``text``.
 
     ``defect`` is 'malformed' unless the text is one JSON object, 'mistyped' if a declared field
     has another type, and otherwise null. The other new columns mean something only in that last
-    case; missing arrays come back empty.
+    case; missing arrays come back empty. The ``added`` measures never cause a defect.
     """
     fault = F.when(is_object(text), "mistyped").otherwise("malformed")
     defect = F.when(~F.expr(_WELL_TYPED), fault)
@@ -56,17 +58,31 @@ def parse(rows: DataFrame, text: str = "content") -> DataFrame:
         rows.withColumn("_document", once(parse_whole(text, DOCUMENT_SCHEMA)))
         .withColumn("defect", once(defect))
         .selectExpr(*rows.columns, "defect", *_CONTENTS)
+        .withColumns({f"{name}_values": _optional_measure(text, name) for name in added})
     )
 
 
+def _optional_measure(text: str, name: str) -> Column:
+    """The array ``hourly.{name}``, with null for each element that is not a finite number."""
+
+    def finite_number(element: Column) -> Column:
+        number = element.try_cast("double")
+        is_number = F.schema_of_variant(element).rlike(_NUMBER)
+        return F.when(is_number & (F.abs(number) < float("inf")), number)
+
+    hourly = parse_fields(text, f"hourly STRUCT<{name} ARRAY<VARIANT>>")["hourly"]
+    return F.transform(hourly[name], finite_number)
+
+
 def well_typed(rows: DataFrame, text: str = "content") -> DataFrame:
     """``parse``, keeping only the documents without a defect."""
     return parse(rows, text).where("defect IS NULL")
 
 
-def hourly_rows(documents: DataFrame, *kept: str) -> DataFrame:
+def hourly_rows(documents: DataFrame, *kept: str, added: Sequence[str] = ()) -> DataFrame:
     """One row per element of ``times`` with the measures at its index, after ``kept`` (SQL)."""
-    return explode_aligned(documents.selectExpr(*kept, *_ELEMENTS), _ELEMENTS)
+    arrays = _ELEMENTS | {f"{name}_values": name for name in added}
+    return explode_aligned(documents.selectExpr(*kept, *arrays), arrays)
 
 
 def envelope(text: str, fields: str) -> Column:

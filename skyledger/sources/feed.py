@@ -15,6 +15,8 @@ HISTORY = "raw_weather_hourly"
 ARRIVALS = "raw_weather_arrivals"
 LOAD_RUNS = "load_runs"
 CHECK_RULES = "check_rules"
+CITY_ADDITIONS = "city_additions"
+LANDING_REPAIRS = "landing_repairs"
 
 SCHEMAS = {
     CITIES: schemas.CITIES,
@@ -24,6 +26,8 @@ SCHEMAS = {
     ARRIVALS: schemas.ARRIVALS,
     LOAD_RUNS: schemas.LOAD_RUNS,
     CHECK_RULES: schemas.CHECK_RULES,
+    CITY_ADDITIONS: schemas.CITIES,
+    LANDING_REPAIRS: schemas.LANDING_REPAIRS,
 }
 
 # The cities that are tracked when no table of cities is given.

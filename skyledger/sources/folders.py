@@ -33,6 +33,14 @@ class Folder:
     def _fs(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
+    @property
+    def parent(self) -> "Folder":
+        return Folder(self.spark, self.uri.rpartition("/")[0])
+
     @property
     def encoded_uri(self) -> str:
         return self._path.toUri().toASCIIString()
@@ -75,6 +83,23 @@ class Folder:
     def has_version(self, label: str) -> bool:
         return any(name.partition("-")[2] == label for name in self.names())
 
+    def move_to(self, target: "Folder") -> None:
+        """Rename this to ``target``, which must not exist while its parent does."""
+        if target.exists():
+            raise FileExistsError(f"{target.uri} was written by another job")
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not rename {self.uri} to {target.uri}")
+
+    def swap_into(self, target: "Folder") -> None:
+        """Move each entry of ``self/new`` into ``target``, and its namesake there to ``self/old``.
+
+        Nothing is deleted, and a swap that was stopped is finished by calling this again.
+        """
+        for name in (self / "new").names():
+            if (target / name).exists():
+                (target / name).move_to((self / "old").make() / name)
+            (self / "new" / name).move_to(target / name)
+
     @contextmanager
     def staged(self) -> Iterator["Folder"]:
         """Yield a hidden path to write to, and rename it to this one if the block succeeds.
@@ -82,13 +107,10 @@ class Folder:
         Readers see all of the content or none. That needs a file system with atomic renames, as
         Spark's default output committer and its streaming checkpoints do.
         """
-        stage = Folder(self.spark, f"{self.uri.rpartition('/')[0]}/_staging/{uuid4().hex}")
+        stage = self.parent / "_staging" / uuid4().hex
         try:
             yield stage
-            if self.exists():
-                raise FileExistsError(f"{self.uri} was written by another job")
-            if not self._fs.rename(stage._path, self._path):
-                raise OSError(f"could not rename {stage.uri} to {self.uri}")
+            stage.move_to(self)
         except BaseException:
             self._fs.delete(stage._path, True)
             raise
@@ -96,11 +118,15 @@ class Folder:
     def write_text(self, name: str, text: str) -> None:
         """Write a small new file, wholly or not at all."""
         with (self / name).staged() as stage:
-            stream = self._fs.create(stage._path, False)
-            try:
-                stream.write(text.encode())
-            finally:
-                stream.close()
+            stage.parent.write_text_in_place(stage.name, text)
+
+    def write_text_in_place(self, name: str, text: str) -> None:
+        """Write a small new file without a rename; a stop may leave it cut."""
+        stream = self._fs.create((self / name)._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open((self / name)._path)

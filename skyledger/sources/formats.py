@@ -1,6 +1,6 @@
 """File formats, with the options under which values survive writing and reading unchanged."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -61,6 +61,12 @@ def read_parquet(folder: Folder, schema: StructType) -> DataFrame:
     return folder.spark.read.schema(schema).parquet(folder.uri, recursiveFileLookup=True)
 
 
+def read_folders(spark: SparkSession, folders: Iterable[Folder], schema: StructType) -> DataFrame:
+    """``read_parquet`` of several folders, or of none. A missing folder has no rows."""
+    existing = (folder.uri for folder in folders if folder.exists())
+    return spark.read.schema(schema).parquet(*existing, recursiveFileLookup=True)
+
+
 def local_rows(
     spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: StructType
 ) -> DataFrame:

@@ -1,38 +1,34 @@
 """Landing as a tree of files, one multi-line JSON document each, as simple fetchers write it.
 
-On disk, names are percent-encoded so that spaces and accents suit every file system. Spark lists
-each file of a tree, so read a large one date by date and pack it into the landing store.
+The executors list and read the files. Spark's own readers would keep an entry for each of them in
+one place, and pass over empty files and names that start with a dot or an underscore.
 """
 
 import logging
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.paths import CITIES_FOLDER, path_city, path_date, path_stamp
-from skyledger.session import session_settings
+from skyledger.functions.times import date_array
 from skyledger.sources import documents
+from skyledger.sources.feed import distinct_dates
 from skyledger.sources.folders import Folder
 from skyledger.sources.scratch import materialize_observing
 
 log = logging.getLogger(__name__)
 
-_SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
-
 # An escaped name that is too long for one folder goes on in the next: "first part+/+the rest".
 _LONG_NAME = re.compile("[^/]{250}(?=[^/])")
 _BREAK = "+/+"
-
-# Left to itself, Spark starts a task for each city folder that it lists and each few dozen files.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "16k"}
+_FILES_PER_BATCH = 256
 
 
 @dataclass(frozen=True)
@@ -45,43 +41,32 @@ class TreeScan:
 
 @dataclass(frozen=True)
 class LandingTree:
-    """The landed files under ``root``, or only one logical date's; a missing folder has none.
+    """The landed files under ``root``; a missing folder has none.
 
-    Set ``escaped`` to false for a tree whose names were written as they are.
+    On disk, names are percent-encoded so that spaces and accents suit every file system. Set
+    ``escaped`` to false for a tree whose names were written as they are.
     """
 
     root: Folder
-    logical_date: date | None = None
     escaped: bool = True
 
     def files(self) -> DataFrame:
-        """The non-empty files in the shape that loads take."""
-        spark, cities = self.root.spark, self.root / CITIES_FOLDER
-        wanted = [cities / f"*/{self.logical_date}" if self.logical_date else cities]
-        if self.logical_date and self.escaped:
-            wanted.append(cities / "*+")
-        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        with session_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-            listed = reader.load([folder.uri for folder in wanted if folder.matches_anything()])
-        path = _decoded(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, ""))
-        below_root = F.substr(path, F.lit(len(re.sub(_SCHEME_AND_HOST, "", self.root.uri)) + 2))
-        found = listed.select(
-            below_root.alias("file_path"),
-            F.expr("make_valid_utf8(string(content)) AS content"),
-            F.col("modificationTime").alias("landed_at"),
-        )
-        return self._chosen(found)
-
-    def empty_files(self) -> DataFrame:
-        """The paths of the files of zero bytes, which Spark's readers pass over in silence."""
-        spark = self.root.spark
-        top = spark.range(1, numPartitions=1).select(F.lit(CITIES_FOLDER).alias("path"))
-        cities = _entries(self.root, top, recursive=False).where("size IS NULL")
-        date_folder = F.when(~cities.path.endswith("+"), F.lit(self.logical_date))
-        folders = cities.select(F.concat_ws("/", "path", date_folder).alias("path"))
-        spread = folders.repartition(spark.sparkContext.defaultParallelism, "path")
-        empty = _entries(self.root, spread, recursive=True).where("size = 0")
-        return self._chosen(empty.select(empty.path.alias("file_path")))
+        """All files, in the shape that loads take."""
+        top = self.root.spark.range(1).select(F.lit(CITIES_FOLDER).alias("path"))
+        cities = self._list(top, recursive=False).where("NOT is_file")
+        return self._read(self._list(cities, recursive=True))
+
+    def files_of(self, cities: DataFrame, dates: Sequence[date]) -> DataFrame:
+        """The files of these cities and logical dates. No other folder is listed or read."""
+        dated = _city_folders(cities).select("path", F.explode(date_array(dates)).alias("day"))
+        folders = dated.select(F.concat_ws("/", "path", "day").alias("path"))
+        return self._read(self._list(folders, recursive=True, spell=_speller(self.escaped)))
+
+    def dates_of(self, cities: DataFrame) -> list[date]:
+        """The logical dates for which one of the cities has a folder."""
+        entries = self._list(_city_folders(cities), recursive=False, spell=_speller(self.escaped))
+        folders = entries.select(F.concat(self._unescaped(), F.lit("/")).alias("folder"))
+        return distinct_dates(folders, path_date("folder"))
 
     def scan(self) -> TreeScan:
         """Read every file once: an outline of each document, and why the other files are none."""
@@ -96,10 +81,7 @@ class LandingTree:
             documents.envelope("content", "city STRING")["city"].alias("envelope_city"),
             "defect",
         )
-        empty = self.empty_files().withColumn("defect", F.lit("malformed"))
-        every_file = outlines.unionByName(empty, allowMissingColumns=True).hint("rebalance")
-        with session_settings(self.root.spark, _MANY_FILES_PER_TASK):
-            judged, seen = materialize_observing(every_file, unreadable="count(defect)")
+        judged, seen = materialize_observing(outlines, unreadable="count(defect)")
         if seen["unreadable"]:
             log.warning("%d unreadable files under %s", seen["unreadable"], self.root.uri)
         return TreeScan(
@@ -107,27 +89,68 @@ class LandingTree:
             judged.where("defect IS NOT NULL").selectExpr("file_path", "defect AS reason"),
         )
 
-    def _chosen(self, found: DataFrame) -> DataFrame:
-        """The files of the wanted date, each ``file_path`` as it was before it was escaped."""
-        if self.escaped:
-            found = found.withColumn("file_path", _decoded(F.replace("file_path", F.lit(_BREAK))))
-        day = self.logical_date
-        return found.where(path_date("file_path") == day) if day else found
+    def _list(
+        self, folders: DataFrame, recursive: bool, spell: Callable[[str], str] = str
+    ) -> DataFrame:
+        """The ``path`` on disk of whatever lies in each folder, whose own ``spell`` gives."""
+        root_uri = _arrow_uri(self.root)
+        entry = pa.schema({"path": pa.string(), "is_file": pa.bool_(), "modified": pa.int64()})
+
+        def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, base = FileSystem.from_uri(root_uri)
+            for batch in batches:
+                for folder in (f"{base}/{spell(path)}" for path in batch["path"].to_pylist()):
+                    if store.get_file_info(folder).type == FileType.Directory:
+                        found = store.get_file_info(FileSelector(folder, recursive=recursive))
+                        rows = [(e.path[len(base) + 1 :], e.is_file, e.mtime_ns) for e in found]
+                        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(entry)))
+
+        spread = _spread(folders.select("path"))
+        return spread.mapInArrow(list_each, "path STRING, is_file BOOLEAN, modified BIGINT")
+
+    def _read(self, entries: DataFrame) -> DataFrame:
+        """The listed files, spread over the tasks anew, since one folder may hold most of them."""
+        root_uri = _arrow_uri(self.root)
+
+        def read_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, base = FileSystem.from_uri(root_uri)
+
+            def content(path: str) -> bytes:
+                with store.open_input_file(f"{base}/{path}") as file:
+                    return file.read()
+
+            for batch in batches:
+                for start in range(0, len(batch), _FILES_PER_BATCH):
+                    some = batch.slice(start, _FILES_PER_BATCH)
+                    contents = pa.array(map(content, some["path"].to_pylist()), pa.binary())
+                    yield some.append_column("content", contents)
+
+        listed = _spread(entries.where("is_file").select("path", "modified"))
+        return listed.mapInArrow(read_each, "path STRING, modified BIGINT, content BINARY").select(
+            self._unescaped().alias("file_path"),
+            F.expr("make_valid_utf8(string(content)) AS content"),
+            F.expr("timestamp_micros(modified DIV 1000) AS landed_at"),
+        )
+
+    def _unescaped(self) -> Column:
+        if not self.escaped:
+            return F.col("path")
+        return F.url_decode(F.replace(F.replace("path", F.lit(_BREAK)), F.lit("+"), F.lit("%2B")))
 
 
 def write_tree(files: DataFrame, root: Folder) -> None:
     """Write each row as a file of its own, from the executors. A repeated task writes the same."""
-    root_uri = _arrow_uri(root)
+    root_uri, spell = _arrow_uri(root), _speller(escaped=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = FileSystem.from_uri(root_uri)
+        store, base = FileSystem.from_uri(root_uri)
         for batch in batches:
             for file in batch.to_pylist():
                 if {"", ".", ".."} & set(file["file_path"].split("/")):
                     raise ValueError(f"{file['file_path']!r} is not a path below the root")
-                path = f"{base}/" + _LONG_NAME.sub(rf"\g<0>{_BREAK}", quote(file["file_path"]))
-                file_system.create_dir(path.rpartition("/")[0])
-                with file_system.open_output_stream(path, compression=None) as stream:
+                path = f"{base}/{spell(file['file_path'])}"
+                store.create_dir(path.rpartition("/")[0])
+                with store.open_output_stream(path, compression=None) as stream:
                     stream.write(file["content"].encode())
             yield batch.select(["file_path"])
 
@@ -135,26 +158,20 @@ def write_tree(files: DataFrame, root: Folder) -> None:
     spread.mapInArrow(write, "file_path STRING").write.format("noop").mode("append").save()
 
 
-def _entries(root: Folder, folders: DataFrame, recursive: bool) -> DataFrame:
-    """What the executors find in each ``path`` below ``root``; a folder's ``size`` is null."""
-    root_uri = _arrow_uri(root)
+def _city_folders(cities: DataFrame) -> DataFrame:
+    named = cities.where("city RLIKE '^[^/]+$'")
+    return named.select(F.concat(F.lit(f"{CITIES_FOLDER}/"), "city").alias("path"))
 
-    def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = FileSystem.from_uri(root_uri)
-        for batch in batches:
-            for folder in batch["path"].to_pylist():
-                inside = FileSelector(f"{base}/{folder}", allow_not_found=True, recursive=recursive)
-                found = file_system.get_file_info(inside)
-                paths = pa.array([entry.path[len(base) + 1 :] for entry in found], pa.string())
-                sizes = pa.array([entry.size for entry in found], pa.int64())
-                yield pa.record_batch({"path": paths, "size": sizes})
 
-    return folders.mapInArrow(list_each, "path STRING, size BIGINT")
+def _spread(entries: DataFrame) -> DataFrame:
+    """Over all cores; left to itself, Spark would merge the tasks by the size of the names."""
+    return entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "path")
 
 
-def _arrow_uri(folder: Folder) -> str:
-    return folder.encoded_uri.replace("s3a://", "s3://", 1)
+def _speller(escaped: bool) -> Callable[[str], str]:
+    """How a path is spelled on disk, as a function that travels to the executors by itself."""
+    return (lambda path: _LONG_NAME.sub(rf"\g<0>{_BREAK}", quote(path))) if escaped else str
 
 
-def _decoded(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _arrow_uri(folder: Folder) -> str:
+    return folder.encoded_uri.replace("s3a://", "s3://", 1)

@@ -8,11 +8,13 @@ to a table.
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
-from typing import Any
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.schemas import conform
@@ -21,17 +23,21 @@ from skyledger.sources.formats import (
     OPTIONS,
     clustered,
     local_rows,
+    read_folders,
     read_parquet,
     write_files,
     write_observing,
 )
 
-_MARK = "skyledger.maintained"
-_MARKED = f"TBLPROPERTIES ('{_MARK}' = 'true')"
+# Holds a relation's folder in hex, since Spark blanks out values that look like a URL or secret.
+_FOLDER_PROPERTY = "skyledger.folder"
+_SOURCES = "_sources.json"
+_PATCHES = "_patches"
+_SLICE = "slice"
 
 
 class ForeignTableError(RuntimeError):
-    """The catalog has a relation of the wanted name that this library did not create."""
+    """The catalog has a relation of the wanted name that this warehouse did not create."""
 
 
 def quote(text: object) -> str:
@@ -39,6 +45,12 @@ def quote(text: object) -> str:
     return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def folder_of(spark: SparkSession, name: str) -> Folder | None:
+    """The folder of an existing relation, if this library created it."""
+    recorded = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_FOLDER_PROPERTY)
+    return Folder(spark, bytes.fromhex(recorded).decode()) if recorded else None
+
+
 @dataclass
 class Table:
     """A name in the catalog, its declared schema and the folder that holds its files."""
@@ -46,18 +58,21 @@ class Table:
     name: str
     schema: StructType
     folder: Folder
+    description: str | None = field(default=None, kw_only=True)
 
     def __post_init__(self) -> None:
-        if self.spark.catalog.tableExists(self.name):
-            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-            if _MARK not in properties:
-                raise ForeignTableError(f"{self.name} exists already; choose another database")
+        if self.exists() and folder_of(self.spark, self.name) != self.folder:
+            raise ForeignTableError(f"{self.name} exists already; choose another database")
+        self._declared: set[str] = set()
         self._publish()
 
     @property
     def spark(self) -> SparkSession:
         return self.folder.spark
 
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.name)
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
@@ -67,67 +82,123 @@ class Table:
 
     def _publish(self) -> None:
         """Make the catalog show what the folder holds now."""
-        self._point_table(self.name, self.folder)
 
-    def _point_table(self, name: str, location: Folder, file_format: str = "parquet") -> None:
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {quote(location.uri)}")
+    @property
+    def _properties(self) -> str:
+        comment = f"COMMENT {quote(self.description)} " if self.description else ""
+        return f"{comment}TBLPROPERTIES ('{_FOLDER_PROPERTY}' = '{self.folder.uri.encode().hex()}')"
+
+    def _point_table(
+        self,
+        name: str,
+        location: Folder,
+        file_format: str = "parquet",
+        schema: StructType | None = None,
+    ) -> None:
+        """Create a table over ``location``, or move it there and add the columns that it lacks."""
+        schema, sql = schema or self.schema, self.spark.sql
+        if name in self._declared or self.spark.catalog.tableExists(name):
+            sql(f"ALTER TABLE {name} SET LOCATION {quote(location.uri)}")
+            present = schema.names if name in self._declared else self.spark.table(name).columns
+            if lacking := [column for column in schema if column.name not in present]:
+                sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(lacking).toDDL()})")
         else:
-            self.spark.sql(
-                f"CREATE TABLE {name} ({self.schema.toDDL()}) USING {file_format} "
-                f"OPTIONS (recursiveFileLookup 'true') LOCATION {quote(location.uri)} {_MARKED}"
+            sql(
+                f"CREATE TABLE {name} ({schema.toDDL()}) USING {file_format} {self._properties} "
+                f"OPTIONS (recursiveFileLookup 'true') LOCATION {quote(location.uri)}"
             )
+        self._declared.add(name)
 
     def _replace_view(self, query: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} {_MARKED} AS {query}")
+        columns = ", ".join(
+            f"{column.name} COMMENT {quote(column.metadata.get('comment', ''))}"
+            for column in self.schema
+        )
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name} ({columns}) {self._properties} AS {query}"
+        )
 
 
 @dataclass
-class AppendTable(Table):
-    """Grows by named parts, each added wholly and at most once.
+class View(Table):
+    """Stores nothing; it enters the catalog when it is defined."""
+
+    def define(self, query: str) -> None:
+        self._replace_view(query)
 
-    It may start from ``history``, Parquet data that is read where it lies and never written to.
-    A table has one location, so with both a history and parts the name is a view that unites two.
-    """
 
-    history: Folder | None = None
+@dataclass
+class AppendTable(Table):
+    """Grows by named parts, each added wholly and at most once. They lie in ``parts``."""
+
+    def __post_init__(self) -> None:
+        self.parts = self.folder.newest_version() or self.folder.next_version("parts").make()
+        super().__post_init__()
 
     def has(self, part: str) -> bool:
-        return (self.folder / part).exists()
+        return (self.parts / part).exists()
 
     def append(self, rows: DataFrame, part: str) -> int:
         """Add the rows unless ``part`` was added before; return how many rows were added now."""
-        rows, added = conform(rows, self.schema), 0
+        rows, added = self.as_stored(rows), 0
         if not self.has(part):
-            with (self.folder / part).staged() as stage:
+            with (self.parts / part).staged() as stage:
                 added = write_observing(rows, stage, added="count(*)")["added"]
         self._publish()
         return added
 
-    def read_part(self, part: str) -> DataFrame:
-        return read_parquet(self.folder / part, self.schema)
+    def append_unseen(self, rows: DataFrame, part: str) -> int:
+        """``append`` only those rows that no earlier part has."""
+        if self.parts.names():
+            digest = F.sha2(F.to_json(F.struct(*self.schema.names), OPTIONS["json"]), 256)
+            seen = self.read().select(digest.alias("seen"))
+            rows = rows.join(seen, digest == F.col("seen"), "left_anti")
+        return self.append(rows, part)
+
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the columns that the table's files have."""
+        return conform(rows, self.schema)
+
+    def read_part(self, *parts: str) -> DataFrame:
+        return read_folders(self.spark, (self.parts / part for part in parts), self.schema)
+
+    @contextmanager
+    def rewritten(self, label: str) -> Iterator[Folder]:
+        """Yield a folder for parts that replace all earlier ones if the block succeeds.
+
+        Nothing may be appended meanwhile. Earlier parts keep their names, so none is added again.
+        """
+        version = self.folder.next_version(label)
+        with version.staged() as stage:
+            yield stage.make()
+            for part in self.parts.names():
+                (stage / part).make()
+        self.parts = version
+        self._publish()
+
+    def superseded(self) -> list[Folder]:
+        earlier = [self.folder / version for version in self.folder.names()[:-1]]
+        return [version / part for version in earlier for part in version.names()]
 
     def _publish(self) -> None:
-        if self.history and self.folder.names():
-            self._point_table(f"{self.name}_history", self.history)
-            self._point_table(f"{self.name}_parts", self.folder)
-            self._forget_unless("VIEW")
-            self._replace_view(f"TABLE {self.name}_history UNION ALL TABLE {self.name}_parts")
-        else:
-            self._forget_unless("TABLE")
-            self._point_table(self.name, self.history or self.folder)
+        self._point_table(self.name, self.parts)
 
-    def _forget_unless(self, kind: str) -> None:
-        """Take the name out of the catalog if it is of the other kind. Its files stay."""
-        if self.spark.catalog.tableExists(self.name):
-            is_view = self.spark.catalog.getTable(self.name).tableType == "VIEW"
-            if (found := "VIEW" if is_view else "TABLE") != kind:
-                self.spark.sql(f"DROP {found} {self.name}")
+
+class Draft(NamedTuple):
+    """Rows that are stored for a table but not yet shown by it."""
+
+    folder: Folder
+    rows: DataFrame
+    row_count: int
 
 
 @dataclass
 class SnapshotTable(Table):
-    """Is replaced as a whole; it enters the catalog with its first content."""
+    """Is replaced as a whole; it enters the catalog with its first content.
+
+    Content that was stored in slices can also be patched, a few slices at a time. A patch is
+    written whole and then swapped in, which the next writer finishes if it was stopped.
+    """
 
     def has(self, change: str) -> bool:
         return self.folder.has_version(change)
@@ -152,11 +223,60 @@ class SnapshotTable(Table):
         self._publish()
         return seen["written"]
 
+    def draft(self, rows: DataFrame) -> Draft:
+        """Store ``rows`` out of sight until the application ends. They may have further columns."""
+        conform(rows.select(*self.schema.names), self.schema)
+        stage = (self.folder / "_drafts").make_temporary() / "rows"
+        seen = write_observing(rows, stage, written="count(*)")
+        return Draft(stage, read_parquet(stage, rows.schema), seen["written"])
+
+    def adopt(self, draft: Draft) -> int:
+        """Make a draft the content, without writing it again, and count its rows."""
+        draft.folder.move_to(self.folder.next_version("rebuild"))
+        self._publish()
+        return draft.row_count
+
+    def replace_in_slices(self, rows: DataFrame, by: str, sources: Collection[str]) -> None:
+        """``replace`` with a slice per value of ``by``, noting what the rows were made from."""
+        with self.folder.next_version("sliced").staged() as stage:
+            self._write_slices(rows, by, stage)
+            stage.write_text_in_place(_SOURCES, json.dumps(sorted(sources)))
+        self._publish()
+
+    def patch(self, rows: DataFrame, by: str, sources: Collection[str]) -> None:
+        """Replace the slices that occur in ``rows``; the files of the others stay as they are."""
+        with (self.folder.newest_version() / _PATCHES).next_version("patch").staged() as stage:
+            self._write_slices(rows, by, stage / "new")
+            stage.write_text_in_place(_SOURCES, json.dumps(sorted(sources)))
+        self._publish()
+
+    def sources(self) -> set[str] | None:
+        """What the content was made from; None unless it is stored in slices."""
+        self._publish()
+        version = self.folder.newest_version()
+        if not version or not (version / _SOURCES).exists():
+            return None
+        newest = (version / _PATCHES).newest_version() or version
+        return set(json.loads(newest.read_text(_SOURCES)))
+
+    def read_slices(self, values: Iterable[object]) -> DataFrame:
+        version = self.folder.newest_version()
+        slices = (version / f"{_SLICE}={value}" for value in values)
+        return read_folders(self.spark, slices, self.schema)
+
     def superseded(self) -> list[Folder]:
-        return [self.folder / version for version in self.folder.names()[:-1]]
+        versions = [self.folder / version for version in self.folder.names()]
+        patches = [version / _PATCHES for version in versions[-1:]]
+        return versions[:-1] + [each / name / "old" for each in patches for name in each.names()]
+
+    def _write_slices(self, rows: DataFrame, by: str, target: Folder) -> None:
+        sliced = conform(rows, self.schema).withColumn(_SLICE, F.col(by))
+        write_files(clustered(sliced, _SLICE), target, partition_by=_SLICE)
 
     def _publish(self) -> None:
         if newest := self.folder.newest_version():
+            if patch := (newest / _PATCHES).newest_version():
+                patch.swap_into(newest)
             self._point_table(self.name, newest)
 
 
@@ -165,12 +285,14 @@ class PartitionedTable(Table):
     """Is replaced a few partitions at a time, all of them at the same moment.
 
     The files belong to the table ``{name}_versions``, partitioned by version and ``partition_by``.
-    ``name`` is a view that picks the newest version of each partition.
+    ``name`` is a view that picks the newest version of each partition. It computes the ``implied``
+    columns from the partition's value (SQL, by name), so that filters on them skip partitions too.
     """
 
     partition_by: str
     file_format: str = "parquet"
     sort_by: tuple[str, ...] = ()
+    implied: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self._values_by_version: dict[str, list[str]] = {}
@@ -252,9 +374,9 @@ class PartitionedTable(Table):
             f"version = {quote(version)} AND {self._among(values)}"
             for version, values in chosen.items()
         )
+        columns = ", ".join(f"{self.implied.get(n, n)} AS {n}" for n in self.schema.names)
         self._replace_view(
-            f"SELECT {', '.join(self.schema.names)} "
-            f"FROM {self.name}_versions WHERE {is_current or 'false'}"
+            f"SELECT {columns} FROM {self.name}_versions WHERE {is_current or 'false'}"
         )
 
 

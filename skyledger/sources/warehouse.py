@@ -1,7 +1,9 @@
 """The warehouse: which databases and tables exist, and where their files lie."""
 
+import json
 import re
 from dataclasses import dataclass
+from functools import cached_property
 from typing import TypeVar
 from uuid import uuid4
 
@@ -9,10 +11,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
+from skyledger.schemas import Measure
+from skyledger.sources.bronze_table import HISTORY_POINTER, BronzeTable
 from skyledger.sources.feed import HISTORY, Feed
 from skyledger.sources.folders import Folder
 from skyledger.sources.scratch import output_folder
-from skyledger.sources.tables import AppendTable, SnapshotTable, Table, quote
+from skyledger.sources.tables import SnapshotTable, Table, View, folder_of, quote
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -23,7 +27,7 @@ RELATIONS = {
     "gold": "mart_weather_daily",
 }
 
-_HISTORY_POINTER = "_history.txt"
+_COLUMN_NAME = re.compile("[a-z][a-z0-9_]*")
 
 Kind = TypeVar("Kind", bound=Table)
 
@@ -56,7 +60,6 @@ class Warehouse:
         self.root = Folder.at(spark, root)
         self.databases = databases
         self._tables: dict[str, Table] = {}
-        self._bronze: AppendTable | None = None
         for layer in LAYERS:
             location = quote((self.root / layer).uri)
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {databases.of(layer)} LOCATION {location}")
@@ -68,6 +71,13 @@ class Warehouse:
         names = {layer: f"{Databases().of(layer)}_{suffix}" for layer in LAYERS}
         return cls(spark, output_folder(spark).uri, Databases(**names))
 
+    @classmethod
+    def named(cls, spark: SparkSession, databases: Databases) -> "Warehouse":
+        """The warehouse that the catalog has under these names, or else a new one."""
+        bronze = f"{databases.of('bronze')}.{RELATIONS['bronze']}"
+        known = spark.catalog.tableExists(bronze) and folder_of(spark, bronze)
+        return cls(spark, (known.parent.parent if known else output_folder(spark)).uri, databases)
+
     @classmethod
     def over_history(cls, feed: Feed) -> "Warehouse":
         """A fresh warehouse whose bronze starts as the feed's history."""
@@ -93,34 +103,51 @@ class Warehouse:
 
         A warehouse that has a bronze table already keeps it as it is.
         """
-        history = Folder.at(self.spark, path)
+        history, versions = Folder.at(self.spark, path), self.root / "bronze" / RELATIONS["bronze"]
         if not history.exists():
             raise FileNotFoundError(path)
-        if not self.bronze_versions.newest_version():
-            with self.bronze_versions.next_version("adopted").staged() as stage:
-                stage.write_text(_HISTORY_POINTER, history.uri)
+        if not versions.newest_version():
+            with versions.next_version("adopted").staged() as stage:
+                stage.write_text_in_place(HISTORY_POINTER, history.uri)
+
+    @cached_property
+    def measures(self) -> list[Measure]:
+        """The measures that were added to temperature and humidity, in that order."""
+        folder = self.root / "measures"
+        return [Measure(*json.loads(folder.read_text(name))) for name in folder.names()]
+
+    @property
+    def measure_names(self) -> list[str]:
+        return [measure.name for measure in self.measures]
+
+    def add_measure(self, measure: Measure) -> None:
+        """Give the layers columns for ``measure`` unless they have them. No file is rewritten."""
+        if measure in self.measures:
+            return
+        for layer in LAYERS:
+            names = schemas.of_layer(layer, [*self.measures, measure]).names
+            if len(set(names)) < len(names) or not all(map(_COLUMN_NAME.fullmatch, names)):
+                raise ValueError(f"{measure} gives {layer} a repeated or unusable column name")
+        record = (self.root / "measures").make().next_version(f"{measure.name}.json")
+        record.parent.write_text(record.name, json.dumps(measure))
+        self.measures.append(measure)
+        self._tables.clear()
 
     @property
-    def bronze_versions(self) -> Folder:
-        """Holds the first bronze folder and each one that compaction has written since."""
-        return self.root / "bronze" / RELATIONS["bronze"]
+    def bronze(self) -> BronzeTable:
+        return self._layer(BronzeTable, "bronze")
 
     @property
-    def bronze(self) -> AppendTable:
-        return self._bronze or self.open_bronze()
-
-    def open_bronze(self) -> AppendTable:
-        """Point the bronze table, and all later appends, at its newest folder."""
-        versions, history = self.bronze_versions, None
-        folder = versions.newest_version() or versions.next_version("loads").make()
-        if (folder / _HISTORY_POINTER).exists():
-            history = Folder(self.spark, folder.read_text(_HISTORY_POINTER))
-        self._bronze = AppendTable(self.relation("bronze"), schemas.BRONZE, folder, history)
-        return self._bronze
+    def silver(self) -> View:
+        return self._layer(View, "silver")
 
     @property
     def gold(self) -> SnapshotTable:
-        return self.table(SnapshotTable, "gold", RELATIONS["gold"], schemas.GOLD)
+        return self._layer(SnapshotTable, "gold")
+
+    def _layer(self, kind: type[Kind], layer: str) -> Kind:
+        schema, description = schemas.of_layer(layer, self.measures), schemas.DESCRIPTIONS[layer]
+        return self.table(kind, layer, RELATIONS[layer], schema, description=description)
 
     def artifacts(self, name: str) -> Folder:
         """The folder of numbered versions of something that is no table, such as a model."""

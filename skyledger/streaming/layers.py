@@ -5,15 +5,17 @@ ever-growing state store, the stored tables are the memory: a micro-batch reads
 touches.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import schemas
 from skyledger.functions.times import date_ranges, utc_date
-from skyledger.layers import bronze, silver
-from skyledger.layers.city_days import CityDays
+from skyledger.layers import bronze, gold
 from skyledger.plans import batches
+from skyledger.plans.rollback import withdrawn_rows
 from skyledger.sources.feed import ARRIVALS, HISTORY, LANDING_FILES, Feed, distinct_dates
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import micro_batches
@@ -44,16 +46,14 @@ def upsert_silver_continuously(
 def refresh_gold_continuously(
     warehouse: Warehouse, rows: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Merge bronze rows into stored silver and recompute their city-days in stored gold.
+    """Append the rows that bronze lacks and recompute their city-days in the gold table.
 
-    A minimum or maximum cannot be taken back, so corrected days are aggregated anew.
+    A minimum or maximum cannot be taken back, so those days are aggregated anew from all of bronze.
     """
 
     def refresh(batch: DataFrame, name: str) -> None:
-        batches.merge_into_silver(warehouse, batch, name)
-        touched = CityDays.of(silver.usable(batch))
-        readings = batches.stored_silver(warehouse).read_partitions(touched.dates)
-        batches.refresh_gold_days(warehouse, readings, touched, name)
+        _append_first_deliveries(warehouse, batch, name)
+        gold.catch_up(warehouse)
 
     return micro_batches.start(rows, warehouse, "gold", refresh, every)
 
@@ -77,12 +77,15 @@ def filter_replays(
     warehouse: Warehouse, rows: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append rows to bronze unless they were delivered before. A real reload differs and passes."""
+    append = partial(_append_first_deliveries, warehouse)
+    return micro_batches.start(rows, warehouse, "deliveries", append, every)
 
-    def append(batch: DataFrame, name: str) -> None:
-        deliveries = batch.select(*schemas.BRONZE.names)
-        warehouse.bronze.append(first_deliveries(deliveries, warehouse.bronze.read()), name)
 
-    return micro_batches.start(rows, warehouse, "deliveries", append, every)
+def _append_first_deliveries(warehouse: Warehouse, batch: DataFrame, name: str) -> None:
+    delivered = warehouse.bronze.read_with_archive().union(withdrawn_rows(warehouse).read())
+    columns = schemas.BRONZE.names
+    new = first_deliveries(batch.select(columns), delivered.select(columns))
+    warehouse.bronze.append(new, name)
 
 
 def stream_landing_to_bronze(
@@ -106,10 +109,10 @@ def stream_silver_upsert(
 def stream_gold_daily(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream the arrivals into stored gold and return that."""
+    """Stream the arrivals into bronze and the gold table and return that."""
     feed, warehouse = Feed(spark, data_dir), warehouse or Warehouse.fresh(spark)
     refresh_gold_continuously(warehouse, feed.stream(ARRIVALS)).awaitTermination()
-    return batches.stored_gold(warehouse).read().select(*schemas.GOLD.names)
+    return warehouse.gold.read()
 
 
 def stream_replay_filter(

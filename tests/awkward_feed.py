@@ -113,6 +113,8 @@ def tables() -> dict[str, list[dict]]:
             row | {"batch_date": date(2024, 3, chance.choice([25, 26]))} for row in arrived
         ],
         "landing_files": _files(),
+        "city_additions": [city("Alder", 1.0, 2.0), city("alder", 3.0, 4.0), city("no files")],
+        "landing_repairs": _repairs(),
         "forecast_responses": _responses(chance),
         "load_runs": [
             {"run_id": n, "logical_date": day, "started_at": utc(at), "run_type": "manual"}
@@ -172,6 +174,21 @@ def _files():
     return files + [landed(document()) | {"file_path": path} for path in ODD_PATHS]
 
 
+def _repairs():
+    """Uploads for the first files: good ones, a broken one after a good one, and ties."""
+    good = document(hours(count=2))
+    uploads = [(0, good, 1), (1, good, 1), (1, "{", 2), (2, "{", 1), (2, good, 1), (6, good, 1)]
+    return [
+        {
+            "repair_id": number,
+            "file_path": _files()[file]["file_path"],
+            "content": content,
+            "repaired_at": utc(f"2024-04-0{day} 00:00"),
+        }
+        for number, (file, content, day) in enumerate(uploads)
+    ]
+
+
 def _responses(chance):
     rows = [
         answer(number, body, at=f"2024-03-10 02:{number:02d}:00.000123")

@@ -8,14 +8,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from skyledger.sources.feed import SCHEMAS
-
 
 def run_sql(sql: str, data_dir: Path) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in data_dir.glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -6,7 +6,7 @@ import pytest
 from skyledger.layers import city_days
 from skyledger.session import build_session, local_settings, session_settings
 from skyledger.sources.folders import Folder
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.warehouse import LAYERS, Databases, Warehouse
 from tests import awkward_feed
 from tests.rows import write_feed
 
@@ -49,6 +49,14 @@ def warehouse(spark):
     return Warehouse.fresh(spark)
 
 
+@pytest.fixture
+def usual_names(spark):
+    """Takes the usual databases out of the catalog afterwards, so that they are free again."""
+    yield
+    for layer in LAYERS:
+        spark.sql(f"DROP DATABASE IF EXISTS {Databases().of(layer)} CASCADE")
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder.at(spark, tmp_path / "a folder")

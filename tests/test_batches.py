@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.layers import city_days, gold, silver
-from skyledger.plans import batches
+from skyledger.plans import batches, publishing
+from skyledger.reports.dashboards import gold_newest_first
 from skyledger.schemas import SchemaMismatchError
-from skyledger.sources.tables import LogTable, PartitionedTable
+from skyledger.sources.folders import Folder
+from skyledger.sources.tables import LogTable, PartitionedTable, SnapshotTable
+from skyledger.streaming.layers import stream_gold_daily
 from tests import awkward_feed
 from tests.compare import assert_same_rows
-from tests.rows import DAY, MIDNIGHT, arrivals_of, bronze_of, reading, values
+from tests.rows import DAY, MIDNIGHT, arrivals_of, bronze_of, reading, values, write_feed
 from tests.stops import stopped_at
 
 MONDAY, TUESDAY = date(2024, 4, 1), date(2024, 4, 2)
@@ -62,14 +65,14 @@ def test_a_stored_reading_yields_only_to_a_strictly_greater_one(spark, warehouse
     before = table.partitions()
     batches.merge_into_silver(warehouse, bronze_of(spark, batch), "batch")
 
-    merged = table.read_partitions([DAY])
+    merged = table.read().where(F.col("weather_date") == DAY)
     assert values(merged, "city", "temperature_celsius", "inserted_by", "written_by") == [
         ("corrected", 1.0, "start", "batch"),
         ("new", 20.0, "batch", "batch"),
         ("repeated", 20.0, "start", "start"),
         ("stale", 20.0, "start", "start"),
     ]
-    assert table.partitions()["2024-03-30"] == before["2024-03-30"]
+    assert table.partitions()["2024-03-30_0_of_1"] == before["2024-03-30_0_of_1"]
     assert values(batches.merge_quarantine(warehouse).read(), "time") == ["noon"]
 
 
@@ -79,7 +82,7 @@ def test_merging_backwards_and_after_a_stop_still_gives_silver(warehouse, histor
 
     def merge_all():
         for rows, name in backwards:
-            batches.merge_into_silver(warehouse, rows, name)
+            batches.merge_into_silver(warehouse, rows, name, slice_rows=300)
 
     with stopped_at(PartitionedTable, "replace", call=2):
         merge_all()
@@ -90,6 +93,19 @@ def test_merging_backwards_and_after_a_stop_still_gives_silver(warehouse, histor
     assert_same_rows(batches.merge_quarantine(warehouse).read(), silver.malformed(everything))
 
 
+def test_only_slices_in_which_a_row_wins_are_written_again(spark, warehouse):
+    stored = bronze_of(spark, [reading(city=str(number)) for number in range(40)])
+    batches.merge_into_silver(warehouse, stored, "start", slice_rows=10)
+    table = batches.stored_silver(warehouse)
+    before = set(table.read().inputFiles())
+    batches.merge_into_silver(warehouse, stored, "repeats")
+    assert len(before) == 4 and set(table.read().inputFiles()) == before
+
+    batches.merge_into_silver(warehouse, bronze_of(spark, [reading(city="7", loaded=LATER)]), "one")
+    assert len(before - set(table.read().inputFiles())) == 1
+    assert values(table.read(), "written_by") == ["one"] + ["start"] * 39
+
+
 def test_too_many_city_days_to_broadcast_still_narrow_bronze(spark, monkeypatch):
     monkeypatch.setattr(city_days, "MAX_BROADCAST_BYTES", 3000)
     names = [None, *map(str, range(1000))]
@@ -104,23 +120,41 @@ def test_too_many_city_days_to_broadcast_still_narrow_bronze(spark, monkeypatch)
 
 def test_a_position_that_loses_its_readings_leaves_gold(spark, warehouse):
     warehouse.bronze.append(bronze_of(spark, [reading(city=None), reading(EVE)]), "start")
+    gold.catch_up(warehouse)
+    files_before = warehouse.gold.read().inputFiles()
     moved = reading(city=None, latitude=11.0, loaded=LATER, batch_date=MONDAY)
     batches.refresh_gold_by_batch(warehouse, arrivals_of(spark, [moved]))
 
-    assert values(batches.stored_gold(warehouse).read(), "city", "latitude", "computed_by") == [
-        (None, 11.0, f"batch-{MONDAY}"),
-        ("alder", 10.0, batches.STARTING_BATCH),
-    ]
+    assert values(warehouse.gold.read(), "city", "latitude") == [(None, 11.0), ("alder", 10.0)]
+    (untouched,) = set(files_before) & set(warehouse.gold.read().inputFiles())
+    assert "2024-03-30" in untouched
+    assert spark.catalog.getTable(warehouse.gold.name).tableType != "VIEW"
 
 
 @pytest.mark.usefixtures("without_broadcast")
-def test_gold_stopped_between_append_and_refresh_ends_as_a_rebuild(warehouse, history, arrivals):
+def test_gold_stopped_before_and_amid_a_refresh_ends_as_a_rebuild(warehouse, history, arrivals):
     warehouse.bronze.append(history, "history")
-    with stopped_at(batches, "refresh_gold_days"):
+    with stopped_at(SnapshotTable, "patch"):
+        batches.refresh_gold_by_batch(warehouse, arrivals)
+    with stopped_at(Folder, "move_to", call=3):
         batches.refresh_gold_by_batch(warehouse, arrivals)
     for _ in range(2):
         batches.refresh_gold_by_batch(warehouse, arrivals)
 
     everything = history.union(arrivals.drop("batch_date"))
     assert_same_rows(warehouse.bronze.read(), everything)
-    assert_same_rows(batches.stored_gold(warehouse).read(), gold.daily(silver.hourly(everything)))
+    assert_same_rows(warehouse.gold.read(), gold.daily(silver.hourly(everything)))
+
+
+def test_every_writer_and_reader_shares_one_gold(spark, warehouse, history, arrivals, tmp_path):
+    folder = str(write_feed(tmp_path, **awkward_feed.tables()))
+    everything = history.union(arrivals.drop("batch_date"))
+    rebuilt = gold.daily(silver.hourly(everything)).toArrow()
+    warehouse.bronze.append(history, "history")
+    gold.build(warehouse)
+
+    for writer in (batches.gold_incremental_refresh, stream_gold_daily):
+        assert_same_rows(writer(spark, folder, warehouse), rebuilt)
+        for reader in (gold_newest_first, publishing.gold_report_export):
+            assert_same_rows(reader(spark, folder, warehouse), rebuilt)
+    assert_same_rows(warehouse.bronze.read(), everything)

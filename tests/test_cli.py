@@ -6,8 +6,20 @@ import pytest
 
 from skyledger import cli
 from skyledger.jobs import JOBS
+from skyledger.sources.feed import HISTORY
 from skyledger.sources.warehouse import LAYERS
-from tests.rows import DAY, answer, city, document, hours, landed, values, write_feed
+from tests.rows import (
+    DAY,
+    answer,
+    city,
+    document,
+    hours,
+    landed,
+    reading,
+    values,
+    write_feed,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -43,6 +55,27 @@ def test_bad_data_has_its_own_exit_status(run, capsys):
     assert capsys.readouterr().out.count("skipped") == 3
 
 
+def test_jobs_that_report_a_failed_check_exit_with_that_status(run, tmp_path, capsys):
+    write_table(tmp_path / "feed" / f"{HISTORY}.parquet", HISTORY, [reading(city=None)])
+    assert run("job", "warehouse_bootstrap") == 0
+    assert run("job", "gated_refresh") == run("job", "gold_checks") == cli.BAD_DATA
+    capsys.readouterr()
+    assert run("check") == cli.BAD_DATA
+    shown = capsys.readouterr().out
+    assert (shown.count("true"), shown.count("false")) == (7, 2)
+
+
+def test_a_range_of_dates_is_run_from_a_tree_once(run, tmp_path, capsys):
+    for file in (landed(document(hours())), landed(document(), day="2024-03-29")):
+        (tmp_path / file["file_path"]).parent.mkdir(parents=True)
+        (tmp_path / file["file_path"]).write_text(file["content"])
+    for _ in range(2):
+        assert run("daily", f"--tree={tmp_path}", "--date=2024-03-30", f"--last={DAY}") == 0
+    assert run("check") == 0
+    assert run("sql", "SELECT concat(count(*), ' rows') FROM {db}.raw_weather_hourly") == 0
+    assert "24 rows" in capsys.readouterr().out
+
+
 def test_a_job_takes_its_date_and_the_warehouse(run, capsys):
     assert run("job", "bronze_load_day", "--date=2024-03-30") == 0
     assert run("backfill", "--layers", "bronze") == 0

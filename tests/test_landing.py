@@ -160,8 +160,9 @@ def test_one_date_of_a_plainly_named_tree_loads_into_bronze(spark, warehouse, tm
         path = Path(tmp_path, file["file_path"])
         path.parent.mkdir(parents=True)
         path.write_text(file["content"])
-    files = LandingTree(Folder.at(spark, tmp_path), DAY, escaped=False).files()
-    bronze.load(warehouse, files, cities_of(spark, "são tomé"))
+    tree = LandingTree(Folder.at(spark, tmp_path), escaped=False)
+    cities = cities_of(spark, "são tomé")
+    bronze.load(warehouse, tree.files_of(cities, [DAY]), cities)
     assert values(warehouse.bronze.read(), "source_file") == [landed("", "são tomé")["file_path"]]
 
 
@@ -169,12 +170,14 @@ def test_a_long_accented_name_fits_into_a_tree(spark, folder):
     name = "é" * 80
     write_tree(files_of(spark, [landed("{}", name), landed("", name, NEXT_DAY)]), folder)
     assert values(LandingTree(folder).scan().documents, "city") == [name]
-    assert [LandingTree(folder, day).empty_files().count() for day in (DAY, NEXT_DAY)] == [0, 1]
+    empty = LandingTree(folder).files_of(cities_of(spark, name), [NEXT_DAY])
+    assert values(empty, "content") == [""]
+    assert LandingTree(folder).dates_of(cities_of(spark, name)) == [DAY, NEXT_DAY]
 
 
-def test_a_missing_or_empty_tree_has_no_files(folder):
+def test_a_missing_or_empty_tree_has_no_files(spark, folder):
     assert LandingTree(folder).scan().documents.isEmpty()
-    assert LandingTree(folder.make(), DAY).files().isEmpty()
+    assert LandingTree(folder.make()).files_of(cities_of(spark, "alder"), [DAY]).isEmpty()
 
 
 def test_no_file_is_written_outside_the_tree(spark, folder):

@@ -3,16 +3,21 @@
 import io
 import re
 from contextlib import redirect_stdout
+from datetime import timedelta
+from unittest import mock
 
 import pytest
 
 from skyledger.layers import bronze, gold, landing, silver
 from skyledger.layers.city_days import CityDays
-from skyledger.reports import dashboards
+from skyledger.plans import batches, compaction
+from skyledger.plans.bootstrap import bootstrap
+from skyledger.plans.reloads import backfill_run
+from skyledger.reports import dashboards, distribution
 from skyledger.session import session_settings
-from skyledger.sources.feed import Feed
+from skyledger.sources.feed import HISTORY, Feed
 from skyledger.sources.warehouse import Warehouse
-from tests.rows import DAY, bronze_of, reading
+from tests.rows import DAY, bronze_of, reading, utc
 
 
 @pytest.fixture(scope="module")
@@ -67,8 +72,44 @@ def test_a_refresh_lets_parquet_skip_the_untouched_dates(spark, feed):
 
 def test_one_logical_date_reads_only_its_folder(feed, warehouse):
     landing.put_files(warehouse, feed.landing_files)
-    plan = plan_of(landing.stored_files(warehouse, DAY))
-    assert re.search(rf"\(1 paths\)\[\S*/logical_date={DAY}\]", plan)
+    loaded = bronze.files_of_dates(landing.store(warehouse).read(), [DAY])
+    for files in (landing.stored_files(warehouse, DAY), loaded):
+        assert re.search(rf"\(1 paths\)\[\S*/logical_date={DAY}\]", plan_of(files))
+
+
+def test_a_day_and_a_ranged_backfill_push_their_dates_to_parquet(feed, warehouse, monkeypatch):
+    load = mock.Mock(return_value=bronze.LoadReport("load", 1, 0, 1, 0))
+    monkeypatch.setattr(bronze, "load", load)
+    bronze.load_day(warehouse, feed.landing_files, feed.cities, DAY)
+    backfill = backfill_run(warehouse, feed.landing_files, feed.cities, DAY - timedelta(1), DAY)
+    backfill.only(layers=["bronze"]).execute()
+
+    assert load.call_count == 2
+    for call in load.call_args_list:
+        assert re.search(rf"PushedFilters: .*Contains\(file_path,/{DAY}/\)", plan_of(call.args[1]))
+
+
+def test_one_day_of_silver_is_pushed_to_parquet_also_after_a_compaction(feed, warehouse):
+    def assert_pushed():
+        day = silver.published(warehouse).where(f"weather_date = '{DAY}'")
+        assert re.search(rf"PushedFilters: .*EqualTo\(weather_date,{DAY}\)", plan_of(day))
+
+    bootstrap(warehouse, feed.path(HISTORY))
+    assert_pushed()
+    compaction.compact_bronze(warehouse, utc("2024-03-18 00:00"))
+    assert_pushed()
+
+
+def test_one_day_of_stored_silver_reads_only_its_folder(spark, warehouse):
+    two_days = bronze_of(spark, [reading(), reading("2024-01-01T00:00")])
+    batches.merge_into_silver(warehouse, two_days, "start")
+    plan = plan_of(batches.stored_silver(warehouse).read().where(f"weather_date = '{DAY}'"))
+    assert re.search(rf"\(1 paths\)\[\S*/slice={DAY}_0_of_1\]", plan)
+
+
+def test_a_sample_is_thinned_out_before_its_shuffle(feed):
+    plan = plan_of(distribution.sample_per_city(feed.history))
+    assert re.search(r"WindowGroupLimit .* 24, Partial", plan)
 
 
 def test_each_task_passes_on_only_its_own_leaders(feed, view):

@@ -2,22 +2,26 @@
 
 import json
 from datetime import date
+from unittest import mock
 
 import pytest
 
+from skyledger.audits import landed_files
 from skyledger.layers import bronze, gold, landing, silver
 from skyledger.operators.checks import DataQualityError
-from skyledger.plans import reloads
-from skyledger.plans.daily import day_run
+from skyledger.plans import reloads, tree_runs
+from skyledger.plans.daily import daily_run, day_run
 from skyledger.plans.refresh import refresh_run
 from skyledger.sources.forecast_service import ForecastService
-from skyledger.sources.tables import LogTable
+from skyledger.sources.landing_tree import LandingTree, write_tree
+from skyledger.sources.tables import LogTable, SnapshotTable
 from tests.compare import assert_same_rows
 from tests.rows import (
     DAY,
     answer,
     bronze_of,
     cities_of,
+    city,
     document,
     files_of,
     hours,
@@ -25,9 +29,12 @@ from tests.rows import (
     reading,
     responses_of,
     values,
+    write_feed,
 )
 from tests.stops import stopped_at
 
+DATES = [date(2024, 4, day) for day in (1, 2, 3)]
+
 
 @pytest.fixture
 def cities(spark):
@@ -113,7 +120,7 @@ def test_a_failed_gold_check_fails_the_run_and_leaves_gold_in_place(spark, wareh
 
 def test_a_resumed_run_does_not_let_rows_loaded_meanwhile_past_the_gate(spark, warehouse, cities):
     run = refresh_run(warehouse, cities)
-    with stopped_at(gold, "build"):
+    with stopped_at(SnapshotTable, "adopt"):
         run.execute()
     warehouse.bronze.append(bronze_of(spark, [reading(city="birch")]), "stray")
     with pytest.raises(DataQualityError):
@@ -142,3 +149,76 @@ def test_finishing_a_load_appends_what_is_missing_and_then_nothing(spark, wareho
     second = reloads.load_missing_rows(warehouse, files_of(spark, [file]), cities)
     assert values(warehouse.bronze.read_part(first.name), "time") == ["b", "b"]
     assert second.rows_inserted == 0
+
+
+def test_a_restart_at_any_step_of_the_last_date_keeps_its_readings(spark, warehouse, tmp_path):
+    # Each date forecasts the hours of the last one too, so an older load must not come again.
+    answers = [
+        answer(day.day, document(hours(day) + hours(DATES[-1]), temps=[day.day] * 48), day=day)
+        for day in DATES
+    ]
+    folder = str(write_feed(tmp_path, cities=[city("alder")], forecast_responses=answers))
+    stops = [
+        (landing, "land", 3),
+        (bronze, "load_day", 1),
+        (silver, "build", 1),
+        (gold, "draft_checking_silver", 1),
+        (SnapshotTable, "adopt", 1),
+        (gold, "check", 1),
+    ]
+    for stop in stops:
+        with stopped_at(*stop):
+            daily_run(spark, folder, warehouse)
+    for _ in range(2):
+        days = values(daily_run(spark, folder, warehouse), "weather_date", "avg_temp_celsius")
+        assert days == [(day, day.day) for day in DATES]
+        assert warehouse.bronze.read().count() == 3 * 48
+
+
+def test_a_refresh_computes_silver_once_and_publishes_what_it_checked(
+    spark, warehouse, cities, monkeypatch
+):
+    warehouse.bronze.append(bronze_of(spark, [reading()]), "clean")
+    reads, adopt = mock.Mock(wraps=silver.published), SnapshotTable.adopt
+
+    def adopt_after_a_load(table, draft):
+        warehouse.bronze.append(bronze_of(spark, [reading(city="birch")]), "stray")
+        return adopt(table, draft)
+
+    monkeypatch.setattr(silver, "published", reads)
+    monkeypatch.setattr(SnapshotTable, "adopt", adopt_after_a_load)
+    refresh_run(warehouse, cities).execute()
+    assert reads.call_count == 1 and values(warehouse.gold.read(), "city") == ["alder"]
+
+
+def test_a_stopped_run_of_a_tree_goes_on_at_its_date(spark, warehouse, folder):
+    first, _, last = DATES
+    files = [
+        landed(document(hours(count=2)), day=first),
+        landed("", day=first, stamp="empty"),
+        landed(document(hours(count=3)), day=last) | {"file_path": f"weather/raw/alder/{last}/_x"},
+        landed(document(), day=DAY),
+    ]
+    write_tree(files_of(spark, files), folder)
+    arguments = warehouse, LandingTree(folder), cities_of(spark, "alder", "birch"), [last, first]
+    with stopped_at(silver, "build", call=2):
+        tree_runs.run_tree_dates(*arguments)
+    outcomes = tree_runs.run_tree_dates(*arguments)
+
+    assert values(outcomes, *outcomes.columns) == [
+        (first, "alder", 1, 1, 2, files[0]["file_path"], 2),
+        (first, "birch", 0, 0, 0, None, 0),
+        (last, "alder", 1, 0, 3, files[2]["file_path"], 3),
+        (last, "birch", 0, 0, 0, None, 0),
+    ]
+    assert warehouse.bronze.read().count() == 5
+    assert values(bronze.quarantine(warehouse).read(), "content", "reason") == [("", "malformed")]
+
+
+def test_repeated_jobs_quarantine_nothing_twice(spark, warehouse, tmp_path):
+    tables = {"forecast_responses": [answer(1, None, status=None)], "landing_files": [landed("")]}
+    folder = str(write_feed(tmp_path, cities=[city("alder")], **tables))
+    for job in (landing.landing_ingest, landed_files.landing_file_audit) * 2:
+        job(spark, folder, warehouse)
+    assert landing.quarantine(warehouse).read().count() == 1
+    assert bronze.quarantine(warehouse).read().count() == 1

@@ -8,7 +8,7 @@ from pyspark import SparkContext, TaskContext
 
 from skyledger import catalog, schemas
 from skyledger.layers import gold
-from skyledger.plans.bootstrap import bootstrap, list_layers
+from skyledger.plans.bootstrap import bootstrap, list_layers, warehouse_bootstrap
 from skyledger.session import session_settings, set_where_unset
 from skyledger.sources import scratch
 from skyledger.sources.feed import HISTORY
@@ -19,7 +19,7 @@ from skyledger.sources.tables import (
     SnapshotTable,
 )
 from skyledger.sources.warehouse import LAYERS, Databases, Warehouse
-from tests.rows import bronze_of, reading, table_of, values, write_table
+from tests.rows import bronze_of, reading, table_of, values, write_feed, write_table
 
 SCHEMA = schemas.table(schemas.column("x", schemas.BIGINT), schemas.column("day", schemas.DATE))
 FIRST, SECOND = date(2024, 3, 1), date(2024, 3, 2)
@@ -140,6 +140,18 @@ def test_an_empty_catalog_finds_the_warehouse_again(spark, warehouse, tmp_path):
     assert values(list_layers(reopened), "row_count") == [2, 2, 2]
 
 
+@pytest.mark.usefixtures("usual_names")
+def test_a_second_bootstrap_keeps_bronze_a_table_with_its_loads(spark, tmp_path):
+    folder = str(write_feed(tmp_path, raw_weather_hourly=[reading()]))
+    warehouse_bootstrap(spark, folder)
+    Warehouse.named(spark, Databases()).bronze.append(bronze_of(spark, [reading()]), "again")
+
+    listed = values(warehouse_bootstrap(spark, folder), "layer", "kind", "row_count")
+    assert listed == [("bronze", "table", 2), ("gold", "table", 1), ("silver", "view", 1)]
+    with pytest.raises(ForeignTableError):
+        bootstrap(Warehouse(spark, f"{tmp_path}/elsewhere"))
+
+
 def test_every_column_of_the_layers_is_described_in_the_catalog(spark, warehouse):
     bootstrap(warehouse)
     for layer in LAYERS:

@@ -1,17 +1,22 @@
 """Compaction, publishing, export and restore lose nothing and keep readers served."""
 
+import csv
+import io
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
 from skyledger import catalog
-from skyledger.audits import revisions
+from skyledger.audits import loads, revisions
 from skyledger.layers import bronze, gold, silver
-from skyledger.plans import compaction, publishing, restore
+from skyledger.plans import compaction, publishing, reloads, restore
+from skyledger.sources.folders import Folder
+from skyledger.sources.warehouse import Warehouse
 from tests import awkward_feed
 from tests.compare import assert_same_rows
-from tests.rows import bronze_of, cities_of, reading, utc, values
+from tests.rows import bronze_of, cities_of, reading, utc, values, write_feed
 from tests.stops import stopped_at
 
 CUTOFF = utc("2024-03-11 00:00")
@@ -22,10 +27,11 @@ def history(spark):
     return bronze_of(spark, awkward_feed.tables()["raw_weather_hourly"])
 
 
-def test_compaction_keeps_silver_and_archives_all_the_rest(warehouse, history):
+@pytest.mark.parametrize("hot_day_rows", [revisions.HOT_DAY_ROWS, 50])
+def test_compaction_keeps_silver_and_archives_all_the_rest(warehouse, history, hot_day_rows):
     warehouse.bronze.append(history, "history")
     silver.publish_view(warehouse)
-    compaction.compact_bronze(warehouse, CUTOFF)
+    compaction.compact_bronze(warehouse, CUTOFF, hot_day_rows)
     kept = warehouse.bronze.read().toArrow()
     assert kept.num_rows < history.count()
     assert_same_rows(silver.published(warehouse), silver.hourly(history))
@@ -34,15 +40,35 @@ def test_compaction_keeps_silver_and_archives_all_the_rest(warehouse, history):
 
     compaction.compact_bronze(warehouse, CUTOFF)
     assert_same_rows(warehouse.bronze.read(), kept)
-    archived = compaction.archived_rows(warehouse).selectExpr("*", "explode(sequence(1, copies))")
-    assert_same_rows(warehouse.bronze.read().union(archived.select(history.columns)), history)
+    assert_same_rows(warehouse.bronze.read_with_archive(), history)
+
+
+def test_jobs_on_old_loads_do_not_notice_a_compaction(spark, warehouse, history, tmp_path):
+    jobs = [
+        partial(gold.gold_as_of, day=CUTOFF.date()),
+        revisions.reading_versions,
+        revisions.gold_restatements,
+        revisions.forecast_drift_by_lead,
+        loads.landing_bronze_reconcile,
+    ]
+    folder = str(write_feed(tmp_path, **awkward_feed.tables()))
+    warehouse.bronze.append(history, "history")
+    reloads.bronze_load_resume(spark, folder, warehouse)
+    before = [job(spark, folder, warehouse).toArrow() for job in jobs]
+
+    compaction.compact_bronze(warehouse, utc("2999-01-01 00:00"))
+    assert reloads.bronze_load_resume(spark, folder, warehouse).isEmpty()
+    for job, rows in zip(jobs, before):
+        assert rows.num_rows
+        assert_same_rows(job(spark, folder, warehouse), rows, tolerance=1e-9)
 
 
-def test_a_stopped_compaction_leaves_the_old_table(warehouse, history):
+def test_a_stopped_compaction_leaves_the_old_table(spark, warehouse, history):
     warehouse.bronze.append(history, "history")
-    with stopped_at(compaction, "surplus"):
+    with stopped_at(Folder, "move_to", call=2):
         compaction.compact_bronze(warehouse, CUTOFF)
-    assert_same_rows(warehouse.open_bronze().read(), history)
+    reopened = Warehouse(spark, warehouse.root.uri, warehouse.databases)
+    assert_same_rows(reopened.bronze.read(), history)
 
 
 def test_superseded_files_are_not_needed_and_their_loads_stay_done(spark, warehouse):
@@ -79,23 +105,23 @@ def test_publishing_sets_aside_what_would_close_the_gate(spark, warehouse):
 def test_an_export_reads_back_exactly_and_replaces_the_one_before(spark, history, folder):
     publishing.export_csv(gold.daily(silver.hourly(bronze_of(spark, [reading()]))), folder)
     days = gold.daily(silver.hourly(history))
-    written = publishing.export_csv(days, folder)
+    publishing.export_csv(days, folder)
 
-    assert written.names() == [f"report_month=2024-0{month}" for month in (1, 2, 3)]
+    assert folder.names() == [f"report_month=2024-0{month}" for month in (1, 2, 3)]
     assert_same_rows(publishing.read_export(folder), days)
+    exported = Path(urlparse(folder.uri).path).rglob("*.csv")
+    lines = [list(csv.DictReader(io.StringIO(file.read_text()))) for file in exported]
+    assert sum(map(len, lines)) == days.count()
 
 
 def test_restored_documents_load_as_the_readings_they_came_from(spark, warehouse, history, folder):
     cities = cities_of(spark, *awkward_feed.CITIES)
-    # JSON has no spelling for a coordinate that is not finite.
-    readings = (
-        silver.hourly(history)
-        .join(cities, "city", "left_semi")
-        .where("NOT isnan(latitude) AND NOT longitude <=> double('-inf')")
-    )
+    readings = silver.hourly(history).join(cities, "city", "left_semi")
     restore.write_documents(restore.to_documents(readings), folder)
     bronze.load(warehouse, restore.as_landing_files(restore.read_documents(folder)), cities)
-    assert_same_rows(silver.published(warehouse), readings.drop("ingested_at", "source_file"))
+    # JSON has no spelling for a coordinate that is not finite.
+    expected = readings.replace([float("nan"), float("-inf")], None, ["latitude", "longitude"])
+    assert_same_rows(silver.published(warehouse), expected.drop("ingested_at", "source_file"))
 
 
 @pytest.mark.parametrize("hot_day_rows", [revisions.HOT_DAY_ROWS, 50])
