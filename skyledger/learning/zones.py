@@ -71,8 +71,9 @@ def learn_zones(
     A start that leaves a zone empty, explains less than half of the variance or does not settle is
     followed by another. If all fall short, the best is kept, with a warning and its shortcomings.
     """
-    cities, means, spreads = climates.agg(
+    cities, distinct, means, spreads = climates.agg(
         F.count("*"),
+        F.count_distinct(*FEATURES),
         F.array(*(F.zeroifnull(F.avg(name)) for name in FEATURES)),
         F.array(*(F.zeroifnull(F.stddev_pop(name)) for name in FEATURES)),
     ).first()
@@ -86,8 +87,8 @@ def learn_zones(
     tried = []
     for seed in range(starts):
         # A step of seeding may find just one new point where a few cities lie far from all others.
-        kmeans = KMeans(k=count, initSteps=count, seed=seed, maxIter=max_iterations, tol=1e-3)
-        model = kmeans.fit(points)
+        kmeans = KMeans(initSteps=count, seed=seed, maxIter=max_iterations, tol=1e-3)
+        model = kmeans.setK(min(count, distinct)).fit(points)
         unused = count - sum(size > 0 for size in model.summary.clusterSizes)
         cost = model.summary.trainingCost
         faults = {
