@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import repeat
-from math import inf, log, sqrt
+from math import exp, inf, log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,7 @@ _SHORT_TEXT_WORDS = 50
 # A word is a candidate if the G-test ties it to toxic texts at about the 0.1 % level.
 _MIN_EVIDENCE = 10.8
 _MIN_TOXIC_EXAMPLES = 2
+_FALSE_SHARE = 0.2
 _L2 = 0.1
 _DENSITIES = pa.list_(pa.struct({"word": pa.string(), "density": pa.float64()}))
 
@@ -125,14 +126,25 @@ def _telling_words(examples: DataFrame, limit: int, toxic: int, clean: int) -> d
         for found, expected_share in [(in_toxic, share), (in_clean, 1 - share)]
     )
     ratio = F.log((in_toxic / share + 1) / (in_clean / (1 - share) + 1))
-    ranked = (
+    could_be_telling = F.count("*") * -2 * log(share) >= _MIN_EVIDENCE
+    tested, seen = materialize_observing(
         examples.select(F.explode("words.word").alias("word"), "toxic")
         .groupBy("word")
-        .agg(in_toxic.alias("in_toxic"), evidence.alias("evidence"), ratio.alias("ratio"))
-        .where(f"in_toxic >= {_MIN_TOXIC_EXAMPLES} AND ratio > 0 AND evidence >= {_MIN_EVIDENCE}")
+        .agg(in_toxic, evidence, ratio, could_be_telling)
+        .toDF("word", "in_toxic", "evidence", "ratio", "could_be_telling")
+        .where("could_be_telling"),
+        words="count(*)",
+    )
+    ranked = (
+        tested.where(f"in_toxic >= {_MIN_TOXIC_EXAMPLES} AND ratio > 0")
+        .where(f"evidence >= {_MIN_EVIDENCE}")
         .orderBy(F.desc("evidence"), "word")
+        .take(limit)
     )
-    return {row.word: row.ratio for row in ranked.take(limit)}
+    # Among so many words some look telling by chance; Benjamini and Hochberg bound their share.
+    while ranked and exp(-ranked[-1].evidence / 2) > _FALSE_SHARE * len(ranked) / seen["words"]:
+        ranked.pop()
+    return {row.word: row.ratio for row in ranked}
 
 
 def _fit(
