@@ -30,6 +30,14 @@ def valid_time_sql(text: str) -> str:
     return f"({parsed_time_sql(text)} IS NOT NULL)"
 
 
+def time_within_sql(text: str, first: date, last: date) -> str:
+    """SQL that is true for the valid times from ``first`` to ``last``.
+
+    It is a range of text, by which Parquet can skip row groups; '~' sorts after a time's 'T'.
+    """
+    return f"{text} BETWEEN '{first}' AND '{last}~'"
+
+
 def time_text(wall_clock: str) -> Column:
     """A wall-clock time the way the feed spells it, yyyy-MM-dd'T'HH:mm."""
     return F.expr(f"replace(left(CAST({wall_clock} AS STRING), 16), ' ', 'T')")

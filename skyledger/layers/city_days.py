@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import date_ranges
+from skyledger.functions.times import date_ranges, time_within_sql
 from skyledger.sources.bronze_table import WEATHER_DATE
 from skyledger.sources.scratch import materialize_observing
 
@@ -41,11 +41,9 @@ class CityDays:
     def narrow(self, bronze_rows: DataFrame) -> DataFrame:
         """Leave out as many other city-days as is possible without a shuffle.
 
-        Whatever stays, stays with all its rows. Dates are given as ranges of text, by which
-        Parquet can skip row groups; '~' sorts after the 'T' that follows a date.
+        Whatever stays, stays with all its rows.
         """
-        ranges = date_ranges(self.dates)
-        on_dates = " OR ".join(f"time BETWEEN '{first}' AND '{last}~'" for first, last in ranges)
+        on_dates = " OR ".join(time_within_sql("time", *ends) for ends in date_ranges(self.dates))
         rows = bronze_rows.where(on_dates or "false")
         return self._join(rows, "left_semi", WEATHER_DATE) if self.small else self._sift(rows)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.numbers import finite_sql
-from skyledger.functions.times import hours_seen, parsed_time_sql, valid_time_sql
+from skyledger.functions.times import hours_seen, parsed_time_sql, time_within_sql, valid_time_sql
 from skyledger.layers import bronze
 from skyledger.operators.checks import BadDataError, Check, Verdict, evaluate, judge
 from skyledger.operators.latest import greatest_row, instant_group_sql, per_instant
@@ -190,10 +190,21 @@ def read(feed: Feed, warehouse: Warehouse | None) -> DataFrame:
 
 
 def silver_hourly(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    first: date | None = None,
+    last: date | None = None,
 ) -> DataFrame:
-    """Publish the silver view and return it."""
-    return build(warehouse or Warehouse.over_history(Feed(spark, data_dir)))
+    """Publish the silver view and return it.
+
+    With ``first`` or ``last``, nothing is published and only those weather dates are read.
+    """
+    warehouse = warehouse or Warehouse.over_history(Feed(spark, data_dir))
+    if not first and not last:
+        return build(warehouse)
+    in_period = time_within_sql("time", first or date.min, last or date.max)
+    return hourly(warehouse.bronze.read().where(in_period), warehouse.measure_names)
 
 
 def silver_checks(

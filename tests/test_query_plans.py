@@ -100,6 +100,13 @@ def test_one_day_of_silver_is_pushed_to_parquet_also_after_a_compaction(feed, wa
     assert_pushed()
 
 
+def test_a_period_of_a_history_that_is_read_in_place_is_pushed_too(spark, feed, view):
+    day = DAY - timedelta(20)
+    readings = silver.silver_hourly(spark, feed.data_dir, first=day, last=day)
+    assert f"GreaterThanOrEqual(time,{day}), LessThanOrEqual(time,{day}~)" in plan_of(readings)
+    assert readings.count() == view.where(f"weather_date = '{day}'").count() > 0
+
+
 def test_one_day_of_stored_silver_reads_only_its_folder(spark, warehouse):
     two_days = bronze_of(spark, [reading(), reading("2024-01-01T00:00")])
     batches.merge_into_silver(warehouse, two_days, "start")
