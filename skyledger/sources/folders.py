@@ -96,9 +96,11 @@ class Folder:
         Nothing is deleted, and a swap that was stopped is finished by calling this again.
         """
         for name in (self / "new").names():
-            if (target / name).exists():
-                (target / name).move_to((self / "old").make() / name)
-            (self / "new" / name).move_to(target / name)
+            new, place = self / "new" / name, target / name
+            # In this order, an entry that another job has just moved in is never taken for old.
+            if place.exists() and new.exists():
+                place.move_to((self / "old").make() / name)
+            new.move_to(place)
 
     @contextmanager
     def staged(self) -> Iterator["Folder"]:
