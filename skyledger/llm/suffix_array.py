@@ -4,7 +4,7 @@ Symbols are positive integers. In the shard, ``END`` closes every document. In a
 ``NO_SYMBOL`` closes every item and stands for whatever the shard lacks, so no match crosses either.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 from typing import NamedTuple
 
@@ -43,7 +43,14 @@ class SuffixArray:
     def maximal_matches(self, pattern: np.ndarray, min_length: np.ndarray) -> Matches:
         """Every match that cannot be extended either way and has its start's ``min_length``."""
         found = [np.empty((3, 0), np.int64)]
-        for step in self._narrow(pattern):
+        before = self.symbols[self.order - 1]
+        run = np.cumsum(before != np.roll(before, 1))
+
+        def may_begin_a_match(starts: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+            """Not if every occurrence goes on to the left. This keeps long matches linear."""
+            return (run[low] != run[high - 1]) | (before[low] != pattern[starts - 1])
+
+        for step in self._narrow(pattern, may_begin_a_match):
             wanted = np.flatnonzero(min_length[step.starts] <= step.length)
             # What leaves the range at either end matches exactly this far.
             owner, places = spread_ranges(
@@ -51,7 +58,7 @@ class SuffixArray:
                 np.concatenate([step.next_low[wanted], step.high[wanted]]),
             )
             starts, positions = np.tile(step.starts[wanted], 2)[owner], self.order[places]
-            begins_here = pattern[starts - 1] != self.symbols[positions - 1]
+            begins_here = pattern[starts - 1] != before[places]
             matches = np.stack([starts, positions, np.full(len(starts), step.length)])
             found.append(matches[:, begins_here])
         return Matches(*np.hstack(found))
@@ -70,7 +77,10 @@ class SuffixArray:
                 found.append(np.stack([step.starts[ended], positions, lengths]))
         return Matches(*np.hstack(found))
 
-    def _narrow(self, pattern: np.ndarray) -> Iterator[_Step]:
+    def _narrow(
+        self, pattern: np.ndarray, is_wanted: Callable[..., np.ndarray] | None = None
+    ) -> Iterator[_Step]:
+        """Follow all suffixes symbol by symbol for as long as they match and are wanted."""
         starts = np.flatnonzero(pattern != NO_SYMBOL)
         low, high = np.zeros_like(starts), np.full_like(starts, len(self.order))
         for length in count():
@@ -81,7 +91,8 @@ class SuffixArray:
             next_high = self._first_at_least(symbol + 1, length, next_low, high)
             yield _Step(length, starts, low, high, next_low, next_high)
             going_on = next_low < next_high
-            starts, low, high = starts[going_on], next_low[going_on], next_high[going_on]
+            ranges = np.stack([starts, next_low, next_high])[:, going_on]
+            starts, low, high = ranges[:, is_wanted(*ranges)] if is_wanted else ranges
 
     def _first_at_least(
         self, symbol: np.ndarray, offset: int, low: np.ndarray, high: np.ndarray

@@ -101,6 +101,12 @@ def test_a_passage_at_the_end_of_a_very_long_repetitive_text_is_found(spark):
     assert found.drop("matches").collect() == [(0, 1_500_020, 1_500_020, True, ["1", "2"])]
 
 
+def test_a_very_long_item_is_one_match(spark):
+    item = prose(random.Random(3), 30_000)
+    found = find_contamination(texts(spark, [f"x {item}"]), table(spark, ITEMS, [(1, item)]))
+    assert found.first().matches == [(1, 30_000, "1", 0)]
+
+
 def test_longest_matches_are_merged_across_shards(spark):
     rng = random.Random(2)
     corpus = [" ".join(rng.choices("abc", k=30)) for _ in range(12)]
