@@ -10,7 +10,7 @@ billions of fingerprints. The rest of the chain prunes the pairs of a bucket bef
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.lookup import lookup
-from skyledger.sources.scratch import materialize_observing
+from skyledger.sources.scratch import materialize, materialize_observing
 
 BITS = 64
 BUCKET_SIZE = 1024
@@ -98,7 +98,7 @@ def _split_crowded(entries: DataFrame, max_distance: int, bucket_size: int) -> D
     finer = f"""transform(sequence(0, {parts - 1}), part -> aggregate(
         filter({varying_bits}, (bit, place) -> place % {parts} = part),
         mask, (grown, bit) -> grown | shiftleft(1L, bit)))"""
-    bucket = ["start", "mask", "key"]
+    bucket, settled = ["start", "mask", "key"], []
     while True:
         keyed = entries.withColumn("key", F.expr("fingerprint & mask"))
         crowded, seen = materialize_observing(
@@ -113,10 +113,11 @@ def _split_crowded(entries: DataFrame, max_distance: int, bucket_size: int) -> D
             buckets="count(*)",
         )
         if not seen["buckets"]:
-            return entries
-        entries = lookup(keyed, crowded, bucket, spread_by="fingerprint", how="left").selectExpr(
-            "start", "explode(coalesce(finer, array(mask))) AS mask", "fingerprint"
-        )
+            return reduce(DataFrame.union, settled, entries)
+        marked = lookup(keyed, crowded, bucket, spread_by="fingerprint", how="left")
+        settled.append(marked.where("finer IS NULL").select(entries.columns))
+        split = marked.selectExpr("start", "explode(finer) AS mask", "fingerprint")
+        entries = materialize(split.distinct())
 
 
 def _link_buckets(ring: Ring, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
