@@ -2,7 +2,7 @@
 
 Each takes a Spark session and the folder of input tables and returns a DataFrame. One that reads
 bronze or stores something also takes a ``warehouse``. Without it, bronze is the history among the
-input tables, and what the job stores goes to a new warehouse in shared storage.
+input tables, and what the job stores goes to a temporary warehouse in shared storage.
 """
 
 from collections.abc import Callable

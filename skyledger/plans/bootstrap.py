@@ -1,5 +1,6 @@
 """Set a warehouse up over existing bronze data and list what the catalog then holds."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from skyledger.sources.feed import HISTORY, Feed
 from skyledger.sources.formats import clustered
 from skyledger.sources.warehouse import LAYERS, Databases, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def bootstrap(warehouse: Warehouse, history_path: str | None = None) -> None:
     """Create bronze if missing, and replace silver and gold.
@@ -20,7 +23,9 @@ def bootstrap(warehouse: Warehouse, history_path: str | None = None) -> None:
     by date so that a read of one date can skip the rest.
     """
     table = warehouse.bronze
-    if history_path and not table.history and not table.parts.names():
+    if history_path and (table.history or table.parts.names()):
+        log.warning("%s exists and keeps its rows; %s is not loaded", table.name, history_path)
+    elif history_path:
         history = warehouse.spark.read.schema(schemas.BRONZE).parquet(history_path)
         table.append(_by_date(history), "history")
     silver.publish_view(warehouse)

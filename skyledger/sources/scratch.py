@@ -4,7 +4,6 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +24,8 @@ def shared_root(spark: SparkSession) -> Folder:
 
 
 def output_folder(spark: SparkSession) -> Folder:
-    """An unused path for the output of a job that was given none."""
-    return shared_root(spark) / "outputs" / uuid4().hex
+    """An unused path for the output of a job that was given none, until the application ends."""
+    return (shared_root(spark) / "outputs").make_temporary() / "output"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

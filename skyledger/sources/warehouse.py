@@ -66,7 +66,7 @@ class Warehouse:
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in shared storage, with database names that no other job uses."""
+        """An empty, temporary warehouse with database names that no other job uses."""
         suffix = uuid4().hex[:12]
         names = {layer: f"{Databases().of(layer)}_{suffix}" for layer in LAYERS}
         return cls(spark, output_folder(spark).uri, Databases(**names))

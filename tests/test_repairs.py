@@ -1,7 +1,6 @@
 """Replays, rollbacks, new measures and stores without renames: by hand, stopped, repeated."""
 
 import json
-from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
