@@ -7,7 +7,6 @@ import json
 import zipfile
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
