@@ -1,6 +1,7 @@
 """Run array code over a text column, a bounded amount of text at a time."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,22 @@ from pyspark.sql import functions as F
 PIECE_BYTES = 2 << 20
 
 
+class Tokens(NamedTuple):
+    """The tokens of some texts in reading order: their text, and their place in ``vocabulary``."""
+
+    row: np.ndarray
+    entry: np.ndarray
+    vocabulary: pa.Array
+
+    @classmethod
+    def of(cls, split_texts: pa.ListArray) -> "Tokens":
+        """From a list of strings per text. Empty strings are no tokens."""
+        parts, rows = split_texts.flatten(), pc.list_parent_indices(split_texts)
+        is_token = pc.not_equal(parts, "")
+        encoded = parts.filter(is_token).dictionary_encode()
+        return cls(rows.filter(is_token).to_numpy(), encoded.indices.to_numpy(), encoded.dictionary)
+
+
 def valid_text(text: Column | str) -> Column:
     """``text`` as well-formed UTF-8, with null read as empty."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))

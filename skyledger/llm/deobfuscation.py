@@ -10,7 +10,7 @@ White space may vanish only within a run of three or more single characters, so
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import groupby
@@ -18,12 +18,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from skyledger.llm.batches import map_texts, pieces, valid_text
+from skyledger.llm.batches import Tokens, lists, map_texts, pieces, valid_text
 from skyledger.llm.scripts import script_table, split_words
 
 MAX_NGRAMS = 300_000
+# The work follows the distinct tokens of a piece of text, so larger pieces are cheaper.
+DECODED_BYTES = 4 << 20
 
 # The letters that each digit or sign is written for.
 LOOK_ALIKES = {
@@ -68,8 +71,10 @@ _KEY_PARTS = [
 _REMEMBERED_TOKENS = 250_000
 
 _SPACED_OUT = re.compile(r"\s(\S(?: \S){2,})(?![^\s.,;:?!])")
+_MAY_BE_SPACED_OUT = r"(^|[^A-Za-z0-9])\S \S \S($|[^A-Za-z0-9])"
 _SIGNS = re.compile(f"[{re.escape(''.join(LOOK_ALIKES) + _SEPARATORS)}]")
 _REPEATED = re.compile(r"(.)\1+")
+_CHOICE = re.compile(f"{_SIGNS.pattern}|{_REPEATED.pattern}")
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -109,7 +114,7 @@ def deobfuscate(text: Column | str, model: CharacterModel) -> Column:
 
     Null gives the empty text. Tokens without a letter, such as numbers, stay as they are.
     """
-    return map_texts(text, Decoder(model).restore_all, "string")
+    return map_texts(text, Decoder(model).restore_all, "string", DECODED_BYTES)
 
 
 class _Arc(NamedTuple):
@@ -127,15 +132,20 @@ class Decoder:
         self._model = model
         self._restored: dict[str, str] = {}
 
-    def restore(self, text: str) -> str:
-        if len(self._restored) > _REMEMBERED_TOKENS:
-            self._restored.clear()
-        tied = _SPACED_OUT.sub(lambda run: " " + run[1].replace(" ", _LOOSE_SPACE), " " + text)
-        known = self._restored.get
-        return " ".join([known(token) or self._decode(token) for token in tied.lower().split()])
-
     def restore_all(self, texts: pa.Array) -> pa.Array:
-        return pa.array([self.restore(text) for text in texts.to_pylist()], pa.string())
+        row, entry, restored = self.restore_tokens(texts)
+        return pc.binary_join(lists(restored.take(entry), row, len(texts)), " ")
+
+    def restore_tokens(self, texts: pa.Array) -> Tokens:
+        """The restored texts, token by token. Only tokens with several readings leave Arrow."""
+        spaced_out = pc.match_substring_regex(texts, _MAY_BE_SPACED_OUT)
+        tied = _rewrite(texts.cast(pa.string()), spaced_out, _tie_spaced_letters)
+        # Untrimmed, Arrow at times takes the white space that ends the last text for a token.
+        row, entry, spelled = Tokens.of(pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(tied)))
+        spelled = pc.utf8_lower(spelled)
+        cores = pc.utf8_trim(spelled, _OUTER_PUNCTUATION)
+        ambiguous = pc.or_(pc.match_substring_regex(cores, _SIGNS.pattern), _may_repeat(cores))
+        return Tokens(row, entry, _rewrite(spelled, ambiguous, self._decode))
 
     def cost(self, context: int, symbol: int) -> float:
         """The model's cost of ``symbol`` after the packed symbols of the word so far."""
@@ -174,11 +184,21 @@ class Decoder:
         return "".join(reversed(outputs))
 
     def _decode(self, token: str) -> str:
-        core, restored = token.strip(_OUTER_PUNCTUATION), token
-        if (_SIGNS.search(core) or self._repeats_oddly(core)) and _LETTER.search(core):
-            restored = token.replace(core, self.best_reading(core), 1)
-        self._restored[token] = restored = restored.replace(_LOOSE_SPACE, " ")
-        return restored
+        """All readings agree up to the first choice, and only the letters just before it matter."""
+        end = len(token.rstrip(_OUTER_PUNCTUATION))
+        start = len(token) - len(token.lstrip(_OUTER_PUNCTUATION))
+        if (choice := _CHOICE.search(token, start, end)) and _LETTER.search(token):
+            start = max(start, choice.start() - _ORDER + 1)
+            token = token[:start] + self._remembered_reading(token[start:end]) + token[end:]
+        return token.replace(_LOOSE_SPACE, " ")
+
+    def _remembered_reading(self, token: str) -> str:
+        if token not in self._restored:
+            if len(self._restored) > _REMEMBERED_TOKENS:
+                self._restored.clear()
+            is_odd = _SIGNS.search(token) or self._repeats_oddly(token)
+            self._restored[token] = self.best_reading(token) if is_odd else token
+        return self._restored[token]
 
     def _repeats_oddly(self, token: str) -> bool:
         """Whether a letter comes thrice, or twice where reading it costs more than dropping it."""
@@ -221,6 +241,23 @@ def lattice(token: str) -> Iterator[list[_Arc]]:
         yield from [arcs] * (end - start)
 
 
+def _rewrite(strings: pa.Array, chosen: pa.Array, change: Callable[[str], str]) -> pa.Array:
+    changed = [change(string) for string in strings.filter(chosen).to_pylist()]
+    return pc.replace_with_mask(strings, chosen, pa.array(changed, pa.string()))
+
+
+def _tie_spaced_letters(text: str) -> str:
+    return _SPACED_OUT.sub(lambda run: " " + run[1].replace(" ", _LOOSE_SPACE), " " + text)
+
+
+def _may_repeat(tokens: pa.Array) -> np.ndarray:
+    """Which tokens have some character twice in a row."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(tokens)], tokens), " ")[0].as_py()
+    codes = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+    owners = np.cumsum(codes == ord(" "))[1:][codes[1:] == codes[:-1]]
+    return np.bincount(owners, minlength=len(tokens)) > 0
+
+
 def _symbol(char: str) -> int:
     return ord(char) % _SYMBOL_MASK + 1 if char.isalpha() else _WORD_EDGE
 

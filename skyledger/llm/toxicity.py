@@ -9,13 +9,9 @@ Null and empty texts get the score of a text without any known word. Texts of an
 whole, and repeated rows alike. Without toxic examples to learn from, every score is zero.
 """
 
-import re
-from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import repeat
-from math import exp, inf, log, sqrt
+from math import exp, inf, log
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import map_texts
-from skyledger.llm.deobfuscation import CharacterModel, Decoder, train_character_model
+from skyledger.llm.batches import Tokens, lists, map_texts, offsets_of, spread_ranges, structs
+from skyledger.llm.deobfuscation import (
+    DECODED_BYTES,
+    CharacterModel,
+    Decoder,
+    train_character_model,
+)
 from skyledger.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from skyledger.sources.scratch import materialize_observing
 
@@ -32,14 +33,13 @@ MAX_EXAMPLES = 20_000
 MAX_WORDS = 1_000
 PASSAGE_WORDS = 1_000
 
-_WORD = re.compile(r"\w{1,40}")
 _SHORT_TEXT_WORDS = 50
 # A word is a candidate if the G-test ties it to toxic texts at about the 0.1 % level.
 _MIN_EVIDENCE = 10.8
 _MIN_TOXIC_EXAMPLES = 2
 _FALSE_SHARE = 0.2
 _L2 = 0.1
-_DENSITIES = pa.list_(pa.struct({"word": pa.string(), "density": pa.float64()}))
+_DENSITIES = "array<struct<word: string, density: double>>"
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ def train(
         .limit(max_examples)
     )
     measure = partial(_word_densities, Decoder(characters))
-    words = map_texts("text", measure, "array<struct<word: string, density: double>>")
+    words = map_texts("text", measure, _DENSITIES, DECODED_BYTES)
     examples, seen = materialize_observing(
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
@@ -87,34 +87,44 @@ def train(
 
 def score(text: Column | str, model: ToxicityModel) -> Column:
     """The chance, from 0 to 1, that ``text`` is toxic."""
-    return map_texts(text, partial(_score_all, Decoder(model.characters), model), "double")
+    score_all = partial(_score_all, Decoder(model.characters), model)
+    return map_texts(text, score_all, "double", DECODED_BYTES)
 
 
-def _dilution(words: list[str]) -> float:
-    return sqrt(1 + len(words) / _SHORT_TEXT_WORDS)
+def _restored_words(decoder: Decoder, texts: pa.Array) -> Tokens:
+    """The runs of letters and digits in the restored tokens."""
+    tokens = decoder.restore_tokens(texts)
+    parts = Tokens.of(pc.split_pattern_regex(tokens.vocabulary, r"[^\pL\pM\pN]+"))
+    first_part = np.searchsorted(parts.row, np.arange(len(tokens.vocabulary) + 1))
+    token, part = spread_ranges(first_part[tokens.entry], first_part[tokens.entry + 1])
+    return Tokens(tokens.row[token], parts.entry[part], parts.vocabulary)
 
 
-def _word_densities(decoder: Decoder, texts: pa.Array) -> pa.Array:
-    rows = []
-    for text in texts.to_pylist():
-        words = _WORD.findall(decoder.restore(text))
-        dilution = _dilution(words)
-        rows.append([(word, count / dilution) for word, count in Counter(words).items()])
-    return pa.array(rows, _DENSITIES)
-
+def _dilution(word_counts: np.ndarray) -> np.ndarray:
+    return np.sqrt(1 + word_counts / _SHORT_TEXT_WORDS)
 
-def _score_all(decoder: Decoder, model: ToxicityModel, texts: pa.Array) -> pa.Array:
-    def margin(words: list[str]) -> float:
-        return model.bias + sum(map(model.word_weights.get, words, repeat(0.0))) / _dilution(words)
 
-    restored = (_WORD.findall(decoder.restore(text)) for text in texts.to_pylist())
-    return pa.array(sigmoid(np.array([max(map(margin, _passages(words))) for words in restored])))
+def _word_densities(decoder: Decoder, texts: pa.Array) -> pa.Array:
+    words = _restored_words(decoder, texts)
+    pairs, counts = np.unique(words.row << 32 | words.entry, return_counts=True)
+    row, entry = np.divmod(pairs, 1 << 32)
+    density = counts / _dilution(np.bincount(words.row))[row]
+    return lists(structs(word=words.vocabulary.take(entry), density=density), row, len(texts))
 
 
-def _passages(words: list[str]) -> Iterator[list[str]]:
-    """All the words, in at least one passage and in passages of about equal length."""
-    count = 1 + len(words) // PASSAGE_WORDS
-    return (words[len(words) * n // count : len(words) * (n + 1) // count] for n in range(count))
+def _score_all(decoder: Decoder, model: ToxicityModel, texts: pa.Array) -> pa.Array:
+    words = _restored_words(decoder, texts)
+    known = pc.index_in(words.vocabulary, pa.array(list(model.word_weights), pa.string()))
+    weights = np.array([*model.word_weights.values(), 0.0])[known.fill_null(-1).to_numpy()]
+
+    # Each text is cut into at least one passage, all of about the same length.
+    lengths = np.bincount(words.row, minlength=len(texts))
+    passages = 1 + lengths // PASSAGE_WORDS
+    text, number = spread_ranges(np.zeros_like(passages), passages)
+    sizes = (lengths[text] + number) // passages[text]
+    sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), weights[words.entry], len(sizes))
+    worst = np.maximum.reduceat(sums / _dilution(sizes), offsets_of(passages)[:-1])
+    return pa.array(sigmoid(model.bias + worst))
 
 
 def _telling_words(examples: DataFrame, limit: int, toxic: int, clean: int) -> dict[str, float]:
