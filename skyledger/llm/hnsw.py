@@ -16,6 +16,7 @@ NO_NODE = -1
 _EXPANDED_PER_STEP = 4
 _MAX_GROUP = 256
 _COMPONENTS_PER_GROUP = 1 << 15
+_COMPONENTS_IN_CACHE = 1 << 16
 _FARTHEST = np.finfo(np.float64).max
 
 
@@ -99,14 +100,15 @@ class Graph(NamedTuple):
 
     def _distances(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Squared distances from each point to its row of nodes; infinite only for ``NO_NODE``."""
-        offsets = self._offsets(points, nodes)
-        squared = np.minimum(np.einsum("ijk,ijk->ij", offsets, offsets), _FARTHEST)
-        return np.where(nodes == NO_NODE, np.inf, squared)
-
-    def _offsets(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        offsets = self.vectors.take(nodes, axis=0)
-        offsets -= points[:, None]
-        return offsets
+        distances, (rows, places) = np.full(nodes.shape, np.inf), np.nonzero(nodes != NO_NODE)
+        targets, squared = nodes[rows, places], np.empty(len(rows))
+        pairs = 1 + _COMPONENTS_IN_CACHE // self.vectors.shape[1]
+        for some in (slice(start, start + pairs) for start in range(0, len(rows), pairs)):
+            offsets = self.vectors.take(targets[some], axis=0)
+            offsets -= points.take(rows[some], axis=0)
+            squared[some] = np.einsum("ij,ij->i", offsets, offsets)
+        distances[rows, places] = np.minimum(squared, _FARTHEST)
+        return distances
 
     def _insert(self, nodes: np.ndarray, level: int, beam: int) -> None:
         points = self.vectors[nodes]
@@ -130,9 +132,10 @@ class Graph(NamedTuple):
         rows = np.arange(len(points))[:, None]
         order = np.argsort(self._distances(points, candidates), axis=1, kind="stable")
         candidates = candidates[rows, order[:, :considered]]
-        offsets = self._offsets(points, candidates)
+        offsets = self.vectors.take(candidates, axis=0)
+        offsets -= points[:, None]
         products = offsets @ offsets.transpose(0, 2, 1)
-        shadows = 2 * products > np.einsum("ijj->ij", products)[:, :, None]
+        shadows = products > np.einsum("ijj->ij", products)[:, :, None] / 2
         shadowed = candidates == NO_NODE
         for place in range(candidates.shape[1]):
             shadowed[:, place + 1 :] |= shadows[:, place, place + 1 :] & ~shadowed[:, place, None]
