@@ -26,40 +26,32 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", "<$1|")
 
 
-def format_turns(turns: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per conversation: its ``keys``, ``n_turns``, ``formatted`` and ``loss_mask``.
+def format_turns(turns: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per conversation: ``keys``, ``aggregates``, n_turns, formatted and loss_mask.
 
-    ``turns`` has the keys and (depth, role, text); of rows with one depth, the first by role and
-    text is taken. The mask lists the assistant's texts as (start, end) in the UTF-8 bytes of
-    ``formatted``, from 0 and with the end excluded. Null roles and texts are empty.
+    ``turns`` has the keys and (depth, role, text), and is put in that order with nulls last. The
+    mask lists the assistant's texts as (start, end) in the UTF-8 bytes of ``formatted``, from 0 and
+    with the end excluded. Null roles and texts are empty.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    in_order = Window.partitionBy(*keys).orderBy("depth", "head", "body")
-    rendered = (
-        turns.select(
-            *keys,
-            "depth",
-            (role == TRAINED_ROLE).alias("trained"),
-            F.concat(F.lit(TURN_START), F.url_encode(role), F.lit("\n")).alias("head"),
-            escape(text).alias("body"),
-        )
-        .withColumn("repeated", F.lag("depth").over(in_order).eqNullSafe(F.col("depth")))
-        .where("NOT repeated")
-    )
+    head = F.concat(F.lit(TURN_START), F.url_encode(role), F.lit("\n"))
+    in_order = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, ("depth", "role", "text")))
     size = F.octet_length("head") + F.octet_length("body") + len(TURN_END)
     end = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - len(TURN_END)
     turn = F.struct(
         "end",
         F.expr("end - octet_length(body) AS start"),
-        "trained",
+        (role == TRAINED_ROLE).alias("trained"),
         F.concat("head", "body", F.lit(TURN_END)).alias("rendered"),
     )
     return (
-        rendered.withColumn("end", end)
+        turns.repartition(*keys)
+        .withColumns({"head": head, "body": escape(text)})
+        .withColumn("end", end)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        .agg(*aggregates, F.sort_array(F.collect_list(turn)).alias("turns"))
         .selectExpr(
-            *keys,
+            "* EXCEPT (turns)",
             "bigint(size(turns)) AS n_turns",
             "array_join(turns.rendered, '') AS formatted",
             "transform(filter(turns, t -> t.trained), t -> struct(t.start, t.end)) AS loss_mask",

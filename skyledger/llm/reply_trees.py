@@ -7,7 +7,7 @@ step gathers a tree, only a conversation.
 
 A message whose parent is null or missing is a root. Messages without tree or id, and those on or
 below a cycle, belong to no path. A null or NaN score counts as 0. Rows that repeat a message count
-once, with their smallest parent and highest score.
+once, with their smallest parent, highest score and first role and text.
 """
 
 from functools import reduce
@@ -21,6 +21,7 @@ from skyledger.sources.scratch import materialize_observing
 
 _MESSAGE = ["tree_id", "message_id"]
 _BRANCH = ["tree_id", "rank", "leaf_id", "score"]
+_LAST_TURN = 2**63 - 1
 
 
 def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -29,8 +30,21 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     Gives (tree_id, rank, leaf_id, score) as ``best_paths`` does, and (n_turns, formatted,
     loss_mask) as the chat template does.
     """
-    texts = messages.select(*_MESSAGE, "role", "text")
-    return format_turns(best_paths(messages, branches).hint("merge").join(texts, _MESSAGE), _BRANCH)
+    first = messages.groupBy(*_MESSAGE).agg(F.expr("min(struct(role, text)) AS first"))
+    return _format(best_paths(messages, branches), first.select(*_MESSAGE, "first.*"))
+
+
+def format_threads(conversations: DataFrame) -> DataFrame:
+    """``format_reply_trees`` for rows (conv_id, turn, role, text), each turn a reply to the last.
+
+    Every row is kept, repeated ones too. They are ordered by turn, role and text, nulls last.
+    """
+    texts = conversations.selectExpr(
+        "conv_id AS tree_id", f"coalesce(turn, {_LAST_TURN}L) AS message_id", "role", "text"
+    )
+    previous = F.lag("message_id").over(Window.partitionBy("tree_id").orderBy("message_id"))
+    turns = texts.select(*_MESSAGE).distinct()
+    return _format(best_paths(turns.withColumns({"parent_id": previous, "score": F.lit(0)})), texts)
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -69,21 +83,10 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     return steps.select(*_BRANCH, "depth", "message_id")
 
 
-def threads_as_trees(conversations: DataFrame) -> DataFrame:
-    """Rows (conv_id, turn, role, text) as messages that each reply to the row before.
-
-    Every row is a message, repeated ones too. They are ordered by turn, role and text, nulls last.
-    """
-    order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    place = F.row_number().over(order).alias("n")
-    return conversations.select("conv_id", "role", "text", place).selectExpr(
-        "conv_id AS tree_id",
-        "n AS message_id",
-        "nullif(n - 1, 0) AS parent_id",
-        "role",
-        "text",
-        "0D AS score",
-    )
+def _format(paths: DataFrame, texts: DataFrame) -> DataFrame:
+    # The planner takes the steps for as few as their leaves, and would broadcast them.
+    turns = paths.hint("merge").join(texts, _MESSAGE)
+    return format_turns(turns, ["tree_id", "rank", "leaf_id"], F.max("score").alias("score"))
 
 
 def _double_until_roots(links: DataFrame) -> list[DataFrame]:

@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import functions as F
 
 from skyledger.llm import chat_template
-from skyledger.llm.reply_trees import best_paths, format_reply_trees, threads_as_trees
+from skyledger.llm.reply_trees import best_paths, format_reply_trees, format_threads
 from tests.llm.corpus import table, texts, with_clashes
 
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
@@ -66,7 +66,7 @@ def test_deep_threads_and_forged_markers_come_back_unchanged(spark):
     turns += [("assistant", "long " * 400_000)]
     rows = [(1, 10 * n, *turn) for n, turn in enumerate(turns)]
     rows += [(2, None, "user", "last"), *((2, 0, "user", text) for text in "baa")]
-    found = read_back(format_reply_trees(threads_as_trees(with_clashes(table(spark, TURNS, rows)))))
+    found = read_back(format_threads(with_clashes(table(spark, TURNS, rows))))
     assert found[1][:2] == [turns, [text for role, text in turns if role == "assistant"]]
     assert found[1][2].count("<|") == 2 * len(turns)
     assert [text for _, text in found[2][0]] == ["a", "a", "b", "last"]
@@ -80,4 +80,4 @@ def test_escaping_is_reversible_for_all_short_texts(spark):
 
 
 def test_an_empty_table_has_no_conversations(spark):
-    assert not format_reply_trees(threads_as_trees(table(spark, TURNS, []))).collect()
+    assert not format_threads(table(spark, TURNS, [])).collect()
