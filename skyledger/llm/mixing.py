@@ -79,7 +79,7 @@ class Mixture:
         self.shard_count = ceil((seen["blocks"] or 1) / recipe.shard_blocks)
 
     def shards(self) -> DataFrame:
-        """A row for every copy in the mix, in order within its shard.
+        """A row for every copy in the mix. Each shard is one partition, and so one file, in order.
 
         It has the document's columns, then ``epoch``, ``shard`` and ``position``, each from 0.
         These replace columns of the same names.
@@ -89,8 +89,13 @@ class Mixture:
         same = (F.expr(_SOURCE_KEY) == drawn["source"]) & (F.expr(_DOC_KEY) == drawn["doc_key"])
         draws = self._draws().select(F.struct("*").alias(name))
         copies = self._docs.drop("epoch", "shard", "position").join(draws, same)
-        place = {"epoch": drawn["epoch"], "shard": drawn["shard"], "position": _position(drawn)}
-        return copies.withColumns(place).drop(name)
+        shuffled = Window.partitionBy("shard").orderBy(drawn["lot"], drawn["doc_key"])
+        return (
+            copies.withColumns({"epoch": drawn["epoch"], "shard": drawn["shard"].cast("int")})
+            .repartitionById(self.shard_count, "shard")
+            .withColumn("position", F.row_number().over(shuffled) - 1)
+            .drop(name)
+        )
 
     def usage(self) -> DataFrame:
         """A row for every document: doc_id, size, source_size, target, taken, shards.
@@ -190,8 +195,3 @@ class Mixture:
             .selectExpr("source", "doc_key", "epoch", "shard")
             .withColumn("lot", F.xxhash64("doc_key", "epoch", "source", F.lit(seed)))
         )
-
-
-def _position(drawn: Column) -> Column:
-    order = Window.partitionBy(drawn["shard"]).orderBy(drawn["lot"], drawn["doc_key"])
-    return F.row_number().over(order) - 1
