@@ -20,15 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import (
-    PIECE_BYTES,
-    lists,
-    map_texts,
-    offsets_of,
-    pieces,
-    structs,
-    valid_text,
-)
+from skyledger.llm.batches import lists, map_texts, offsets_of, pieces, structs, valid_text
 from skyledger.llm.columns import attach
 from skyledger.llm.scripts import SCRIPTS, Vocabulary, script_table, split_words
 
@@ -47,6 +39,8 @@ _MIN_SCRIPT_SHARE = 0.05
 # Less than the penalty, so that one odd word of the same script never opens a span.
 _MAX_WORD_EVIDENCE = 8.0
 _WRONG_SCRIPT = -1e4
+# Labelling holds about a hundred bytes for each byte of text, and more with many languages.
+_PIECE_BYTES = 1 << 20
 _LANGUAGES_PER_FULL_PIECE = 16
 _RESULT = "lang string, score double, spans array<struct<start: long, end: long, lang: string>>"
 
@@ -113,7 +107,7 @@ def identify(
     Offsets count code points, the end excluded. The score is the share of the text's letters that
     lie in spans of the main language, each span weighted by the certainty of its label.
     """
-    piece_bytes = PIECE_BYTES // (1 + len(model.languages) // _LANGUAGES_PER_FULL_PIECE)
+    piece_bytes = _PIECE_BYTES // (1 + len(model.languages) // _LANGUAGES_PER_FULL_PIECE)
     label = partial(_label_texts, model, script_table(), switch_penalty)
     return map_texts(text, label, _RESULT, piece_bytes)
 
@@ -183,7 +177,7 @@ def _count_features(
         for language in batch["language"].unique().to_pylist():
             texts = batch["text"].filter(pc.equal(batch["language"], language))
             counts = np.zeros(_SLOTS + len(SCRIPTS))
-            for rows in pieces(texts):
+            for rows in pieces(texts, _PIECE_BYTES):
                 words = split_words(texts.take(rows), script_of)
                 entries, slots = _ngram_slots(words.vocabulary)
                 frequencies = words.frequencies
