@@ -25,8 +25,6 @@ from skyledger.llm.batches import Tokens, lists, map_texts, pieces, valid_text
 from skyledger.llm.scripts import script_table, split_words
 
 MAX_NGRAMS = 300_000
-# The work follows the distinct tokens of a piece of text, so larger pieces are cheaper.
-DECODED_BYTES = 4 << 20
 
 # The letters that each digit or sign is written for.
 LOOK_ALIKES = {
@@ -69,6 +67,7 @@ _KEY_PARTS = [
     ((1 << _SYMBOL_BITS * n) - 1, n << _SYMBOL_BITS * _ORDER) for n in range(_ORDER, 0, -1)
 ]
 _REMEMBERED_TOKENS = 250_000
+_COUNTED_BYTES = 1 << 20
 
 _SPACED_OUT = re.compile(r"\s(\S(?: \S){2,})(?![^\s.,;:?!])")
 _MAY_BE_SPACED_OUT = r"(^|[^A-Za-z0-9])\S \S \S($|[^A-Za-z0-9])"
@@ -114,7 +113,7 @@ def deobfuscate(text: Column | str, model: CharacterModel) -> Column:
 
     Null gives the empty text. Tokens without a letter, such as numbers, stay as they are.
     """
-    return map_texts(text, Decoder(model).restore_all, "string", DECODED_BYTES)
+    return map_texts(text, Decoder(model).restore_all, "string")
 
 
 class _Arc(NamedTuple):
@@ -273,8 +272,8 @@ def _count_ngrams(
 ) -> Iterator[pa.RecordBatch]:
     """Partial counts of the longest n-grams. Before a word's start they are filled with edges."""
     for batch in batches:
-        counted = []
-        for rows in pieces(batch["text"]):
+        counted = pa.schema({"ngram": pa.int64(), "n": pa.int64()}).empty_table()
+        for rows in pieces(batch["text"], _COUNTED_BYTES):
             words = split_words(batch["text"].take(rows), script_of)
             codes, entry, _ = words.vocabulary
             symbols = np.where(codes > 0, codes % _SYMBOL_MASK + 1, _WORD_EDGE)
@@ -284,8 +283,8 @@ def _count_ngrams(
                 ngrams[back:] |= earlier << _SYMBOL_BITS * back
             real = ngrams != _WORD_EDGE
             found = pa.table({"ngram": ngrams[real], "n": words.frequencies[entry[real]]})
-            counted.append(_add_up(found))
-        yield from _add_up(pa.concat_tables(counted)).to_batches()
+            counted = _add_up(pa.concat_tables([counted, found]))
+        yield from counted.to_batches()
 
 
 def _add_up(counts: pa.Table) -> pa.Table:

@@ -20,12 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import Tokens, lists, map_texts, offsets_of, spread_ranges, structs
-from skyledger.llm.deobfuscation import (
-    DECODED_BYTES,
-    CharacterModel,
-    Decoder,
-    train_character_model,
-)
+from skyledger.llm.deobfuscation import CharacterModel, Decoder, train_character_model
 from skyledger.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from skyledger.sources.scratch import materialize_observing
 
@@ -67,7 +62,7 @@ def train(
         .limit(max_examples)
     )
     measure = partial(_word_densities, Decoder(characters))
-    words = map_texts("text", measure, _DENSITIES, DECODED_BYTES)
+    words = map_texts("text", measure, _DENSITIES)
     examples, seen = materialize_observing(
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
@@ -88,7 +83,7 @@ def train(
 def score(text: Column | str, model: ToxicityModel) -> Column:
     """The chance, from 0 to 1, that ``text`` is toxic."""
     score_all = partial(_score_all, Decoder(model.characters), model)
-    return map_texts(text, score_all, "double", DECODED_BYTES)
+    return map_texts(text, score_all, "double")
 
 
 def _restored_words(decoder: Decoder, texts: pa.Array) -> Tokens:
