@@ -5,12 +5,16 @@ shrinks by a constant factor per pass, so even a long chain takes logarithmicall
 """
 
 from itertools import count
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.sources.scratch import materialize_observing
 
+# The tasks of a pass shrink with the graph, down to one that needs no shuffle.
+_EDGES_PER_TASK = 250_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for the nodes that an edge (a, b) links to another node.
@@ -23,6 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         graph, seen = materialize_observing(graph.where("a <> b").distinct(), edges="count(*)")
         if not seen["edges"]:
             break
+        graph = graph.coalesce(ceil(seen["edges"] / _EDGES_PER_TASK))
         # Each node takes the name of whichever of itself and its neighbours hashes lowest.
         lowest = f"min_by(b, xxhash64({seed}, b))"
         choice = f"if(xxhash64({seed}, a) < min(xxhash64({seed}, b)), a, {lowest})"
