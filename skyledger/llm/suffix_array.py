@@ -4,7 +4,7 @@ Symbols are positive integers. In the shard, ``END`` closes every document. In a
 ``NO_SYMBOL`` closes every item and stands for whatever the shard lacks, so no match crosses either.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import count
 from typing import NamedTuple
 
@@ -39,18 +39,13 @@ class SuffixArray:
     def __init__(self, symbols: np.ndarray, depth: int):
         self.symbols = symbols
         self.order = sort_suffixes(symbols, depth)
+        self._before = symbols[self.order - 1]
+        self._run = np.cumsum(self._before != np.roll(self._before, 1))
 
     def maximal_matches(self, pattern: np.ndarray, min_length: np.ndarray) -> Matches:
         """Every match that cannot be extended either way and has its start's ``min_length``."""
         found = [np.empty((3, 0), np.int64)]
-        before = self.symbols[self.order - 1]
-        run = np.cumsum(before != np.roll(before, 1))
-
-        def may_begin_a_match(starts: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-            """Not if every occurrence goes on to the left. This keeps long matches linear."""
-            return (run[low] != run[high - 1]) | (before[low] != pattern[starts - 1])
-
-        for step in self._narrow(pattern, may_begin_a_match):
+        for step in self._narrow(pattern):
             wanted = np.flatnonzero(min_length[step.starts] <= step.length)
             # What leaves the range at either end matches exactly this far.
             owner, places = spread_ranges(
@@ -58,7 +53,7 @@ class SuffixArray:
                 np.concatenate([step.next_low[wanted], step.high[wanted]]),
             )
             starts, positions = np.tile(step.starts[wanted], 2)[owner], self.order[places]
-            begins_here = pattern[starts - 1] != before[places]
+            begins_here = pattern[starts - 1] != self._before[places]
             matches = np.stack([starts, positions, np.full(len(starts), step.length)])
             found.append(matches[:, begins_here])
         return Matches(*np.hstack(found))
@@ -75,12 +70,20 @@ class SuffixArray:
                 positions = first[np.searchsorted(edges, step.low[ended])]
                 lengths = np.full(len(positions), step.length)
                 found.append(np.stack([step.starts[ended], positions, lengths]))
-        return Matches(*np.hstack(found))
-
-    def _narrow(
-        self, pattern: np.ndarray, is_wanted: Callable[..., np.ndarray] | None = None
-    ) -> Iterator[_Step]:
-        """Follow all suffixes symbol by symbol for as long as they match and are wanted."""
+        followed = np.hstack(found)
+        starts, positions, lengths = followed[:, np.argsort(followed[0])]
+        # The longest match of a suffix that was given up is the tail of the one before it.
+        ends = np.minimum(starts + lengths, np.append(starts[1:], len(pattern)))
+        owner, in_pattern = spread_ranges(starts, ends)
+        skipped = in_pattern - starts[owner]
+        return Matches(in_pattern, positions[owner] + skipped, lengths[owner] - skipped)
+
+    def _narrow(self, pattern: np.ndarray) -> Iterator[_Step]:
+        """Follow all suffixes symbol by symbol for as long as they match.
+
+        One is given up once all its occurrences go on to the left, as the suffix before it then
+        finds the same matches. This keeps a long match linear.
+        """
         starts = np.flatnonzero(pattern != NO_SYMBOL)
         low, high = np.zeros_like(starts), np.full_like(starts, len(self.order))
         for length in count():
@@ -91,8 +94,10 @@ class SuffixArray:
             next_high = self._first_at_least(symbol + 1, length, next_low, high)
             yield _Step(length, starts, low, high, next_low, next_high)
             going_on = next_low < next_high
-            ranges = np.stack([starts, next_low, next_high])[:, going_on]
-            starts, low, high = ranges[:, is_wanted(*ranges)] if is_wanted else ranges
+            starts, low, high = ranges = np.stack([starts, next_low, next_high])[:, going_on]
+            is_uniform = self._run[low] == self._run[high - 1]
+            is_tail = is_uniform & (self._before[low] == pattern[starts - 1])
+            starts, low, high = ranges[:, ~is_tail]
 
     def _first_at_least(
         self, symbol: np.ndarray, offset: int, low: np.ndarray, high: np.ndarray

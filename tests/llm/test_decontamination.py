@@ -107,6 +107,14 @@ def test_a_very_long_item_is_one_match(spark):
     assert found.first().matches == [(1, 30_000, "1", 0)]
 
 
+def test_every_suffix_of_a_very_long_item_gets_its_longest_match():
+    item = np.random.default_rng(4).integers(1, 500, 20_000)
+    index = SuffixArray(np.concatenate([[500], item, [500, END]]), len(item) + 1)
+    found = index.longest_matches(np.append(item, [500, NO_SYMBOL]))
+    expected = [(start, start + 1, len(item) + 1 - start) for start in range(len(item))]
+    assert list(zip(*found)) == [*expected, (len(item), 0, 1)]
+
+
 def test_longest_matches_are_merged_across_shards(spark):
     rng = random.Random(2)
     corpus = [" ".join(rng.choices("abc", k=30)) for _ in range(12)]
