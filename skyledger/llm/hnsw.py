@@ -3,9 +3,12 @@
 After Malkov and Yashunin (IEEE TPAMI, 2020). Nodes are numbered by falling level, so a layer is the
 first so many nodes and needs no list of members. Many searches advance in step as array operations.
 Nodes are therefore inserted in small groups, whose members also take each other as candidates.
+
+Walks steer by a single-precision copy of the vectors, centred and scaled so that neither their
+offset nor their magnitude matters. What a search finds is measured again in double precision.
 """
 
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -17,19 +20,31 @@ _EXPANDED_PER_STEP = 4
 _MAX_GROUP = 256
 _COMPONENTS_PER_GROUP = 1 << 15
 _COMPONENTS_IN_CACHE = 1 << 16
-_FARTHEST = np.finfo(np.float64).max
+_LARGEST_COMPONENT = 1e15
+
+# A candidate is one integer that sorts by distance: the bits of the squared distance, then the
+# node, then whether it has been expanded. This one sorts last, is expanded and names ``NO_NODE``.
+_NO_CANDIDATE = np.iinfo(np.int64).max
+_EXPANDED = 1
 
 
-class Graph(NamedTuple):
+class Graph:
     """``neighbours`` holds the layers from the bottom up, each node in a row of fixed width.
 
     A row has ``degree`` places, twice that in the bottom layer, and is padded with ``NO_NODE``.
     """
 
-    vectors: np.ndarray
-    layer_sizes: np.ndarray
-    neighbours: np.ndarray
-    degree: int
+    def __init__(
+        self, vectors: np.ndarray, layer_sizes: np.ndarray, neighbours: np.ndarray, degree: int
+    ):
+        self.vectors, self.layer_sizes = vectors, layer_sizes
+        self.neighbours, self.degree = neighbours, degree
+        upper_nodes = vectors[:_MAX_GROUP].astype(np.float64)
+        self._centre = np.quantile(upper_nodes, 0.5, axis=0, method="higher")
+        spreads = np.abs(upper_nodes - self._centre).max(axis=1)
+        self._unit = np.nan_to_num(np.quantile(spreads, 0.5, method="higher")) or 1.0
+        self._points = self._as_points(vectors)
+        self._group_size = min(_MAX_GROUP, 1 + _COMPONENTS_PER_GROUP // vectors.shape[1])
 
     @classmethod
     def build(cls, vectors: np.ndarray, levels: np.ndarray, degree: int, beam: int) -> "Graph":
@@ -52,70 +67,78 @@ class Graph(NamedTuple):
         return self.neighbours[start:end].reshape(-1, widths[level])
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per query, up to ``beam`` near nodes and their squared distances, in no order."""
-        found = []
-        for start in range(0, len(queries), self._group_size):
-            group = queries[start : start + self._group_size]
-            found.append(self._search_layer(0, group, self._descend(group, 0), beam))
-        nodes, distances = zip(*found)
-        return np.vstack(nodes), np.vstack(distances)
-
-    @property
-    def _group_size(self) -> int:
-        return min(_MAX_GROUP, 1 + _COMPONENTS_PER_GROUP // self.vectors.shape[1])
+        """Per query, up to ``beam`` near nodes and their exact squared distances, in no order.
+
+        Unused places hold ``NO_NODE`` and NaN, which sorts last.
+        """
+        nodes = np.empty((len(queries), beam), np.int32)
+        for group in _slices(len(queries), self._group_size):
+            points = self._as_points(queries[group])
+            nodes[group] = _nodes(self._search_layer(0, points, self._descend(points, 0), beam))
+        squared, (rows, places) = np.full(nodes.shape, np.nan), np.nonzero(nodes != NO_NODE)
+        squared[rows, places] = _squared_distances(
+            queries.astype(np.float64), rows, self.vectors, nodes[rows, places]
+        )
+        return nodes, squared
+
+    def _as_points(self, vectors: np.ndarray) -> np.ndarray:
+        scaled = (vectors - self._centre) / self._unit
+        return scaled.clip(-_LARGEST_COMPONENT, _LARGEST_COMPONENT, out=scaled).astype(np.float32)
 
     def _descend(self, points: np.ndarray, level: int) -> np.ndarray:
         """Walk greedily from the first node through the layers above ``level``."""
-        nearest = np.zeros((len(points), 1), np.int32)
+        nearest = self._candidate_rows(points, np.zeros((len(points), 1), np.int32))
         for above in range(len(self.layer_sizes) - 1, level, -1):
-            nearest, _ = self._search_layer(above, points, nearest, beam=1)
+            nearest = self._search_layer(above, points, nearest, beam=1)
         return nearest
 
     def _search_layer(
         self, level: int, points: np.ndarray, entries: np.ndarray, beam: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Expand each point's nearest open nodes until all of its ``beam`` nearest are expanded."""
-        links, rows = self.layer(level), np.arange(len(points))[:, None]
-        best = np.full((len(points), beam), NO_NODE, np.int32)
+    ) -> np.ndarray:
+        """Expand each point's nearest candidates until all of its ``beam`` nearest are expanded."""
+        links = self.layer(level)
+        best = np.full((len(points), beam), _NO_CANDIDATE)
         best[:, : entries.shape[1]] = entries
-        distances, is_open = self._distances(points, best), best != NO_NODE
-        # The extra last column stands for NO_NODE.
-        seen = np.zeros((len(points), len(links) + 1), bool)
-        seen[rows, best] = seen[:, NO_NODE] = True
-
-        while len(active := np.flatnonzero(is_open.any(axis=1))):
-            picks = np.argsort(np.where(is_open[active], distances[active], np.inf), axis=1)
-            reached = []
-            for pick in picks[:, :_EXPANDED_PER_STEP].T:
-                nodes = np.where(is_open[active, pick, None], links[best[active, pick]], NO_NODE)
-                reached.append(np.where(seen[rows[active], nodes], NO_NODE, nodes))
-                seen[rows[active], nodes], is_open[active, pick] = True, False
-            fresh = np.hstack(reached)
-            pooled = np.hstack([distances[active], self._distances(points[active], fresh)])
-            keep = rows[: len(active)], np.argpartition(pooled, beam - 1, axis=1)[:, :beam]
-            best[active] = np.hstack([best[active], fresh])[keep]
-            is_open[active] = np.hstack([is_open[active], fresh != NO_NODE])[keep]
-            distances[active] = pooled[keep]
-        return best, distances
-
-    def _distances(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Squared distances from each point to its row of nodes; infinite only for ``NO_NODE``."""
-        distances, (rows, places) = np.full(nodes.shape, np.inf), np.nonzero(nodes != NO_NODE)
-        targets, squared = nodes[rows, places], np.empty(len(rows))
-        pairs = 1 + _COMPONENTS_IN_CACHE // self.vectors.shape[1]
-        for some in (slice(start, start + pairs) for start in range(0, len(rows), pairs)):
-            offsets = self.vectors.take(targets[some], axis=0)
-            offsets -= points.take(rows[some], axis=0)
-            squared[some] = np.einsum("ij,ij->i", offsets, offsets)
-        distances[rows, places] = np.minimum(squared, _FARTHEST)
-        return distances
+        best[best != _NO_CANDIDATE] &= ~_EXPANDED
+        # A row of flags per point. NO_NODE falls on the spare last flag of the row before.
+        width = len(links) + 1
+        row_starts = np.arange(len(points))[:, None] * width
+        unseen = np.ones(len(points) * width, bool)
+        unseen[row_starts + _nodes(entries)] = unseen[row_starts + NO_NODE] = False
+
+        while len(waiting := np.flatnonzero(best & _EXPANDED == 0)):
+            picks = waiting[_places_in_runs(waiting // beam) < _EXPANDED_PER_STEP]
+            best.flat[picks] |= _EXPANDED
+            reached = (row_starts[picks // beam] + links[_nodes(best.take(picks))]).ravel()
+            fresh = np.sort(reached.compress(unseen.take(reached)))
+            unseen[fresh] = False
+            fresh = fresh.compress(np.diff(fresh, prepend=-1) > 0)
+            rows = fresh // width
+            found = self._candidates(points, rows, fresh - rows * width)
+            nearer = np.flatnonzero(found < best[:, -1].take(rows))
+            pooled = _appended(best, rows[nearer], found[nearer], _NO_CANDIDATE)
+            pooled.sort(axis=1)
+            best[:] = pooled[:, :beam]
+        return best
+
+    def _candidates(self, points: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Each of ``nodes`` as a candidate for the point that ``rows`` names."""
+        squared = _squared_distances(points, rows, self._points, nodes)
+        return squared.view(np.int32).astype(np.int64) << 32 | nodes << 1
+
+    def _candidate_rows(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Each point's row of ``nodes`` as candidates."""
+        candidates, is_node = np.full(nodes.shape, _NO_CANDIDATE), nodes != NO_NODE
+        rows = np.repeat(np.arange(len(points)), is_node.sum(axis=1))
+        candidates[is_node] = self._candidates(points, rows, nodes[is_node])
+        return candidates
 
     def _insert(self, nodes: np.ndarray, level: int, beam: int) -> None:
-        points = self.vectors[nodes]
-        peers = np.where(nodes[:, None] == nodes, NO_NODE, nodes).astype(np.int32)
+        points = self._points[nodes]
+        peers = self._candidate_rows(points, np.where(nodes[:, None] == nodes, NO_NODE, nodes))
         found = self._descend(points, level)
         for current in range(level, -1, -1):
-            found, _ = self._search_layer(current, points, found, beam)
+            found = self._search_layer(current, points, found, beam)
             chosen = self._choose(points, np.hstack([found, peers]), self.degree, beam)
             links = self.layer(current)
             links[nodes, : chosen.shape[1]] = chosen
@@ -129,17 +152,18 @@ class Graph(NamedTuple):
         Candidates that are nearer to an already chosen one than to the point come last. That
         spreads the links over directions and keeps clusters connected.
         """
-        rows = np.arange(len(points))[:, None]
-        order = np.argsort(self._distances(points, candidates), axis=1, kind="stable")
-        candidates = candidates[rows, order[:, :considered]]
-        offsets = self.vectors.take(candidates, axis=0)
-        offsets -= points[:, None]
-        products = offsets @ offsets.transpose(0, 2, 1)
-        shadows = products > np.einsum("ijj->ij", products)[:, :, None] / 2
-        shadowed = candidates == NO_NODE
-        for place in range(candidates.shape[1]):
-            shadowed[:, place + 1 :] |= shadows[:, place, place + 1 :] & ~shadowed[:, place, None]
-        return candidates[rows, np.argsort(shadowed, axis=1, kind="stable")[:, :count]]
+        nodes = _nodes(np.sort(candidates, axis=1)[:, :considered])
+        width = nodes.shape[1]
+        shadows, is_later = np.empty((*nodes.shape, width), bool), ~np.tri(width, dtype=bool)
+        for some in _slices(len(points), 1 + _COMPONENTS_IN_CACHE // (width * points.shape[1])):
+            offsets = self._points.take(nodes[some], axis=0)
+            offsets -= points[some, None]
+            products = offsets @ np.ascontiguousarray(offsets.transpose(0, 2, 1))
+            shadows[some] = (products > np.einsum("ijj->ij", products)[:, :, None] / 2) & is_later
+        shadowed = nodes == NO_NODE
+        for place in range(width):
+            shadowed |= shadows[:, place] & ~shadowed[:, place, None]
+        return np.take_along_axis(nodes, np.argsort(shadowed, axis=1, kind="stable")[:, :count], 1)
 
     def _link_back(self, links: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> None:
         """Add each source to its target's row; a row that overflows chooses anew."""
@@ -149,18 +173,51 @@ class Graph(NamedTuple):
         width, held = links.shape[1], (links[owners] != NO_NODE).sum(axis=1)
         pooled = np.full((len(owners), width + arrivals.max(initial=0)), NO_NODE, np.int32)
         pooled[:, :width] = links[owners]
-        pooled[row, held[row] + np.arange(len(row)) - offsets_of(arrivals)[row]] = sources[order]
+        pooled[row, held[row] + _places_in_runs(row)] = sources[order]
         links[owners] = pooled[:, :width]
 
         totals = held + arrivals
         by_total = np.argsort(totals, kind="stable")
         overflowing = by_total[totals[by_total] > width]
-        for start in range(0, len(overflowing), self._group_size):
-            group = overflowing[start : start + self._group_size]
-            candidates, points = pooled[group, : totals[group[-1]]], self.vectors[owners[group]]
+        for group in (overflowing[some] for some in _slices(len(overflowing), self._group_size)):
+            points = self._points[owners[group]]
+            candidates = self._candidate_rows(points, pooled[group, : totals[group[-1]]])
             links[owners[group]] = self._choose(points, candidates, width, 2 * width)
 
 
 def draw_levels(count: int, degree: int, random: np.random.Generator) -> np.ndarray:
     """Falling levels for ``count`` nodes: each layer has about 1/``degree`` of the one below."""
     return np.sort(random.geometric(1 - 1 / degree, count) - 1)[::-1]
+
+
+def _nodes(candidates: np.ndarray) -> np.ndarray:
+    return candidates.astype(np.int32) >> 1
+
+
+def _squared_distances(
+    points: np.ndarray, rows: np.ndarray, vectors: np.ndarray, nodes: np.ndarray
+) -> np.ndarray:
+    """From ``points[rows]`` to ``vectors[nodes]``, pair by pair, in the points' precision."""
+    squared = np.empty(len(rows), points.dtype)
+    for some in _slices(len(rows), 1 + _COMPONENTS_IN_CACHE // points.shape[1]):
+        offsets = points.take(rows[some], axis=0)
+        offsets -= vectors.take(nodes[some], axis=0)
+        np.einsum("ij,ij->i", offsets, offsets, out=squared[some])
+    return squared
+
+
+def _appended(table: np.ndarray, rows: np.ndarray, values: np.ndarray, padding: int) -> np.ndarray:
+    """A wider ``table`` with each of ``values`` added to its row. ``rows`` are sorted."""
+    places, width = _places_in_runs(rows), table.shape[1]
+    wider = np.full((len(table), width + places.max(initial=0) + 1), padding)
+    wider[:, :width], wider[rows, width + places] = table, values
+    return wider
+
+
+def _places_in_runs(numbers: np.ndarray) -> np.ndarray:
+    """How many equal ones come before each of the sorted ``numbers``."""
+    return np.arange(len(numbers)) - offsets_of(np.bincount(numbers)).take(numbers)
+
+
+def _slices(total: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, total, size))

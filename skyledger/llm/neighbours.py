@@ -139,7 +139,7 @@ def _build_shard(members: pa.Table, settings: IndexSettings) -> dict[str, list]:
     nodes = distinct[shuffled]
     node_of, ids = np.unique(np.stack([np.argsort(shuffled)[sorted_place], ids]), axis=1)
     levels = draw_levels(len(nodes), settings.degree, random)
-    graph = Graph.build(nodes.astype(np.float64), levels, settings.degree, settings.build_beam)
+    graph = Graph.build(nodes, levels, settings.degree, settings.build_beam)
     return {
         "degree": [settings.degree],
         "ids": [ids],
@@ -156,13 +156,13 @@ def _search_shard(shard: pa.Table, block: pa.Table, count: int, beam: int) -> pa
         shard[name][0].values.to_numpy()
         for name in ("ids", "id_counts", "vectors", "layer_sizes", "neighbours")
     )
-    vectors = vectors.reshape(len(id_counts), -1).astype(np.float64)
+    vectors = vectors.reshape(len(id_counts), -1)
     graph = Graph(vectors, layer_sizes, neighbours, shard["degree"][0].as_py())
 
     query_ids, points = _arrays(block)
     by_vector = np.lexsort(points.T[::-1])
     query_ids, first = np.unique(query_ids[by_vector], return_index=True)
-    nodes, squared = graph.search(points[by_vector[first]].astype(np.float64), beam)
+    nodes, squared = graph.search(points[by_vector[first]], beam)
 
     id_starts = offsets_of(id_counts)[:-1]
     closest = np.lexsort((ids[id_starts[nodes]], squared))[:, :count]

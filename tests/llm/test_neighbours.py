@@ -32,6 +32,19 @@ def test_a_graph_is_well_formed_and_navigable(spread):
     assert np.mean(hits) >= 9.5
 
 
+@pytest.mark.parametrize(("offset", "scale"), [(1e9, 1), (0, 1e-100), (0, 1e100)])
+def test_neither_offset_nor_magnitude_nor_an_outlier_misleads_a_search(offset, scale):
+    rng = np.random.default_rng(2)
+    points = offset + scale * rng.normal(size=(1000, 8))
+    points[1] = 1e30 * scale
+    graph = Graph.build(points, draw_levels(1000, 12, rng), degree=12, beam=48)
+    found, squared = graph.search(points[::20], beam=64)
+    for number, nodes in enumerate(found):
+        best, distances = exact(points, 20 * number, 10)
+        assert set(best) <= set(nodes)
+        np.testing.assert_allclose(np.sqrt(squared[number]), distances[nodes], rtol=1e-14)
+
+
 def test_shards_and_blocks_merge_to_the_exact_answer(spark, without_broadcast):
     points = np.random.default_rng(1).integers(1, 5, (300, 3)).astype(float)
     points[100:200] = points[0]
