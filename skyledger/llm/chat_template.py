@@ -45,8 +45,7 @@ def format_turns(turns: DataFrame, keys: Sequence[str], *aggregates: Column) ->
         F.concat("head", "body", F.lit(TURN_END)).alias("rendered"),
     )
     return (
-        turns.repartition(*keys)
-        .withColumns({"head": head, "body": escape(text)})
+        turns.withColumns({"head": head, "body": escape(text)})
         .withColumn("end", end)
         .groupBy(*keys)
         .agg(*aggregates, F.sort_array(F.collect_list(turn)).alias("turns"))

@@ -20,7 +20,8 @@ from skyledger.operators.lookup import lookup
 from skyledger.sources.scratch import materialize_observing
 
 _MESSAGE = ["tree_id", "message_id"]
-_BRANCH = ["tree_id", "rank", "leaf_id", "score"]
+_CONVERSATION = ["tree_id", "rank", "leaf_id"]
+_BRANCH = [*_CONVERSATION, "score"]
 _LAST_TURN = 2**63 - 1
 
 
@@ -31,20 +32,33 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     loss_mask) as the chat template does.
     """
     first = messages.groupBy(*_MESSAGE).agg(F.expr("min(struct(role, text)) AS first"))
-    return _format(best_paths(messages, branches), first.select(*_MESSAGE, "first.*"))
+    # The planner takes the steps for as few as their leaves, and would broadcast them.
+    steps = best_paths(messages, branches).hint("merge")
+    return _format(steps.join(first.select(*_MESSAGE, "first.*"), _MESSAGE))
 
 
 def format_threads(conversations: DataFrame) -> DataFrame:
     """``format_reply_trees`` for rows (conv_id, turn, role, text), each turn a reply to the last.
 
-    Every row is kept, repeated ones too. They are ordered by turn, role and text, nulls last.
+    Every row with a conv_id is kept, repeated ones too, in the order of turn, role and text, nulls
+    last. A thread has only one path, so its texts go straight to where it is formatted and meet
+    their steps there: they are shuffled once.
     """
-    texts = conversations.selectExpr(
+    texts = conversations.where("conv_id IS NOT NULL").selectExpr(
         "conv_id AS tree_id", f"coalesce(turn, {_LAST_TURN}L) AS message_id", "role", "text"
     )
     previous = F.lag("message_id").over(Window.partitionBy("tree_id").orderBy("message_id"))
     turns = texts.select(*_MESSAGE).distinct()
-    return _format(best_paths(turns.withColumns({"parent_id": previous, "score": F.lit(0)})), texts)
+    paths = best_paths(turns.withColumns({"parent_id": previous, "score": F.lit(0)}))
+    steps = paths.selectExpr(*_MESSAGE, "struct(rank, leaf_id, score, depth) AS step")
+    step_first = Window.partitionBy("tree_id").orderBy("message_id", F.isnull("step"))
+    place = F.last("step", True).over(step_first.rowsBetween(Window.unboundedPreceding, 0))
+    placed = (
+        texts.unionByName(steps, allowMissingColumns=True)
+        .withColumn("place", place)
+        .where("step IS NULL")
+    )
+    return _format(placed.select("tree_id", "place.*", "role", "text"))
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -83,10 +97,8 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     return steps.select(*_BRANCH, "depth", "message_id")
 
 
-def _format(paths: DataFrame, texts: DataFrame) -> DataFrame:
-    # The planner takes the steps for as few as their leaves, and would broadcast them.
-    turns = paths.hint("merge").join(texts, _MESSAGE)
-    return format_turns(turns, ["tree_id", "rank", "leaf_id"], F.max("score").alias("score"))
+def _format(turns: DataFrame) -> DataFrame:
+    return format_turns(turns, _CONVERSATION, F.max("score").alias("score"))
 
 
 def _double_until_roots(links: DataFrame) -> list[DataFrame]:

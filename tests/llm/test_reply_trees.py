@@ -1,6 +1,7 @@
 """All chat turns here are made up for the tests."""
 
 import random
+import re
 from itertools import product
 
 from pyspark.sql import functions as F
@@ -72,6 +73,15 @@ def test_deep_threads_and_forged_markers_come_back_unchanged(spark):
     assert [text for _, text in found[2][0]] == ["a", "a", "b", "last"]
 
 
+def test_the_texts_of_threads_are_shuffled_once(spark, capsys):
+    rows = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (None, 0, "user", "no thread")]
+    chats = format_threads(table(spark, TURNS, rows))
+    chats.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\b(text|body|buf)#", columns)) for columns in shuffled) == 1
+    assert chats.select("tree_id", "rank", "leaf_id", "n_turns").collect() == [(1, 1, 1, 2)]
+
+
 def test_escaping_is_reversible_for_all_short_texts(spark):
     docs = texts(spark, ["".join(chars) for chars in product("<|\\a", repeat=6)])
     escaped = chat_template.escape(F.col("text"))
