@@ -43,6 +43,8 @@ def local_settings(cores: int, memory: str) -> dict[str, str]:
         # Spares every local file its checksum file.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.shuffle.partitions": str(cores),
+        # A local disk lists thousands of date folders sooner than a job can be started to do it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
