@@ -93,11 +93,11 @@ def catch_up(warehouse: Warehouse) -> None:
     call, and the first after gold or bronze was replaced as a whole, stores all of gold by date.
     """
     table, rows = warehouse.gold, warehouse.bronze
-    loads, folded = {rows.parts.name, *rows.parts.names()}, table.sources()
+    loads, folded = rows.sources(), table.sources()
     if folded is None or not folded <= loads:
         table.replace_in_slices(defined(warehouse), "weather_date", loads)
     elif folded < loads:
-        touched = CityDays.of(silver.usable(rows.read_part(*loads - folded)))
+        touched = CityDays.of(silver.usable(rows.read_sources(loads - folded)))
         readings = silver.hourly(touched.narrow(rows.read()), warehouse.measure_names)
         recomputed = daily(touched.inside(readings), **added_figures(warehouse))
         untouched = touched.outside(table.read_slices(touched.dates))

@@ -154,11 +154,26 @@ def plausible(*columns: str) -> str:
 
 
 def quarantine(warehouse: Warehouse) -> SnapshotTable:
-    """The bronze rows that the last build set aside."""
+    """The bronze rows that are set aside as of the last build."""
     schema = schemas.QUARANTINED_READINGS
     return warehouse.table(SnapshotTable, "silver", "quarantined_readings", schema)
 
 
+def set_aside_malformed(warehouse: Warehouse) -> int:
+    """Bring the quarantine up to bronze and count its rows.
+
+    Only new loads are read, unless bronze or the quarantine was rewritten since the last call.
+    """
+    table, rows = quarantine(warehouse), warehouse.bronze
+    loads, screened = rows.sources(), table.sources()
+    if screened is None or not screened <= loads:
+        return table.replace(malformed(rows.read_sources(loads)), sources=loads)
+    if screened == loads:
+        return table.read().count()
+    found = malformed(rows.read_sources(loads - screened))
+    return table.replace(table.read().unionByName(found), sources=loads)
+
+
 def publish_view(warehouse: Warehouse) -> DataFrame:
     """Create or replace the silver view. It stores nothing, so appends to bronze show at once."""
     warehouse.silver.define(hourly_sql(warehouse.bronze.dated_name, warehouse.measure_names))
@@ -168,7 +183,7 @@ def publish_view(warehouse: Warehouse) -> DataFrame:
 def build(warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Quarantine malformed times and publish the view; if ``strict``, such times stop the build."""
     table = quarantine(warehouse)
-    if found := table.replace(malformed(warehouse.bronze.read())):
+    if found := set_aside_malformed(warehouse):
         if strict:
             raise MalformedTimesError(f"{found} rows with a malformed time; see {table.name}")
         log.warning("%d rows with a malformed time; see %s", found, table.name)

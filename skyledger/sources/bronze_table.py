@@ -1,5 +1,6 @@
 """Where bronze lies: its loads, a history that is read in place, and the compactions' archive."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import takewhile
 
@@ -45,6 +46,18 @@ class BronzeTable(AppendTable):
             return Folder(self.spark, self.parts.read_text(HISTORY_POINTER))
         return None
 
+    def sources(self) -> set[str]:
+        """Names for all that the table holds: its loads, and its version for the history.
+
+        Appending only adds names. A rewrite changes the version, so no earlier set is a subset.
+        """
+        return {self.parts.name, *self.parts.names()}
+
+    def read_sources(self, names: Iterable[str]) -> DataFrame:
+        """The rows of just these ``sources``, whatever has been loaded since they were listed."""
+        folders = (self.history if name == self.parts.name else self.parts / name for name in names)
+        return read_folders(self.spark, filter(None, folders), self.schema)
+
     def as_stored(self, rows: DataFrame) -> DataFrame:
         """Rows that lack an added measure get nulls for it."""
         optional = set(self.schema.names) - set(schemas.BRONZE.names) - set(rows.columns)

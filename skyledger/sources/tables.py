@@ -51,6 +51,10 @@ def folder_of(spark: SparkSession, name: str) -> Folder | None:
     return Folder(spark, bytes.fromhex(recorded).decode()) if recorded else None
 
 
+def _note_sources(stage: Folder, sources: Collection[str]) -> None:
+    stage.write_text_in_place(_SOURCES, json.dumps(sorted(sources)))
+
+
 @dataclass
 class Table:
     """A name in the catalog, its declared schema and the folder that holds its files."""
@@ -214,12 +218,18 @@ class SnapshotTable(Table):
         rows: DataFrame,
         change: str = "rebuild",
         audit: Callable[[DataFrame], object] | None = None,
+        sources: Collection[str] | None = None,
     ) -> int:
-        """Make ``rows`` the content and count them. ``audit`` sees them first and may raise."""
+        """Make ``rows`` the content and count them, noting the ``sources`` they were made from.
+
+        ``audit`` sees them first and may raise.
+        """
         with self.folder.next_version(change).staged() as stage:
             seen = write_observing(conform(rows, self.schema), stage, written="count(*)")
             if audit:
                 audit(read_parquet(stage, self.schema))
+            if sources is not None:
+                _note_sources(stage, sources)
         self._publish()
         return seen["written"]
 
@@ -240,18 +250,18 @@ class SnapshotTable(Table):
         """``replace`` with a slice per value of ``by``, noting what the rows were made from."""
         with self.folder.next_version("sliced").staged() as stage:
             self._write_slices(rows, by, stage)
-            stage.write_text_in_place(_SOURCES, json.dumps(sorted(sources)))
+            _note_sources(stage, sources)
         self._publish()
 
     def patch(self, rows: DataFrame, by: str, sources: Collection[str]) -> None:
         """Replace the slices that occur in ``rows``; the files of the others stay as they are."""
         with (self.folder.newest_version() / _PATCHES).next_version("patch").staged() as stage:
             self._write_slices(rows, by, stage / "new")
-            stage.write_text_in_place(_SOURCES, json.dumps(sorted(sources)))
+            _note_sources(stage, sources)
         self._publish()
 
     def sources(self) -> set[str] | None:
-        """What the content was made from; None unless it is stored in slices."""
+        """What the content was made from; None unless its writer noted that."""
         self._publish()
         version = self.folder.newest_version()
         if not version or not (version / _SOURCES).exists():

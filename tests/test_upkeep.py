@@ -132,3 +132,23 @@ def test_versions_give_silver_as_it_stood_at_a_past_moment(history, hot_day_rows
         revisions.as_of(revisions.version_history(history, hot_day_rows), moment),
         silver.hourly(known_then).select("city", "recorded_at", *silver.MEASURES),
     )
+
+
+def test_only_new_loads_are_screened_for_malformed_times(spark, warehouse, monkeypatch):
+    screened, malformed = [], silver.malformed
+
+    def noting(rows):
+        screened.append(values(rows, "time"))
+        return malformed(rows)
+
+    assert silver.set_aside_malformed(warehouse) == 0
+    monkeypatch.setattr(silver, "malformed", noting)
+    warehouse.bronze.append(bronze_of(spark, [reading("noon")] * 2), "first")
+    assert silver.set_aside_malformed(warehouse) == 2
+    warehouse.bronze.append(bronze_of(spark, [reading("dusk")]), "second")
+    assert [silver.set_aside_malformed(warehouse) for _ in range(2)] == [3, 3]
+    assert screened == [["noon", "noon"], ["dusk"]]
+
+    compaction.bronze_compaction(spark, "unused", warehouse)
+    silver.set_aside_malformed(warehouse)
+    assert values(silver.quarantine(warehouse).read(), "time") == ["dusk", "noon"]
