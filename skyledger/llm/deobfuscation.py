@@ -12,8 +12,7 @@ White space may vanish only within a run of three or more single characters, so
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import groupby
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +20,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from skyledger.llm.batches import Tokens, lists, map_texts, pieces, valid_text
+from skyledger.llm.batches import (
+    Tokens,
+    lists,
+    map_texts,
+    offsets_of,
+    pieces,
+    spread_ranges,
+    valid_text,
+)
 from skyledger.llm.scripts import script_table, split_words
 
 MAX_NGRAMS = 300_000
@@ -62,18 +69,17 @@ _SYMBOL_BITS = 12
 _SYMBOL_MASK = (1 << _SYMBOL_BITS) - 1
 _CONTEXT_MASK = (1 << _SYMBOL_BITS * (_ORDER - 1)) - 1
 _WORD_EDGE = 0
+_NOTHING = -1
 # An n-gram's key is its symbols under a tag of its order. These are (mask, tag), longest first.
 _KEY_PARTS = [
     ((1 << _SYMBOL_BITS * n) - 1, n << _SYMBOL_BITS * _ORDER) for n in range(_ORDER, 0, -1)
 ]
-_REMEMBERED_TOKENS = 250_000
+_MOVES_PRICED_AT_ONCE = 1 << 18
 _COUNTED_BYTES = 1 << 20
 
 _SPACED_OUT = re.compile(r"\s(\S(?: \S){2,})(?![^\s.,;:?!])")
 _MAY_BE_SPACED_OUT = r"(^|[^A-Za-z0-9])\S \S \S($|[^A-Za-z0-9])"
 _SIGNS = re.compile(f"[{re.escape(''.join(LOOK_ALIKES) + _SEPARATORS)}]")
-_REPEATED = re.compile(r"(.)\1+")
-_CHOICE = re.compile(f"{_SIGNS.pattern}|{_REPEATED.pattern}")
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -124,12 +130,64 @@ class _Arc(NamedTuple):
     cost: float
 
 
+class _Step(NamedTuple):
+    """The moves over one character of each stretch, sorted by the state that they lead to."""
+
+    place: np.ndarray
+    arc: np.ndarray
+    ngram: np.ndarray
+    source: np.ndarray
+    target: np.ndarray
+
+
+class _Trellis:
+    """The lattices of a text's tokens as arrays, and the states that their readings pass through.
+
+    A state is the model's context. All readings meet in one state after a word's end or a whole
+    context without a choice, so the stretches between such places are walked side by side.
+    """
+
+    def __init__(self, text: str):
+        kind, readings = _readings(text)
+        arcs = [arc for each in readings for arc in each]
+        self.outputs = np.array([ord(arc.output) if arc.output else _NOTHING for arc in arcs])
+        self.symbols = np.array([_NOTHING if arc.symbol is None else arc.symbol for arc in arcs])
+        self.edit_costs = np.array([arc.cost for arc in arcs])
+        bounds = offsets_of([len(each) for each in readings])
+        self.first_arc, self.end_arc = bounds[kind], bounds[kind + 1]
+
+        self.literal, places = self.symbols[self.first_arc], np.arange(len(kind))
+        letter, word_end = self.literal != _WORD_EDGE, self.end_arc - self.first_arc == 1
+        sign = ~letter & ~word_end
+        choice = sign | letter & (np.roll(sign, 1) | (self.literal == np.roll(self.literal, 1)))
+        last_choice, last_end = (np.maximum.accumulate(places * at) for at in (choice, word_end))
+        self.undecided = (last_choice > last_end) & (places - last_choice < _ORDER - 1)
+
+    def steps(self) -> Iterator[_Step]:
+        place = np.flatnonzero(self.undecided & ~np.roll(self.undecided, 1))
+        context = np.full(len(place), _WORD_EDGE)
+        for back in range(_ORDER - 1, 0, -1):
+            context = _advance(context, self.literal[np.maximum(place - back, 0)])
+        while len(place):
+            source, arc = spread_ranges(self.first_arc[place], self.end_arc[place])
+            place, context, symbol = place[source], context[source], self.symbols[arc]
+            writes = self.outputs[arc] != _NOTHING
+            ngram = np.where(writes, context << _SYMBOL_BITS | symbol, _WORD_EDGE)
+            after = np.where(writes, _advance(context, symbol), context)
+            move = np.flatnonzero(writes | (symbol == _NOTHING) | (symbol == after & _SYMBOL_MASK))
+            move = move[np.lexsort((after[move], place[move]))]
+            place, after = place[move], after[move]
+            is_new = np.append(True, (place[1:] != place[:-1]) | (after[1:] != after[:-1]))
+            yield _Step(place, arc[move], ngram[move], source[move], is_new.cumsum() - 1)
+            goes_on = is_new & self.undecided[place]
+            place, context = place[goes_on] + 1, after[goes_on]
+
+
 class Decoder:
-    """Restores texts within one task, decoding each distinct token once."""
+    """Restores texts within one task, decoding the distinct tokens of a batch together."""
 
     def __init__(self, model: CharacterModel):
         self._model = model
-        self._restored: dict[str, str] = {}
 
     def restore_all(self, texts: pa.Array) -> pa.Array:
         row, entry, restored = self.restore_tokens(texts)
@@ -138,7 +196,7 @@ class Decoder:
     def restore_tokens(self, texts: pa.Array) -> Tokens:
         """The restored texts, token by token. Only tokens with several readings leave Arrow."""
         spaced_out = pc.match_substring_regex(texts, _MAY_BE_SPACED_OUT)
-        tied = _rewrite(texts.cast(pa.string()), spaced_out, _tie_spaced_letters)
+        tied = _rewrite(texts.cast(pa.string()), spaced_out, partial(map, _tie_spaced_letters))
         # Untrimmed, Arrow at times takes the white space that ends the last text for a token.
         row, entry, spelled = Tokens.of(pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(tied)))
         spelled = pc.utf8_lower(spelled)
@@ -148,100 +206,109 @@ class Decoder:
 
     def cost(self, context: int, symbol: int) -> float:
         """The model's cost of ``symbol`` after the packed symbols of the word so far."""
-        ngram, backing_off = context << _SYMBOL_BITS | symbol, 0.0
-        if ngram == _WORD_EDGE:
-            return 0.0
-        for mask, tag in _KEY_PARTS:
-            key = ngram & mask | tag
-            if (cost := self._costs.get(key)) is not None:
-                return backing_off + cost
-            backing_off += self._back_off_costs.get(key >> _SYMBOL_BITS, 0.0)
-        return backing_off + _UNSEEN_LETTER_COST
-
-    def best_reading(self, token: str) -> str:
-        """Viterbi over the token's lattice. A state is the model's context."""
-        paths = {_WORD_EDGE: (0.0, None)}
-        for arcs in lattice(token):
-            extended = {}
-            for context, (so_far, trail) in paths.items():
-                for output, symbol, cost in arcs:
-                    if output:
-                        cost += self.cost(context, symbol)
-                        after, longer = _advance(context, symbol), (output, trail)
-                    elif symbol in (None, context & _SYMBOL_MASK):
-                        after, longer = context, trail
-                    else:
-                        continue
-                    if after not in extended or so_far + cost < extended[after][0]:
-                        extended[after] = (so_far + cost, longer)
-            paths = extended
-        best = min(paths, key=lambda context: paths[context][0] + self.cost(context, _WORD_EDGE))
-        trail, outputs = paths[best][1], []
-        while trail:
-            output, trail = trail
-            outputs.append(output)
-        return "".join(reversed(outputs))
-
-    def _decode(self, token: str) -> str:
-        """All readings agree up to the first choice, and only the letters just before it matter."""
-        end = len(token.rstrip(_OUTER_PUNCTUATION))
-        start = len(token) - len(token.lstrip(_OUTER_PUNCTUATION))
-        if (choice := _CHOICE.search(token, start, end)) and _LETTER.search(token):
-            start = max(start, choice.start() - _ORDER + 1)
-            token = token[:start] + self._remembered_reading(token[start:end]) + token[end:]
-        return token.replace(_LOOSE_SPACE, " ")
-
-    def _remembered_reading(self, token: str) -> str:
-        if token not in self._restored:
-            if len(self._restored) > _REMEMBERED_TOKENS:
-                self._restored.clear()
-            is_odd = _SIGNS.search(token) or self._repeats_oddly(token)
-            self._restored[token] = self.best_reading(token) if is_odd else token
-        return self._restored[token]
-
-    def _repeats_oddly(self, token: str) -> bool:
-        """Whether a letter comes thrice, or twice where reading it costs more than dropping it."""
-        for run in _REPEATED.finditer(token):
-            context, second = _WORD_EDGE, run.start() + 1
-            for char in token[max(0, second - _ORDER + 1) : second]:
-                context = _advance(context, _symbol(char))
-            if len(run[0]) > 2 or self.cost(context, _symbol(run[1])) > _DOUBLING_COST:
-                return True
-        return False
-
-    @cached_property
-    def _costs(self) -> dict[int, float]:
-        return dict(zip(self._model.keys.tolist(), self._model.costs.tolist()))
-
-    @cached_property
-    def _back_off_costs(self) -> dict[int, float]:
-        contexts = self._model.keys >> _SYMBOL_BITS
-        return dict(zip(contexts.tolist(), self._model.back_off_costs.tolist()))
+        return self._costs(np.array([context << _SYMBOL_BITS | symbol])).item()
+
+    def best_reading(self, tokens: str) -> str:
+        """Viterbi over the lattice of each of the ``tokens``, which spaces separate."""
+        trellis, totals, trail = _Trellis(tokens), np.zeros(len(tokens)), []
+        for step, costs in self._priced(trellis.steps()):
+            offers = totals[step.source] + (trellis.edit_costs[step.arc] + costs)
+            best = np.lexsort((offers, step.target))[offsets_of(np.bincount(step.target))[:-1]]
+            trail.append(np.array([step.place[best], step.arc[best], step.source[best]], np.int32))
+            totals = offers[best][trellis.undecided[step.place[best]]]
+
+        chosen, on_path = trellis.first_arc.copy(), np.empty(0, np.int32)
+        for place, arc, source in reversed(trail):
+            goes_on = trellis.undecided[place]
+            states = np.append(np.flatnonzero(goes_on)[on_path], np.flatnonzero(~goes_on))
+            chosen[place[states]], on_path = arc[states], source[states]
+        outputs = trellis.outputs[chosen[1:-1]]
+        return outputs[outputs != _NOTHING].astype("<u4").tobytes().decode("utf-32-le")
+
+    def _decode(self, tokens: list[str]) -> Iterator[str]:
+        cores = [each.strip(_OUTER_PUNCTUATION) if _LETTER.search(each) else "" for each in tokens]
+        readings = self.best_reading(" ".join(cores)).split(" ")
+        for token, core, reading in zip(tokens, cores, readings):
+            yield token.replace(core, reading, 1).replace(_LOOSE_SPACE, " ")
+
+    def _priced(self, steps: Iterator[_Step]) -> Iterator[tuple[_Step, np.ndarray]]:
+        """Each step with the model's costs of its moves, looked up for many steps at once."""
+        for first in steps:
+            group, moves = [first], len(first.arc)
+            while moves < _MOVES_PRICED_AT_ONCE and (following := next(steps, None)):
+                group.append(following)
+                moves += len(following.arc)
+            costs = self._costs(np.concatenate([step.ngram for step in group]))
+            yield from zip(group, np.split(costs, np.cumsum([len(step.arc) for step in group])))
+
+    def _costs(self, ngrams: np.ndarray) -> np.ndarray:
+        ngrams, which = np.unique(ngrams, return_inverse=True)
+        keys = np.concatenate([ngrams & mask | tag for mask, tag in _KEY_PARTS])
+        keys, entries = np.unique(keys, return_inverse=True)
+        known, back_off = self._look_up(keys)
+        costs = np.full(len(ngrams), _UNSEEN_LETTER_COST)
+        for entry in reversed(np.split(entries, _ORDER)):
+            costs = np.where(np.isnan(known[entry]), back_off[entry] + costs, known[entry])
+        return np.where(ngrams == _WORD_EDGE, 0.0, costs)[which]
+
+    def _look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For sorted distinct keys: each one's cost, NaN if unseen, and that of backing off."""
+        contexts, context_of = np.unique(keys >> _SYMBOL_BITS, return_inverse=True)
+        costs, back_off_costs = np.full(len(keys), np.nan), np.zeros(len(contexts))
+        model = self._model
+        _fill(costs, keys, model.keys, model.costs)
+        _fill(back_off_costs, contexts, model.keys >> _SYMBOL_BITS, model.back_off_costs)
+        return costs, back_off_costs[context_of]
 
 
 def lattice(token: str) -> Iterator[list[_Arc]]:
     """The readings of each character of ``token``."""
-    end = 0
-    for char, run in groupby(token):
-        start, end = end, end + len(list(run))
-        repeat_cost = _STRETCHING_COST if end - start > 2 else _DOUBLING_COST
-        arcs, letters, letter_cost = [], char if char.isalpha() else "", 0.0
-        if char in LOOK_ALIKES:
-            inside = start > 0 and end < len(token)
-            arcs.append(_Arc(char, _WORD_EDGE, _SIGN_INSIDE_COST if inside else _SIGN_AT_EDGE_COST))
-            letters, letter_cost = LOOK_ALIKES[char], _LOOK_ALIKE_COST
-        elif not letters:
-            arcs.append(_Arc(char, _WORD_EDGE, 0.0))
-        if char in _SEPARATORS:
-            arcs.append(_Arc("", None, _SEPARATOR_COST))
-        for letter in letters:
-            arcs.append(_Arc(letter, _symbol(letter), letter_cost))
-            arcs.append(_Arc("", _symbol(letter), letter_cost + repeat_cost))
-        yield from [arcs] * (end - start)
-
-
-def _rewrite(strings: pa.Array, chosen: pa.Array, change: Callable[[str], str]) -> pa.Array:
-    changed = [change(string) for string in strings.filter(chosen).to_pylist()]
+    kinds, readings = _readings(token)
+    return (readings[kind] for kind in kinds[1:-1])
+
+
+def _readings(text: str) -> tuple[np.ndarray, list[list[_Arc]]]:
+    """The kind of each character of ``text`` between two spaces, and the readings of each kind."""
+    codes = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4").astype(np.int64)
+    starts = np.flatnonzero(np.diff(codes, prepend=_NOTHING))
+    runs, lengths = codes[starts], np.diff(starts, append=len(codes))
+    inside = (np.roll(runs, 1) != ord(" ")) & (np.roll(runs, -1) != ord(" "))
+    kinds = pa.array(runs << 2 | inside << 1 | (lengths > 2)).dictionary_encode()
+    readings = [
+        _arcs(chr(kind >> 2), inside=bool(kind & 2), stretched=bool(kind & 1))
+        for kind in kinds.dictionary.to_pylist()
+    ]
+    return np.repeat(kinds.indices.to_numpy(), lengths), readings
+
+
+def _arcs(char: str, inside: bool, stretched: bool) -> list[_Arc]:
+    """The readings of one character, the literal one first."""
+    repeat_cost = _STRETCHING_COST if stretched else _DOUBLING_COST
+    arcs, letters, letter_cost = [], char if char.isalpha() else "", 0.0
+    if char in LOOK_ALIKES:
+        arcs.append(_Arc(char, _WORD_EDGE, _SIGN_INSIDE_COST if inside else _SIGN_AT_EDGE_COST))
+        letters, letter_cost = LOOK_ALIKES[char], _LOOK_ALIKE_COST
+    elif not letters:
+        arcs.append(_Arc(char, _WORD_EDGE, 0.0))
+    if char in _SEPARATORS:
+        arcs.append(_Arc("", None, _SEPARATOR_COST))
+    for letter in letters:
+        arcs.append(_Arc(letter, _symbol(letter), letter_cost))
+        arcs.append(_Arc("", _symbol(letter), letter_cost + repeat_cost))
+    return arcs
+
+
+def _fill(found: np.ndarray, wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> None:
+    """Enter in ``found`` the values of those keys that are among the sorted ``wanted``."""
+    places = np.searchsorted(wanted[:-1], keys)
+    is_wanted = wanted[places] == keys
+    found[places[is_wanted]] = values[is_wanted]
+
+
+def _rewrite(
+    strings: pa.Array, chosen: pa.Array, change: Callable[[list[str]], Iterator[str]]
+) -> pa.Array:
+    changed = list(change(strings.filter(chosen).to_pylist()))
     return pc.replace_with_mask(strings, chosen, pa.array(changed, pa.string()))
 
 
@@ -261,10 +328,9 @@ def _symbol(char: str) -> int:
     return ord(char) % _SYMBOL_MASK + 1 if char.isalpha() else _WORD_EDGE
 
 
-def _advance(context: int, symbol: int) -> int:
-    if symbol == _WORD_EDGE:
-        return _WORD_EDGE
-    return (context << _SYMBOL_BITS | symbol) & _CONTEXT_MASK
+def _advance(context: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+    longer = (context << _SYMBOL_BITS | symbol) & _CONTEXT_MASK
+    return np.where(symbol == _WORD_EDGE, _WORD_EDGE, longer)
 
 
 def _count_ngrams(

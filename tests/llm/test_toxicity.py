@@ -4,7 +4,13 @@ from itertools import product
 import pytest
 
 from skyledger.llm import queries, toxicity
-from skyledger.llm.deobfuscation import Decoder, _advance, deobfuscate, lattice
+from skyledger.llm.deobfuscation import (
+    Decoder,
+    _advance,
+    deobfuscate,
+    lattice,
+    train_character_model,
+)
 from tests.llm.corpus import duck, prose, table, texts, values, with_clashes
 
 LABELS = "doc_id long, toxic int"
@@ -43,6 +49,13 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     assert restored == [*DISGUISES.values(), *plain, ""]
 
 
+def test_a_doubled_letter_is_dropped_if_only_the_letters_after_it_give_it_away(spark):
+    # Made-up words that make each doubled letter likely after the letters before it.
+    characters = train_character_model(texts(spark, ["stupid stta moron moronna " * 200]))
+    docs = texts(spark, ["sttupid", "(moronn)", "stta moronna"])
+    assert values(docs, deobfuscate("text", characters)) == ["stupid", "(moron)", "stta moronna"]
+
+
 @pytest.mark.parametrize("token", ["1d10t", "k4-t4", "t00o", "5h1!", "a.1|"])
 def test_viterbi_finds_the_cheapest_of_all_readings(model, token):
     decoder = Decoder(model.characters)
