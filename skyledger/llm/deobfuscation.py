@@ -7,6 +7,9 @@ corpus. Costs are negative natural logarithms of probabilities.
 
 White space may vanish only within a run of three or more single characters, so ``i d i o t`` and
 ``id.iot`` are restored while ``id iot`` stays two words.
+
+The model keeps every n-gram of the corpus, as a table in the shared folder. Tasks stream it past
+the n-grams that their lattices need, so no process holds it whole.
 """
 
 import re
@@ -30,8 +33,7 @@ from skyledger.llm.batches import (
     valid_text,
 )
 from skyledger.llm.scripts import script_table, split_words
-
-MAX_NGRAMS = 300_000
+from skyledger.sources.scratch import read_shared, share
 
 # The letters that each digit or sign is written for.
 LOOK_ALIKES = {
@@ -91,9 +93,24 @@ class CharacterModel:
     costs: np.ndarray
     back_off_costs: np.ndarray
 
+    def parts(self) -> Iterator["CharacterModel"]:
+        yield self
+
+
+@dataclass(frozen=True)
+class StoredCharacterModel:
+    """A ``CharacterModel`` of any size, in shared files that last until the application ends."""
+
+    files: list[str]
+
+    def parts(self) -> Iterator[CharacterModel]:
+        for file in self.files:
+            for batch in read_shared(file):
+                yield CharacterModel(*(column.to_numpy() for column in batch.columns))
+
 
-def train_character_model(docs: DataFrame, max_ngrams: int = MAX_NGRAMS) -> CharacterModel:
-    """Count the n-grams of every ``text``. Beyond the commonest ``max_ngrams``, they back off."""
+def train_character_model(docs: DataFrame) -> StoredCharacterModel:
+    """Count all n-grams of every ``text``."""
     keys = ", ".join(f"ngram & {mask}L | {tag}L" for mask, tag in _KEY_PARTS)
     context = f"OVER (PARTITION BY shiftright(key, {_SYMBOL_BITS}))"
     table = (
@@ -106,15 +123,12 @@ def train_character_model(docs: DataFrame, max_ngrams: int = MAX_NGRAMS) -> Char
         .sum("n")
         .toDF("key", "n")
         .selectExpr("*", f"sum(n + 1) {context} AS total", f"count(*) {context} AS kinds")
-        .orderBy(["n", "key"], ascending=[False, True])
-        .limit(max_ngrams)
         .selectExpr("key", "ln(total / n) AS cost", "ln(total / kinds) AS back_off_cost")
-        .toArrow()
     )
-    return CharacterModel(*(column.to_numpy() for column in table.columns))
+    return StoredCharacterModel(share(table))
 
 
-def deobfuscate(text: Column | str, model: CharacterModel) -> Column:
+def deobfuscate(text: Column | str, model: CharacterModel | StoredCharacterModel) -> Column:
     """The likeliest plain form of the whole ``text``, in lower case and with single spaces.
 
     Null gives the empty text. Tokens without a letter, such as numbers, stay as they are.
@@ -186,7 +200,7 @@ class _Trellis:
 class Decoder:
     """Restores texts within one task, decoding the distinct tokens of a batch together."""
 
-    def __init__(self, model: CharacterModel):
+    def __init__(self, model: CharacterModel | StoredCharacterModel):
         self._model = model
 
     def restore_all(self, texts: pa.Array) -> pa.Array:
@@ -255,9 +269,9 @@ class Decoder:
         """For sorted distinct keys: each one's cost, NaN if unseen, and that of backing off."""
         contexts, context_of = np.unique(keys >> _SYMBOL_BITS, return_inverse=True)
         costs, back_off_costs = np.full(len(keys), np.nan), np.zeros(len(contexts))
-        model = self._model
-        _fill(costs, keys, model.keys, model.costs)
-        _fill(back_off_costs, contexts, model.keys >> _SYMBOL_BITS, model.back_off_costs)
+        for part in self._model.parts():
+            _fill(costs, keys, part.keys, part.costs)
+            _fill(back_off_costs, contexts, part.keys >> _SYMBOL_BITS, part.back_off_costs)
         return costs, back_off_costs[context_of]
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import Tokens, lists, map_texts, offsets_of, spread_ranges, structs
-from skyledger.llm.deobfuscation import CharacterModel, Decoder, train_character_model
+from skyledger.llm.deobfuscation import Decoder, StoredCharacterModel, train_character_model
 from skyledger.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from skyledger.sources.scratch import materialize_observing
 
@@ -39,7 +39,7 @@ _DENSITIES = "array<struct<word: string, density: double>>"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    characters: CharacterModel
+    characters: StoredCharacterModel
     word_weights: dict[str, float]
     bias: float
 

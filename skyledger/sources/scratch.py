@@ -1,10 +1,14 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources.folders import Folder
@@ -46,6 +50,18 @@ def materialize_observing(rows: DataFrame, **metrics: str) -> tuple[DataFrame, d
     return read_parquet(target, rows.schema), seen
 
 
+def share(rows: DataFrame) -> list[str]:
+    """``materialize`` for tasks to read: the files to give to ``read_shared``."""
+    return sorted(materialize(rows).inputFiles())
+
+
+def read_shared(uri: str) -> Iterator[pa.RecordBatch]:
+    """The rows of one shared file, a batch at a time. It needs no session, so tasks can call it."""
+    store, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    with store.open_input_file(path) as file:
+        yield from ParquetFile(file).iter_batches(use_threads=False)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' caches during the block. Lost pieces are recomputed."""

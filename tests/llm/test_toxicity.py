@@ -1,5 +1,6 @@
 import random
 from itertools import product
+from string import ascii_lowercase
 
 import pytest
 
@@ -56,6 +57,16 @@ def test_a_doubled_letter_is_dropped_if_only_the_letters_after_it_give_it_away(s
     assert values(docs, deobfuscate("text", characters)) == ["stupid", "(moron)", "stta moronna"]
 
 
+def test_a_rare_word_is_restored_among_very_many_commoner_ngrams(spark):
+    # Made-up letter noise with over half a million n-grams, each commoner than the rare word's.
+    noise = "".join(random.Random(2).choices(ascii_lowercase, k=400_000))
+    characters = train_character_model(texts(spark, [noise] * 4 + ["дурак " * 3]))
+    assert values(texts(spark, ["ду-рак"]), deobfuscate("text", characters)) == ["дурак"]
+    assert values(texts(spark, ["дурак-дурак"]), deobfuscate("text", characters)) == ["дурак-дурак"]
+    ngrams = {noise[at : at + 5] for at in range(len(noise) - 4)}
+    assert sum(len(part.keys) for part in characters.parts()) > len(ngrams)
+
+
 @pytest.mark.parametrize("token", ["1d10t", "k4-t4", "t00o", "5h1!", "a.1|"])
 def test_viterbi_finds_the_cheapest_of_all_readings(model, token):
     decoder = Decoder(model.characters)
