@@ -3,6 +3,7 @@
 import base64
 import binascii
 import json
+import re
 from collections.abc import Iterator
 
 # ASN.1 tags, and the object identifiers of key and encryption algorithms in DER.
@@ -24,6 +25,12 @@ _CURVE_KEY_BYTES = range(20, 73)
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 _OPENSSH_KEY_TYPES = (b"ssh-", b"ecdsa-", b"sk-")
 
+# A key in DER is a sequence that opens with a version of 0 or 1, or with an algorithm.
+_LENGTH = rb"(?:[\x00-\x7f]|\x81.|\x82..|\x83...|\x84....)"
+_KEY_OPENING = re.compile(
+    rb"\x30%b(?:\x02\x01[\x00\x01]|\x30%b\x06)|%b" % (_LENGTH, _LENGTH, _OPENSSH_MAGIC), re.DOTALL
+)
+
 # The signature lengths in bytes that each algorithm of a JSON Web Signature produces.
 _SIGNATURE_BYTES = {
     "HS256": [32],
@@ -51,23 +58,33 @@ def decode_base64(text: str) -> bytes:
         return b""
 
 
-def leading_key(data: bytes) -> tuple[str, int] | None:
-    """The format and length of the private key that ``data`` begins with, if it begins with one.
+def leading_key(data: bytes, start: int = 0) -> tuple[str, int] | None:
+    """The format and end of the private key that begins at ``start`` in ``data``, if one does.
 
     Public keys, certificates and keys with a wrong length at any depth give None.
     """
     try:
-        if data.startswith(_OPENSSH_MAGIC):
-            return _openssh_key(data)
-        if data[:1] == bytes([_SEQUENCE]):
-            (_, fields), length = _der_element(data, 0, depth=0)
+        if data.startswith(_OPENSSH_MAGIC, start):
+            return _openssh_key(data, start)
+        if data.startswith(bytes([_SEQUENCE]), start):
+            (_, fields), end = _der_element(data, start, depth=0)
             if name := _der_key_format(fields):
-                return name, length
+                return name, end
     except ValueError:
         pass
     return None
 
 
+def keys_within(data: bytes) -> Iterator[tuple[str, int, int]]:
+    """The format, start and end of each private key in ``data``, whatever stands before it."""
+    at = 0
+    while opening := _KEY_OPENING.search(data, at):
+        at = opening.start() + 1
+        if key := leading_key(data, opening.start()):
+            name, at = key
+            yield name, opening.start(), at
+
+
 def token_algorithm(header: str, payload: str, signature: str) -> str | None:
     """The algorithm of a signed token, if its header names one that its signature's length fits."""
     try:
@@ -143,8 +160,8 @@ def _wraps_key(algorithm: bytes, wrapped: bytes) -> bool:
     return bool(expected) and tag == _SEQUENCE and _bare_key_format(value) == expected
 
 
-def _openssh_key(data: bytes) -> tuple[str, int] | None:
-    cipher, at = _ssh_string(data, len(_OPENSSH_MAGIC))
+def _openssh_key(data: bytes, start: int) -> tuple[str, int] | None:
+    cipher, at = _ssh_string(data, start + len(_OPENSSH_MAGIC))
     _derivation, at = _ssh_string(data, at)
     _options, at = _ssh_string(data, at)
     keys = int.from_bytes(data[at : at + 4])

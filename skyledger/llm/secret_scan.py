@@ -12,7 +12,6 @@ are scanned whole, in time proportional to it. Repeated rows each get their resu
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import lists, map_texts
-from skyledger.llm.key_formats import decode_base64, leading_key, token_algorithm
+from skyledger.llm.key_formats import decode_base64, keys_within, leading_key, token_algorithm
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "private_key", "signed_token")
@@ -41,7 +40,7 @@ _PAIR = "[0-9A-Fa-f]{2}"
 _BASE64_RUN = re.compile(rf"{_DIGIT}{{32,}}+(?:{_BREAK}{_DIGIT}++)*+")
 # The first byte of a DER sequence and of an OpenSSH key.
 _FIRST_PAIR = "(?:30|6[Ff])"
-_HEX_RUN = re.compile(rf"(?<![0-9A-Fa-f]){_FIRST_PAIR}(?:[: ]?(?:{_BREAK})?{_PAIR}){{24,}}+")
+_HEX_RUN = re.compile(rf"(?<![0-9A-Fa-f]){_PAIR}(?:[: ]?(?:{_BREAK})?{_PAIR}){{24,}}+")
 _LINE = re.compile(rf"(?:(?<=\\)[nr])?+({_DIGIT}++)")
 _HEX_PAIR = re.compile(_PAIR)
 _PADDING = re.compile("={0,2}")
@@ -130,10 +129,10 @@ def _base64_keys(text: str) -> Iterator[Finding]:
 
 def _hex_keys(text: str) -> Iterator[Finding]:
     for run in _HEX_RUN.finditer(text):
-        if key := leading_key(bytes.fromhex("".join(_HEX_PAIR.findall(run[0])))):
-            name, length = key
-            last_pair = next(islice(_HEX_PAIR.finditer(text, run.start()), length - 1, None))
-            yield Finding("private_key", run.start(), last_pair.end(), name)
+        if keys := list(keys_within(bytes.fromhex("".join(_HEX_PAIR.findall(run[0]))))):
+            places = [pair.start() for pair in _HEX_PAIR.finditer(text, *run.span())]
+            for name, start, end in keys:
+                yield Finding("private_key", places[start], places[end - 1] + 2, name)
 
 
 def _signed_tokens(text: str) -> Iterator[Finding]:

@@ -110,6 +110,18 @@ def test_keys_on_consecutive_lines_are_told_apart():
     assert [(finding.start, finding.format) for finding in found] == [(0, "pkcs8"), (65, "pkcs1")]
 
 
+@pytest.mark.parametrize("gap", ["\n", "\r\n  ", r"\n", " ", ""])
+@pytest.mark.parametrize("spell", [bytes.hex, *SPELLINGS[1:3]])
+def test_hex_keys_are_found_after_other_keys_and_public_data(spell, gap):
+    public = [(None, SSH_PUBLIC), (None, der(0x30, integers(P * Q, 65537)))]
+    text, expected = "", []
+    for name, data in (public + KEYS) * 2:
+        if name:
+            expected.append(("private_key", len(text), len(text + spell(data)), name))
+        text += spell(data) + gap
+    assert [finding for finding in scan(text) if finding.kind != "hex"] == expected
+
+
 @settings(deadline=None, max_examples=500)
 @given(st.sampled_from(KEYS), st.integers(0, 60), st.binary(max_size=3), st.integers(0, 3))
 def test_damaged_keys_never_crash_the_parser(key, at, inserted, removed):
