@@ -1,8 +1,8 @@
 """Find benchmark text in a training corpus with suffix arrays, and remove the documents it taints.
 
 Every task cuts its documents into shards, builds a word-level suffix array for each and searches it
-for every suffix of every benchmark item. The corpus is not shuffled. The benchmark goes to the
-tasks in blocks of bounded size, and each block beyond the first costs another pass.
+for every suffix of every benchmark item. The corpus is not shuffled. Spark writes the benchmark to
+the shared folder in blocks of bounded size, which tasks read and search for one at a time.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. Null and
 empty texts have no words and match nothing. A text is never cut: one that is longer than a shard
@@ -11,7 +11,7 @@ null id as the empty text), and items with one id count as one.
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from math import ceil
 from typing import NamedTuple
 
@@ -30,8 +30,9 @@ from skyledger.llm.batches import (
     structs,
     valid_text,
 )
-from skyledger.llm.columns import attach, unused_name
+from skyledger.llm.columns import attach
 from skyledger.llm.suffix_array import END, NO_SYMBOL, SuffixArray
+from skyledger.sources.scratch import read_shared, share
 
 WINDOW_WORDS = 13
 MIN_PERCENT_HIT = 5
@@ -136,12 +137,8 @@ def longest_matches(
     """
     texts = docs.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
     schema = "item_id string, item_start long, length long, doc_id long, doc_start long"
-    passes = [
-        texts.mapInArrow(partial(_longest_by_shard, block), schema)
-        for block in _blocks(benchmark, block_bytes)
-    ]
     return (
-        reduce(DataFrame.union, passes)
+        texts.mapInArrow(partial(_longest_by_shard, _store_blocks(benchmark, block_bytes)), schema)
         .groupBy("item_id", "item_start")
         .agg(F.expr("min(struct(-length AS negated, doc_id, doc_start)) AS best"))
         .selectExpr(
@@ -150,18 +147,21 @@ def longest_matches(
     )
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Block]:
-    """The distinct items in at least one block, each of about ``block_bytes`` at most."""
+def _store_blocks(benchmark: DataFrame, block_bytes: int) -> list[str]:
+    """The distinct items in shared files, each of about ``block_bytes`` at most."""
     items = benchmark.select(
         valid_text(F.col("item_id").cast("string")).alias("item_id"),
         valid_text("text").alias("text"),
     )
     size = items.selectExpr("sum(octet_length(item_id) + octet_length(text) + 1)").first()[0]
     blocks = ceil((size or 1) / block_bytes)
-    for number in range(blocks):
-        chosen = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {number}")
-        table = chosen.distinct().coalesce(1).toArrow()
-        yield _Block(table["item_id"].combine_chunks(), _Words.of(table["text"].combine_chunks()))
+    return share(items.distinct().repartition(blocks))
+
+
+def _read_blocks(files: list[str]) -> Iterator[_Block]:
+    for file in files:
+        for items in read_shared(file):
+            yield _Block(items["item_id"], _Words.of(items["text"]))
 
 
 def _search(
@@ -170,22 +170,21 @@ def _search(
     """``docs`` with a further column of ``_SEARCH_RESULT``, and its name."""
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    first, *others = (
-        map_texts("text", partial(_search_shard, block, window_words), _SEARCH_RESULT, SHARD_BYTES)
-        for block in _blocks(benchmark, block_bytes)
-    )
-    searched, name = attach(docs, first)
-    if not others:
-        return searched, name
+    search = partial(_search_blocks, _store_blocks(benchmark, block_bytes), window_words)
+    return attach(docs, map_texts("text", search, _SEARCH_RESULT, SHARD_BYTES))
+
 
-    identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    passes = [docs.select(identity, F.explode(found["matches"])) for found in others]
-    key, more = unused_name(searched, "key"), unused_name(searched, "more")
-    further = reduce(DataFrame.union, passes).toDF(key, more)
-    further = further.groupBy(key).agg(F.collect_set(more).alias(more))
-    matches = F.concat(F.col(name)["matches"], F.coalesce(more, F.array()))
-    joined = searched.join(further, identity == F.col(key), "left")
-    return joined.withColumn(name, F.col(name).withField("matches", matches)).drop(key, more), name
+def _search_blocks(files: list[str], window_words: int, texts: pa.Array) -> pa.Array:
+    found = [_search_shard(block, window_words, texts) for block in _read_blocks(files)]
+    if not found:
+        no_items = pa.array([], pa.string())
+        return _search_shard(_Block(no_items, _Words.of(no_items)), window_words, texts)
+    by_block = [each.field("matches") for each in found]
+    rows = np.concatenate([pc.list_parent_indices(each) for each in by_block])
+    order = np.argsort(rows, kind="stable")
+    matches = pa.concat_arrays(by_block).flatten().take(order)
+    n_words = found[0].field("n_words")
+    return structs(n_words=n_words, matches=lists(matches, rows[order], len(texts)))
 
 
 def _search_shard(block: _Block, window_words: int, texts: pa.Array) -> pa.Array:
@@ -206,24 +205,27 @@ def _search_shard(block: _Block, window_words: int, texts: pa.Array) -> pa.Array
     return structs(n_words=shard.counts, matches=lists(matches, rows, len(texts)))
 
 
-def _longest_by_shard(block: _Block, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _longest_by_shard(
+    files: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for members in pieces(batch["text"], SHARD_BYTES):
             docs = batch.take(members).sort_by("doc_id", null_placement="at_start")
             shard = _Words.of(docs["text"])
-            index, pattern = block.against(shard)
-            found = index.longest_matches(pattern)
-            rows, doc_start = shard.locate(found.in_shard)
-            items, item_start = block.words.locate(found.in_pattern)
-            yield pa.record_batch(
-                {
-                    "item_id": block.item_ids.take(items),
-                    "item_start": item_start,
-                    "length": found.length,
-                    "doc_id": docs["doc_id"].take(rows),
-                    "doc_start": doc_start,
-                }
-            )
+            for block in _read_blocks(files):
+                index, pattern = block.against(shard)
+                found = index.longest_matches(pattern)
+                rows, doc_start = shard.locate(found.in_shard)
+                items, item_start = block.words.locate(found.in_pattern)
+                yield pa.record_batch(
+                    {
+                        "item_id": block.item_ids.take(items),
+                        "item_start": item_start,
+                        "length": found.length,
+                        "doc_id": docs["doc_id"].take(rows),
+                        "doc_start": doc_start,
+                    }
+                )
 
 
 def _words_hit(found: Column) -> Column:

@@ -141,3 +141,17 @@ def test_removal_searches_once_and_shuffles_nothing(spark):
     kept = remove_contaminated(texts(spark, ["a"]), table(spark, ITEMS, [(1, "a")]))
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
+def test_a_benchmark_of_many_blocks_is_never_collected_and_takes_one_pass(spark, monkeypatch):
+    items = [(number, f"item{number} text{number}") for number in range(12)]
+    benchmark = table(spark, ITEMS, items)
+    docs = texts(spark, ["clean", " ".join(text for _, text in items)])
+    with monkeypatch.context() as patch:
+        patch.setattr(type(docs), "toArrow", lambda _: pytest.fail("the items were collected"))
+        found = find_contamination(docs, benchmark, block_bytes=40)
+        longest = longest_matches(docs, benchmark, block_bytes=40)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    assert values(found, "item_ids") == [[], sorted(str(number) for number, _ in items)]
+    assert longest.count() == 2 * len(items)
