@@ -18,6 +18,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null texts and texts without letters go, and all do if no document has a label. A document is
     judged by its text alone, so a null label does not count against it and repeats fare alike.
+    Languages are told by spelling, so a close relative of a learned one may stay, as may a text of
+    only a few words in a learned script.
     """
     return language_id.keep_languages(docs, language_id.train(docs))
 

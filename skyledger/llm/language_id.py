@@ -4,6 +4,10 @@ A word's script narrows its candidates to the languages that are written in it.
 score the word for each of them, and the Viterbi algorithm finds the best sequence of languages when
 every switch costs a penalty.
 
+Scores only compare the learned languages with each other. Whether a text is in any of them is told
+by its fit: the share of its words that are spelled with the usual n-grams of their span's language.
+Letter junk and languages that are spelled differently fit badly; a close relative may still pass.
+
 A text that is null or has no letter is ``und`` with score 0, as is every text if no language was
 learned. Letters of a script that no language uses count for none; a text of only such letters gets
 the commonest language with score 0. Ties go to the language with more training documents, then by
@@ -12,7 +16,7 @@ name. Texts of any length are decoded whole, and repeated rows each get their re
 
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,7 @@ DOCS_PER_LANGUAGE = 20_000
 MAX_LANGUAGES = 512
 SWITCH_PENALTY = 12.0
 MIN_SCORE = 0.3
+MIN_FIT = 0.5
 
 _ORDERS = 4
 _SLOT_BITS = 16
@@ -36,6 +41,9 @@ _SLOTS = 1 << _SLOT_BITS
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SMOOTHING = 0.01
 _MIN_SCRIPT_SHARE = 0.05
+# A language's unusual n-grams are its rarest, which together make up this share of its text.
+_UNUSUAL_SHARE = 0.01
+_MAX_UNUSUAL_IN_WORD = 0.2
 # Less than the penalty, so that one odd word of the same script never opens a span.
 _MAX_WORD_EVIDENCE = 8.0
 _WRONG_SCRIPT = -1e4
@@ -64,6 +72,23 @@ class LanguageModel:
         otherwise = _WRONG_SCRIPT * candidate.any(axis=0)
         return np.where(candidate, shortfall, otherwise).astype(np.float32)
 
+    def word_fits(self, vocabulary: Vocabulary) -> np.ndarray:
+        """Languages by words: whether it is a candidate in which few n-grams are unusual."""
+        entries, slots = _ngram_slots(vocabulary)
+        size = len(vocabulary.scripts)
+        unusual = np.stack([np.bincount(entries, row[slots], size) for row in self._unusual])
+        fits = unusual <= _MAX_UNUSUAL_IN_WORD * np.bincount(entries, minlength=size)
+        return fits & self.uses_script[:, vocabulary.scripts]
+
+    @cached_property
+    def _unusual(self) -> list[np.ndarray]:
+        unusual = []
+        for row in self.log_probabilities:
+            rising = np.sort(row)
+            shares = (np.exp(rising, dtype=np.float64) - _SMOOTHING / _SLOTS) / (1 - _SMOOTHING)
+            unusual.append(row < rising[shares.cumsum() > _UNUSUAL_SHARE].min(initial=np.inf))
+        return unusual
+
 
 def train(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
     """Learn from the rows (text, lang) that have a language.
@@ -100,15 +125,19 @@ def train(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> Langua
 
 
 def identify(
-    text: Column | str, model: LanguageModel, switch_penalty: float = SWITCH_PENALTY
+    text: Column | str,
+    model: LanguageModel,
+    switch_penalty: float = SWITCH_PENALTY,
+    min_fit: float = 0.0,
 ) -> Column:
     """A struct of the main ``lang``, its ``score``, and the ``spans`` (start, end, lang).
 
     Offsets count code points, the end excluded. The score is the share of the text's letters that
-    lie in spans of the main language, each span weighted by the certainty of its label.
+    lie in spans of the main language, each span weighted by the certainty of its label. It is 0
+    for a text whose fit is clearly below ``min_fit``.
     """
     piece_bytes = _PIECE_BYTES // (1 + len(model.languages) // _LANGUAGES_PER_FULL_PIECE)
-    label = partial(_label_texts, model, script_table(), switch_penalty)
+    label = partial(_label_texts, model, script_table(), switch_penalty, min_fit=min_fit)
     return map_texts(text, label, _RESULT, piece_bytes)
 
 
@@ -117,13 +146,14 @@ def keep_languages(
     model: LanguageModel,
     languages: Collection[str] | None = None,
     min_score: float = MIN_SCORE,
+    min_fit: float = MIN_FIT,
 ) -> DataFrame:
     """The rows, unchanged, whose text scores ``min_score`` for one of ``languages``.
 
-    By default every learned language is wanted.
+    By default every learned language is wanted. A text that clearly misses ``min_fit`` scores 0.
     """
     wanted = set(model.languages) - {UNDETERMINED} if languages is None else languages
-    labelled, name = attach(docs, identify("text", model))
+    labelled, name = attach(docs, identify("text", model, min_fit=min_fit))
     accepted = F.col(name)["lang"].isin(sorted(wanted)) & (F.col(name)["score"] >= min_score)
     return labelled.where(accepted).drop(name)
 
@@ -189,7 +219,11 @@ def _count_features(
 
 
 def _label_texts(
-    model: LanguageModel, script_of: np.ndarray, switch_penalty: float, texts: pa.Array
+    model: LanguageModel,
+    script_of: np.ndarray,
+    switch_penalty: float,
+    texts: pa.Array,
+    min_fit: float = 0.0,
 ) -> pa.Array:
     words, size = split_words(texts, script_of), len(texts)
     names = pa.array([*model.languages, UNDETERMINED])
@@ -211,6 +245,11 @@ def _label_texts(
     support = np.zeros((size, len(model.languages)))
     np.add.at(support, (row, label), certainty * np.add.reduceat(letters * known_script, first))
     all_letters = np.bincount(words.row, letters, size)
+    if min_fit:
+        fits = model.word_fits(words.vocabulary)[labels, words.entry]
+        fitting, counts = np.bincount(words.row, fits, size), np.bincount(words.row, minlength=size)
+        # Two standard errors are granted, so that a few rare words do not condemn a short text.
+        support[fitting + np.sqrt(counts) < min_fit * counts] = 0
 
     spans = structs(start=words.start[first], end=words.end[last], lang=names.take(label))
     return structs(

@@ -1,5 +1,6 @@
 import random
 from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -57,6 +58,16 @@ def test_odd_texts(spark, model):
     assert values(language_id.keep_languages(docs, model, ["да"]), "doc_id") == [5, 6]
 
 
+def test_junk_and_unlearned_languages_in_a_learned_script_are_dropped(spark, model):
+    rng = random.Random(3)
+    # The letter junk and the sentence are made up for the test.
+    junk = " ".join("".join(rng.choices(ascii_lowercase, k=7)) for _ in range(30))
+    unlearned = "the weather will be dry and cold for several days"
+    clean = [prose(rng, words, language) for language in SYLLABLES for words in (1, 5, 80)]
+    docs = texts(spark, [*clean, f"{prose(rng, 80)} {junk}", junk, unlearned])
+    assert values(language_id.keep_languages(docs, model), "doc_id") == list(range(len(clean) + 1))
+
+
 def test_empty_tables(spark, model):
     assert not language_id.keep_languages(texts(spark, []), model).collect()
     untaught = language_id.train(table(spark, LABELLED, []))
