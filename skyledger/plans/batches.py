@@ -19,6 +19,7 @@ from skyledger.schemas import BIGINT, DATE, TEXT, column
 from skyledger.sources.bronze_table import WEATHER_DATE
 from skyledger.sources.feed import ARRIVALS, Feed, distinct_dates
 from skyledger.sources.scratch import materialize_observing
+from skyledger.sources.sizing import sized_tasks
 from skyledger.sources.tables import AppendTable, LogTable, PartitionedTable
 from skyledger.sources.warehouse import Warehouse
 
@@ -71,6 +72,7 @@ def stored_silver(warehouse: Warehouse) -> PartitionedTable:
         _STORED_SILVER,
         partition_by="slice",
         implied={"weather_date": "to_date(substring_index(slice, '_', 1))"},
+        write_options={"compression": "zstd"},
     )
 
 
@@ -110,14 +112,21 @@ def merge_into_silver(
     city-days are compared again, and only slices in which one of its rows wins are written anew.
     """
     table = stored_silver(warehouse)
-    if table.has(name):
-        return
+    if not table.has(name):
+        # The rows of a micro-batch belong to another session than the table.
+        with sized_tasks(table.read()), sized_tasks(rows):
+            _merge(warehouse, rows, name, slice_rows)
+
+
+def _merge(warehouse: Warehouse, rows: DataFrame, name: str, slice_rows: int) -> None:
+    table = stored_silver(warehouse)
     merge_quarantine(warehouse).append(silver.malformed(rows), name)
     stored_slices = {value[:10]: int(value.rpartition("_")[2]) for value in table.partitions()}
     place = _slice(_slices_per_date(rows, stored_slices, slice_rows))
     marks = {"inserted_by": F.lit(name), "written_by": F.lit(name), "slice": place}
     if not stored_slices:
-        table.replace(silver.hourly(rows).withColumns(marks), name)
+        readings = silver.hourly(rows, together_by=place)
+        table.replace(readings.withColumns(marks), name, arranged=True)
         return
 
     arrived = silver.usable(rows).withColumns(marks | {"stored": F.lit(False)})
