@@ -21,6 +21,7 @@ from skyledger.sources.folders import Folder
 from skyledger.sources.formats import local_rows, read_folders, read_parquet, write_files
 from skyledger.sources.marked_writes import MarkedWrites, Write
 from skyledger.sources.scratch import output_folder
+from skyledger.sources.sizing import sized_tasks
 
 _FIGURES = {
     "gold_rows": "count(*)",
@@ -66,7 +67,9 @@ class ObjectStoreWarehouse:
         if batch.name in earlier:
             return
         rows, loads = schemas.conform(batch.rows, schemas.BRONZE), [*earlier, batch.name]
-        self._loads.once(batch.name, partial(write_files, rows))
+        # A task writes one file, and no later task has to read more than that at once.
+        with sized_tasks(rows):
+            self._loads.once(batch.name, partial(write_files, rows))
         bronze = self._read_loads(loads)
         if earlier:
             touched = CityDays.of(silver.usable(self._read_loads([batch.name])))
@@ -76,7 +79,8 @@ class ObjectStoreWarehouse:
             days = gold.daily(silver.hourly(bronze))
 
         def write_gold(target: Folder) -> dict[str, Any]:
-            write_files(days, target)
+            with sized_tasks(bronze):
+                write_files(days, target)
             figures = read_parquet(target, schemas.GOLD).selectExpr(*_FIGURES.values()).first()
             return {
                 "publication_no": len(earlier),

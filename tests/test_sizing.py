@@ -9,7 +9,7 @@ import pytest
 
 from skyledger import crosscheck
 from skyledger.layers import silver
-from skyledger.plans import batches
+from skyledger.plans import batches, object_store
 from skyledger.session import session_settings
 from skyledger.sources import sizing, tables
 from skyledger.sources.feed import HISTORY, Feed
@@ -92,3 +92,7 @@ def test_the_first_merge_shuffles_only_packed_days(feed, warehouse):
 
 def test_merges_are_split_by_size(feed):
     assert_split_and_right(batches.silver_upsert, feed)
+
+
+def test_publications_to_an_object_store_are_split_by_size(feed):
+    assert_split_and_right(object_store.object_store_publish, feed, stages=2)
