@@ -7,16 +7,18 @@ from skyledger.functions.numbers import finite_sql
 from skyledger.layers import gold, silver
 from skyledger.layers.city_days import days_of
 from skyledger.operators.latest import greatest_row
-from skyledger.operators.lookup import lookup
+from skyledger.operators.lookup import fits_broadcast, lookup
 from skyledger.sources.feed import Feed
 from skyledger.sources.formats import read_parquet, write_files
 from skyledger.sources.scratch import materialize_observing
+from skyledger.sources.sizing import in_sized_tasks, sized_tasks
 from skyledger.sources.tables import AppendTable
 from skyledger.sources.warehouse import Warehouse
 
 _LABEL = "rollback"
 # A rewritten bronze carries the rows that left it in this hidden folder until they are filed.
 _LEAVING = "_withdrawn/rows"
+_FILTER_WORDS = 1 << 20
 
 
 def withdrawn_rows(warehouse: Warehouse) -> AppendTable:
@@ -58,10 +60,8 @@ def withdraw(warehouse: Warehouse, files: DataFrame | None = None) -> None:
         present = rows.select("source_file").distinct().join(files, "source_file", "left_semi")
     leaving, seen = materialize_observing(present.withColumn("goes", F.lit(True)), files="count(*)")
     if seen["files"]:
-        stored = table.as_stored(rows).withColumn("row_hash", F.xxhash64(*rows.columns))
-        marked = lookup(stored, leaving, ["source_file"], spread_by="row_hash", how="left")
-        with table.rewritten(_LABEL) as stage:
-            filed = marked.fillna({"goes": False}).drop("row_hash")
+        with sized_tasks(rows), table.rewritten(_LABEL) as stage:
+            filed = _marked(table.as_stored(rows), leaving).fillna({"goes": False})
             write_files(filed, stage / "remaining", partition_by="goes")
             (stage / _LEAVING).parent.make()
             (stage / "remaining/goes=true").make().move_to(stage / _LEAVING)
@@ -72,6 +72,27 @@ def withdraw(warehouse: Warehouse, files: DataFrame | None = None) -> None:
         gold.build(warehouse, *newest)
 
 
+def _marked(rows: DataFrame, leaving: DataFrame) -> DataFrame:
+    """``rows`` left-joined to the files that are ``leaving``.
+
+    If these are too many to broadcast, a Bloom filter keeps most other rows out of the shuffle.
+    """
+
+    def joined(some: DataFrame) -> DataFrame:
+        hashed = some.withColumn("row_hash", F.xxhash64(*some.columns))
+        found = lookup(hashed, leaving, ["source_file"], spread_by="row_hash", how="left")
+        return found.drop("row_hash")
+
+    if fits_broadcast(leaving):
+        return joined(rows)
+    word = F.pmod(F.xxhash64("source_file"), F.lit(_FILTER_WORDS))
+    bit = F.expr("shiftleft(1L, pmod(hash(source_file), 64))")
+    words = F.broadcast(leaving.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    may_go = [word == F.col("_word"), bit.bitwiseAND(F.col("_bits")) != 0]
+    suspects, others = (rows.join(words, may_go, how) for how in ("left_semi", "left_anti"))
+    return joined(suspects).unionByName(others, allowMissingColumns=True)
+
+
 def restored_readings(warehouse: Warehouse) -> DataFrame:
     """Per gold row, how many of its readings took the place of a withdrawn one."""
     added, precedence = warehouse.measure_names, [*silver.PRECEDENCE, *warehouse.measure_names]
@@ -99,4 +120,4 @@ def bad_file_rollback(
     grain = F.struct(*gold.GRAIN)
     restored = restored_readings(warehouse).select(grain.alias("grain"), "restored_records")
     days = warehouse.gold.read().join(restored, grain == F.col("grain"), "left")
-    return days.drop("grain").fillna({"restored_records": 0})
+    return in_sized_tasks(days.drop("grain").fillna({"restored_records": 0}))

@@ -9,7 +9,7 @@ import pytest
 
 from skyledger import crosscheck
 from skyledger.layers import silver
-from skyledger.plans import batches, object_store
+from skyledger.plans import batches, object_store, rollback
 from skyledger.session import session_settings
 from skyledger.sources import sizing, tables
 from skyledger.sources.feed import HISTORY, Feed
@@ -96,3 +96,10 @@ def test_merges_are_split_by_size(feed):
 
 def test_publications_to_an_object_store_are_split_by_size(feed):
     assert_split_and_right(object_store.object_store_publish, feed, stages=2)
+
+
+@pytest.mark.usefixtures("without_broadcast")
+def test_a_rollback_of_many_files_is_split_by_size_and_shuffles_only_suspects(feed):
+    with mock.patch.object(rollback, "lookup", wraps=rollback.lookup) as join:
+        assert_split_and_right(rollback.bad_file_rollback, feed, stages=2)
+    assert 0 < join.call_args.args[0].count() < feed.history.count()
