@@ -10,7 +10,7 @@ from skyledger import schemas
 from skyledger.layers import gold, silver
 from skyledger.sources.bronze_table import WEATHER_DATE
 from skyledger.sources.feed import HISTORY, Feed
-from skyledger.sources.formats import clustered
+from skyledger.sources.sizing import in_sized_tasks, sized_tasks
 from skyledger.sources.warehouse import LAYERS, Databases, Warehouse
 
 log = logging.getLogger(__name__)
@@ -19,22 +19,23 @@ log = logging.getLogger(__name__)
 def bootstrap(warehouse: Warehouse, history_path: str | None = None) -> None:
     """Create bronze if missing, and replace silver and gold.
 
-    A bronze that has never had a load gets a copy of the Parquet data at ``history_path``, sorted
-    by date so that a read of one date can skip the rest.
+    A bronze that has never had a load gets a copy of the Parquet data at ``history_path``. Each
+    file is sorted by date, so that a read of one date can skip the pages of the rest.
     """
     table = warehouse.bronze
     if history_path and (table.history or table.parts.names()):
         log.warning("%s exists and keeps its rows; %s is not loaded", table.name, history_path)
     elif history_path:
         history = warehouse.spark.read.schema(schemas.BRONZE).parquet(history_path)
-        table.append(_by_date(history), "history")
+        with sized_tasks(history):
+            table.append(_by_date(history), "history")
     silver.publish_view(warehouse)
     gold.build(warehouse)
 
 
 def _by_date(rows: DataFrame) -> DataFrame:
     dated = rows.withColumn("day", F.expr(WEATHER_DATE))
-    return clustered(dated, "day", sort_by=["city", "time"]).drop("day")
+    return dated.sortWithinPartitions("day", "city", "time").drop("day")
 
 
 def list_layers(warehouse: Warehouse) -> DataFrame:
@@ -52,7 +53,7 @@ def list_layers(warehouse: Warehouse) -> DataFrame:
             F.count("*").alias("row_count"),
         )
 
-    return reduce(DataFrame.unionByName, map(describe, LAYERS))
+    return in_sized_tasks(reduce(DataFrame.unionByName, map(describe, LAYERS)))
 
 
 def warehouse_bootstrap(

@@ -9,7 +9,7 @@ import pytest
 
 from skyledger import crosscheck
 from skyledger.layers import silver
-from skyledger.plans import batches, object_store, rollback
+from skyledger.plans import batches, bootstrap, object_store, rollback
 from skyledger.session import session_settings
 from skyledger.sources import sizing, tables
 from skyledger.sources.feed import HISTORY, Feed
@@ -103,3 +103,11 @@ def test_a_rollback_of_many_files_is_split_by_size_and_shuffles_only_suspects(fe
     with mock.patch.object(rollback, "lookup", wraps=rollback.lookup) as join:
         assert_split_and_right(rollback.bad_file_rollback, feed, stages=2)
     assert 0 < join.call_args.args[0].count() < feed.history.count()
+
+
+@pytest.mark.usefixtures("usual_names")
+def test_a_bootstrap_is_split_by_size_and_copies_the_history_without_a_shuffle(feed):
+    with mock.patch.object(tables, "write_observing", wraps=tables.write_observing) as write:
+        assert_split_and_right(bootstrap.warehouse_bootstrap, feed)
+    copy = plan_of(write.call_args_list[0].args[0])
+    assert "Sort [day" in copy and "Exchange" not in copy
