@@ -10,6 +10,7 @@ from skyledger.layers import gold, silver
 from skyledger.operators.checks import evaluate
 from skyledger.schemas import BIGINT, INT, TEXT, column
 from skyledger.sources.feed import Feed
+from skyledger.sources.sizing import in_sized_tasks
 from skyledger.sources.tables import SnapshotTable
 from skyledger.sources.warehouse import LAYERS, Warehouse
 
@@ -57,7 +58,7 @@ def check_all(warehouse: Warehouse, cities: DataFrame) -> DataFrame:
         evaluate(rows, CHECKS[layer], cities.select("city")).withColumn("layer", F.lit(layer))
         for layer, rows in published.items()
     )
-    return reduce(DataFrame.union, results).select(
+    return in_sized_tasks(reduce(DataFrame.union, results)).select(
         "layer", "check_name", "column_name", "checked_rows", "failures", "passed"
     )
 

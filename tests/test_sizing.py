@@ -8,6 +8,7 @@ from uuid import uuid4
 import pytest
 
 from skyledger import crosscheck
+from skyledger.audits import deployment
 from skyledger.layers import silver
 from skyledger.plans import batches, bootstrap, object_store, rollback
 from skyledger.session import session_settings
@@ -111,3 +112,8 @@ def test_a_bootstrap_is_split_by_size_and_copies_the_history_without_a_shuffle(f
         assert_split_and_right(bootstrap.warehouse_bootstrap, feed)
     copy = plan_of(write.call_args_list[0].args[0])
     assert "Sort [day" in copy and "Exchange" not in copy
+
+
+def test_the_checks_are_split_by_size_like_the_build_before_them(feed):
+    assert_split_and_right(deployment.full_check_suite, feed, stages=2)
+    assert_split_and_right(silver.silver_checks, feed)
