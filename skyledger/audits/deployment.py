@@ -10,7 +10,7 @@ from skyledger.layers import gold, silver
 from skyledger.operators.checks import evaluate
 from skyledger.schemas import BIGINT, INT, TEXT, column
 from skyledger.sources.feed import Feed
-from skyledger.sources.sizing import in_sized_tasks
+from skyledger.sources.sizing import in_sized_tasks, sized_tasks
 from skyledger.sources.tables import SnapshotTable
 from skyledger.sources.warehouse import LAYERS, Warehouse
 
@@ -120,5 +120,7 @@ def data_dictionary(
     silver.published(warehouse)
     gold.stored(warehouse)
     table = stored_dictionary(warehouse)
-    table.replace(reduce(DataFrame.union, (describe_layer(warehouse, layer) for layer in LAYERS)))
+    entries = reduce(DataFrame.union, (describe_layer(warehouse, layer) for layer in LAYERS))
+    with sized_tasks(warehouse.bronze.read()):
+        table.replace(entries)
     return table.read()

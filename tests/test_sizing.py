@@ -1,6 +1,7 @@
 """Jobs over much of bronze take more tasks, not larger ones, and shuffle packed days."""
 
 import time
+from functools import partial
 from pathlib import Path
 from unittest import mock
 from uuid import uuid4
@@ -9,11 +10,12 @@ import pytest
 
 from skyledger import crosscheck
 from skyledger.audits import deployment
-from skyledger.layers import silver
+from skyledger.layers import gold, silver
 from skyledger.plans import batches, bootstrap, object_store, rollback
 from skyledger.session import session_settings
 from skyledger.sources import sizing, tables
 from skyledger.sources.feed import HISTORY, Feed
+from skyledger.sources.warehouse import Warehouse
 from tests import awkward_feed
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import DAY, bronze_of, reading, values, write_feed
@@ -117,3 +119,12 @@ def test_a_bootstrap_is_split_by_size_and_copies_the_history_without_a_shuffle(f
 def test_the_checks_are_split_by_size_like_the_build_before_them(feed):
     assert_split_and_right(deployment.full_check_suite, feed, stages=2)
     assert_split_and_right(silver.silver_checks, feed)
+
+
+def test_the_profiles_of_the_dictionary_are_split_by_size(feed):
+    warehouse = Warehouse.over_history(feed)
+    gold.build(warehouse)
+    entries = run_split(partial(deployment.data_dictionary, warehouse=warehouse), feed, stages=2)
+    counts = {entry["layer"]: entry["row_count"] for entry in entries.to_pylist()}
+    assert counts["bronze"] == feed.history.count()
+    assert counts["silver"] == silver.hourly(feed.history).count()
