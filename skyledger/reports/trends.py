@@ -7,6 +7,7 @@ from skyledger.layers import bronze, gold, silver
 from skyledger.layers.city_days import days_of
 from skyledger.operators.spans import merge_spans
 from skyledger.sources.feed import Feed
+from skyledger.sources.sizing import in_sized_tasks
 from skyledger.sources.warehouse import Warehouse
 
 HOT_CELSIUS = 32
@@ -115,7 +116,8 @@ def diurnal_profile(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Show each city's typical day, hour by hour."""
-    return typical_day(silver.read(Feed(spark, data_dir), warehouse))
+    readings = silver.read(Feed(spark, data_dir), warehouse, together_by="city")
+    return in_sized_tasks(typical_day(readings))
 
 
 def heat_spells(

@@ -12,6 +12,7 @@ from skyledger import crosscheck
 from skyledger.audits import deployment
 from skyledger.layers import gold, silver
 from skyledger.plans import batches, bootstrap, object_store, rollback
+from skyledger.reports import trends
 from skyledger.session import session_settings
 from skyledger.sources import sizing, tables
 from skyledger.sources.feed import HISTORY, Feed
@@ -66,6 +67,12 @@ def shuffles_of_single_readings(rows):
     return after_unpacking.count("Exchange")
 
 
+def assert_gathers_packed_days(job, feed):
+    assert_split_and_right(job, feed)
+    with mock.patch.object(sizing, "TASK_BYTES", 1 << 30):
+        assert shuffles_of_single_readings(job(feed.spark, feed.data_dir)) == 0
+
+
 def test_sizing_follows_the_input_keeps_smaller_choices_and_is_undone(spark, feed):
     split = "spark.sql.files.maxPartitionBytes"
     partitions = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -128,3 +135,7 @@ def test_the_profiles_of_the_dictionary_are_split_by_size(feed):
     counts = {entry["layer"]: entry["row_count"] for entry in entries.to_pylist()}
     assert counts["bronze"] == feed.history.count()
     assert counts["silver"] == silver.hourly(feed.history).count()
+
+
+def test_the_typical_day_gathers_a_city_from_packed_days(feed):
+    assert_gathers_packed_days(trends.diurnal_profile, feed)
