@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.layers import bronze, silver
 from skyledger.sources.feed import Feed
+from skyledger.sources.sizing import in_sized_tasks
 from skyledger.sources.warehouse import Warehouse
 
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -38,13 +39,14 @@ def sample_per_city(bronze_rows: DataFrame, size: int = 24, seed: int = 1) -> Da
 
     Rows are drawn by a hash of their key, so neither order nor partitioning changes the sample.
     Each task passes on only its own ``size`` per city, and the count needs none of silver's values.
+    A task holds whole years of a city: with a day or two of each, it would have nothing to drop.
     """
     named = bronze_rows.where("city IS NOT NULL")
     lot = F.xxhash64(F.lit(seed), "city", "recorded_at")
     draw = F.row_number().over(Window.partitionBy("city").orderBy(lot, "recorded_at"))
     readings = F.sum(F.bit_count("hours")).alias("city_readings")
     return (
-        silver.hourly(named)
+        silver.hourly(named, together_by=F.xxhash64("city", F.year("weather_date")))
         .withColumn("draw", draw)
         .where(f"draw <= {size}")
         .join(silver.occupied_hours(named).groupBy("city").agg(readings), "city")
@@ -63,4 +65,4 @@ def audit_sample(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Draw 24 readings per city, to be checked by hand against their source files."""
-    return sample_per_city(bronze.read(Feed(spark, data_dir), warehouse))
+    return in_sized_tasks(sample_per_city(bronze.read(Feed(spark, data_dir), warehouse)))

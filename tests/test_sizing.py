@@ -12,7 +12,7 @@ from skyledger import crosscheck
 from skyledger.audits import deployment
 from skyledger.layers import gold, silver
 from skyledger.plans import batches, bootstrap, object_store, rollback
-from skyledger.reports import trends
+from skyledger.reports import distribution, trends
 from skyledger.session import session_settings
 from skyledger.sources import sizing, tables
 from skyledger.sources.feed import HISTORY, Feed
@@ -139,3 +139,9 @@ def test_the_profiles_of_the_dictionary_are_split_by_size(feed):
 
 def test_the_typical_day_gathers_a_city_from_packed_days(feed):
     assert_gathers_packed_days(trends.diurnal_profile, feed)
+
+
+def test_a_sample_is_drawn_from_whole_years_and_is_the_same_when_split(feed):
+    whole = distribution.sample_per_city(feed.history)
+    assert "hashpartitioning(_place" in plan_of(whole)
+    assert_same_rows(run_split(distribution.audit_sample, feed), whole)
