@@ -12,6 +12,7 @@ from skyledger.sources.documents import ENVELOPE_KEY
 from skyledger.sources.feed import Feed
 from skyledger.sources.folders import Folder
 from skyledger.sources.formats import OPTIONS, clustered, write_files
+from skyledger.sources.sizing import sized_tasks
 from skyledger.sources.warehouse import Warehouse
 
 _DOCUMENT = f"""
@@ -44,10 +45,10 @@ def to_documents(readings: DataFrame) -> DataFrame:
 
 
 def write_documents(documents: DataFrame, target: Folder) -> None:
-    """Write one JSON document per line, in a folder per date and sorted by city."""
+    """Write one JSON document per line, gzipped, in a folder per date and sorted by city."""
     by_date = clustered(documents, "weather_date", sort_by=[f"{ENVELOPE_KEY}.city"])
-    with target.staged() as stage:
-        write_files(by_date, stage, "json", "weather_date")
+    with sized_tasks(documents), target.staged() as stage:
+        write_files(by_date, stage, "json", "weather_date", compression="gzip")
 
 
 def read_documents(folder: Folder) -> DataFrame:

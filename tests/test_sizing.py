@@ -11,7 +11,7 @@ import pytest
 from skyledger import crosscheck
 from skyledger.audits import deployment
 from skyledger.layers import gold, silver
-from skyledger.plans import batches, bootstrap, object_store, rollback
+from skyledger.plans import batches, bootstrap, object_store, restore, rollback
 from skyledger.reports import distribution, trends
 from skyledger.session import session_settings
 from skyledger.sources import sizing, tables
@@ -145,3 +145,11 @@ def test_a_sample_is_drawn_from_whole_years_and_is_the_same_when_split(feed):
     whole = distribution.sample_per_city(feed.history)
     assert "hashpartitioning(_place" in plan_of(whole)
     assert_same_rows(run_split(distribution.audit_sample, feed), whole)
+
+
+def test_documents_are_split_by_size_and_stored_compressed(feed, folder):
+    assert_split_and_right(restore.silver_to_documents, feed)
+    readings = silver.hourly(bronze_of(feed.spark, [reading()]))
+    restore.write_documents(restore.to_documents(readings), folder)
+    (stored,) = restore.read_documents(folder).inputFiles()
+    assert stored.endswith(".json.gz")
