@@ -7,6 +7,7 @@ from skyledger.functions.numbers import exact_sum, finite_sql, mean_of_exact_sum
 from skyledger.layers import gold, silver
 from skyledger.operators.numbering import number_rows
 from skyledger.sources.feed import Feed
+from skyledger.sources.sizing import in_sized_tasks
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -122,7 +123,8 @@ def city_scorecard(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Give one dashboard card per city."""
-    return scorecards(silver.read(Feed(spark, data_dir), warehouse))
+    readings = silver.read(Feed(spark, data_dir), warehouse, together_by="city")
+    return in_sized_tasks(scorecards(readings))
 
 
 def monthly_rollup(

@@ -12,7 +12,7 @@ from skyledger import crosscheck
 from skyledger.audits import deployment
 from skyledger.layers import gold, silver
 from skyledger.plans import batches, bootstrap, object_store, restore, rollback
-from skyledger.reports import distribution, trends
+from skyledger.reports import dashboards, distribution, trends
 from skyledger.session import session_settings
 from skyledger.sources import sizing, tables
 from skyledger.sources.feed import HISTORY, Feed
@@ -153,3 +153,7 @@ def test_documents_are_split_by_size_and_stored_compressed(feed, folder):
     restore.write_documents(restore.to_documents(readings), folder)
     (stored,) = restore.read_documents(folder).inputFiles()
     assert stored.endswith(".json.gz")
+
+
+def test_a_scorecard_gathers_a_city_from_packed_days(feed):
+    assert_gathers_packed_days(dashboards.city_scorecard, feed)
