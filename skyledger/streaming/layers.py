@@ -17,6 +17,7 @@ from skyledger.layers import bronze, gold
 from skyledger.plans import batches
 from skyledger.plans.rollback import withdrawn_rows
 from skyledger.sources.feed import ARRIVALS, HISTORY, LANDING_FILES, Feed, distinct_dates
+from skyledger.sources.sizing import sized_tasks
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import micro_batches
 
@@ -102,7 +103,9 @@ def stream_silver_upsert(
 ) -> DataFrame:
     """Stream the history into stored silver and return that."""
     feed, warehouse = Feed(spark, data_dir), warehouse or Warehouse.fresh(spark)
-    upsert_silver_continuously(warehouse, feed.stream(HISTORY)).awaitTermination()
+    # A micro-batch's files are dealt to tasks before the merge gets to see it.
+    with sized_tasks(feed.history):
+        upsert_silver_continuously(warehouse, feed.stream(HISTORY)).awaitTermination()
     return batches.stored_silver(warehouse).read().select(*schemas.SILVER.names)
 
 

@@ -17,6 +17,7 @@ from skyledger.session import session_settings
 from skyledger.sources import sizing, tables
 from skyledger.sources.feed import HISTORY, Feed
 from skyledger.sources.warehouse import Warehouse
+from skyledger.streaming.layers import stream_silver_upsert
 from tests import awkward_feed
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import DAY, bronze_of, reading, values, write_feed
@@ -157,3 +158,9 @@ def test_documents_are_split_by_size_and_stored_compressed(feed, folder):
 
 def test_a_scorecard_gathers_a_city_from_packed_days(feed):
     assert_gathers_packed_days(dashboards.city_scorecard, feed)
+
+
+def test_a_micro_batch_reaches_the_merge_split_by_size(feed):
+    with mock.patch.object(batches, "merge_into_silver", wraps=batches.merge_into_silver) as merge:
+        assert_split_and_right(stream_silver_upsert, feed, statement="silver_hourly")
+    assert merge.call_args.args[1].rdd.getNumPartitions() >= TASKS
