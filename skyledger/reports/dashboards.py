@@ -131,7 +131,7 @@ def monthly_rollup(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Summarise by city and month, with subtotals and a grand total."""
-    return monthly_totals(silver.read(Feed(spark, data_dir), warehouse))
+    return in_sized_tasks(monthly_totals(silver.read(Feed(spark, data_dir), warehouse)))
 
 
 def daily_city_ranking(
@@ -139,7 +139,7 @@ def daily_city_ranking(
 ) -> DataFrame:
     """Rank each day's ten hottest and ten coldest cities."""
     feed = Feed(spark, data_dir)
-    return leader_boards(silver.read(feed, warehouse), feed.cities)
+    return in_sized_tasks(leader_boards(silver.read(feed, warehouse), feed.cities))
 
 
 def map_grid_daily(
@@ -147,4 +147,4 @@ def map_grid_daily(
 ) -> DataFrame:
     """Reduce each day to five-degree cells that a map can draw."""
     feed = Feed(spark, data_dir)
-    return map_cells(silver.read(feed, warehouse), feed.cities)
+    return in_sized_tasks(map_cells(silver.read(feed, warehouse), feed.cities))

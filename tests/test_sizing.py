@@ -164,3 +164,8 @@ def test_a_micro_batch_reaches_the_merge_split_by_size(feed):
     with mock.patch.object(batches, "merge_into_silver", wraps=batches.merge_into_silver) as merge:
         assert_split_and_right(stream_silver_upsert, feed, statement="silver_hourly")
     assert merge.call_args.args[1].rdd.getNumPartitions() >= TASKS
+
+
+@pytest.mark.parametrize("job", ["monthly_rollup", "daily_city_ranking", "map_grid_daily"])
+def test_dashboards_over_daily_figures_are_split_by_size(feed, job):
+    assert_split_and_right(getattr(dashboards, job), feed)
