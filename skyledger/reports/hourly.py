@@ -11,6 +11,7 @@ from skyledger.layers import bronze, silver
 from skyledger.operators.latest import greatest_row, keep_latest
 from skyledger.sources import documents
 from skyledger.sources.feed import Feed
+from skyledger.sources.sizing import in_sized_tasks
 from skyledger.sources.warehouse import Warehouse
 
 _MAX_UTC_OFFSET_SECONDS = 18 * SECONDS_PER_HOUR
@@ -108,7 +109,8 @@ def gap_filled_hours(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Give charts a regular hourly series, with gaps of up to six hours bridged."""
-    return bridge_gaps(silver.read(Feed(spark, data_dir), warehouse))
+    readings = silver.read(Feed(spark, data_dir), warehouse, together_by="city")
+    return in_sized_tasks(bridge_gaps(readings))
 
 
 def readings_in_utc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from skyledger import crosscheck
 from skyledger.audits import deployment
 from skyledger.layers import gold, silver
 from skyledger.plans import batches, bootstrap, object_store, restore, rollback
-from skyledger.reports import dashboards, distribution, trends
+from skyledger.reports import dashboards, distribution, hourly, trends
 from skyledger.session import session_settings
 from skyledger.sources import sizing, tables
 from skyledger.sources.feed import HISTORY, Feed
@@ -169,3 +169,7 @@ def test_a_micro_batch_reaches_the_merge_split_by_size(feed):
 @pytest.mark.parametrize("job", ["monthly_rollup", "daily_city_ranking", "map_grid_daily"])
 def test_dashboards_over_daily_figures_are_split_by_size(feed, job):
     assert_split_and_right(getattr(dashboards, job), feed)
+
+
+def test_bridging_gaps_gathers_a_city_from_packed_days(feed):
+    assert_gathers_packed_days(hourly.gap_filled_hours, feed)
