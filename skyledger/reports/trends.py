@@ -109,7 +109,7 @@ def rolling_week_trend(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Give each city's daily mean with its seven-day average."""
-    return weekly_trend(silver.read(Feed(spark, data_dir), warehouse))
+    return in_sized_tasks(weekly_trend(silver.read(Feed(spark, data_dir), warehouse)))
 
 
 def diurnal_profile(
@@ -133,11 +133,11 @@ def dew_point_daily(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Give each city's daily dew point and its count of muggy readings."""
-    return dew_points(silver.read(Feed(spark, data_dir), warehouse))
+    return in_sized_tasks(dew_points(silver.read(Feed(spark, data_dir), warehouse)))
 
 
 def monthly_degree_days(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Give each city's monthly heating and cooling degree days, to explain demand for energy."""
-    return degree_days(silver.read(Feed(spark, data_dir), warehouse))
+    return in_sized_tasks(degree_days(silver.read(Feed(spark, data_dir), warehouse)))

@@ -173,3 +173,8 @@ def test_dashboards_over_daily_figures_are_split_by_size(feed, job):
 
 def test_bridging_gaps_gathers_a_city_from_packed_days(feed):
     assert_gathers_packed_days(hourly.gap_filled_hours, feed)
+
+
+@pytest.mark.parametrize("job", ["monthly_degree_days", "rolling_week_trend", "dew_point_daily"])
+def test_trends_over_daily_figures_are_split_by_size(feed, job):
+    assert_split_and_right(getattr(trends, job), feed)
