@@ -21,6 +21,7 @@ from skyledger.layers import bronze, silver
 from skyledger.operators.spans import merge_spans
 from skyledger.sources.feed import Feed
 from skyledger.sources.scratch import materialize_observing
+from skyledger.sources.sizing import in_sized_tasks
 from skyledger.sources.warehouse import Warehouse
 
 _HOUR = "INTERVAL 1 HOUR"
@@ -183,7 +184,8 @@ def spikes_and_flatlines(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Flag the spikes and stuck readings that pass the checks but distort daily figures."""
-    return spikes_and_stuck_runs(silver.read(Feed(spark, data_dir), warehouse))
+    readings = silver.read(Feed(spark, data_dir), warehouse, together_by="city")
+    return in_sized_tasks(spikes_and_stuck_runs(readings))
 
 
 def coordinate_history(

@@ -9,7 +9,7 @@ from uuid import uuid4
 import pytest
 
 from skyledger import crosscheck
-from skyledger.audits import deployment
+from skyledger.audits import deployment, series
 from skyledger.layers import gold, silver
 from skyledger.plans import batches, bootstrap, object_store, restore, rollback
 from skyledger.reports import dashboards, distribution, hourly, trends
@@ -178,3 +178,7 @@ def test_bridging_gaps_gathers_a_city_from_packed_days(feed):
 @pytest.mark.parametrize("job", ["monthly_degree_days", "rolling_week_trend", "dew_point_daily"])
 def test_trends_over_daily_figures_are_split_by_size(feed, job):
     assert_split_and_right(getattr(trends, job), feed)
+
+
+def test_finding_spikes_gathers_a_city_from_packed_days(feed):
+    assert_gathers_packed_days(series.spikes_and_flatlines, feed)
