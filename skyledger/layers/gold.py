@@ -100,13 +100,15 @@ def catch_up(warehouse: Warehouse) -> None:
     table, rows = warehouse.gold, warehouse.bronze
     loads, folded = rows.sources(), table.sources()
     if folded is None or not folded <= loads:
-        table.replace_in_slices(defined(warehouse), "weather_date", loads)
+        with sized_tasks(rows.read()):
+            table.replace_in_slices(defined(warehouse), "weather_date", loads)
     elif folded < loads:
         touched = CityDays.of(silver.usable(rows.read_sources(loads - folded)))
         readings = silver.hourly(touched.narrow(rows.read()), warehouse.measure_names)
         recomputed = daily(touched.inside(readings), **added_figures(warehouse))
         untouched = touched.outside(table.read_slices(touched.dates))
-        table.patch(recomputed.unionByName(untouched), "weather_date", loads)
+        with sized_tasks(readings):
+            table.patch(recomputed.unionByName(untouched), "weather_date", loads)
 
 
 def stored(warehouse: Warehouse) -> DataFrame:

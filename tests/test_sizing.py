@@ -182,3 +182,7 @@ def test_trends_over_daily_figures_are_split_by_size(feed, job):
 
 def test_finding_spikes_gathers_a_city_from_packed_days(feed):
     assert_gathers_packed_days(series.spikes_and_flatlines, feed)
+
+
+def test_catching_gold_up_is_split_by_size(feed):
+    assert_split_and_right(batches.gold_incremental_refresh, feed, stages=2)
