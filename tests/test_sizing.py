@@ -11,6 +11,7 @@ import pytest
 from skyledger import crosscheck
 from skyledger.audits import deployment, series
 from skyledger.layers import gold, silver
+from skyledger.learning import normals
 from skyledger.plans import batches, bootstrap, object_store, restore, rollback
 from skyledger.reports import dashboards, distribution, hourly, trends
 from skyledger.session import session_settings
@@ -186,3 +187,7 @@ def test_finding_spikes_gathers_a_city_from_packed_days(feed):
 
 def test_catching_gold_up_is_split_by_size(feed):
     assert_split_and_right(batches.gold_incremental_refresh, feed, stages=2)
+
+
+def test_normals_are_split_by_size(feed):
+    assert_split_and_right(normals.clipped_normals, feed)
