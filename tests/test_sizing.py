@@ -191,3 +191,8 @@ def test_catching_gold_up_is_split_by_size(feed):
 
 def test_normals_are_split_by_size(feed):
     assert_split_and_right(normals.clipped_normals, feed)
+
+
+def test_daily_cycles_are_the_same_when_split_by_size(feed):
+    whole = normals.trend_and_cycle(silver.hourly(feed.history))
+    assert_same_rows(run_split(normals.daily_cycle_fit, feed), whole, tolerance=1e-6)
