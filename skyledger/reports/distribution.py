@@ -58,7 +58,7 @@ def approx_reading_quantiles(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Estimate how the measures are spread, for colour scales and alert limits."""
-    return quantiles(silver.read(Feed(spark, data_dir), warehouse))
+    return in_sized_tasks(quantiles(silver.read(Feed(spark, data_dir), warehouse)))
 
 
 def audit_sample(

@@ -196,3 +196,9 @@ def test_normals_are_split_by_size(feed):
 def test_daily_cycles_are_the_same_when_split_by_size(feed):
     whole = normals.trend_and_cycle(silver.hourly(feed.history))
     assert_same_rows(run_split(normals.daily_cycle_fit, feed), whole, tolerance=1e-6)
+
+
+def test_quantiles_count_every_reading_when_split_by_size(feed):
+    found = run_split(distribution.approx_reading_quantiles, feed).to_pylist()
+    overall = [row["readings"] for row in found if row["weather_date"] is None]
+    assert overall == [silver.hourly(feed.history).count()] * 2
